@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import stores
+from shelfspark.operators import customers, experiments, merchandise, seasonality, stock, stores
 from shelfspark.sources.tables import load_tables
 
 
@@ -36,3 +36,182 @@ def store_productivity(spark: SparkSession, path: str) -> DataFrame:
 
 def productivity_flags(spark: SparkSession, path: str) -> DataFrame:
     return stores.productivity_flags(store_productivity(spark, path))
+
+
+# Customers and cohorts
+
+def customer_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_cohorts(load_tables(spark, path))
+
+
+def cohort_sizes(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_sizes(customer_cohorts(spark, path))
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_retention(load_tables(spark, path))
+
+
+def cohort_ticket(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_ticket(load_tables(spark, path))
+
+
+def cohort_matrix(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return customers.cohort_matrix(customers.cohort_retention(t), customers.cohort_ticket(t))
+
+
+def customer_concentration(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_concentration(load_tables(spark, path))
+
+
+def top_customer_share(spark: SparkSession, path: str) -> DataFrame:
+    return customers.top_customer_share(customer_concentration(spark, path))
+
+
+# Stock gaps
+
+def daily_item_sales(spark: SparkSession, path: str) -> DataFrame:
+    return stock.daily_item_sales(load_tables(spark, path))
+
+
+def selling_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return stock.selling_pairs(load_tables(spark, path))
+
+
+def stock_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return stock.stock_gaps(load_tables(spark, path))
+
+
+def lost_gmv_by_line(spark: SparkSession, path: str) -> DataFrame:
+    return stock.lost_gmv_by_line(load_tables(spark, path))
+
+
+def lost_gmv_by_day(spark: SparkSession, path: str) -> DataFrame:
+    return stock.lost_gmv_by_day(load_tables(spark, path))
+
+
+def top_stock_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return stock.top_stock_gaps(lost_gmv_by_day(spark, path))
+
+
+def lost_gmv_by_group(spark: SparkSession, path: str) -> DataFrame:
+    return stock.lost_gmv_by_group(lost_gmv_by_day(spark, path))
+
+
+def lost_gmv_plausibility(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return stock.lost_gmv_plausibility(t, stock.lost_gmv_by_day(t))
+
+
+def days_without_sale(spark: SparkSession, path: str) -> DataFrame:
+    return stock.days_without_sale(load_tables(spark, path))
+
+
+def active_stockouts(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return stock.active_stockouts(t, merchandise.top_skus(t))
+
+
+def weighted_stockout_days(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return stock.weighted_stockout_days(stock.lost_gmv_by_day(t), merchandise.top_skus(t))
+
+
+def stockout_false_positives(spark: SparkSession, path: str) -> DataFrame:
+    return stock.stockout_false_positives(load_tables(spark, path))
+
+
+# Seasonality
+
+def weekly_gmv(spark: SparkSession, path: str) -> DataFrame:
+    return seasonality.weekly_gmv(load_tables(spark, path))
+
+
+def week_coverage(spark: SparkSession, path: str) -> DataFrame:
+    return seasonality.week_coverage(load_tables(spark, path))
+
+
+def seasonal_volatility(spark: SparkSession, path: str) -> DataFrame:
+    return seasonality.seasonal_volatility(weekly_gmv(spark, path))
+
+
+def peak_and_trough_weeks(spark: SparkSession, path: str) -> DataFrame:
+    return seasonality.peak_and_trough_weeks(weekly_gmv(spark, path))
+
+
+# Vendors, categories, promotions
+
+def vendor_gmroi(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.vendor_gmroi(load_tables(spark, path))
+
+
+def promo_basket_impact(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.promo_basket_impact(merchandise.promo_baskets(load_tables(spark, path)))
+
+
+def promo_uplift_class(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.promo_uplift_class(merchandise.promo_baskets(load_tables(spark, path)))
+
+
+def category_pareto(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.category_pareto(load_tables(spark, path))
+
+
+def pareto_head(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.pareto_head(category_pareto(spark, path))
+
+
+def top_skus(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.top_skus(load_tables(spark, path))
+
+
+# Experiments
+
+def clean_assignments(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.clean_assignments(load_tables(spark, path).store_promotions)
+
+
+def numeric_balance(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.numeric_balance(experiments.arms(load_tables(spark, path)))
+
+
+def categorical_balance(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.categorical_balance(experiments.arms(load_tables(spark, path)))
+
+
+def pre_period_gmv(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.pre_period_gmv(load_tables(spark, path))
+
+
+def pre_period_balance_test(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.pre_period_balance_test(pre_period_gmv(spark, path))
+
+
+def store_week_panel(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.store_week_panel(load_tables(spark, path))
+
+
+def ab_lift(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.ab_lift(store_week_panel(spark, path))
+
+
+def did_store_changes(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return experiments.did_store_changes(t, experiments.store_week_panel(t))
+
+
+def did_arm_summary(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.did_arm_summary(did_store_changes(spark, path))
+
+
+def did_effect(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.did_effect(did_store_changes(spark, path))
+
+
+def effect_decomposition(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.effect_decomposition(store_week_panel(spark, path))
+
+
+def loyalty_ticket_test(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.loyalty_ticket_test(load_tables(spark, path))
