@@ -8,8 +8,10 @@ collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.operators import customers, experiments, merchandise, seasonality, stock, stores
+from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
+                                  quality, seasonality, stock, stores)
 from shelfspark.sources.tables import load_tables
 
 
@@ -215,3 +217,266 @@ def effect_decomposition(spark: SparkSession, path: str) -> DataFrame:
 
 def loyalty_ticket_test(spark: SparkSession, path: str) -> DataFrame:
     return experiments.loyalty_ticket_test(load_tables(spark, path))
+
+
+# KPI framework
+
+def gmv_per_sqm(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.gmv_per_sqm(load_tables(spark, path))
+
+
+def average_ticket(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.average_ticket(load_tables(spark, path))
+
+
+def transactions_per_sqm(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.transactions_per_sqm(load_tables(spark, path))
+
+
+def return_rate(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.return_rate(load_tables(spark, path))
+
+
+def loyalty_penetration(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.loyalty_penetration(load_tables(spark, path))
+
+
+def weekly_store_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.weekly_store_kpis(load_tables(spark, path))
+
+
+def relative_gmroi(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.relative_gmroi(load_tables(spark, path))
+
+
+def persistent_low_gmroi(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.persistent_low_gmroi(load_tables(spark, path))
+
+
+def store_health_index(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.store_health_index(load_tables(spark, path))
+
+
+def comp_gmv_per_sqm(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return kpis.comp_gmv_per_sqm(stores.comp_sales_by_store(t), t)
+
+
+def peer_benchmarks(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.peer_benchmarks(store_productivity(spark, path))
+
+
+def kpi_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.kpi_scorecard(load_tables(spark, path))
+
+
+def store_age_correlation(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return kpis.store_age_correlation(stores.store_productivity(t), t)
+
+
+# Dashboard measures
+
+def base_measures(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.base_measures(load_tables(spark, path))
+
+
+def week_over_week(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.week_over_week(base_measures(spark, path))
+
+
+def headline_cards(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.headline_cards(load_tables(spark, path))
+
+
+def comp_sales_trend(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.comp_sales_trend(load_tables(spark, path))
+
+
+def peer_performance(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.peer_performance(load_tables(spark, path))
+
+
+def stores_in_alert(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return dashboard.stores_in_alert(dashboard.peer_performance(t), t)
+
+
+def format_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.format_ranking(peer_performance(spark, path))
+
+
+def retention_grid(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return dashboard.retention_grid(t, model.dim_customer(t))
+
+
+# Dimensional model
+
+def sales_lines(spark: SparkSession, path: str) -> DataFrame:
+    return model.sales_lines(load_tables(spark, path))
+
+
+def apply_cleaning_rules(spark: SparkSession, path: str) -> DataFrame:
+    return model.apply_cleaning_rules(load_tables(spark, path))
+
+
+def build_dimensions(spark: SparkSession, path: str) -> DataFrame:
+    return model.build_dimensions(load_tables(spark, path))
+
+
+def dim_customer(spark: SparkSession, path: str) -> DataFrame:
+    return model.dim_customer(load_tables(spark, path))
+
+
+def dim_date(spark: SparkSession, path: str) -> DataFrame:
+    return model.dim_date(load_tables(spark, path))
+
+
+def freeze_cost(spark: SparkSession, path: str) -> DataFrame:
+    return model.freeze_cost(load_tables(spark, path))
+
+
+def overwrite_cost_dimension(spark: SparkSession, path: str) -> DataFrame:
+    return model.overwrite_cost_dimension(load_tables(spark, path))
+
+
+def experiment_assignments(spark: SparkSession, path: str) -> DataFrame:
+    return model.experiment_assignments(load_tables(spark, path).store_promotions)
+
+
+def attach_experiment(spark: SparkSession, path: str) -> DataFrame:
+    return model.attach_experiment(load_tables(spark, path))
+
+
+# Data-quality audit
+
+def dataset_profile(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dataset_profile(load_tables(spark, path))
+
+
+def null_rates(spark: SparkSession, path: str) -> DataFrame:
+    return quality.null_rates(load_tables(spark, path))
+
+
+def loyalty_consistency(spark: SparkSession, path: str) -> DataFrame:
+    return quality.loyalty_consistency(load_tables(spark, path))
+
+
+def reconcile_totals(spark: SparkSession, path: str) -> DataFrame:
+    return quality.reconcile_totals(load_tables(spark, path))
+
+
+def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_keys(load_tables(spark, path))
+
+
+def nonpositive_totals(spark: SparkSession, path: str) -> DataFrame:
+    return quality.nonpositive_totals(load_tables(spark, path))
+
+
+def zero_price_lines(spark: SparkSession, path: str) -> DataFrame:
+    return quality.zero_price_lines(load_tables(spark, path))
+
+
+def orphan_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_keys(load_tables(spark, path))
+
+
+def store_reporting_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return quality.store_reporting_gaps(load_tables(spark, path))
+
+
+def pre_opening_sales(spark: SparkSession, path: str) -> DataFrame:
+    return quality.pre_opening_sales(load_tables(spark, path))
+
+
+def assignment_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return model.assignment_conflicts(load_tables(spark, path).store_promotions)
+
+
+def audit_summary(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_summary(load_tables(spark, path))
+
+
+# Monitors
+
+def store_size_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.store_size_alerts(load_tables(spark, path).stores.dropDuplicates(["store_id"]))
+
+
+def weekly_gmv_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.weekly_gmv_anomalies(gmv_per_sqm(spark, path))
+
+
+def missing_business_days(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.missing_business_days(load_tables(spark, path))
+
+
+def ticket_jumps(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return monitors.ticket_jumps(t, kpis.average_ticket(t))
+
+
+def header_line_count_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.header_line_count_alerts(load_tables(spark, path))
+
+
+def return_rate_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.return_rate_alerts(return_rate(spark, path))
+
+
+def returns_without_lines(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.returns_without_lines(load_tables(spark, path))
+
+
+def loyalty_extremes(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.loyalty_extremes(loyalty_penetration(spark, path))
+
+
+def cost_above_price(spark: SparkSession, path: str) -> DataFrame:
+    return monitors.cost_above_price(load_tables(spark, path))
+
+
+def gmroi_jumps(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return monitors.gmroi_jumps(t, kpis.relative_gmroi(t))
+
+
+def health_index_reliability(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    day = "day"
+    alerts = [
+        monitors.weekly_gmv_anomalies(kpis.gmv_per_sqm(t)).select("store_id", F.col("week_start").alias(day)),
+        monitors.return_rate_alerts(kpis.return_rate(t)).select("store_id", F.col("week_start").alias(day)),
+        monitors.loyalty_extremes(kpis.loyalty_penetration(t)).select("store_id", F.col("week_start").alias(day)),
+        monitors.missing_business_days(t).select("store_id", F.col("missing_date").alias(day)),
+    ]
+    size = monitors.store_size_alerts(t.stores.dropDuplicates(["store_id"]))
+    return monitors.health_index_reliability(kpis.store_health_index(t), alerts, size)
+
+
+# Governance
+
+DEFAULT_SALT = "shelfspark"
+
+
+def pseudonymize_customers(spark: SparkSession, path: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    return governance.pseudonymize_customers(load_tables(spark, path), salt)
+
+
+def masked_view(spark: SparkSession, path: str, mode: str = "hashed", salt: str = DEFAULT_SALT) -> DataFrame:
+    return governance.masked_view(load_tables(spark, path), mode, salt)
+
+
+def anonymize_inactive(spark: SparkSession, path: str) -> DataFrame:
+    return governance.anonymize_inactive(load_tables(spark, path))
+
+
+def reconcile_gmv(spark: SparkSession, path: str) -> DataFrame:
+    """Reconcile a header-based daily GMV report with the line-based one."""
+    t = load_tables(spark, path)
+    defs = governance.store_day_gmv_definitions(t)
+    report_a = defs.select("store_id", "transaction_date", F.col("header_completed").alias("gmv"))
+    report_b = defs.select("store_id", "transaction_date", F.col("lines_completed").alias("gmv"))
+    return governance.reconcile_gmv(t, report_a, report_b)
