@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
                                   quality, seasonality, stock, stores)
-from shelfspark.sources.tables import load_tables
+from shelfspark.functions.columns import utc_timestamp
+from shelfspark.operators import basis
+from shelfspark.operators.basis import headers
+from shelfspark.session import work_dir
+from shelfspark.sources import ingest
+from shelfspark.sources.tables import load_tables, table_path
+from shelfspark.streaming import close, feed, merge
 
 
 def comparable_stores(spark: SparkSession, path: str) -> DataFrame:
@@ -480,3 +486,108 @@ def reconcile_gmv(spark: SparkSession, path: str) -> DataFrame:
     report_a = defs.select("store_id", "transaction_date", F.col("header_completed").alias("gmv"))
     report_b = defs.select("store_id", "transaction_date", F.col("lines_completed").alias("gmv"))
     return governance.reconcile_gmv(t, report_a, report_b)
+
+
+# Curated tables and exports
+
+def ingest_raw_tables(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_raw_tables(spark, path, work_dir(spark, "curated"))
+
+
+def build_sales_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Write the line-grain fact partitioned by sale date and return it as read back."""
+    out = work_dir(spark, "sales_fact")
+    fact = basis.sales_fact(load_tables(spark, path))
+    ingest.write_fact(fact, out)
+    return ingest.read_fact(spark, out).select(*[F.col(c) for c in basis.FACT_COLUMNS])
+
+
+def export_figure_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Write the table behind each of the seven analysis figures and report their row counts."""
+    t = load_tables(spark, path)
+    figures = {
+        "weekly_gmv_by_format": ("weekly_gmv", lambda: seasonality.weekly_gmv(t)),
+        "category_pareto": ("category_pareto", lambda: merchandise.category_pareto(t)),
+        "cohort_retention": ("cohort_retention", lambda: customers.cohort_retention(t)),
+        "stock_gap_losses": ("top_stock_gaps", lambda: stock.top_stock_gaps(stock.lost_gmv_by_day(t))),
+        "vendor_losses": ("lost_gmv_by_group", lambda: stock.lost_gmv_by_group(stock.lost_gmv_by_day(t))
+                          .where(F.col("dimension") == "vendor")),
+        "customer_concentration": ("customer_concentration", lambda: customers.customer_concentration(t)),
+        "ab_test_panel": ("store_week_panel", lambda: experiments.store_week_panel(t)),
+    }
+    return ingest.export_tables(spark, work_dir(spark, "figures"), figures)
+
+
+# Sale feed
+
+FEED_AS_OF = "2025-08-05 00:00:00"
+SILENT_AS_OF = "2025-08-01 03:00:00"
+
+
+def _feed_source(path: str) -> str:
+    return table_path(path, "sale_events")
+
+
+def land_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Land the feed into an append-only table (drained) and return the landed records."""
+    root = work_dir(spark, "land_raw")
+    landing = f"{root}/landing"
+    feed.land_raw(feed.read_feed_stream(spark, _feed_source(path)), landing, f"{root}/_checkpoint",
+                  drain=True).awaitTermination()
+    return feed.read_landing(spark, landing)
+
+
+def preliminary_sales(spark: SparkSession, path: str) -> DataFrame:
+    root = work_dir(spark, "preliminary")
+    feed.preliminary_sales_stream(feed.read_feed_stream(spark, _feed_source(path)), root,
+                                  f"{root}/_checkpoint", drain=True).awaitTermination()
+    return feed.read_preliminary(spark, root)
+
+
+def close_day(spark: SparkSession, path: str, as_of: str = FEED_AS_OF) -> DataFrame:
+    """Certify closed feed days from the landing table."""
+    landed = land_raw(spark, path)
+    return close.close_day(landed, utc_timestamp(as_of))
+
+
+def validate_sale_feed(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    checked = feed.validate_records(t.sale_events, t.stores, t.products)
+    feed.split_valid(checked, work_dir(spark, "quarantine"))
+    return checked.select("transaction_item_id", "version", "ingest_ts", "valid", "reason")
+
+
+def upsert_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the feed, micro-batch by micro-batch, into the sale-line table."""
+    t = load_tables(spark, path)
+    root = work_dir(spark, "sale_lines")
+    merge.merge_feed_stream(feed.read_feed_stream(spark, _feed_source(path)), root, f"{root}/_checkpoint",
+                            drain=True).awaitTermination()
+    return merge.upsert_transactions(merge.history_lines(t), merge.read_feed_records(spark, root))
+
+
+def high_water_marks(spark: SparkSession, path: str) -> DataFrame:
+    """Marks saved by the merge job after each successful write, read back."""
+    t = load_tables(spark, path)
+    root = work_dir(spark, "sale_lines")
+    merge.merge_feed_stream(feed.read_feed_stream(spark, _feed_source(path)), root, f"{root}/_checkpoint",
+                            drain=True, marks_from=merge.history_lines(t)).awaitTermination()
+    return spark.read.parquet(f"{root}/marks")
+
+
+def incremental_extract(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    marks = headers(t).groupBy("store_id").agg(F.max("transaction_date").alias("last_date"))
+    return merge.incremental_extract(t.sale_events, marks)
+
+
+def silent_stores(spark: SparkSession, path: str, as_of: str = SILENT_AS_OF) -> DataFrame:
+    t = load_tables(spark, path)
+    ts = utc_timestamp(as_of)
+    lines = merge.upsert_transactions(merge.history_lines(t), t.sale_events.where(F.col("ingest_ts") <= ts))
+    return merge.silent_stores(t.stores, lines, ts)
+
+
+def nightly_feed_refresh(spark: SparkSession, path: str, as_of: str = FEED_AS_OF) -> DataFrame:
+    t = load_tables(spark, path)
+    return close.nightly_feed_refresh(spark, t, _feed_source(path), work_dir(spark, "nightly"), as_of)
