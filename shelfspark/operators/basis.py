@@ -145,3 +145,22 @@ def sales_fact(t: Tables, with_cost: bool = True, extra: tuple[str, ...] = ()) -
         base = with_cost_at_sale(base, t)
     cols = [c for c in FACT_COLUMNS if with_cost or c != "cost_at_sale"]
     return base.select(*cols, *store_extra, *product_extra, *header_extra)
+
+
+# Reference SQL (DuckDB) of the three bases, over the raw tables as views.
+BASIS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM transactions),
+l AS (SELECT DISTINCT * FROM transaction_items),
+s AS (SELECT DISTINCT * FROM stores),
+p AS (SELECT DISTINCT * FROM products),
+v AS (SELECT DISTINCT * FROM vendor_master),
+hl AS (
+  SELECT l.transaction_item_id, l.transaction_id, l.item_id, l.quantity, l.unit_price, l.was_on_promo,
+         h.store_id, h.customer_id, h.transaction_date, h.total_amount, h.loyalty_card, h.status,
+         CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS line_gmv
+  FROM l JOIN h ON l.transaction_id = h.transaction_id),
+kl AS (
+  SELECT hl.*, s.country, s.region, s.format, s.size_sqm, s.opening_date, p.category, p.vendor_id, p.cost
+  FROM hl JOIN s ON hl.store_id = s.store_id JOIN p ON hl.item_id = p.item_id),
+fact AS (SELECT * FROM kl WHERE opening_date IS NULL OR transaction_date >= opening_date)
+"""

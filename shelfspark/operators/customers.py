@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, exact_ratio, month_diff, month_start, round_half_away
-from shelfspark.operators.basis import COMPLETED, distinct_lines, header_lines, headers, known_lines
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, distinct_lines, header_lines, headers, known_lines
 from shelfspark.operators.ranking import global_running_sum
 from shelfspark.sources.tables import Tables
 
@@ -108,3 +108,63 @@ def top_customer_share(concentration: DataFrame, fractions=(0.1, 0.2)) -> DataFr
     return (picked.groupBy("fraction").agg(F.sum("gmv").alias("_top_gmv"), F.count("*").alias("top_customers"))
             .select("fraction", n.alias("customers"), "top_customers",
                     (F.col("_top_gmv").cast("double") * 100.0 / total.cast("double")).alias("share_pct")))
+
+
+# Reference SQL (DuckDB) for tests.
+_COHORTS_CTE = BASIS_SQL + """,
+coh AS (SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS cohort_month,
+               MIN(transaction_date) AS first_purchase_date
+        FROM h WHERE loyalty_card AND customer_id IS NOT NULL AND status = 'COMPLETED'
+          AND EXISTS (SELECT 1 FROM l WHERE l.transaction_id = h.transaction_id)
+        GROUP BY customer_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_customers FROM coh GROUP BY cohort_month),
+act AS (SELECT c.cohort_month, hl.customer_id, hl.transaction_id, hl.line_gmv,
+               CAST(year(hl.transaction_date) * 12 + month(hl.transaction_date)
+                    - year(c.cohort_month) * 12 - month(c.cohort_month) AS INTEGER) AS month_offset
+        FROM hl JOIN coh c ON hl.customer_id = c.customer_id
+        WHERE hl.status = 'COMPLETED' AND hl.loyalty_card)
+"""
+
+CUSTOMER_COHORTS_SQL = _COHORTS_CTE + "SELECT customer_id, cohort_month, first_purchase_date FROM coh"
+
+COHORT_SIZES_SQL = _COHORTS_CTE + "SELECT cohort_month, cohort_customers AS customers FROM sizes"
+
+COHORT_RETENTION_SQL = _COHORTS_CTE + """
+SELECT a.cohort_month, a.month_offset, s.cohort_customers, COUNT(DISTINCT a.customer_id) AS active_customers,
+       100.0 * COUNT(DISTINCT a.customer_id) / s.cohort_customers AS retention_pct
+FROM act a JOIN sizes s USING (cohort_month)
+WHERE a.month_offset IN (0, 1, 2, 3, 6)
+GROUP BY a.cohort_month, a.month_offset, s.cohort_customers
+"""
+
+COHORT_TICKET_SQL = _COHORTS_CTE + """
+SELECT cohort_month, month_offset, COUNT(DISTINCT transaction_id) AS transactions,
+       CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv,
+       CAST(ROUND(CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(24,4)) / COUNT(DISTINCT transaction_id), 2) AS DOUBLE)
+         AS ticket
+FROM act WHERE month_offset IN (0, 1, 2, 3, 6)
+GROUP BY cohort_month, month_offset
+"""
+
+_SPEND_CTE = BASIS_SQL + """,
+g AS (SELECT customer_id, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv
+      FROM kl WHERE status = 'COMPLETED' AND customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT customer_id, gmv, ROW_NUMBER() OVER (ORDER BY gmv DESC, customer_id) AS position,
+             SUM(gmv) OVER (ORDER BY gmv DESC, customer_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             SUM(gmv) OVER () AS tot, COUNT(*) OVER () AS n
+      FROM g)
+"""
+
+CUSTOMER_CONCENTRATION_SQL = _SPEND_CTE + """
+SELECT customer_id, gmv, position, 100.0 * CAST(cum AS DOUBLE) / CAST(tot AS DOUBLE) AS cum_gmv_pct,
+       100.0 * position / n AS cum_customer_pct
+FROM r
+"""
+
+TOP_CUSTOMER_SHARE_SQL = _SPEND_CTE + """,
+f AS (SELECT UNNEST([0.1, 0.2]) AS fraction)
+SELECT CAST(f.fraction AS DOUBLE) AS fraction, MAX(r.n) AS customers,
+       COUNT(*) AS top_customers, 100.0 * CAST(SUM(r.gmv) AS DOUBLE) / CAST(MAX(r.tot) AS DOUBLE) AS share_pct
+FROM f JOIN r ON r.position <= LEAST(r.n, FLOOR(r.n * f.fraction) + 1)
+GROUP BY f.fraction
+"""

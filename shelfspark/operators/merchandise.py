@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, exact_ratio, money, round_half_away
 from shelfspark.functions.stats import arm_moments, welch
-from shelfspark.operators.basis import COMPLETED, header_lines, known_lines, products_dim, vendors_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, products_dim, vendors_dim
 from shelfspark.operators.ranking import global_running_sum
 from shelfspark.sources.tables import Tables
 
@@ -130,3 +130,70 @@ def top_skus(t: Tables, fraction: float = 0.2) -> DataFrame:
                     (F.col("gmv").cast("double") * 10000.0 / total.cast("double")).alias("share_pct"),
                     (F.col("running_cents").cast("double") * 100.0 / total.cast("double")).alias("cum_share_pct")))
 
+
+
+# Reference SQL (DuckDB) for tests.
+VENDOR_GMROI_SQL = BASIS_SQL + """,
+b AS (SELECT hl.*, p.category, p.vendor_id, p.cost FROM hl JOIN p ON hl.item_id = p.item_id
+      WHERE hl.status = 'COMPLETED' AND p.vendor_id IN (SELECT vendor_id FROM v)),
+a AS (SELECT vendor_id, category, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv,
+             CAST(COALESCE(SUM(CAST(quantity * cost AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS cost,
+             COUNT(DISTINCT item_id) AS active_skus, COALESCE(SUM(quantity), 0) AS units
+      FROM b GROUP BY vendor_id, category)
+SELECT a.vendor_id, vn.vendor_name, a.category, a.gmv, a.cost, CAST(a.gmv - a.cost AS DECIMAL(18,2)) AS margin,
+       CAST(ROUND(CAST(a.gmv - a.cost AS DECIMAL(24,4)) / NULLIF(a.cost, 0), 2) AS DOUBLE) AS gmroi,
+       a.active_skus,
+       CAST(ROUND(CAST(a.units AS DECIMAL(24,4)) / (SELECT MAX(transaction_date) - MIN(transaction_date) + 1 FROM b), 2)
+            AS DOUBLE) AS units_per_day,
+       CASE WHEN CAST(a.gmv - a.cost AS DOUBLE) / NULLIF(CAST(a.cost AS DOUBLE), 0) < 1
+            THEN 'ALERTA_GMROI_BAJO' ELSE 'OK' END AS flag
+FROM a JOIN (SELECT DISTINCT vendor_id, vendor_name FROM v) vn ON a.vendor_id = vn.vendor_id
+"""
+
+_BASKETS_CTE = BASIS_SQL + """,
+bk AS (SELECT transaction_id, category, bool_or(was_on_promo) AS has_promo,
+              COALESCE(SUM(line_gmv), 0) AS gmv, COALESCE(SUM(quantity), 0) AS units
+       FROM hl JOIN p ON hl.item_id = p.item_id WHERE status = 'COMPLETED' GROUP BY transaction_id, category),
+ag AS (SELECT category, has_promo, COUNT(*) AS baskets,
+              CAST(SUM(gmv) AS DECIMAL(24,4)) / COUNT(*) AS mg, CAST(SUM(units) AS DECIMAL(24,4)) / COUNT(*) AS mu
+       FROM bk GROUP BY category, has_promo)
+"""
+
+PROMO_BASKET_IMPACT_SQL = _BASKETS_CTE + """
+SELECT category, has_promo, baskets, CAST(ROUND(mg, 2) AS DOUBLE) AS mean_gmv, CAST(ROUND(mu, 2) AS DOUBLE) AS mean_units,
+       CASE WHEN has_promo THEN CAST(ROUND(mg - (SELECT a2.mg FROM ag a2 WHERE a2.category = ag.category
+                                                 AND NOT a2.has_promo), 2) AS DOUBLE) END AS gmv_diff
+FROM ag
+"""
+
+_PARETO_CTE = BASIS_SQL + """,
+g AS (SELECT format, category, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv
+      FROM kl WHERE status = 'COMPLETED' GROUP BY GROUPING SETS ((format, category), (category))),
+pa AS (SELECT format, category, gmv,
+              CAST(ROW_NUMBER() OVER (PARTITION BY format ORDER BY gmv DESC, category) AS INTEGER) AS position,
+              100.0 * CAST(gmv AS DOUBLE) / CAST(SUM(gmv) OVER (PARTITION BY format) AS DOUBLE) AS share_pct,
+              100.0 * CAST(SUM(gmv) OVER (PARTITION BY format ORDER BY gmv DESC, category
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+                    / CAST(SUM(gmv) OVER (PARTITION BY format) AS DOUBLE) AS cum_pct
+       FROM g)
+"""
+
+CATEGORY_PARETO_SQL = _PARETO_CTE + "SELECT format, category, gmv, position, share_pct, cum_pct FROM pa"
+
+PARETO_HEAD_SQL = _PARETO_CTE + """
+SELECT format, category, gmv, position, cum_pct FROM (
+  SELECT *, COALESCE(LAG(cum_pct) OVER (PARTITION BY format ORDER BY position), 0) AS prev FROM pa) x
+WHERE prev <= 80
+"""
+
+TOP_SKUS_SQL = BASIS_SQL + """,
+ig AS (SELECT item_id, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv
+       FROM kl WHERE status = 'COMPLETED' GROUP BY item_id),
+r AS (SELECT item_id, gmv, ROW_NUMBER() OVER (ORDER BY gmv DESC, item_id) AS position,
+             SUM(gmv) OVER (ORDER BY gmv DESC, item_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             SUM(gmv) OVER () AS tot, COUNT(*) OVER () AS n FROM ig)
+SELECT r.item_id, p.item_name, p.category, r.gmv, CAST(r.position AS INTEGER) AS position,
+       100.0 * CAST(r.gmv AS DOUBLE) / CAST(r.tot AS DOUBLE) AS share_pct,
+       100.0 * CAST(r.cum AS DOUBLE) / CAST(r.tot AS DOUBLE) AS cum_share_pct
+FROM r JOIN p ON p.item_id = r.item_id WHERE r.position <= CEIL(r.n * 0.2)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, safe_div, week_start
-from shelfspark.operators.basis import COMPLETED, known_lines
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, known_lines
 from shelfspark.sources.tables import Tables
 
 
@@ -59,3 +59,39 @@ def peak_and_trough_weeks(weekly: DataFrame, k: int = 3, drop_last_week: bool =
     w = Window.partitionBy("kind").orderBy(
         F.when(F.col("kind") == "peak", -F.col("gmv")).otherwise(F.col("gmv")), "week_start")
     return both.select("kind", F.row_number().over(w).cast("int").alias("position"), "week_start", "gmv")
+
+
+# Reference SQL (DuckDB) for tests.
+WEEKLY_GMV_SQL = BASIS_SQL + """
+SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, format,
+       CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv, COUNT(DISTINCT transaction_id) AS transactions
+FROM kl WHERE status = 'COMPLETED'
+GROUP BY GROUPING SETS ((CAST(date_trunc('week', transaction_date) AS DATE), format),
+                        (CAST(date_trunc('week', transaction_date) AS DATE)))
+"""
+
+WEEK_COVERAGE_SQL = BASIS_SQL + """,
+w AS (SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+             CAST(COUNT(DISTINCT transaction_date) AS INTEGER) AS selling_days
+      FROM kl WHERE status = 'COMPLETED' GROUP BY 1)
+SELECT week_start, selling_days, week_start = (SELECT MAX(week_start) FROM w) AS is_last FROM w
+"""
+
+SEASONAL_VOLATILITY_SQL = """
+WITH wk AS (""" + WEEKLY_GMV_SQL + """)
+SELECT format, COUNT(*) AS weeks, AVG(CAST(gmv AS DOUBLE)) AS mean_weekly_gmv,
+       STDDEV_SAMP(CAST(gmv AS DOUBLE)) AS sd_weekly_gmv,
+       STDDEV_SAMP(CAST(gmv AS DOUBLE)) / NULLIF(AVG(CAST(gmv AS DOUBLE)), 0) AS cv
+FROM wk WHERE format IS NOT NULL GROUP BY format
+"""
+
+PEAK_AND_TROUGH_WEEKS_SQL = """
+WITH wk AS (""" + WEEKLY_GMV_SQL + """),
+c AS (SELECT week_start, gmv FROM wk WHERE format IS NULL
+      AND week_start < (SELECT MAX(week_start) FROM wk WHERE format IS NULL)),
+r AS (SELECT 'peak' AS kind, CAST(ROW_NUMBER() OVER (ORDER BY gmv DESC, week_start) AS INTEGER) AS position,
+             week_start, gmv FROM c
+      UNION ALL
+      SELECT 'trough', CAST(ROW_NUMBER() OVER (ORDER BY gmv ASC, week_start) AS INTEGER), week_start, gmv FROM c)
+SELECT kind, position, week_start, gmv FROM r WHERE position <= 3
+"""

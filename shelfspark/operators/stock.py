@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, month_start, round_half_away
-from shelfspark.operators.basis import COMPLETED, header_lines, known_lines, products_dim, stores_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, products_dim, stores_dim
 from shelfspark.sources.tables import Tables
 
 PAIR = ["store_id", "item_id"]
@@ -195,3 +195,74 @@ def stockout_false_positives(t: Tables, min_gap: int = 3, min_history: int = 5)
               .when(F.col("selling_days") < min_history, F.lit("SHORT_HISTORY")))
     return (joined.select(*PAIR, "last_sale_before", "gap_days", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB) for tests.
+_DAYS_CTE = BASIS_SQL + """,
+d AS (SELECT DISTINCT store_id, item_id, transaction_date FROM hl WHERE status = 'COMPLETED'),
+ds AS (SELECT store_id, item_id, transaction_date AS sale_date,
+              CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+              CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv
+       FROM kl WHERE status = 'COMPLETED' GROUP BY store_id, item_id, transaction_date),
+gaps AS (SELECT store_id, item_id, transaction_date AS last_sale_before,
+                LEAD(transaction_date) OVER (PARTITION BY store_id, item_id ORDER BY transaction_date)
+                  AS first_sale_after,
+                COUNT(*) OVER (PARTITION BY store_id, item_id) AS selling_days
+         FROM d)
+"""
+
+DAILY_ITEM_SALES_SQL = _DAYS_CTE + """
+SELECT store_id, item_id, sale_date, units, gmv, CAST(gmv AS DOUBLE) / NULLIF(units, 0) AS avg_price FROM ds
+"""
+
+SELLING_PAIRS_SQL = _DAYS_CTE + """
+SELECT store_id, item_id, COUNT(*) AS selling_days, MIN(transaction_date) AS first_sale,
+       MAX(transaction_date) AS last_sale,
+       100.0 * COUNT(*) / (SELECT MAX(transaction_date) - MIN(transaction_date) + 1 FROM d) AS share_days_pct
+FROM d GROUP BY store_id, item_id HAVING COUNT(*) >= 5
+"""
+
+STOCK_GAPS_SQL = _DAYS_CTE + """
+SELECT store_id, item_id, last_sale_before, first_sale_after,
+       CAST(first_sale_after - last_sale_before - 1 AS INTEGER) AS gap_days, selling_days
+FROM gaps WHERE selling_days >= 5 AND first_sale_after - last_sale_before - 1 >= 3
+"""
+
+LOST_GMV_BY_LINE_SQL = _DAYS_CTE + """,
+g AS (SELECT * FROM gaps WHERE selling_days >= 5 AND first_sale_after - last_sale_before - 1 >= 3),
+m AS (SELECT g.store_id, g.item_id, g.last_sale_before, g.first_sale_after,
+             CAST(g.first_sale_after - g.last_sale_before - 1 AS BIGINT) AS gap_days,
+             (200 * SUM(hl.quantity) + COUNT(hl.quantity)) // (2 * COUNT(hl.quantity)) AS qty_c,
+             (2 * CAST(SUM(hl.unit_price) * 100 AS BIGINT) + COUNT(hl.unit_price)) // (2 * COUNT(hl.unit_price))
+               AS price_c
+      FROM g JOIN hl ON hl.store_id = g.store_id AND hl.item_id = g.item_id
+                    AND hl.transaction_date BETWEEN g.last_sale_before - 14 AND g.last_sale_before
+      GROUP BY g.store_id, g.item_id, g.last_sale_before, g.first_sale_after)
+SELECT m.store_id, m.item_id, p.category, last_sale_before, first_sale_after, CAST(gap_days AS INTEGER) AS gap_days,
+       qty_c / 100.0 AS avg_qty, price_c / 100.0 AS avg_price,
+       ((2 * qty_c * gap_days * price_c + 100) // 200) / 100.0 AS lost_gmv
+FROM m JOIN p ON p.item_id = m.item_id
+"""
+
+LOST_GMV_BY_DAY_SQL = _DAYS_CTE + """,
+w AS (SELECT store_id, item_id, sale_date,
+             LEAD(sale_date) OVER (PARTITION BY store_id, item_id ORDER BY sale_date) AS first_sale_after,
+             COUNT(*) OVER (PARTITION BY store_id, item_id) AS n,
+             AVG(CAST(units AS DOUBLE)) OVER (PARTITION BY store_id, item_id ORDER BY sale_date
+                 RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND CURRENT ROW) AS roll_units,
+             AVG(CAST(gmv AS DOUBLE) / NULLIF(units, 0)) OVER (PARTITION BY store_id, item_id ORDER BY sale_date
+                 RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND CURRENT ROW) AS roll_price
+      FROM ds)
+SELECT w.store_id, w.item_id, p.category, p.vendor_id, sale_date AS last_sale_before, first_sale_after,
+       CAST(first_sale_after - sale_date - 1 AS INTEGER) AS gap_days, roll_units, roll_price,
+       roll_units * (first_sale_after - sale_date - 1) * roll_price AS lost_gmv
+FROM w LEFT JOIN p ON p.item_id = w.item_id
+WHERE n >= 5 AND first_sale_after - sale_date - 1 >= 3
+"""
+
+DAYS_WITHOUT_SALE_SQL = _DAYS_CTE + """
+SELECT store_id, item_id, MAX(transaction_date) AS last_sale_date,
+       CAST((SELECT MAX(transaction_date) FROM d) - MAX(transaction_date) AS INTEGER) AS days_without_sale,
+       (SELECT MAX(transaction_date) FROM d) - MAX(transaction_date) >= 3 AS active_stockout
+FROM d GROUP BY store_id, item_id
+"""

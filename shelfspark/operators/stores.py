@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import (MONEY, as_date, change_pct, exact_change_pct, exact_ratio,
                                           round_half_away)
-from shelfspark.operators.basis import COMPLETED, header_lines, stores_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, stores_dim
 from shelfspark.sources.tables import Tables
 
 CURRENT = ("2025-01-01", "2025-06-30")
@@ -98,3 +98,44 @@ def productivity_flags(productivity: DataFrame, p: float = 0.25) -> DataFrame:
         F.rank().over(ranked).cast("int").alias("rank_in_format"),
     ).withColumn("flag", F.when(F.col("gmv_per_sqm") < F.col("p25_format"), F.lit("BAJO_RENDIMIENTO"))
                  .otherwise(F.lit("OK")))
+
+
+# Reference SQL (DuckDB) for tests.
+COMP_SALES_BY_STORE_SQL = BASIS_SQL + """
+SELECT s.store_id, s.store_name, s.country, s.format,
+  CAST(COALESCE(SUM(CASE WHEN hl.transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+                         THEN hl.line_gmv END), 0) AS DECIMAL(18,2)) AS gmv_current,
+  CAST(COALESCE(SUM(CASE WHEN hl.transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+                         THEN hl.line_gmv END), 0) AS DECIMAL(18,2)) AS gmv_prior,
+  100.0 * (CAST(COALESCE(SUM(CASE WHEN hl.transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+                                  THEN hl.line_gmv END), 0) AS DOUBLE)
+         - CAST(COALESCE(SUM(CASE WHEN hl.transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+                                  THEN hl.line_gmv END), 0) AS DOUBLE))
+    / NULLIF(CAST(COALESCE(SUM(CASE WHEN hl.transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+                                    THEN hl.line_gmv END), 0) AS DOUBLE), 0) AS growth_pct
+FROM s JOIN hl ON hl.store_id = s.store_id AND hl.status = 'COMPLETED'
+WHERE s.opening_date <= DATE '2024-05-30'
+GROUP BY s.store_id, s.store_name, s.country, s.format
+"""
+
+COMP_SALES_SUMMARY_SQL = """
+WITH c AS (""" + COMP_SALES_BY_STORE_SQL + """)
+SELECT country, format, COUNT(*) AS stores, CAST(SUM(gmv_current) AS DECIMAL(18,2)) AS gmv_current,
+       CAST(SUM(gmv_prior) AS DECIMAL(18,2)) AS gmv_prior,
+       CAST(ROUND(CAST((SUM(gmv_current) - SUM(gmv_prior)) * 100 AS DECIMAL(38,4))
+                  / NULLIF(CAST(SUM(gmv_prior) AS DECIMAL(38,4)), 0), 2) AS DOUBLE) AS growth_pct
+FROM c GROUP BY country, format
+"""
+
+STORE_PRODUCTIVITY_SQL = BASIS_SQL + """,
+q AS (SELECT store_id, SUM(line_gmv) AS gmv, COUNT(DISTINCT transaction_id) AS tx
+      FROM hl WHERE status = 'COMPLETED' AND transaction_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'
+      GROUP BY store_id)
+SELECT s.store_id, s.store_name, s.country, s.format, s.size_sqm, CAST(q.gmv AS DECIMAL(18,2)) AS gmv,
+       COALESCE(q.tx, 0) AS transactions,
+       CAST(ROUND(CAST(q.gmv AS DECIMAL(24,4)) / NULLIF(s.size_sqm, 0), 2) AS DOUBLE) AS gmv_per_sqm,
+       CAST(ROUND(CAST(COALESCE(q.tx, 0) AS DECIMAL(24,4)) / NULLIF(s.size_sqm, 0), 4) AS DOUBLE)
+         AS transactions_per_sqm,
+       CAST(ROUND(CAST(q.gmv AS DECIMAL(24,4)) / NULLIF(q.tx, 0), 2) AS DOUBLE) AS ticket
+FROM s LEFT JOIN q ON s.store_id = q.store_id
+"""

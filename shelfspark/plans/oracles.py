@@ -1,3 +1,34 @@
-"""Oracle SQL registry (filled per query beside each operator)."""
+"""Reference SQL for DuckDB, by query name, gathered from beside each operator.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement runs over the raw tables registered as views under their
+names and states what the query must return; tests compare the two.
+"""
+
+from shelfspark.operators import customers, merchandise, seasonality, stock, stores
+
+ORACLE_SQL: dict[str, str] = {
+    "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
+    "comp_sales_summary": stores.COMP_SALES_SUMMARY_SQL,
+    "store_productivity": stores.STORE_PRODUCTIVITY_SQL,
+    "customer_cohorts": customers.CUSTOMER_COHORTS_SQL,
+    "cohort_sizes": customers.COHORT_SIZES_SQL,
+    "cohort_retention": customers.COHORT_RETENTION_SQL,
+    "cohort_ticket": customers.COHORT_TICKET_SQL,
+    "customer_concentration": customers.CUSTOMER_CONCENTRATION_SQL,
+    "top_customer_share": customers.TOP_CUSTOMER_SHARE_SQL,
+    "daily_item_sales": stock.DAILY_ITEM_SALES_SQL,
+    "selling_pairs": stock.SELLING_PAIRS_SQL,
+    "stock_gaps": stock.STOCK_GAPS_SQL,
+    "lost_gmv_by_line": stock.LOST_GMV_BY_LINE_SQL,
+    "lost_gmv_by_day": stock.LOST_GMV_BY_DAY_SQL,
+    "days_without_sale": stock.DAYS_WITHOUT_SALE_SQL,
+    "weekly_gmv": seasonality.WEEKLY_GMV_SQL,
+    "week_coverage": seasonality.WEEK_COVERAGE_SQL,
+    "seasonal_volatility": seasonality.SEASONAL_VOLATILITY_SQL,
+    "peak_and_trough_weeks": seasonality.PEAK_AND_TROUGH_WEEKS_SQL,
+    "vendor_gmroi": merchandise.VENDOR_GMROI_SQL,
+    "promo_basket_impact": merchandise.PROMO_BASKET_IMPACT_SQL,
+    "category_pareto": merchandise.CATEGORY_PARETO_SQL,
+    "pareto_head": merchandise.PARETO_HEAD_SQL,
+    "top_skus": merchandise.TOP_SKUS_SQL,
+}
