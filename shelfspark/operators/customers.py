@@ -84,30 +84,33 @@ def customer_spend(t: Tables) -> DataFrame:
             .groupBy("customer_id").agg(F.coalesce(F.sum("line_gmv"), F.lit(0)).cast(MONEY).alias("gmv")))
 
 
+def ranked_spend(t: Tables) -> DataFrame:
+    """Customers by completed GMV, biggest first, with position, running and total cents."""
+    return global_running_sum(customer_spend(t), "gmv", [F.col("gmv").desc(), F.col("customer_id").asc()])
+
+
 def customer_concentration(t: Tables) -> DataFrame:
     """Cumulative GMV share against cumulative customer share, biggest spender first."""
-    spend = customer_spend(t)
-    ranked = global_running_sum(spend, "gmv", [F.col("gmv").desc(), F.col("customer_id").asc()])
-    total_cents = spend.agg((F.sum("gmv") * 100).cast("long")).scalar()
-    customers = spend.agg(F.count("*")).scalar()
-    return ranked.select(
+    return ranked_spend(t).select(
         "customer_id", "gmv", "position",
-        (F.col("running_cents").cast("double") * 100.0 / total_cents.cast("double")).alias("cum_gmv_pct"),
-        (F.col("position").cast("double") * 100.0 / customers.cast("double")).alias("cum_customer_pct"))
+        (F.col("running_cents").cast("double") * 100.0 / F.col("total_cents").cast("double")).alias("cum_gmv_pct"),
+        (F.col("position").cast("double") * 100.0 / F.col("total_rows").cast("double")).alias("cum_customer_pct"))
 
 
-def top_customer_share(concentration: DataFrame, fractions=(0.1, 0.2)) -> DataFrame:
+def top_customer_share(t: Tables, fractions=(0.1, 0.2)) -> DataFrame:
     """GMV share of the top floor(n x p) + 1 customers (capped at n) for each fraction."""
-    n = concentration.agg(F.count("*")).scalar()
-    total = concentration.agg(F.sum("gmv")).scalar()
-    rows = concentration.select(
-        "position", "gmv",
+    rows = ranked_spend(t).select(
+        "position", "gmv", "total_rows", "total_cents",
         F.explode(F.array(*[F.lit(float(p)) for p in fractions])).alias("fraction"))
+    n = F.col("total_rows")
     top = F.least(n, F.floor(n * F.col("fraction")) + 1).cast("long")
     picked = rows.where(F.col("position") <= top)
-    return (picked.groupBy("fraction").agg(F.sum("gmv").alias("_top_gmv"), F.count("*").alias("top_customers"))
-            .select("fraction", n.alias("customers"), "top_customers",
-                    (F.col("_top_gmv").cast("double") * 100.0 / total.cast("double")).alias("share_pct")))
+    return (picked.groupBy("fraction")
+            .agg(F.sum("gmv").alias("_top_gmv"), F.count("*").alias("top_customers"),
+                 F.max("total_rows").alias("customers"), F.max("total_cents").alias("_total_cents"))
+            .select("fraction", "customers", "top_customers",
+                    (F.col("_top_gmv").cast("double") * 10000.0 / F.col("_total_cents").cast("double"))
+                    .alias("share_pct")))
 
 
 # Reference SQL (DuckDB) for tests.

@@ -119,16 +119,14 @@ def item_gmv(t: Tables) -> DataFrame:
 
 def top_skus(t: Tables, fraction: float = 0.2) -> DataFrame:
     """Top ``ceil(fraction x n)`` items by GMV with their share and cumulative share."""
-    items = item_gmv(t)
-    n = items.agg(F.count("*")).scalar()
-    total = items.agg((F.sum("gmv") * 100).cast("long")).scalar()
-    keep = F.ceil(n * F.lit(float(fraction)) - F.lit(1e-9))
-    ranked = global_running_sum(items, "gmv", [F.col("gmv").desc(), F.col("item_id").asc()])
+    ranked = global_running_sum(item_gmv(t), "gmv", [F.col("gmv").desc(), F.col("item_id").asc()])
+    keep = F.ceil(F.col("total_rows") * F.lit(float(fraction)) - F.lit(1e-9))
+    total = F.col("total_cents").cast("double")
     names = products_dim(t).select("item_id", "item_name", "category")
     return (ranked.where(F.col("position") <= keep).join(names, "item_id")
             .select("item_id", "item_name", "category", "gmv", F.col("position").cast("int").alias("position"),
-                    (F.col("gmv").cast("double") * 10000.0 / total.cast("double")).alias("share_pct"),
-                    (F.col("running_cents").cast("double") * 100.0 / total.cast("double")).alias("cum_share_pct")))
+                    (F.col("gmv").cast("double") * 10000.0 / total).alias("share_pct"),
+                    (F.col("running_cents").cast("double") * 100.0 / total).alias("cum_share_pct")))
 
 
 

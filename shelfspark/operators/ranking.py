@@ -12,7 +12,9 @@ A window with no ``partitionBy`` moves every row into one task. Instead:
 
 Position and running sum are therefore exact, and no task holds more
 than one range of the ordering. Values are summed as integer cents, so
-the running sum is exact for money.
+the running sum is exact for money. The same offsets give the row count
+and the grand total, so callers that need shares get them without another
+pass over the data.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ def _number_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def global_running_sum(df: DataFrame, value: str, order: list[Column]) -> DataFrame:
-    """Add ``position`` (1-based, in ``order``) and ``running_cents`` (sum of ``value`` through it).
+    """Add ``position`` (1-based, in ``order``), ``running_cents`` (sum of ``value`` through it),
+    ``total_rows`` and ``total_cents`` (count and sum over all rows).
 
     ``value`` is a decimal money column; ``order`` must be a total order
     (end it with a unique key) so positions are deterministic.
@@ -54,10 +57,13 @@ def global_running_sum(df: DataFrame, value: str, order: list[Column]) -> DataFr
     numbered = ordered.mapInPandas(_number_partition, schema)
     per_part = numbered.groupBy("_part").agg(F.count("*").alias("_n"), F.sum("_cents").alias("_s"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_part.select(
         "_part",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_cum_off"))
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_cum_off"),
+        F.sum("_n").over(every).cast("long").alias("total_rows"),
+        F.sum("_s").over(every).cast("long").alias("total_cents"))
     return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn("position", (F.col("_pos_off") + F.col("_pos_local")).cast("long"))
             .withColumn("running_cents", F.col("_cum_off") + F.col("_cum_local"))

@@ -74,7 +74,7 @@ def customer_concentration(spark: SparkSession, path: str) -> DataFrame:
 
 
 def top_customer_share(spark: SparkSession, path: str) -> DataFrame:
-    return customers.top_customer_share(customer_concentration(spark, path))
+    return customers.top_customer_share(load_tables(spark, path))
 
 
 # Stock gaps

@@ -142,7 +142,7 @@ def test_top_customer_share_off_by_one(spark):
         s.sale("S1", "2024-03-01", [("I1", 1, 10 - i, False)], customer=f"C{i}")
     t = tables(spark, [store("S1")], [product("I1")], s)
     share = {r.fraction: (r.top_customers, r.share_pct)
-             for r in customers.top_customer_share(customers.customer_concentration(t)).collect()}
+             for r in customers.top_customer_share(t).collect()}
     assert share[0.1] == (2, pytest.approx(1900 / 55))
     conc = customers.customer_concentration(t).orderBy("position").collect()
     assert conc[-1].cum_gmv_pct == pytest.approx(100) and conc[-1].cum_customer_pct == pytest.approx(100)
