@@ -67,14 +67,16 @@ def stock_gaps(t: Tables, min_gap: int = 3, min_days: int = 5) -> DataFrame:
 def lost_gmv_by_line(t: Tables, lookback: int = 14, min_gap: int = 3, min_days: int = 5) -> DataFrame:
     """Lost GMV per gap from line-level means over the 15 days ending on the last sale.
 
-    The look-back is a range window over daily sums and counts of lines
-    of any status, equal to joining each gap to its lines but without a
-    range join.
+    One daily aggregate per store, item and date (lines of any status,
+    with a count of completed lines) feeds both the gap detection, on the
+    days with a completed line, and the look-back, a range window over the
+    daily sums and counts. That equals joining each gap to its lines but
+    needs neither a range join nor a second pass over the lines.
     """
-    lines = header_lines(t, with_gmv=False)
-    daily = lines.groupBy("store_id", "item_id", "transaction_date").agg(
+    daily = header_lines(t, with_gmv=False).groupBy("store_id", "item_id", "transaction_date").agg(
         F.sum("quantity").alias("q_sum"), F.count("quantity").alias("q_n"),
-        F.sum("unit_price").alias("p_sum"), F.count("unit_price").alias("p_n"))
+        F.sum("unit_price").alias("p_sum"), F.count("unit_price").alias("p_n"),
+        F.count_if(F.col("status") == COMPLETED).alias("completed"))
     w = (Window.partitionBy(*PAIR).orderBy(F.unix_date("transaction_date"))
          .rangeBetween(-lookback, 0))
     rolled = daily.select(
@@ -83,7 +85,8 @@ def lost_gmv_by_line(t: Tables, lookback: int = 14, min_gap: int = 3, min_days:
                              F.sum("q_n").over(w).cast("decimal(20,2)")), 2).alias("avg_qty"),
         F.round(F.try_divide(F.sum("p_sum").over(w).cast("decimal(24,4)"),
                              F.sum("p_n").over(w).cast("decimal(20,2)")), 2).alias("avg_price"))
-    gaps = stock_gaps(t, min_gap, min_days)
+    days = daily.where(F.col("completed") > 0).select(*PAIR, F.col("transaction_date").alias("sale_date"))
+    gaps = gaps_from_days(days, min_gap, min_days)
     cat = products_dim(t).select("item_id", "category")
     return (gaps.join(rolled, PAIR + ["last_sale_before"]).join(cat, "item_id")
             .select(*PAIR, "category", "last_sale_before", "first_sale_after", "gap_days",
@@ -139,8 +142,12 @@ def lost_gmv_by_group(lost: DataFrame, vendors: int = 5) -> DataFrame:
 
 
 def lost_gmv_plausibility(t: Tables, lost: DataFrame) -> DataFrame:
-    """Summed lost GMV against real GMV: a ranking signal, not a loss figure."""
-    real = known_lines(t, COMPLETED).agg(F.coalesce(F.sum("line_gmv"), F.lit(0)).cast(MONEY)).scalar()
+    """Summed lost GMV against real GMV: a ranking signal, not a loss figure.
+
+    Real GMV is summed from the same store-item-day aggregate the daily
+    estimate starts from, so the two share one shuffle of the lines.
+    """
+    real = daily_item_sales(t).agg(F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY)).scalar()
     summary = lost.agg(F.count("*").alias("gaps"), F.sum("lost_gmv").alias("total_lost"))
     return summary.select("gaps", "total_lost", real.alias("real_gmv"),
                           F.try_divide(F.col("total_lost") * 100.0, real.cast("double")).alias("lost_pct"))
