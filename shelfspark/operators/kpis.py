@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import (MONEY, as_date, change_pct, month_diff, month_start, pct,
                                           quarter_start, safe_div, week_start)
-from shelfspark.operators.basis import COMPLETED, RETURNED, sales_fact, stores_dim, vendors_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, RETURNED, sales_fact, stores_dim, vendors_dim
 from shelfspark.sources.tables import Tables
 
 QUARTER = ("2025-04-01", "2025-06-30")
@@ -247,3 +247,47 @@ def store_age_correlation(productivity: DataFrame, t: Tables, as_of_month: str =
          .where(F.col("age").isNotNull() & F.col("v").isNotNull()))
     return p.agg(F.count("*").alias("stores"),
                  F.try_divide(F.covar_samp("age", "v"), F.stddev_samp("age") * F.stddev_samp("v")).alias("r"))
+
+
+# Reference SQL (DuckDB) for tests: weekly store KPIs over the fact basis.
+_WEEKLY_FACT_CTE = BASIS_SQL + """,
+wk AS (SELECT f.*, CAST(date_trunc('week', f.transaction_date) AS DATE) AS week_start FROM fact f)
+"""
+
+GMV_PER_SQM_SQL = _WEEKLY_FACT_CTE + """
+SELECT store_id, week_start, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv, size_sqm,
+       CAST(COALESCE(SUM(line_gmv), 0) AS DOUBLE) / NULLIF(size_sqm, 0) AS gmv_per_sqm
+FROM wk WHERE status = 'COMPLETED' GROUP BY store_id, week_start, size_sqm
+"""
+
+TRANSACTIONS_PER_SQM_SQL = _WEEKLY_FACT_CTE + """
+SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
+       COUNT(DISTINCT transaction_id) / NULLIF(size_sqm, 0) AS tx_per_sqm
+FROM wk WHERE status = 'COMPLETED' GROUP BY store_id, week_start, size_sqm
+"""
+
+RETURN_RATE_SQL = _WEEKLY_FACT_CTE + """
+SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
+       COUNT(DISTINCT CASE WHEN status = 'RETURNED' THEN transaction_id END) AS returned,
+       100.0 * COUNT(DISTINCT CASE WHEN status = 'RETURNED' THEN transaction_id END)
+             / COUNT(DISTINCT transaction_id) AS return_rate_pct
+FROM wk GROUP BY store_id, week_start
+"""
+
+LOYALTY_PENETRATION_SQL = _WEEKLY_FACT_CTE + """
+SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
+       COUNT(DISTINCT CASE WHEN loyalty_card THEN transaction_id END) AS card_transactions,
+       100.0 * COUNT(DISTINCT CASE WHEN loyalty_card THEN transaction_id END)
+             / COUNT(DISTINCT transaction_id) AS penetration_pct
+FROM wk GROUP BY store_id, week_start
+"""
+
+AVERAGE_TICKET_SQL = _WEEKLY_FACT_CTE + """,
+m AS (SELECT store_id, week_start, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv,
+             COUNT(DISTINCT transaction_id) AS transactions
+      FROM wk WHERE status = 'COMPLETED' GROUP BY store_id, week_start),
+tk AS (SELECT *, CAST(gmv AS DOUBLE) / transactions AS ticket FROM m)
+SELECT c.store_id, c.week_start, c.gmv, c.transactions, c.ticket, p.ticket AS prior_ticket,
+       100.0 * (c.ticket - p.ticket) / NULLIF(p.ticket, 0) AS yoy_pct
+FROM tk c LEFT JOIN tk p ON p.store_id = c.store_id AND p.week_start = CAST(c.week_start - INTERVAL 364 DAY AS DATE)
+"""

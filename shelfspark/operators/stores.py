@@ -139,3 +139,22 @@ SELECT s.store_id, s.store_name, s.country, s.format, s.size_sqm, CAST(q.gmv AS
        CAST(ROUND(CAST(q.gmv AS DECIMAL(24,4)) / NULLIF(q.tx, 0), 2) AS DOUBLE) AS ticket
 FROM s LEFT JOIN q ON s.store_id = q.store_id
 """
+
+COMP_SALES_RANK_SQL = """
+WITH c AS (""" + COMP_SALES_BY_STORE_SQL + """)
+SELECT country, format, store_id, store_name, gmv_current, gmv_prior,
+       CAST(ROUND(CAST((gmv_current - gmv_prior) * 100 AS DECIMAL(38,4))
+                  / NULLIF(CAST(gmv_prior AS DECIMAL(38,4)), 0), 2) AS DOUBLE) AS growth_pct,
+       CAST(RANK() OVER (PARTITION BY format ORDER BY growth_pct DESC NULLS LAST) AS INTEGER) AS rank_in_format
+FROM c
+"""
+
+PRODUCTIVITY_FLAGS_SQL = """
+WITH sp AS (""" + STORE_PRODUCTIVITY_SQL + """),
+r AS (SELECT store_id, format, gmv_per_sqm,
+             quantile_cont(gmv_per_sqm, 0.25) OVER (PARTITION BY format) AS p25_format,
+             CAST(RANK() OVER (PARTITION BY format ORDER BY gmv_per_sqm DESC NULLS LAST) AS INTEGER)
+               AS rank_in_format
+      FROM sp)
+SELECT *, CASE WHEN gmv_per_sqm < p25_format THEN 'BAJO_RENDIMIENTO' ELSE 'OK' END AS flag FROM r
+"""

@@ -4,7 +4,7 @@ Each statement runs over the raw tables registered as views under their
 names and states what the query must return; tests compare the two.
 """
 
-from shelfspark.operators import customers, merchandise, seasonality, stock, stores
+from shelfspark.operators import customers, kpis, merchandise, quality, seasonality, stock, stores
 
 ORACLE_SQL: dict[str, str] = {
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
@@ -31,4 +31,16 @@ ORACLE_SQL: dict[str, str] = {
     "category_pareto": merchandise.CATEGORY_PARETO_SQL,
     "pareto_head": merchandise.PARETO_HEAD_SQL,
     "top_skus": merchandise.TOP_SKUS_SQL,
+    "comp_sales_rank": stores.COMP_SALES_RANK_SQL,
+    "productivity_flags": stores.PRODUCTIVITY_FLAGS_SQL,
+    "gmv_per_sqm": kpis.GMV_PER_SQM_SQL,
+    "transactions_per_sqm": kpis.TRANSACTIONS_PER_SQM_SQL,
+    "return_rate": kpis.RETURN_RATE_SQL,
+    "loyalty_penetration": kpis.LOYALTY_PENETRATION_SQL,
+    "average_ticket": kpis.AVERAGE_TICKET_SQL,
+    "nonpositive_totals": quality.NONPOSITIVE_TOTALS_SQL,
+    "zero_price_lines": quality.ZERO_PRICE_LINES_SQL,
+    "duplicate_keys": quality.DUPLICATE_KEYS_SQL,
+    "pre_opening_sales": quality.PRE_OPENING_SALES_SQL,
+    "orphan_keys": quality.ORPHAN_KEYS_SQL,
 }
