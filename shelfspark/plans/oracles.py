@@ -4,7 +4,7 @@ Each statement runs over the raw tables registered as views under their
 names and states what the query must return; tests compare the two.
 """
 
-from shelfspark.operators import customers, kpis, merchandise, quality, seasonality, stock, stores
+from shelfspark.operators import customers, kpis, merchandise, monitors, quality, seasonality, stock, stores
 
 ORACLE_SQL: dict[str, str] = {
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
@@ -43,4 +43,9 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_keys": quality.DUPLICATE_KEYS_SQL,
     "pre_opening_sales": quality.PRE_OPENING_SALES_SQL,
     "orphan_keys": quality.ORPHAN_KEYS_SQL,
+    "loyalty_consistency": quality.LOYALTY_CONSISTENCY_SQL,
+    "reconcile_totals": quality.RECONCILE_TOTALS_SQL,
+    "store_reporting_gaps": quality.STORE_REPORTING_GAPS_SQL,
+    "header_line_count_alerts": monitors.HEADER_LINE_COUNT_ALERTS_SQL,
+    "returns_without_lines": monitors.RETURNS_WITHOUT_LINES_SQL,
 }
