@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, as_date, safe_div, week_start
 from shelfspark.functions.stats import arm_moments, pooled, welch
-from shelfspark.operators.basis import COMPLETED, header_lines, known_lines, stores_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, stores_dim
 from shelfspark.sources.tables import Tables
 
 EXPERIMENT = "PROMO_OTONO_2024"
@@ -45,12 +45,16 @@ def numeric_balance(arm_stores: DataFrame, col: str = "size_sqm") -> DataFrame:
 
 
 def categorical_balance(arm_stores: DataFrame, cols=("format", "country"),
-                        variants=(CONTROL, TREATMENT)) -> DataFrame:
+                        variants: tuple[str, ...] | None = None) -> DataFrame:
     """Store counts per arm and attribute value, zeros included.
 
     Counts are taken per value for every arm in one conditional aggregate,
-    so the zero cells need no grid join.
+    so the zero cells need no grid join. The arms are those present in
+    ``arm_stores`` unless given; like a pivot, that reads the distinct
+    variant names of one experiment, a handful of values.
     """
+    if variants is None:
+        variants = tuple(sorted(r[0] for r in arm_stores.select("variant").distinct().collect()))
     long = arm_stores.select("variant", F.explode(F.array(*[
         F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("_a")).select("variant", "_a.attribute", "_a.value").where(F.col("value").isNotNull())
@@ -174,3 +178,41 @@ def loyalty_ticket_test(t: Tables) -> DataFrame:
                     F.col("mean_t").alias("mean_card"), F.col("mean_c").alias("mean_no_card"),
                     "diff", F.try_divide(F.col("diff") * 100.0, F.col("mean_c")).alias("lift_pct"),
                     "t_stat", "df", "p_value")
+
+
+# Reference SQL (DuckDB) for tests: clean arms of the autumn promotion test.
+_ARMS = """
+pr AS (SELECT DISTINCT store_id, variant FROM store_promotions WHERE experiment = 'PROMO_OTONO_2024'),
+ca AS (SELECT store_id, MIN(variant) AS variant FROM pr GROUP BY store_id HAVING COUNT(DISTINCT variant) = 1),
+ar AS (SELECT ca.store_id, ca.variant, s.format, s.country, s.size_sqm FROM ca JOIN s ON s.store_id = ca.store_id)
+"""
+_ARMS_CTE = "WITH s AS (SELECT DISTINCT * FROM stores)," + _ARMS
+
+CLEAN_ASSIGNMENTS_SQL = _ARMS_CTE + """
+SELECT store_id, variant, COUNT(*) OVER (PARTITION BY variant) AS arm_stores FROM ca
+"""
+
+NUMERIC_BALANCE_SQL = _ARMS_CTE + """
+SELECT variant, COUNT(*) AS stores, AVG(CAST(size_sqm AS DOUBLE)) AS mean_size_sqm,
+       STDDEV_SAMP(CAST(size_sqm AS DOUBLE)) AS sd_size_sqm
+FROM ar GROUP BY variant
+"""
+
+CATEGORICAL_BALANCE_SQL = _ARMS_CTE + """,
+lv AS (SELECT variant, 'format' AS attribute, CAST(format AS VARCHAR) AS value FROM ar WHERE format IS NOT NULL
+       UNION ALL
+       SELECT variant, 'country', CAST(country AS VARCHAR) FROM ar WHERE country IS NOT NULL),
+vals AS (SELECT DISTINCT attribute, value FROM lv),
+vs AS (SELECT DISTINCT variant FROM ar)
+SELECT vs.variant, vals.attribute, vals.value, COUNT(lv.variant) AS stores
+FROM vs CROSS JOIN vals
+LEFT JOIN lv ON lv.variant = vs.variant AND lv.attribute = vals.attribute AND lv.value = vals.value
+GROUP BY vs.variant, vals.attribute, vals.value
+"""
+
+PRE_PERIOD_GMV_SQL = BASIS_SQL + "," + _ARMS + """
+SELECT ar.store_id, ar.variant, CAST(COALESCE(SUM(kl.line_gmv), 0) AS DECIMAL(18,2)) AS pre_gmv
+FROM ar LEFT JOIN kl ON kl.store_id = ar.store_id AND kl.status = 'COMPLETED'
+                     AND kl.transaction_date BETWEEN DATE '2024-07-21' AND DATE '2024-08-31'
+GROUP BY ar.store_id, ar.variant
+"""

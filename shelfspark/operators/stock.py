@@ -273,3 +273,29 @@ SELECT store_id, item_id, MAX(transaction_date) AS last_sale_date,
        (SELECT MAX(transaction_date) FROM d) - MAX(transaction_date) >= 3 AS active_stockout
 FROM d GROUP BY store_id, item_id
 """
+
+TOP_STOCK_GAPS_SQL = "WITH lg AS (" + LOST_GMV_BY_DAY_SQL + """)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY lost_gmv DESC NULLS LAST, store_id, item_id, last_sale_before) AS INTEGER)
+         AS position, store_id, item_id, category, gap_days, lost_gmv
+FROM lg ORDER BY position LIMIT 10
+"""
+
+LOST_GMV_BY_GROUP_SQL = "WITH lg AS (" + LOST_GMV_BY_DAY_SQL + """),
+c AS (SELECT 'category' AS dimension, category AS group_value, COUNT(*) AS gaps, SUM(lost_gmv) AS lost_gmv
+      FROM lg GROUP BY category),
+v AS (SELECT 'vendor' AS dimension, vendor_id AS group_value, COUNT(*) AS gaps, SUM(lost_gmv) AS lost_gmv
+      FROM lg WHERE vendor_id IS NOT NULL GROUP BY vendor_id
+      ORDER BY lost_gmv DESC NULLS LAST, vendor_id LIMIT 5),
+u AS (SELECT * FROM c UNION ALL SELECT * FROM v)
+SELECT dimension, group_value, gaps, lost_gmv,
+       CAST(ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY lost_gmv DESC NULLS LAST, group_value) AS INTEGER)
+         AS position
+FROM u
+"""
+
+LOST_GMV_PLAUSIBILITY_SQL = "WITH lg AS (" + LOST_GMV_BY_DAY_SQL + "), real AS (" + BASIS_SQL + """
+SELECT CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS real_gmv FROM kl WHERE status = 'COMPLETED')
+SELECT COUNT(*) AS gaps, SUM(lost_gmv) AS total_lost, (SELECT real_gmv FROM real) AS real_gmv,
+       100.0 * SUM(lost_gmv) / NULLIF(CAST((SELECT real_gmv FROM real) AS DOUBLE), 0) AS lost_pct
+FROM lg
+"""

@@ -158,3 +158,8 @@ r AS (SELECT store_id, format, gmv_per_sqm,
       FROM sp)
 SELECT *, CASE WHEN gmv_per_sqm < p25_format THEN 'BAJO_RENDIMIENTO' ELSE 'OK' END AS flag FROM r
 """
+
+COMPARABLE_STORES_SQL = """
+SELECT store_id, opening_date, COALESCE(opening_date <= DATE '2024-05-30', false) AS is_comparable
+FROM (SELECT DISTINCT * FROM stores)
+"""

@@ -4,7 +4,7 @@ Each statement runs over the raw tables registered as views under their
 names and states what the query must return; tests compare the two.
 """
 
-from shelfspark.operators import customers, kpis, merchandise, monitors, quality, seasonality, stock, stores
+from shelfspark.operators import customers, experiments, kpis, merchandise, monitors, quality, seasonality, stock, stores
 
 ORACLE_SQL: dict[str, str] = {
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
@@ -48,4 +48,12 @@ ORACLE_SQL: dict[str, str] = {
     "store_reporting_gaps": quality.STORE_REPORTING_GAPS_SQL,
     "header_line_count_alerts": monitors.HEADER_LINE_COUNT_ALERTS_SQL,
     "returns_without_lines": monitors.RETURNS_WITHOUT_LINES_SQL,
+    "clean_assignments": experiments.CLEAN_ASSIGNMENTS_SQL,
+    "numeric_balance": experiments.NUMERIC_BALANCE_SQL,
+    "categorical_balance": experiments.CATEGORICAL_BALANCE_SQL,
+    "pre_period_gmv": experiments.PRE_PERIOD_GMV_SQL,
+    "comparable_stores": stores.COMPARABLE_STORES_SQL,
+    "top_stock_gaps": stock.TOP_STOCK_GAPS_SQL,
+    "lost_gmv_by_group": stock.LOST_GMV_BY_GROUP_SQL,
+    "lost_gmv_plausibility": stock.LOST_GMV_PLAUSIBILITY_SQL,
 }

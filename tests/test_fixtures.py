@@ -222,3 +222,18 @@ def test_week_number_counts_the_week_holding_new_year(spark):
     weeks = {r.date: (r.week_number, r.weekday, r.month_name) for r in model.dim_date(t).collect()}
     assert weeks[D("2024-12-30")] == (53, 1, "Dec")
     assert weeks[D("2025-01-01")][0] == 1
+
+
+def test_categorical_balance_keeps_every_arm_present(spark):
+    exp = experiments.EXPERIMENT
+    promos = [(exp, "S1", "control", D("2024-09-01"), D("2024-10-12")),
+              (exp, "S2", "treatment", D("2024-09-01"), D("2024-10-12")),
+              (exp, "S3", "holdout", D("2024-09-01"), D("2024-10-12"))]
+    t = tables(spark, [store("S1", fmt="HIPER"), store("S2", fmt="EXPRESS"), store("S3", fmt="HIPER")],
+               promotions=promos)
+    rows = {(r.variant, r.attribute, r.value): r.stores
+            for r in experiments.categorical_balance(experiments.arms(t)).collect()}
+    assert rows[("holdout", "format", "HIPER")] == 1
+    assert rows[("holdout", "format", "EXPRESS")] == 0
+    assert rows[("treatment", "format", "HIPER")] == 0
+    assert {v for v, _, _ in rows} == {"control", "treatment", "holdout"}
