@@ -171,3 +171,21 @@ SELECT CAST(f.fraction AS DOUBLE) AS fraction, MAX(r.n) AS customers,
 FROM f JOIN r ON r.position <= LEAST(r.n, FLOOR(r.n * f.fraction) + 1)
 GROUP BY f.fraction
 """
+
+COHORT_MATRIX_SQL = "WITH r AS (" + COHORT_RETENTION_SQL + "), k AS (" + COHORT_TICKET_SQL + """)
+SELECT r.cohort_month, MAX(r.cohort_customers) AS cohort_customers,
+       MAX(CASE WHEN r.month_offset = 1 THEN ROUND(100.0 * r.active_customers / r.cohort_customers, 1) END)
+         AS retention_m1,
+       MAX(CASE WHEN r.month_offset = 2 THEN ROUND(100.0 * r.active_customers / r.cohort_customers, 1) END)
+         AS retention_m2,
+       MAX(CASE WHEN r.month_offset = 3 THEN ROUND(100.0 * r.active_customers / r.cohort_customers, 1) END)
+         AS retention_m3,
+       MAX(CASE WHEN r.month_offset = 6 THEN ROUND(100.0 * r.active_customers / r.cohort_customers, 1) END)
+         AS retention_m6,
+       MAX(CASE WHEN r.month_offset = 0 THEN k.ticket END) AS ticket_m0,
+       MAX(CASE WHEN r.month_offset = 1 THEN k.ticket END) AS ticket_m1,
+       MAX(CASE WHEN r.month_offset = 3 THEN k.ticket END) AS ticket_m3,
+       MAX(CASE WHEN r.month_offset = 6 THEN k.ticket END) AS ticket_m6
+FROM r LEFT JOIN k ON k.cohort_month = r.cohort_month AND k.month_offset = r.month_offset
+GROUP BY r.cohort_month
+"""

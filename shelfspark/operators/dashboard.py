@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, as_date, change_pct, month_start, safe_div, week_start
-from shelfspark.operators.basis import COMPLETED, sales_fact, stores_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, sales_fact, stores_dim
 from shelfspark.operators.kpis import transaction_facts
 from shelfspark.operators.stores import COMP_CUTOFF, CURRENT, QUARTER
 from shelfspark.sources.tables import Tables
@@ -139,8 +139,9 @@ def retention_grid(t: Tables, customers: DataFrame, offsets=(0, 1, 2, 3, 6)) ->
     ``customers`` is the customer dimension (``dim_customer``). Cells are
     generated per cohort by exploding the offsets, so no grid join is needed.
     """
-    fact = sales_fact(t, with_cost=False).where(F.col("customer_id").isNotNull())
-    last_month = fact.agg(F.max(month_start("transaction_date"))).scalar()
+    every = sales_fact(t, with_cost=False)
+    last_month = every.agg(F.max(month_start("transaction_date"))).scalar()
+    fact = every.where(F.col("customer_id").isNotNull())
     cohort = (customers.where(F.col("is_identified"))
               .select("customer_id", month_start("first_purchase_date").alias("cohort_month")))
     sizes = cohort.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
@@ -157,3 +158,34 @@ def retention_grid(t: Tables, customers: DataFrame, offsets=(0, 1, 2, 3, 6)) ->
             .select("cohort_month", F.col("month_offset").cast("int").alias("month_offset"), "cohort_customers",
                     F.coalesce(F.col("retained"), F.lit(0)).alias("retained"))
             .withColumn("retention_pct", F.col("retained") * 100.0 / F.col("cohort_customers")))
+
+
+# Reference SQL (DuckDB) for tests.
+BASE_MEASURES_SQL = BASIS_SQL + """,
+ar AS (SELECT format, SUM(size_sqm) AS area FROM s GROUP BY format),
+m AS (SELECT format, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+             COALESCE(SUM(line_gmv), 0) AS gmv, COUNT(DISTINCT transaction_id) AS transactions
+      FROM fact WHERE status = 'COMPLETED' GROUP BY format, week_start)
+SELECT m.format, m.week_start, CAST(m.gmv AS DECIMAL(18,2)) AS gmv, m.transactions,
+       CAST(m.gmv AS DOUBLE) / m.transactions AS ticket, CAST(ar.area AS BIGINT) AS area,
+       CAST(m.gmv AS DOUBLE) / NULLIF(ar.area, 0) AS gmv_per_sqm, m.transactions / NULLIF(ar.area, 0) AS tx_per_sqm
+FROM m LEFT JOIN ar ON ar.format = m.format
+"""
+
+RETENTION_GRID_SQL = BASIS_SQL + """,
+dc AS (SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS cohort_month
+       FROM h WHERE customer_id IS NOT NULL GROUP BY customer_id),
+sz AS (SELECT cohort_month, COUNT(*) AS cohort_customers FROM dc GROUP BY cohort_month),
+lm AS (SELECT MAX(year(transaction_date) * 12 + month(transaction_date)) AS last_m FROM fact),
+offs AS (SELECT UNNEST([0, 1, 2, 3, 6]) AS month_offset),
+act AS (SELECT DISTINCT customer_id, year(transaction_date) * 12 + month(transaction_date) AS m
+        FROM fact WHERE customer_id IS NOT NULL),
+ret AS (SELECT dc.cohort_month, a.m - (year(dc.cohort_month) * 12 + month(dc.cohort_month)) AS month_offset,
+               COUNT(*) AS retained
+        FROM act a JOIN dc ON dc.customer_id = a.customer_id GROUP BY 1, 2)
+SELECT sz.cohort_month, CAST(offs.month_offset AS INTEGER) AS month_offset, sz.cohort_customers,
+       COALESCE(ret.retained, 0) AS retained, 100.0 * COALESCE(ret.retained, 0) / sz.cohort_customers AS retention_pct
+FROM sz CROSS JOIN offs
+LEFT JOIN ret ON ret.cohort_month = sz.cohort_month AND ret.month_offset = offs.month_offset
+WHERE year(sz.cohort_month) * 12 + month(sz.cohort_month) + offs.month_offset <= (SELECT last_m FROM lm)
+"""

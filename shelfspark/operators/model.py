@@ -148,3 +148,18 @@ def attach_experiment(t: Tables) -> DataFrame:
             & F.col("transaction_date").between(F.col("start_date"), F.col("end_date")))
     return lines.join(assign, cond).select("transaction_item_id", "experiment", "variant", "start_date", "store_id",
                                             "transaction_date", "line_gmv")
+
+
+# Reference SQL (DuckDB) for tests.
+DIM_DATE_SQL = """
+WITH b AS (SELECT MIN(transaction_date) AS lo, MAX(transaction_date) AS hi FROM transactions),
+d AS (SELECT CAST(UNNEST(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+               AS date FROM b)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       strftime(date, '%b') AS month_name, strftime(date, '%Y-%m') AS year_month,
+       CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(floor((dayofyear(date) + isodow(CAST(date_trunc('year', date) AS DATE)) - 2) / 7) + 1 AS INTEGER)
+         AS week_number,
+       CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(isodow(date) AS INTEGER) AS weekday
+FROM d
+"""

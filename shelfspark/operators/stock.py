@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, month_start, round_half_away
 from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, products_dim, stores_dim
+from shelfspark.operators.merchandise import TOP_SKUS_SQL
 from shelfspark.sources.tables import Tables
 
 PAIR = ["store_id", "item_id"]
@@ -299,3 +300,13 @@ SELECT COUNT(*) AS gaps, SUM(lost_gmv) AS total_lost, (SELECT real_gmv FROM real
        100.0 * SUM(lost_gmv) / NULLIF(CAST((SELECT real_gmv FROM real) AS DOUBLE), 0) AS lost_pct
 FROM lg
 """
+
+ACTIVE_STOCKOUTS_SQL = "WITH dws AS (" + DAYS_WITHOUT_SALE_SQL + "), ts AS (" + TOP_SKUS_SQL + """)
+SELECT dws.store_id, st.store_name, dws.item_id, pr.item_name, pr.category, dws.days_without_sale,
+       dws.days_without_sale > 14 AS severe
+FROM dws
+JOIN (SELECT DISTINCT item_id FROM ts) top ON top.item_id = dws.item_id
+JOIN (SELECT DISTINCT store_id, store_name FROM stores) st ON st.store_id = dws.store_id
+JOIN (SELECT DISTINCT item_id, item_name, category FROM products) pr ON pr.item_id = dws.item_id
+WHERE dws.active_stockout
+"""

@@ -4,7 +4,8 @@ Each statement runs over the raw tables registered as views under their
 names and states what the query must return; tests compare the two.
 """
 
-from shelfspark.operators import customers, experiments, kpis, merchandise, monitors, quality, seasonality, stock, stores
+from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors,
+                                  quality, seasonality, stock, stores)
 
 ORACLE_SQL: dict[str, str] = {
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
@@ -56,4 +57,9 @@ ORACLE_SQL: dict[str, str] = {
     "top_stock_gaps": stock.TOP_STOCK_GAPS_SQL,
     "lost_gmv_by_group": stock.LOST_GMV_BY_GROUP_SQL,
     "lost_gmv_plausibility": stock.LOST_GMV_PLAUSIBILITY_SQL,
+    "base_measures": dashboard.BASE_MEASURES_SQL,
+    "retention_grid": dashboard.RETENTION_GRID_SQL,
+    "cohort_matrix": customers.COHORT_MATRIX_SQL,
+    "active_stockouts": stock.ACTIVE_STOCKOUTS_SQL,
+    "dim_date": model.DIM_DATE_SQL,
 }
