@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, as_date, week_start
-from shelfspark.operators.basis import (COMPLETED, header_lines, headers, known_lines, products_dim, stable_key,
+from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, header_lines, headers, known_lines, products_dim, stable_key,
                                         stores_dim, vendors_dim, with_cost_at_sale)
 from shelfspark.sources.tables import Tables
 
@@ -140,14 +140,20 @@ def assignment_conflicts(promotions: DataFrame) -> DataFrame:
 
 
 def attach_experiment(t: Tables) -> DataFrame:
-    """Every completed line matched to each experiment assignment active for its store that day."""
+    """Every completed line matched to each experiment assignment active for its store that day.
+
+    Assignments are expanded into their days (at most the length of an
+    experiment per row), so lines meet them on an equi-join of store and
+    date. A store holding a large share of the lines is then spread over
+    its sale dates instead of landing in one join partition.
+    """
     assign = (t.store_promotions.select("experiment", "store_id", "variant", "start_date", "end_date").distinct()
-              .withColumnRenamed("store_id", "_a_store"))
+              .where(F.col("start_date") <= F.col("end_date"))
+              .select("experiment", "store_id", "variant", "start_date",
+                      F.explode(F.sequence("start_date", "end_date")).alias("transaction_date")))
     lines = header_lines(t, COMPLETED)
-    cond = ((F.col("store_id") == F.col("_a_store"))
-            & F.col("transaction_date").between(F.col("start_date"), F.col("end_date")))
-    return lines.join(assign, cond).select("transaction_item_id", "experiment", "variant", "start_date", "store_id",
-                                            "transaction_date", "line_gmv")
+    return lines.join(assign, ["store_id", "transaction_date"]).select(
+        "transaction_item_id", "experiment", "variant", "start_date", "store_id", "transaction_date", "line_gmv")
 
 
 # Reference SQL (DuckDB) for tests.
@@ -163,3 +169,10 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) A
        CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(isodow(date) AS INTEGER) AS weekday
 FROM d
 """
+
+ATTACH_EXPERIMENT_SQL = BASIS_SQL + """,
+a AS (SELECT DISTINCT experiment, store_id, variant, start_date, end_date FROM store_promotions)
+SELECT hl.transaction_item_id, a.experiment, a.variant, a.start_date, hl.store_id, hl.transaction_date, hl.line_gmv
+FROM hl JOIN a ON a.store_id = hl.store_id AND hl.transaction_date BETWEEN a.start_date AND a.end_date
+WHERE hl.status = 'COMPLETED'
+"""

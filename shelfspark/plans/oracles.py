@@ -62,4 +62,5 @@ ORACLE_SQL: dict[str, str] = {
     "cohort_matrix": customers.COHORT_MATRIX_SQL,
     "active_stockouts": stock.ACTIVE_STOCKOUTS_SQL,
     "dim_date": model.DIM_DATE_SQL,
+    "attach_experiment": model.ATTACH_EXPERIMENT_SQL,
 }
