@@ -189,3 +189,30 @@ FROM sz CROSS JOIN offs
 LEFT JOIN ret ON ret.cohort_month = sz.cohort_month AND ret.month_offset = offs.month_offset
 WHERE year(sz.cohort_month) * 12 + month(sz.cohort_month) + offs.month_offset <= (SELECT last_m FROM lm)
 """
+
+PEER_PERFORMANCE_SQL = BASIS_SQL + """,
+q AS (SELECT store_id, SUM(line_gmv) AS gmv FROM fact
+      WHERE status = 'COMPLETED' AND transaction_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'
+      GROUP BY store_id),
+pp AS (SELECT s.store_id, s.format, CAST(COALESCE(q.gmv, 0) AS DECIMAL(18,2)) AS gmv,
+              CAST(COALESCE(q.gmv, 0) AS DOUBLE) / NULLIF(s.size_sqm, 0) AS gmv_per_sqm
+       FROM s LEFT JOIN q ON q.store_id = s.store_id),
+p25 AS (SELECT format, quantile_cont(gmv_per_sqm, 0.25) AS p25_format FROM pp
+        WHERE gmv > 0 AND gmv_per_sqm IS NOT NULL GROUP BY format)
+SELECT pp.store_id, pp.format, pp.gmv, pp.gmv_per_sqm, p25.p25_format,
+       CASE WHEN COALESCE(pp.gmv_per_sqm, 0) < p25.p25_format THEN 'BAJO_RENDIMIENTO' ELSE 'OK' END AS flag,
+       CASE WHEN COALESCE(pp.gmv_per_sqm, 0) < p25.p25_format THEN '#C0392B' ELSE '#27AE60' END AS color
+FROM pp LEFT JOIN p25 ON p25.format = pp.format
+"""
+
+STORES_IN_ALERT_SQL = "WITH pp AS (" + PEER_PERFORMANCE_SQL + """)
+SELECT st.country, pp.format, COUNT(*) AS stores, COUNT(*) FILTER (WHERE pp.flag = 'BAJO_RENDIMIENTO') AS stores_in_alert
+FROM pp JOIN (SELECT DISTINCT store_id, country FROM stores) st ON st.store_id = pp.store_id
+GROUP BY st.country, pp.format
+"""
+
+FORMAT_RANKING_SQL = "WITH pp AS (" + PEER_PERFORMANCE_SQL + """)
+SELECT store_id, format, gmv_per_sqm,
+       CAST(DENSE_RANK() OVER (PARTITION BY format ORDER BY COALESCE(gmv_per_sqm, 0) DESC) AS INTEGER) AS rank_in_format
+FROM pp
+"""

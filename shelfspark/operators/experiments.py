@@ -216,3 +216,34 @@ FROM ar LEFT JOIN kl ON kl.store_id = ar.store_id AND kl.status = 'COMPLETED'
                      AND kl.transaction_date BETWEEN DATE '2024-07-21' AND DATE '2024-08-31'
 GROUP BY ar.store_id, ar.variant
 """
+
+_PANEL_CTE = BASIS_SQL + "," + _ARMS + """,
+bl AS (SELECT ar.store_id, ar.variant, kl.transaction_id, kl.transaction_date, kl.line_gmv
+       FROM ar JOIN kl ON kl.store_id = ar.store_id WHERE kl.status = 'COMPLETED'),
+panel AS (SELECT store_id, variant, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+                 CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv, COUNT(DISTINCT transaction_id) AS num_tx
+          FROM bl WHERE transaction_date BETWEEN DATE '2024-09-01' AND DATE '2024-10-12'
+          GROUP BY store_id, variant, week_start),
+pre AS (SELECT store_id, variant, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+               CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv
+        FROM bl WHERE transaction_date BETWEEN DATE '2024-07-21' AND DATE '2024-08-31'
+        GROUP BY store_id, variant, week_start)
+"""
+
+STORE_WEEK_PANEL_SQL = _PANEL_CTE + """
+SELECT store_id, variant, week_start, gmv, num_tx, CAST(gmv AS DOUBLE) / num_tx AS avg_ticket FROM panel
+"""
+
+DID_STORE_CHANGES_SQL = _PANEL_CTE + """,
+pa AS (SELECT store_id, variant, AVG(CAST(gmv AS DOUBLE)) AS pre_avg FROM pre GROUP BY store_id, variant),
+po AS (SELECT store_id, variant, AVG(CAST(gmv AS DOUBLE)) AS post_avg FROM panel GROUP BY store_id, variant)
+SELECT pa.store_id, pa.variant, pa.pre_avg AS pre_weekly_avg, po.post_avg AS post_weekly_avg,
+       po.post_avg - pa.pre_avg AS delta, 100.0 * (po.post_avg - pa.pre_avg) / NULLIF(pa.pre_avg, 0) AS pct_change
+FROM pa JOIN po ON po.store_id = pa.store_id AND po.variant = pa.variant
+"""
+
+DID_ARM_SUMMARY_SQL = "WITH d AS (" + DID_STORE_CHANGES_SQL + """)
+SELECT variant, COUNT(*) AS stores, AVG(pre_weekly_avg) AS pre_weekly_avg, AVG(post_weekly_avg) AS post_weekly_avg,
+       AVG(delta) AS delta, AVG(pct_change) AS pct_change
+FROM d GROUP BY variant
+"""

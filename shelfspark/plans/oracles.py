@@ -63,4 +63,11 @@ ORACLE_SQL: dict[str, str] = {
     "active_stockouts": stock.ACTIVE_STOCKOUTS_SQL,
     "dim_date": model.DIM_DATE_SQL,
     "attach_experiment": model.ATTACH_EXPERIMENT_SQL,
+    "store_week_panel": experiments.STORE_WEEK_PANEL_SQL,
+    "did_store_changes": experiments.DID_STORE_CHANGES_SQL,
+    "did_arm_summary": experiments.DID_ARM_SUMMARY_SQL,
+    "peer_performance": dashboard.PEER_PERFORMANCE_SQL,
+    "stores_in_alert": dashboard.STORES_IN_ALERT_SQL,
+    "format_ranking": dashboard.FORMAT_RANKING_SQL,
+    "missing_business_days": monitors.MISSING_BUSINESS_DAYS_SQL,
 }
