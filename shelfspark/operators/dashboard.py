@@ -216,3 +216,37 @@ SELECT store_id, format, gmv_per_sqm,
        CAST(DENSE_RANK() OVER (PARTITION BY format ORDER BY COALESCE(gmv_per_sqm, 0) DESC) AS INTEGER) AS rank_in_format
 FROM pp
 """
+
+WEEK_OVER_WEEK_SQL = "WITH b AS (" + BASE_MEASURES_SQL + """),
+k AS (SELECT format, week_start FROM b UNION SELECT format, CAST(week_start + INTERVAL 7 DAY AS DATE) FROM b),
+j AS (SELECT k.format, k.week_start,
+             COALESCE(c.gmv, 0) AS gmv, p.gmv AS gmv_prev,
+             CAST(COALESCE(c.ticket, 0) AS DOUBLE) AS ticket, CAST(p.ticket AS DOUBLE) AS ticket_prev,
+             CAST(COALESCE(c.transactions, 0) AS DOUBLE) AS tx, CAST(p.transactions AS DOUBLE) AS tx_prev,
+             CAST(COALESCE(c.gmv_per_sqm, 0) AS DOUBLE) AS gps, CAST(p.gmv_per_sqm AS DOUBLE) AS gps_prev
+      FROM k LEFT JOIN b c ON c.format = k.format AND c.week_start = k.week_start
+             LEFT JOIN b p ON p.format = k.format AND p.week_start = CAST(k.week_start - INTERVAL 7 DAY AS DATE))
+SELECT format, week_start, CAST(gmv AS DECIMAL(18,2)) AS gmv, CAST(gmv_prev AS DECIMAL(18,2)) AS gmv_prev,
+       100.0 * (CAST(gmv AS DOUBLE) - CAST(gmv_prev AS DOUBLE)) / NULLIF(CAST(gmv_prev AS DOUBLE), 0) AS gmv_wow_pct,
+       ticket, ticket_prev, 100.0 * (ticket - ticket_prev) / NULLIF(ticket_prev, 0) AS ticket_wow_pct,
+       100.0 * (tx - tx_prev) / NULLIF(tx_prev, 0) AS tx_wow_pct,
+       100.0 * (gps - gps_prev) / NULLIF(gps_prev, 0) AS gmv_per_sqm_wow_pct
+FROM j
+"""
+
+COMP_SALES_TREND_SQL = BASIS_SQL + """,
+cs AS (SELECT store_id, format FROM s WHERE opening_date <= DATE '2024-05-30'),
+cf AS (SELECT cs.format, f.transaction_date AS d, CAST(f.transaction_date + INTERVAL 1 YEAR AS DATE) AS moved, f.line_gmv
+       FROM fact f JOIN cs ON cs.store_id = f.store_id WHERE f.status = 'COMPLETED'),
+cur AS (SELECT format, CAST(date_trunc('week', d) AS DATE) AS week_start, SUM(line_gmv) AS g FROM cf
+        WHERE d BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' GROUP BY 1, 2),
+prv AS (SELECT format, CAST(date_trunc('week', moved) AS DATE) AS week_start, SUM(line_gmv) AS g FROM cf
+        WHERE moved BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' GROUP BY 1, 2),
+k AS (SELECT format, week_start FROM cur UNION SELECT format, week_start FROM prv)
+SELECT k.format, k.week_start, CAST(COALESCE(c.g, 0) AS DECIMAL(18,2)) AS gmv_comp,
+       CAST(COALESCE(p.g, 0) AS DECIMAL(18,2)) AS gmv_comp_ly,
+       100.0 * (CAST(COALESCE(c.g, 0) AS DOUBLE) - CAST(COALESCE(p.g, 0) AS DOUBLE))
+             / NULLIF(CAST(COALESCE(p.g, 0) AS DOUBLE), 0) AS growth_pct
+FROM k LEFT JOIN cur c ON c.format = k.format AND c.week_start = k.week_start
+       LEFT JOIN prv p ON p.format = k.format AND p.week_start = k.week_start
+"""

@@ -176,3 +176,9 @@ SELECT hl.transaction_item_id, a.experiment, a.variant, a.start_date, hl.store_i
 FROM hl JOIN a ON a.store_id = hl.store_id AND hl.transaction_date BETWEEN a.start_date AND a.end_date
 WHERE hl.status = 'COMPLETED'
 """
+
+SALES_LINES_SQL = BASIS_SQL + """
+SELECT transaction_item_id, transaction_id, item_id, quantity, unit_price, was_on_promo, store_id, customer_id,
+       transaction_date, status, loyalty_card, country, region, format, size_sqm, category, vendor_id, line_gmv
+FROM kl
+"""

@@ -70,4 +70,10 @@ ORACLE_SQL: dict[str, str] = {
     "stores_in_alert": dashboard.STORES_IN_ALERT_SQL,
     "format_ranking": dashboard.FORMAT_RANKING_SQL,
     "missing_business_days": monitors.MISSING_BUSINESS_DAYS_SQL,
+    "sales_lines": model.SALES_LINES_SQL,
+    "week_over_week": dashboard.WEEK_OVER_WEEK_SQL,
+    "comp_sales_trend": dashboard.COMP_SALES_TREND_SQL,
+    "store_size_alerts": monitors.STORE_SIZE_ALERTS_SQL,
+    "return_rate_alerts": monitors.RETURN_RATE_ALERTS_SQL,
+    "loyalty_extremes": monitors.LOYALTY_EXTREMES_SQL,
 }
