@@ -250,3 +250,22 @@ SELECT k.format, k.week_start, CAST(COALESCE(c.g, 0) AS DECIMAL(18,2)) AS gmv_co
 FROM k LEFT JOIN cur c ON c.format = k.format AND c.week_start = k.week_start
        LEFT JOIN prv p ON p.format = k.format AND p.week_start = k.week_start
 """
+
+HEADLINE_CARDS_SQL = BASIS_SQL + """,
+done AS (SELECT * FROM fact WHERE status = 'COMPLETED'),
+wk AS (SELECT CAST(date_trunc('week', MAX(transaction_date)) AS DATE) AS w FROM done),
+ar AS (SELECT SUM(size_sqm) AS area FROM s),
+cur AS (SELECT CAST(COALESCE(SUM(line_gmv), 0) AS DOUBLE) AS gmv, COUNT(DISTINCT transaction_id) AS tx FROM done
+        WHERE transaction_date BETWEEN (SELECT w FROM wk) AND (SELECT w FROM wk) + 6),
+prv AS (SELECT CAST(COALESCE(SUM(line_gmv), 0) AS DOUBLE) AS gmv, COUNT(DISTINCT transaction_id) AS tx FROM done
+        WHERE transaction_date BETWEEN (SELECT w FROM wk) - 7 AND (SELECT w FROM wk) - 1),
+m AS (SELECT 'gmv' AS metric, cur.gmv AS value, prv.gmv AS prev FROM cur, prv
+      UNION ALL SELECT 'transactions', CAST(cur.tx AS DOUBLE), CAST(prv.tx AS DOUBLE) FROM cur, prv
+      UNION ALL SELECT 'ticket', cur.gmv / NULLIF(cur.tx, 0), prv.gmv / NULLIF(prv.tx, 0) FROM cur, prv
+      UNION ALL SELECT 'gmv_per_sqm', cur.gmv / NULLIF(ar.area, 0), prv.gmv / NULLIF(ar.area, 0) FROM cur, prv, ar),
+c AS (SELECT metric, value, prev, 100.0 * (value - prev) / NULLIF(prev, 0) AS change_pct FROM m)
+SELECT metric, value, prev AS prev_value, change_pct,
+       CASE WHEN change_pct > 0 THEN 'UP' WHEN change_pct < 0 THEN 'DOWN' WHEN change_pct = 0 THEN 'FLAT' END
+         AS direction
+FROM c
+"""

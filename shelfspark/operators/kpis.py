@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.columns import (MONEY, as_date, change_pct, month_diff, month_start, pct,
                                           quarter_start, safe_div, week_start)
 from shelfspark.operators.basis import BASIS_SQL, COMPLETED, RETURNED, sales_fact, stores_dim, vendors_dim
+from shelfspark.operators.stores import COMP_SALES_BY_STORE_SQL, STORE_PRODUCTIVITY_SQL
 from shelfspark.sources.tables import Tables
 
 QUARTER = ("2025-04-01", "2025-06-30")
@@ -291,3 +292,26 @@ SELECT c.store_id, c.week_start, c.gmv, c.transactions, c.ticket, p.ticket AS pr
        100.0 * (c.ticket - p.ticket) / NULLIF(p.ticket, 0) AS yoy_pct
 FROM tk c LEFT JOIN tk p ON p.store_id = c.store_id AND p.week_start = CAST(c.week_start - INTERVAL 364 DAY AS DATE)
 """
+
+COMP_GMV_PER_SQM_SQL = "WITH c AS (" + COMP_SALES_BY_STORE_SQL + """),
+j AS (SELECT c.format, c.gmv_current, c.gmv_prior, st.size_sqm
+      FROM c JOIN (SELECT DISTINCT store_id, size_sqm FROM stores) st ON st.store_id = c.store_id
+      WHERE st.size_sqm > 0)
+SELECT format, COUNT(*) AS stores, CAST(SUM(size_sqm) AS BIGINT) AS area,
+       CAST(SUM(gmv_current) AS DECIMAL(18,2)) AS gmv_current, CAST(SUM(gmv_prior) AS DECIMAL(18,2)) AS gmv_prior,
+       CAST(SUM(gmv_current) AS DOUBLE) / SUM(size_sqm) AS gmv_per_sqm_current,
+       CAST(SUM(gmv_prior) AS DOUBLE) / SUM(size_sqm) AS gmv_per_sqm_prior,
+       100.0 * (CAST(SUM(gmv_current) AS DOUBLE) - CAST(SUM(gmv_prior) AS DOUBLE))
+             / NULLIF(CAST(SUM(gmv_prior) AS DOUBLE), 0) AS growth_pct
+FROM j GROUP BY format
+"""
+
+STORE_AGE_CORRELATION_SQL = "WITH sp AS (" + STORE_PRODUCTIVITY_SQL + """),
+a AS (SELECT CAST((2025 * 12 + 6) - (year(st.opening_date) * 12 + month(st.opening_date)) AS DOUBLE) AS age,
+             sp.gmv_per_sqm AS v
+      FROM sp JOIN (SELECT DISTINCT store_id, opening_date FROM stores) st ON st.store_id = sp.store_id
+      WHERE st.opening_date IS NOT NULL AND sp.gmv_per_sqm IS NOT NULL)
+SELECT COUNT(*) AS stores,
+       CASE WHEN COUNT(*) >= 2 THEN covar_samp(age, v) / NULLIF(stddev_samp(age) * stddev_samp(v), 0) END AS r
+FROM a
+"""

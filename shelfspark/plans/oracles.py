@@ -76,4 +76,7 @@ ORACLE_SQL: dict[str, str] = {
     "store_size_alerts": monitors.STORE_SIZE_ALERTS_SQL,
     "return_rate_alerts": monitors.RETURN_RATE_ALERTS_SQL,
     "loyalty_extremes": monitors.LOYALTY_EXTREMES_SQL,
+    "comp_gmv_per_sqm": kpis.COMP_GMV_PER_SQM_SQL,
+    "store_age_correlation": kpis.STORE_AGE_CORRELATION_SQL,
+    "headline_cards": dashboard.HEADLINE_CARDS_SQL,
 }
