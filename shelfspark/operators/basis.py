@@ -164,3 +164,22 @@ kl AS (
   FROM hl JOIN s ON hl.store_id = s.store_id JOIN p ON hl.item_id = p.item_id),
 fact AS (SELECT * FROM kl WHERE opening_date IS NULL OR transaction_date >= opening_date)
 """
+
+# Cost in force per line, over BASIS_SQL: the latest log entry on or before the sale date,
+# else the old cost of the item's earliest entry, else the product's cost.
+COST_AT_SALE_CTE = """,
+ce AS (SELECT DISTINCT * FROM cost_changes),
+c1 AS (SELECT item_id, effective_date, new_cost, old_cost FROM (
+         SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id, effective_date
+                                      ORDER BY changed_at DESC NULLS LAST, new_cost DESC NULLS LAST) AS rn FROM ce)
+       WHERE rn = 1),
+fst AS (SELECT item_id, old_cost FROM (
+          SELECT item_id, old_cost, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY effective_date) AS rn FROM c1)
+        WHERE rn = 1),
+hc AS (SELECT hl.*, CAST(CASE WHEN a.item_id IS NOT NULL THEN a.new_cost
+                              WHEN fst.item_id IS NOT NULL THEN fst.old_cost
+                              ELSE p.cost END AS DECIMAL(18,2)) AS cost_at_sale
+       FROM hl ASOF LEFT JOIN c1 a ON hl.item_id = a.item_id AND hl.transaction_date >= a.effective_date
+       LEFT JOIN fst ON fst.item_id = hl.item_id
+       LEFT JOIN p ON p.item_id = hl.item_id)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import (MONEY, as_date, change_pct, month_diff, month_start, pct,
                                           quarter_start, safe_div, week_start)
-from shelfspark.operators.basis import BASIS_SQL, COMPLETED, RETURNED, sales_fact, stores_dim, vendors_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, sales_fact, stores_dim, vendors_dim
 from shelfspark.operators.stores import COMP_SALES_BY_STORE_SQL, STORE_PRODUCTIVITY_SQL
 from shelfspark.sources.tables import Tables
 
@@ -315,3 +315,40 @@ SELECT COUNT(*) AS stores,
        CASE WHEN COUNT(*) >= 2 THEN covar_samp(age, v) / NULLIF(stddev_samp(age) * stddev_samp(v), 0) END AS r
 FROM a
 """
+
+
+def _vendor_gmroi_sql(grain: str) -> str:
+    """Vendor GMROI per calendar ``grain`` ('month' or 'quarter') with percentile and bottom-quartile flag."""
+    return BASIS_SQL + COST_AT_SALE_CTE + f""",
+fb AS (SELECT hc.*, p.vendor_id FROM hc JOIN s ON s.store_id = hc.store_id JOIN p ON p.item_id = hc.item_id
+       WHERE s.opening_date IS NULL OR hc.transaction_date >= s.opening_date),
+g AS (SELECT CAST(date_trunc('{grain}', transaction_date) AS DATE) AS period_start, vendor_id,
+             CAST(SUM(line_gmv) AS DECIMAL(18,2)) AS gmv, CAST(SUM(cost_at_sale * quantity) AS DECIMAL(18,2)) AS cogs
+      FROM fb
+      WHERE status = 'COMPLETED' AND NOT (unit_price = 0 AND NOT was_on_promo)
+        AND vendor_id IN (SELECT vendor_id FROM v) AND quantity IS NOT NULL AND cost_at_sale IS NOT NULL
+      GROUP BY 1, 2),
+r AS (SELECT *, CAST(gmv - cogs AS DOUBLE) / NULLIF(CAST(cogs AS DOUBLE), 0) AS gmroi FROM g),
+pr AS (SELECT period_start, vendor_id, PERCENT_RANK() OVER (PARTITION BY period_start ORDER BY gmroi) AS pct_rank
+       FROM r WHERE gmroi IS NOT NULL),
+q AS (SELECT period_start, quantile_cont(gmroi, 0.25) AS p25 FROM r GROUP BY period_start),
+rel AS (SELECT r.period_start, r.vendor_id, r.gmv, r.cogs, r.gmroi, pr.pct_rank,
+               COALESCE(r.gmroi < q.p25, false) AS bottom_quartile
+        FROM r LEFT JOIN pr ON pr.period_start = r.period_start AND pr.vendor_id = r.vendor_id
+               LEFT JOIN q ON q.period_start = r.period_start)
+"""
+
+
+RELATIVE_GMROI_SQL = _vendor_gmroi_sql("month") + """
+SELECT period_start AS month_start, vendor_id, gmv, cogs, gmroi, pct_rank, bottom_quartile FROM rel
+"""
+
+PERSISTENT_LOW_GMROI_SQL = _vendor_gmroi_sql("quarter") + """,
+f AS (SELECT vendor_id, period_start,
+             year(period_start) * 4 + quarter(period_start)
+               - ROW_NUMBER() OVER (PARTITION BY vendor_id ORDER BY period_start) AS grp
+      FROM rel WHERE bottom_quartile)
+SELECT vendor_id, MIN(period_start) AS first_quarter, MAX(period_start) AS last_quarter,
+       CAST(COUNT(*) AS INTEGER) AS quarters
+FROM f GROUP BY vendor_id, grp HAVING COUNT(*) > 2
+"""

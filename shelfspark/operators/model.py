@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, as_date, week_start
-from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, header_lines, headers, known_lines, products_dim, stable_key,
-                                        stores_dim, vendors_dim, with_cost_at_sale)
+from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, header_lines, headers, known_lines,
+                                        products_dim, stable_key, stores_dim, vendors_dim, with_cost_at_sale)
 from shelfspark.sources.tables import Tables
 
 
@@ -182,3 +182,9 @@ SELECT transaction_item_id, transaction_id, item_id, quantity, unit_price, was_o
        transaction_date, status, loyalty_card, country, region, format, size_sqm, category, vendor_id, line_gmv
 FROM kl
 """
+
+FREEZE_COST_SQL = BASIS_SQL + COST_AT_SALE_CTE + """
+SELECT transaction_item_id, item_id, transaction_date, cost_at_sale,
+       CAST(quantity * cost_at_sale AS DECIMAL(18,2)) AS line_cost
+FROM hc
+"""

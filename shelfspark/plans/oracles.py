@@ -79,4 +79,7 @@ ORACLE_SQL: dict[str, str] = {
     "comp_gmv_per_sqm": kpis.COMP_GMV_PER_SQM_SQL,
     "store_age_correlation": kpis.STORE_AGE_CORRELATION_SQL,
     "headline_cards": dashboard.HEADLINE_CARDS_SQL,
+    "freeze_cost": model.FREEZE_COST_SQL,
+    "relative_gmroi": kpis.RELATIVE_GMROI_SQL,
+    "persistent_low_gmroi": kpis.PERSISTENT_LOW_GMROI_SQL,
 }
