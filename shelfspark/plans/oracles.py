@@ -82,4 +82,5 @@ ORACLE_SQL: dict[str, str] = {
     "freeze_cost": model.FREEZE_COST_SQL,
     "relative_gmroi": kpis.RELATIVE_GMROI_SQL,
     "persistent_low_gmroi": kpis.PERSISTENT_LOW_GMROI_SQL,
+    "cost_above_price": monitors.COST_ABOVE_PRICE_SQL,
 }
