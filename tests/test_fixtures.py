@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions.stats import t_two_sided_p
-from shelfspark.operators import (customers, dashboard, experiments, merchandise, model, quality, stock, stores)
+from shelfspark.operators import (customers, dashboard, experiments, merchandise, model, monitors, quality, stock,
+                                  stores)
 from shelfspark.operators.governance import pseudonymize_customers
 
 from builders import D, M, Sales, product, store, tables
@@ -237,3 +238,12 @@ def test_categorical_balance_keeps_every_arm_present(spark):
     assert rows[("holdout", "format", "EXPRESS")] == 0
     assert rows[("treatment", "format", "HIPER")] == 0
     assert {v for v, _, _ in rows} == {"control", "treatment", "holdout"}
+
+
+def test_cost_above_price_needs_two_consecutive_weeks(spark):
+    s = Sales()
+    for day, price in (("2024-03-04", 5), ("2024-03-12", 5), ("2024-03-19", 20), ("2024-03-26", 5)):
+        s.sale("S1", day, [("I1", 2, price, False), ("I2", 1, 5, False)])
+    t = tables(spark, [store("S1")], [product("I1", cost=10), product("I2", cost=1)], s)
+    rows = [(r.item_id, r.first_week, r.last_week, r.weeks) for r in monitors.cost_above_price(t).collect()]
+    assert rows == [("I1", D("2024-03-04"), D("2024-03-11"), 2)]
