@@ -93,7 +93,8 @@ def customer_concentration(t: Tables) -> DataFrame:
     """Cumulative GMV share against cumulative customer share, biggest spender first."""
     return ranked_spend(t).select(
         "customer_id", "gmv", "position",
-        (F.col("running_cents").cast("double") * 100.0 / F.col("total_cents").cast("double")).alias("cum_gmv_pct"),
+        F.try_divide(F.col("running_cents").cast("double") * 100.0, F.col("total_cents").cast("double"))
+        .alias("cum_gmv_pct"),
         (F.col("position").cast("double") * 100.0 / F.col("total_rows").cast("double")).alias("cum_customer_pct"))
 
 
@@ -109,7 +110,7 @@ def top_customer_share(t: Tables, fractions=(0.1, 0.2)) -> DataFrame:
             .agg(F.sum("gmv").alias("_top_gmv"), F.count("*").alias("top_customers"),
                  F.max("total_rows").alias("customers"), F.max("total_cents").alias("_total_cents"))
             .select("fraction", "customers", "top_customers",
-                    (F.col("_top_gmv").cast("double") * 10000.0 / F.col("_total_cents").cast("double"))
+                    F.try_divide(F.col("_top_gmv").cast("double") * 10000.0, F.col("_total_cents").cast("double"))
                     .alias("share_pct")))
 
 

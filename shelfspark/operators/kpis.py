@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import (MONEY, as_date, change_pct, month_diff, month_start, pct,
                                           quarter_start, safe_div, week_start)
-from shelfspark.operators.basis import BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, sales_fact, stores_dim, vendors_dim
+from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, sales_fact, stores_dim,
+                                        vendors_dim)
 from shelfspark.operators.stores import COMP_SALES_BY_STORE_SQL, STORE_PRODUCTIVITY_SQL
 from shelfspark.sources.tables import Tables
 
@@ -251,23 +252,23 @@ def store_age_correlation(productivity: DataFrame, t: Tables, as_of_month: str =
 
 
 # Reference SQL (DuckDB) for tests: weekly store KPIs over the fact basis.
-_WEEKLY_FACT_CTE = BASIS_SQL + """,
+WEEKLY_FACT_CTE = BASIS_SQL + """,
 wk AS (SELECT f.*, CAST(date_trunc('week', f.transaction_date) AS DATE) AS week_start FROM fact f)
 """
 
-GMV_PER_SQM_SQL = _WEEKLY_FACT_CTE + """
+GMV_PER_SQM_SQL = WEEKLY_FACT_CTE + """
 SELECT store_id, week_start, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv, size_sqm,
        CAST(COALESCE(SUM(line_gmv), 0) AS DOUBLE) / NULLIF(size_sqm, 0) AS gmv_per_sqm
 FROM wk WHERE status = 'COMPLETED' GROUP BY store_id, week_start, size_sqm
 """
 
-TRANSACTIONS_PER_SQM_SQL = _WEEKLY_FACT_CTE + """
+TRANSACTIONS_PER_SQM_SQL = WEEKLY_FACT_CTE + """
 SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
        COUNT(DISTINCT transaction_id) / NULLIF(size_sqm, 0) AS tx_per_sqm
 FROM wk WHERE status = 'COMPLETED' GROUP BY store_id, week_start, size_sqm
 """
 
-RETURN_RATE_SQL = _WEEKLY_FACT_CTE + """
+RETURN_RATE_SQL = WEEKLY_FACT_CTE + """
 SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
        COUNT(DISTINCT CASE WHEN status = 'RETURNED' THEN transaction_id END) AS returned,
        100.0 * COUNT(DISTINCT CASE WHEN status = 'RETURNED' THEN transaction_id END)
@@ -275,7 +276,7 @@ SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
 FROM wk GROUP BY store_id, week_start
 """
 
-LOYALTY_PENETRATION_SQL = _WEEKLY_FACT_CTE + """
+LOYALTY_PENETRATION_SQL = WEEKLY_FACT_CTE + """
 SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
        COUNT(DISTINCT CASE WHEN loyalty_card THEN transaction_id END) AS card_transactions,
        100.0 * COUNT(DISTINCT CASE WHEN loyalty_card THEN transaction_id END)
@@ -283,7 +284,7 @@ SELECT store_id, week_start, COUNT(DISTINCT transaction_id) AS transactions,
 FROM wk GROUP BY store_id, week_start
 """
 
-AVERAGE_TICKET_SQL = _WEEKLY_FACT_CTE + """,
+AVERAGE_TICKET_SQL = WEEKLY_FACT_CTE + """,
 m AS (SELECT store_id, week_start, CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv,
              COUNT(DISTINCT transaction_id) AS transactions
       FROM wk WHERE status = 'COMPLETED' GROUP BY store_id, week_start),
@@ -317,7 +318,7 @@ FROM a
 """
 
 
-def _vendor_gmroi_sql(grain: str) -> str:
+def vendor_gmroi_sql(grain: str) -> str:
     """Vendor GMROI per calendar ``grain`` ('month' or 'quarter') with percentile and bottom-quartile flag."""
     return BASIS_SQL + COST_AT_SALE_CTE + f""",
 fb AS (SELECT hc.*, p.vendor_id FROM hc JOIN s ON s.store_id = hc.store_id JOIN p ON p.item_id = hc.item_id
@@ -339,11 +340,11 @@ rel AS (SELECT r.period_start, r.vendor_id, r.gmv, r.cogs, r.gmroi, pr.pct_rank,
 """
 
 
-RELATIVE_GMROI_SQL = _vendor_gmroi_sql("month") + """
+RELATIVE_GMROI_SQL = vendor_gmroi_sql("month") + """
 SELECT period_start AS month_start, vendor_id, gmv, cogs, gmroi, pct_rank, bottom_quartile FROM rel
 """
 
-PERSISTENT_LOW_GMROI_SQL = _vendor_gmroi_sql("quarter") + """,
+PERSISTENT_LOW_GMROI_SQL = vendor_gmroi_sql("quarter") + """,
 f AS (SELECT vendor_id, period_start,
              year(period_start) * 4 + quarter(period_start)
                - ROW_NUMBER() OVER (PARTITION BY vendor_id ORDER BY period_start) AS grp

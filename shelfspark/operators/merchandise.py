@@ -96,12 +96,12 @@ def category_pareto(t: Tables) -> DataFrame:
     w_all = Window.partitionBy(grp)
     w_pos = Window.partitionBy(grp).orderBy(F.col("gmv").desc(), F.col("category").asc_nulls_last())
     w_run = w_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    share = F.col("gmv").cast("double") * 100.0 / F.sum("gmv").over(w_all).cast("double")
+    share = F.try_divide(F.col("gmv").cast("double") * 100.0, F.sum("gmv").over(w_all).cast("double"))
     return (agg.select(F.when(F.col("_gid") == 0, F.col("format")).alias("format"), "category", "gmv",
                        F.row_number().over(w_pos).cast("int").alias("position"),
                        share.alias("share_pct"),
-                       (F.sum("gmv").over(w_run).cast("double") * 100.0
-                        / F.sum("gmv").over(w_all).cast("double")).alias("cum_pct")))
+                       F.try_divide(F.sum("gmv").over(w_run).cast("double") * 100.0,
+                                    F.sum("gmv").over(w_all).cast("double")).alias("cum_pct")))
 
 
 def pareto_head(pareto: DataFrame, threshold: float = 80.0) -> DataFrame:
@@ -125,8 +125,8 @@ def top_skus(t: Tables, fraction: float = 0.2) -> DataFrame:
     names = products_dim(t).select("item_id", "item_name", "category")
     return (ranked.where(F.col("position") <= keep).join(names, "item_id")
             .select("item_id", "item_name", "category", "gmv", F.col("position").cast("int").alias("position"),
-                    (F.col("gmv").cast("double") * 10000.0 / total).alias("share_pct"),
-                    (F.col("running_cents").cast("double") * 100.0 / total).alias("cum_share_pct")))
+                    F.try_divide(F.col("gmv").cast("double") * 10000.0, total).alias("share_pct"),
+                    F.try_divide(F.col("running_cents").cast("double") * 100.0, total).alias("cum_share_pct")))
 
 
 

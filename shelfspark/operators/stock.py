@@ -310,3 +310,11 @@ JOIN (SELECT DISTINCT store_id, store_name FROM stores) st ON st.store_id = dws.
 JOIN (SELECT DISTINCT item_id, item_name, category FROM products) pr ON pr.item_id = dws.item_id
 WHERE dws.active_stockout
 """
+
+WEIGHTED_STOCKOUT_DAYS_SQL = "WITH lg AS (" + LOST_GMV_BY_DAY_SQL + "), ts AS (" + TOP_SKUS_SQL + """)
+SELECT store_id, CAST(date_trunc('month', last_sale_before) AS DATE) AS month, COUNT(*) AS gaps,
+       SUM(gap_days) AS gap_days, SUM(gap_days * roll_units * roll_price) AS weighted_days,
+       COUNT(*) FILTER (WHERE gap_days > 3) AS long_gaps
+FROM lg WHERE item_id IN (SELECT item_id FROM ts)
+GROUP BY 1, 2
+"""

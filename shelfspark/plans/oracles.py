@@ -83,4 +83,7 @@ ORACLE_SQL: dict[str, str] = {
     "relative_gmroi": kpis.RELATIVE_GMROI_SQL,
     "persistent_low_gmroi": kpis.PERSISTENT_LOW_GMROI_SQL,
     "cost_above_price": monitors.COST_ABOVE_PRICE_SQL,
+    "ticket_jumps": monitors.TICKET_JUMPS_SQL,
+    "gmroi_jumps": monitors.GMROI_JUMPS_SQL,
+    "weighted_stockout_days": stock.WEIGHTED_STOCKOUT_DAYS_SQL,
 }
