@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions.stats import t_two_sided_p
-from shelfspark.operators import (customers, dashboard, experiments, merchandise, model, monitors, quality, stock,
-                                  stores)
+from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors, quality,
+                                  stock, stores)
 from shelfspark.operators.governance import pseudonymize_customers
 
 from builders import D, M, Sales, product, store, tables
@@ -247,3 +247,15 @@ def test_cost_above_price_needs_two_consecutive_weeks(spark):
     t = tables(spark, [store("S1")], [product("I1", cost=10), product("I2", cost=1)], s)
     rows = [(r.item_id, r.first_week, r.last_week, r.weeks) for r in monitors.cost_above_price(t).collect()]
     assert rows == [("I1", D("2024-03-04"), D("2024-03-11"), 2)]
+
+
+def test_gmroi_jump_from_mix_is_reported_but_not_from_a_price_change(spark):
+    s = Sales()
+    s.sale("S1", "2024-01-10", [("I2", 10, 10, False), ("I1", 1, 10, False), ("I3", 1, 6, False)])
+    s.sale("S1", "2024-02-10", [("I1", 10, 10, False), ("I2", 1, 10, False), ("I3", 1, 12, False)])
+    prods = [product("I1", vendor="V1", cost=2), product("I2", vendor="V1", cost=8), product("I3", vendor="V2", cost=5)]
+    vendors = [("V1", "Vendor 1", "A", "CR"), ("V2", "Vendor 2", "A", "CR")]
+    t = tables(spark, [store("S1")], prods, s, vendors=vendors)
+    rows = monitors.gmroi_jumps(t, kpis.relative_gmroi(t)).collect()
+    assert [(r.vendor_id, r.month_start) for r in rows] == [("V1", D("2024-02-01"))]
+    assert rows[0].prev_gmroi == pytest.approx(28 / 82) and rows[0].gmroi == pytest.approx(82 / 28)
