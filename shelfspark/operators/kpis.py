@@ -353,3 +353,10 @@ SELECT vendor_id, MIN(period_start) AS first_quarter, MAX(period_start) AS last_
        CAST(COUNT(*) AS INTEGER) AS quarters
 FROM f GROUP BY vendor_id, grp HAVING COUNT(*) > 2
 """
+
+PEER_BENCHMARKS_SQL = "WITH sp AS (" + STORE_PRODUCTIVITY_SQL + """)
+SELECT format, COUNT(gmv_per_sqm) AS stores, MIN(gmv_per_sqm) AS min_value,
+       quantile_cont(gmv_per_sqm, 0.25) AS p25, quantile_cont(gmv_per_sqm, 0.5) AS median,
+       MAX(gmv_per_sqm) AS max_value
+FROM sp GROUP BY format
+"""

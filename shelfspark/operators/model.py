@@ -123,7 +123,8 @@ def experiment_assignments(promotions: DataFrame) -> DataFrame:
 
 
 def _conflict_days(rows: DataFrame) -> DataFrame:
-    days = rows.select("experiment", "store_id", "variant",
+    """Days on which a store holds two or more variants of one experiment (reversed ranges hold no day)."""
+    days = rows.where(F.col("start_date") <= F.col("end_date")).select("experiment", "store_id", "variant",
                        F.explode(F.sequence("start_date", "end_date")).alias("day"))
     return (days.groupBy("experiment", "store_id", "day")
             .agg(F.array_sort(F.collect_set("variant")).alias("variants"))
@@ -188,3 +189,27 @@ SELECT transaction_item_id, item_id, transaction_date, cost_at_sale,
        CAST(quantity * cost_at_sale AS DECIMAL(18,2)) AS line_cost
 FROM hc
 """
+
+EXPERIMENT_ASSIGNMENTS_SQL = """
+WITH r AS (SELECT DISTINCT experiment, store_id, variant, start_date, end_date FROM store_promotions)
+SELECT a.experiment, a.store_id, a.variant, a.start_date, a.end_date,
+       CAST(a.end_date - a.start_date + 1 AS INTEGER) AS days,
+       EXISTS (SELECT 1 FROM r b
+               WHERE b.experiment = a.experiment AND b.store_id = a.store_id AND b.variant <> a.variant
+                 AND a.start_date <= a.end_date AND b.start_date <= b.end_date
+                 AND b.start_date <= a.end_date AND a.start_date <= b.end_date) AS conflicting
+FROM r a
+"""
+
+APPLY_CLEANING_RULES_SQL = BASIS_SQL + """,
+multi AS (SELECT DISTINCT store_id FROM store_promotions GROUP BY experiment, store_id
+          HAVING COUNT(DISTINCT variant) > 1)
+SELECT transaction_item_id,
+       COALESCE(total_amount > 0, false) AS in_gmv,
+       NOT (unit_price = 0 AND NOT was_on_promo) AS in_ticket,
+       NOT (unit_price = 0 AND NOT was_on_promo)
+         AND COALESCE(vendor_id IN (SELECT vendor_id FROM v WHERE vendor_id IS NOT NULL), false) AS in_gmroi,
+       opening_date IS NULL OR transaction_date >= opening_date AS in_comp,
+       store_id NOT IN (SELECT store_id FROM multi) AS in_experiment
+FROM kl
+"""

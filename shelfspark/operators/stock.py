@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, month_start, round_half_away
-from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, products_dim, stores_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, headers, known_lines, products_dim, stores_dim
 from shelfspark.operators.merchandise import TOP_SKUS_SQL
 from shelfspark.sources.tables import Tables
 
@@ -192,7 +192,6 @@ def stockout_false_positives(t: Tables, min_gap: int = 3, min_history: int = 5)
     gap's first sale day, so the store is silent across the gap exactly
     when its next header date is on or after the next sale.
     """
-    from shelfspark.operators.basis import headers
     gaps = gaps_from_days(selling_days(t), min_gap, 1)
     store_days = headers(t).select("store_id", F.col("transaction_date").alias("last_sale_before")).distinct()
     nxt = store_days.withColumn(
@@ -318,3 +317,18 @@ SELECT store_id, CAST(date_trunc('month', last_sale_before) AS DATE) AS month, C
 FROM lg WHERE item_id IN (SELECT item_id FROM ts)
 GROUP BY 1, 2
 """
+
+STOCKOUT_FALSE_POSITIVES_SQL = _DAYS_CTE + """,
+g AS (SELECT store_id, item_id, last_sale_before, first_sale_after, selling_days,
+             CAST(first_sale_after - last_sale_before - 1 AS INTEGER) AS gap_days
+      FROM gaps WHERE first_sale_after - last_sale_before - 1 >= 3),
+hd AS (SELECT DISTINCT store_id, transaction_date FROM transactions),
+cov AS (SELECT g.store_id, g.item_id, g.last_sale_before, COUNT(hd.transaction_date) AS header_days
+        FROM g LEFT JOIN hd ON hd.store_id = g.store_id AND hd.transaction_date > g.last_sale_before
+                           AND hd.transaction_date < g.first_sale_after
+        GROUP BY 1, 2, 3)
+SELECT g.store_id, g.item_id, g.last_sale_before, g.gap_days,
+       CASE WHEN c.header_days = 0 THEN 'STORE_OUTAGE' WHEN g.selling_days < 5 THEN 'SHORT_HISTORY' END AS reason
+FROM g JOIN cov c ON c.store_id = g.store_id AND c.item_id = g.item_id AND c.last_sale_before = g.last_sale_before
+WHERE c.header_days = 0 OR g.selling_days < 5
+"""

@@ -86,4 +86,9 @@ ORACLE_SQL: dict[str, str] = {
     "ticket_jumps": monitors.TICKET_JUMPS_SQL,
     "gmroi_jumps": monitors.GMROI_JUMPS_SQL,
     "weighted_stockout_days": stock.WEIGHTED_STOCKOUT_DAYS_SQL,
+    "stockout_false_positives": stock.STOCKOUT_FALSE_POSITIVES_SQL,
+    "peer_benchmarks": kpis.PEER_BENCHMARKS_SQL,
+    "weekly_gmv_anomalies": monitors.WEEKLY_GMV_ANOMALIES_SQL,
+    "experiment_assignments": model.EXPERIMENT_ASSIGNMENTS_SQL,
+    "apply_cleaning_rules": model.APPLY_CLEANING_RULES_SQL,
 }

@@ -259,3 +259,12 @@ def test_gmroi_jump_from_mix_is_reported_but_not_from_a_price_change(spark):
     rows = monitors.gmroi_jumps(t, kpis.relative_gmroi(t)).collect()
     assert [(r.vendor_id, r.month_start) for r in rows] == [("V1", D("2024-02-01"))]
     assert rows[0].prev_gmroi == pytest.approx(28 / 82) and rows[0].gmroi == pytest.approx(82 / 28)
+
+
+def test_reversed_assignment_range_overlaps_nothing(spark):
+    promos = [("E1", "S1", "A", D("2024-09-01"), D("2024-09-10")),
+              ("E1", "S1", "B", D("2024-09-08"), D("2024-09-02"))]
+    t = tables(spark, [store("S1")], promotions=promos)
+    rows = {r.variant: (r.days, r.conflicting) for r in model.experiment_assignments(t.store_promotions).collect()}
+    assert rows == {"A": (10, False), "B": (-5, False)}
+    assert model.assignment_conflicts(t.store_promotions).count() == 0
