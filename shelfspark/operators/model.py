@@ -213,3 +213,15 @@ SELECT transaction_item_id,
        store_id NOT IN (SELECT store_id FROM multi) AS in_experiment
 FROM kl
 """
+
+OVERWRITE_COST_DIMENSION_SQL = """
+WITH p AS (SELECT DISTINCT * FROM products),
+c AS (SELECT item_id, new_cost FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY effective_date DESC, changed_at DESC) AS rn
+        FROM (SELECT DISTINCT * FROM cost_changes) WHERE effective_date <= DATE '2025-06-30')
+      WHERE rn = 1)
+SELECT p.item_id, p.item_name, p.category, p.vendor_id,
+       CAST(CASE WHEN c.item_id IS NOT NULL THEN c.new_cost ELSE p.cost END AS DECIMAL(18,2)) AS current_cost,
+       (CASE WHEN c.item_id IS NOT NULL THEN c.new_cost ELSE p.cost END) IS DISTINCT FROM p.cost AS changed
+FROM p LEFT JOIN c ON c.item_id = p.item_id
+"""

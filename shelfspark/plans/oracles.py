@@ -6,6 +6,7 @@ names and states what the query must return; tests compare the two.
 
 from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors,
                                   quality, seasonality, stock, stores)
+from shelfspark.streaming import feed
 
 ORACLE_SQL: dict[str, str] = {
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
@@ -91,4 +92,7 @@ ORACLE_SQL: dict[str, str] = {
     "weekly_gmv_anomalies": monitors.WEEKLY_GMV_ANOMALIES_SQL,
     "experiment_assignments": model.EXPERIMENT_ASSIGNMENTS_SQL,
     "apply_cleaning_rules": model.APPLY_CLEANING_RULES_SQL,
+    "validate_sale_feed": feed.VALIDATE_SALE_FEED_SQL,
+    "preliminary_sales": feed.PRELIMINARY_SALES_SQL,
+    "overwrite_cost_dimension": model.OVERWRITE_COST_DIMENSION_SQL,
 }

@@ -143,3 +143,31 @@ def read_preliminary(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.parquet(os.path.join(root, "sales"))
             .select("store_id", F.col("transaction_date").cast("date").alias("transaction_date"), "gmv",
                     "transactions", "lines", "label"))
+
+
+# Reference SQL (DuckDB) for tests.
+VALIDATE_SALE_FEED_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sale_events),
+r AS (SELECT e.*,
+        CASE WHEN transaction_item_id IS NULL OR transaction_id IS NULL OR version IS NULL OR store_id IS NULL
+                  OR status IS NULL OR transaction_date IS NULL OR item_id IS NULL OR quantity IS NULL
+                  OR unit_price IS NULL OR event_ts IS NULL OR ingest_ts IS NULL THEN 'MISSING_FIELD'
+             WHEN store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL) THEN 'UNKNOWN_STORE'
+             WHEN item_id NOT IN (SELECT item_id FROM products WHERE item_id IS NOT NULL) THEN 'UNKNOWN_ITEM'
+             WHEN status NOT IN ('COMPLETED', 'RETURNED') THEN 'BAD_STATUS'
+             WHEN quantity <= 0 THEN 'BAD_QUANTITY'
+             WHEN unit_price < 0 THEN 'BAD_PRICE'
+             WHEN version < 1 THEN 'BAD_VERSION'
+             WHEN ingest_ts < event_ts THEN 'BAD_TIME' END AS reason
+      FROM e)
+SELECT transaction_item_id, version, ingest_ts, reason IS NULL AS valid, reason FROM r
+"""
+
+PRELIMINARY_SALES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sale_events
+           WHERE version = 1 AND status = 'COMPLETED' AND ingest_ts - event_ts <= INTERVAL 2 HOUR)
+SELECT store_id, transaction_date, CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(18,2)) AS gmv,
+       COUNT(DISTINCT transaction_id) AS transactions, COUNT(DISTINCT transaction_item_id) AS lines,
+       'PRELIMINARY' AS label
+FROM e GROUP BY store_id, transaction_date
+"""
