@@ -6,7 +6,7 @@ names and states what the query must return; tests compare the two.
 
 from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors,
                                   quality, seasonality, stock, stores)
-from shelfspark.streaming import feed
+from shelfspark.streaming import close, feed, merge
 
 ORACLE_SQL: dict[str, str] = {
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
@@ -95,4 +95,9 @@ ORACLE_SQL: dict[str, str] = {
     "validate_sale_feed": feed.VALIDATE_SALE_FEED_SQL,
     "preliminary_sales": feed.PRELIMINARY_SALES_SQL,
     "overwrite_cost_dimension": model.OVERWRITE_COST_DIMENSION_SQL,
+    "upsert_transactions": merge.UPSERT_TRANSACTIONS_SQL,
+    "high_water_marks": merge.HIGH_WATER_MARKS_SQL,
+    "incremental_extract": merge.INCREMENTAL_EXTRACT_SQL,
+    "close_day": close.CLOSE_DAY_SQL,
+    "dataset_profile": quality.DATASET_PROFILE_SQL,
 }

@@ -76,3 +76,21 @@ def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
     certified = close_day(valid, ts)
     certified.write.mode("overwrite").parquet(os.path.join(root, "certified"))
     return spark.read.parquet(os.path.join(root, "certified"))
+
+
+# Reference SQL (DuckDB) for tests: days closed by 2025-08-05 00:00 UTC.
+CLOSE_DAY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sale_events WHERE ingest_ts <= TIMESTAMP '2025-08-05 00:00:00'),
+top AS (SELECT transaction_id, MAX(version) AS v FROM e GROUP BY transaction_id),
+cur AS (SELECT e.* FROM e JOIN top ON top.transaction_id = e.transaction_id AND e.version = top.v),
+days AS (SELECT DISTINCT store_id, transaction_date FROM e
+         WHERE transaction_date + INTERVAL 1 DAY + INTERVAL 150 MINUTE <= TIMESTAMP '2025-08-05 00:00:00')
+SELECT d.store_id, d.transaction_date,
+       CAST(COALESCE(SUM(CASE WHEN c.status = 'COMPLETED' THEN c.quantity * c.unit_price END), 0) AS DECIMAL(18,2))
+         AS gmv,
+       COUNT(DISTINCT CASE WHEN c.status = 'COMPLETED' THEN c.transaction_id END) AS completed_tx,
+       COUNT(DISTINCT CASE WHEN c.status = 'RETURNED' THEN c.transaction_id END) AS returned_tx,
+       'CERTIFIED' AS label
+FROM days d LEFT JOIN cur c ON c.store_id = d.store_id AND c.transaction_date = d.transaction_date
+GROUP BY d.store_id, d.transaction_date
+"""

@@ -115,3 +115,31 @@ def silent_stores(stores: DataFrame, lines: DataFrame, as_of: F.Column) -> DataF
             .where(F.col("_reported").isNull())
             .select("store_id", closed.alias("closed_day"), "last_date",
                     F.datediff(closed, F.col("last_date")).cast("int").alias("lag_days")))
+
+
+# Reference SQL (DuckDB) for tests.
+UPSERT_TRANSACTIONS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM transactions), l AS (SELECT DISTINCT * FROM transaction_items),
+tgt AS (SELECT l.transaction_item_id, l.transaction_id, CAST(0 AS BIGINT) AS version, h.store_id, h.transaction_date,
+               h.status, l.item_id, l.quantity, l.unit_price
+        FROM l JOIN h ON h.transaction_id = l.transaction_id),
+e AS (SELECT DISTINCT transaction_item_id, transaction_id, version, store_id, transaction_date, status, item_id,
+                      quantity, unit_price FROM sale_events),
+top AS (SELECT transaction_id, MAX(version) AS v FROM e GROUP BY transaction_id),
+fresh AS (SELECT e.* FROM e JOIN top ON top.transaction_id = e.transaction_id AND e.version = top.v),
+kept AS (SELECT * FROM tgt WHERE transaction_id NOT IN (SELECT transaction_id FROM top)),
+u AS (SELECT * FROM kept UNION ALL SELECT * FROM fresh)
+SELECT *, CAST(quantity * unit_price AS DECIMAL(18,2)) AS line_gmv FROM u
+"""
+
+HIGH_WATER_MARKS_SQL = "WITH u AS (" + UPSERT_TRANSACTIONS_SQL + """)
+SELECT store_id, MAX(transaction_date) AS last_date FROM u GROUP BY store_id
+"""
+
+INCREMENTAL_EXTRACT_SQL = """
+WITH m AS (SELECT store_id, MAX(transaction_date) AS mark FROM transactions GROUP BY store_id)
+SELECT e.transaction_item_id, e.transaction_id, e.version, e.store_id, e.transaction_date, e.status, e.item_id,
+       e.quantity, e.unit_price, e.event_ts, e.ingest_ts
+FROM sale_events e LEFT JOIN m ON m.store_id = e.store_id
+WHERE m.mark IS NULL OR e.transaction_date >= m.mark
+"""
