@@ -360,3 +360,14 @@ SELECT format, COUNT(gmv_per_sqm) AS stores, MIN(gmv_per_sqm) AS min_value,
        MAX(gmv_per_sqm) AS max_value
 FROM sp GROUP BY format
 """
+
+WEEKLY_STORE_KPIS_SQL = ("WITH g AS (" + GMV_PER_SQM_SQL + "), a AS (" + AVERAGE_TICKET_SQL
+                         + "), x AS (" + TRANSACTIONS_PER_SQM_SQL + "), r AS (" + RETURN_RATE_SQL
+                         + "), lp AS (" + LOYALTY_PENETRATION_SQL + """)
+SELECT r.store_id, r.week_start, g.gmv, g.gmv_per_sqm, a.ticket, x.tx_per_sqm, r.return_rate_pct, lp.penetration_pct
+FROM r
+LEFT JOIN g ON g.store_id = r.store_id AND g.week_start = r.week_start
+LEFT JOIN a ON a.store_id = r.store_id AND a.week_start = r.week_start
+LEFT JOIN x ON x.store_id = r.store_id AND x.week_start = r.week_start
+LEFT JOIN lp ON lp.store_id = r.store_id AND lp.week_start = r.week_start
+""")

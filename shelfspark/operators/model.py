@@ -225,3 +225,18 @@ SELECT p.item_id, p.item_name, p.category, p.vendor_id,
        (CASE WHEN c.item_id IS NOT NULL THEN c.new_cost ELSE p.cost END) IS DISTINCT FROM p.cost AS changed
 FROM p LEFT JOIN c ON c.item_id = p.item_id
 """
+
+ASSIGNMENT_CONFLICTS_SQL = """
+WITH r AS (SELECT DISTINCT experiment, store_id, variant, start_date, end_date FROM store_promotions
+           WHERE start_date <= end_date),
+pairs AS (SELECT a.experiment, a.store_id, a.variant AS va, b.variant AS vb,
+                 GREATEST(a.start_date, b.start_date) AS os, LEAST(a.end_date, b.end_date) AS oe
+          FROM r a JOIN r b ON a.experiment = b.experiment AND a.store_id = b.store_id AND a.variant < b.variant
+                           AND a.start_date <= b.end_date AND b.start_date <= a.end_date),
+v AS (SELECT experiment, store_id, va AS v FROM pairs UNION SELECT experiment, store_id, vb FROM pairs)
+SELECT x.experiment, x.store_id, x.variants, y.overlap_start, y.overlap_end
+FROM (SELECT experiment, store_id, list_sort(list(v)) AS variants FROM v GROUP BY experiment, store_id) x
+JOIN (SELECT experiment, store_id, MIN(os) AS overlap_start, MAX(oe) AS overlap_end
+      FROM pairs GROUP BY experiment, store_id) y
+  ON y.experiment = x.experiment AND y.store_id = x.store_id
+"""

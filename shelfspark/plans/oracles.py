@@ -100,4 +100,7 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_extract": merge.INCREMENTAL_EXTRACT_SQL,
     "close_day": close.CLOSE_DAY_SQL,
     "dataset_profile": quality.DATASET_PROFILE_SQL,
+    "null_rates": quality.NULL_RATES_SQL,
+    "assignment_conflicts": model.ASSIGNMENT_CONFLICTS_SQL,
+    "weekly_store_kpis": kpis.WEEKLY_STORE_KPIS_SQL,
 }
