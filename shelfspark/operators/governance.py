@@ -115,3 +115,20 @@ def reconcile_gmv(t: Tables, report_a: DataFrame, report_b: DataFrame) -> DataFr
                     .alias("difference"),
                     matches("gmv_a").alias("a_matches"), matches("gmv_b").alias("b_matches"))
 
+
+# Reference SQL (DuckDB) for tests: a 12-month limit for every country, as of 2025-06-30.
+ANONYMIZE_INACTIVE_SQL = """
+WITH h AS (SELECT DISTINCT * FROM transactions), s AS (SELECT DISTINCT store_id, country FROM stores),
+last AS (SELECT customer_id, MAX(transaction_date) AS last_act FROM h WHERE customer_id IS NOT NULL
+         GROUP BY customer_id),
+ctry AS (SELECT customer_id, country FROM (
+           SELECT h.customer_id, s.country,
+                  ROW_NUMBER() OVER (PARTITION BY h.customer_id ORDER BY h.transaction_date DESC, h.store_id) AS rn
+           FROM h LEFT JOIN s ON s.store_id = h.store_id WHERE h.customer_id IS NOT NULL)
+         WHERE rn = 1),
+expired AS (SELECT l.customer_id FROM last l JOIN ctry c ON c.customer_id = l.customer_id
+            WHERE c.country IS NOT NULL AND l.last_act < DATE '2025-06-30' - INTERVAL 12 MONTH)
+SELECT h.transaction_id, CASE WHEN x.customer_id IS NULL THEN h.customer_id END AS customer_id,
+       x.customer_id IS NOT NULL AS anonymized, h.transaction_date, h.store_id
+FROM h LEFT JOIN expired x ON x.customer_id = h.customer_id
+"""

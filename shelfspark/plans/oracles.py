@@ -4,7 +4,7 @@ Each statement runs over the raw tables registered as views under their
 names and states what the query must return; tests compare the two.
 """
 
-from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors,
+from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
                                   quality, seasonality, stock, stores)
 from shelfspark.streaming import close, feed, merge
 
@@ -103,4 +103,6 @@ ORACLE_SQL: dict[str, str] = {
     "null_rates": quality.NULL_RATES_SQL,
     "assignment_conflicts": model.ASSIGNMENT_CONFLICTS_SQL,
     "weekly_store_kpis": kpis.WEEKLY_STORE_KPIS_SQL,
+    "silent_stores": merge.SILENT_STORES_SQL,
+    "anonymize_inactive": governance.ANONYMIZE_INACTIVE_SQL,
 }

@@ -118,13 +118,15 @@ def silent_stores(stores: DataFrame, lines: DataFrame, as_of: F.Column) -> DataF
 
 
 # Reference SQL (DuckDB) for tests.
-UPSERT_TRANSACTIONS_SQL = """
+def upsert_sql(feed_filter: str = "") -> str:
+    """Sale lines after merging the feed records passing ``feed_filter`` (a WHERE clause) into the history."""
+    return f"""
 WITH h AS (SELECT DISTINCT * FROM transactions), l AS (SELECT DISTINCT * FROM transaction_items),
 tgt AS (SELECT l.transaction_item_id, l.transaction_id, CAST(0 AS BIGINT) AS version, h.store_id, h.transaction_date,
                h.status, l.item_id, l.quantity, l.unit_price
         FROM l JOIN h ON h.transaction_id = l.transaction_id),
 e AS (SELECT DISTINCT transaction_item_id, transaction_id, version, store_id, transaction_date, status, item_id,
-                      quantity, unit_price FROM sale_events),
+                      quantity, unit_price FROM sale_events {feed_filter}),
 top AS (SELECT transaction_id, MAX(version) AS v FROM e GROUP BY transaction_id),
 fresh AS (SELECT e.* FROM e JOIN top ON top.transaction_id = e.transaction_id AND e.version = top.v),
 kept AS (SELECT * FROM tgt WHERE transaction_id NOT IN (SELECT transaction_id FROM top)),
@@ -132,6 +134,9 @@ u AS (SELECT * FROM kept UNION ALL SELECT * FROM fresh)
 SELECT *, CAST(quantity * unit_price AS DECIMAL(18,2)) AS line_gmv FROM u
 """
 
+
+UPSERT_TRANSACTIONS_SQL = upsert_sql()
+
 HIGH_WATER_MARKS_SQL = "WITH u AS (" + UPSERT_TRANSACTIONS_SQL + """)
 SELECT store_id, MAX(transaction_date) AS last_date FROM u GROUP BY store_id
 """
@@ -143,3 +148,16 @@ SELECT e.transaction_item_id, e.transaction_id, e.version, e.store_id, e.transac
 FROM sale_events e LEFT JOIN m ON m.store_id = e.store_id
 WHERE m.mark IS NULL OR e.transaction_date >= m.mark
 """
+
+# Stores silent on the last day closed by 2025-08-01 03:00 UTC (closing at 02:30 the next day).
+SILENT_STORES_SQL = "WITH u AS (" + upsert_sql("WHERE ingest_ts <= TIMESTAMP '2025-08-01 03:00:00'") + """),
+cd AS (SELECT CAST(TIMESTAMP '2025-08-01 03:00:00' - INTERVAL 150 MINUTE - INTERVAL 1 DAY AS DATE) AS closed_day),
+st AS (SELECT DISTINCT store_id FROM stores),
+per AS (SELECT store_id, MAX(transaction_date) AS last_date,
+               MAX(CASE WHEN transaction_date = (SELECT closed_day FROM cd) THEN 1 ELSE 0 END) AS hit
+        FROM u GROUP BY store_id)
+SELECT st.store_id, (SELECT closed_day FROM cd) AS closed_day, per.last_date,
+       CAST((SELECT closed_day FROM cd) - per.last_date AS INTEGER) AS lag_days
+FROM st LEFT JOIN per ON per.store_id = st.store_id
+WHERE COALESCE(per.hit, 0) = 0
+"""
