@@ -44,8 +44,8 @@ def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: s
     A customer's last activity is their latest header date; their country is
     that of the store of their latest header (ties: smallest store id).
     ``policy`` maps country to a limit in months; when it is None every
-    country gets ``default_months``, otherwise a country without a limit
-    never expires.
+    country gets ``default_months``. A country without a limit, and a
+    customer whose latest store has no known country, never expires.
     """
     h = headers(t)
     country = stores_dim(t).select("store_id", "country")
@@ -55,7 +55,7 @@ def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: s
                          F.min_by("country", F.struct(F.lit(0) - F.unix_date("transaction_date"),
                                                       F.col("store_id"))).alias("_country")))
     if policy is None:
-        limit = F.lit(default_months)
+        limit = F.when(F.col("_country").isNotNull(), F.lit(default_months))
     else:
         limit = F.lit(None).cast("int")
         for c, months in policy.items():

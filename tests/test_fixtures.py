@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.stats import t_two_sided_p
 from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors, quality,
                                   stock, stores)
-from shelfspark.operators.governance import pseudonymize_customers
+from shelfspark.operators.governance import anonymize_inactive, pseudonymize_customers
 
 from builders import D, M, Sales, product, store, tables
 
@@ -268,3 +268,15 @@ def test_reversed_assignment_range_overlaps_nothing(spark):
     rows = {r.variant: (r.days, r.conflicting) for r in model.experiment_assignments(t.store_promotions).collect()}
     assert rows == {"A": (10, False), "B": (-5, False)}
     assert model.assignment_conflicts(t.store_promotions).count() == 0
+
+
+def test_inactive_customers_lose_their_id_unless_their_country_is_unknown(spark):
+    s = Sales()
+    s.sale("S1", "2024-01-10", [("I1", 1, 5, False)], customer="C1", tid="T1")
+    s.sale("S1", "2025-06-01", [("I1", 1, 5, False)], customer="C2", tid="T2")
+    s.sale("S9", "2024-01-10", [("I1", 1, 5, False)], customer="C3", tid="T3")
+    t = tables(spark, [store("S1", country="CR")], [product("I1")], s)
+    rows = {r.transaction_id: (r.customer_id, r.anonymized) for r in anonymize_inactive(t).collect()}
+    assert rows == {"T1": (None, True), "T2": ("C2", False), "T3": ("C3", False)}
+    limited = {r.transaction_id: r.anonymized for r in anonymize_inactive(t, policy={"PA": 1}).collect()}
+    assert limited == {"T1": False, "T2": False, "T3": False}
