@@ -371,3 +371,35 @@ LEFT JOIN a ON a.store_id = r.store_id AND a.week_start = r.week_start
 LEFT JOIN x ON x.store_id = r.store_id AND x.week_start = r.week_start
 LEFT JOIN lp ON lp.store_id = r.store_id AND lp.week_start = r.week_start
 """)
+
+_HEALTH_PCT = """CASE WHEN {c} IS NULL THEN NULL
+            WHEN COUNT({c}) OVER (PARTITION BY format, month_start) = 1 THEN 50.0
+            ELSE 100.0 * PERCENT_RANK() OVER (PARTITION BY format, month_start, {c} IS NULL ORDER BY {c}) END"""
+
+STORE_HEALTH_INDEX_SQL = BASIS_SQL + """,
+mo AS (SELECT f.store_id, CAST(date_trunc('month', f.transaction_date) AS DATE) AS month_start,
+              COALESCE(SUM(CASE WHEN f.status = 'COMPLETED' THEN f.line_gmv END), 0) AS gmv,
+              COUNT(DISTINCT CASE WHEN f.status = 'COMPLETED' THEN f.transaction_id END) AS tx,
+              COUNT(DISTINCT f.transaction_id) AS all_tx,
+              COUNT(DISTINCT CASE WHEN f.status = 'RETURNED' THEN f.transaction_id END) AS returned,
+              COUNT(DISTINCT CASE WHEN f.loyalty_card THEN f.transaction_id END) AS card
+       FROM fact f GROUP BY 1, 2),
+c AS (SELECT mo.store_id, mo.month_start, s.format,
+             CASE WHEN mo.tx > 0 THEN CAST(mo.gmv AS DOUBLE) / NULLIF(s.size_sqm, 0) END AS c_gmv,
+             CASE WHEN mo.tx > 0 THEN mo.tx / NULLIF(s.size_sqm, 0) END AS c_tx,
+             CASE WHEN mo.tx > 0 THEN CAST(mo.gmv AS DOUBLE) / mo.tx END AS c_ticket,
+             100.0 * mo.returned / mo.all_tx AS c_return, 100.0 * mo.card / mo.all_tx AS c_loyalty
+      FROM mo JOIN s ON s.store_id = mo.store_id
+      WHERE s.opening_date IS NOT NULL AND s.opening_date <= last_day(mo.month_start) - INTERVAL 28 DAY),
+pc AS (SELECT store_id, month_start, format,
+             """ + _HEALTH_PCT.format(c="c_gmv") + """ AS p_gmv,
+             """ + _HEALTH_PCT.format(c="c_tx") + """ AS p_tx,
+             """ + _HEALTH_PCT.format(c="c_ticket") + """ AS p_ticket,
+             """ + _HEALTH_PCT.format(c="c_return") + """ AS p_return,
+             """ + _HEALTH_PCT.format(c="c_loyalty") + """ AS p_loyalty
+      FROM c),
+hx AS (SELECT store_id, month_start, format,
+             0.40 * p_gmv + 0.20 * p_ticket + 0.15 * p_tx + 0.15 * (100.0 - p_return) + 0.10 * p_loyalty AS health
+      FROM pc)
+SELECT store_id, month_start, format, CAST(health AS DOUBLE) AS health, health < 40 AS intervene FROM hx
+"""

@@ -105,4 +105,5 @@ ORACLE_SQL: dict[str, str] = {
     "weekly_store_kpis": kpis.WEEKLY_STORE_KPIS_SQL,
     "silent_stores": merge.SILENT_STORES_SQL,
     "anonymize_inactive": governance.ANONYMIZE_INACTIVE_SQL,
+    "store_health_index": kpis.STORE_HEALTH_INDEX_SQL,
 }
