@@ -403,3 +403,29 @@ hx AS (SELECT store_id, month_start, format,
       FROM pc)
 SELECT store_id, month_start, format, CAST(health AS DOUBLE) AS health, health < 40 AS intervene FROM hx
 """
+
+KPI_SCORECARD_SQL = BASIS_SQL + """,
+q AS (SELECT store_id, COALESCE(SUM(CASE WHEN status = 'COMPLETED' THEN line_gmv END), 0) AS gmv,
+             COUNT(DISTINCT CASE WHEN status = 'COMPLETED' THEN transaction_id END) AS tx,
+             COUNT(DISTINCT transaction_id) AS all_tx,
+             COUNT(DISTINCT CASE WHEN status = 'RETURNED' THEN transaction_id END) AS returned,
+             COUNT(DISTINCT CASE WHEN loyalty_card THEN transaction_id END) AS card
+      FROM fact WHERE transaction_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' GROUP BY store_id),
+pq AS (SELECT store_id, CAST(COALESCE(SUM(line_gmv), 0) AS DOUBLE) / COUNT(DISTINCT transaction_id) AS prior_ticket
+       FROM fact WHERE status = 'COMPLETED' AND transaction_date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30'
+       GROUP BY store_id),
+m AS (SELECT s.store_id, s.format, pq.prior_ticket,
+             CASE WHEN q.tx > 0 THEN CAST(q.gmv AS DOUBLE) / NULLIF(s.size_sqm, 0) END AS gps,
+             CASE WHEN q.tx > 0 THEN q.tx / NULLIF(s.size_sqm, 0) END AS tps,
+             CASE WHEN q.tx > 0 THEN CAST(q.gmv AS DOUBLE) / q.tx END AS ticket,
+             100.0 * q.returned / q.all_tx AS return_rate, 100.0 * q.card / q.all_tx AS loyalty
+      FROM s LEFT JOIN q ON q.store_id = s.store_id LEFT JOIN pq ON pq.store_id = s.store_id),
+tg AS (SELECT m.*, quantile_cont(gps, 0.25) OVER (PARTITION BY format) AS p25,
+              quantile_cont(tps, 0.5) OVER (PARTITION BY format) AS p50
+       FROM m)
+SELECT store_id, 'gmv_per_sqm' AS kpi, gps AS value, p25 AS target, gps > p25 AS met FROM tg
+UNION ALL SELECT store_id, 'ticket', ticket, prior_ticket * 1.03, ticket >= prior_ticket * 1.03 FROM tg
+UNION ALL SELECT store_id, 'tx_per_sqm', tps, p50, tps >= p50 FROM tg
+UNION ALL SELECT store_id, 'return_rate', CAST(return_rate AS DOUBLE), 2.5, return_rate < 2.5 FROM tg
+UNION ALL SELECT store_id, 'loyalty', CAST(loyalty AS DOUBLE), 50.0, loyalty >= 50 FROM tg
+"""

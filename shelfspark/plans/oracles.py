@@ -106,4 +106,5 @@ ORACLE_SQL: dict[str, str] = {
     "silent_stores": merge.SILENT_STORES_SQL,
     "anonymize_inactive": governance.ANONYMIZE_INACTIVE_SQL,
     "store_health_index": kpis.STORE_HEALTH_INDEX_SQL,
+    "kpi_scorecard": kpis.KPI_SCORECARD_SQL,
 }
