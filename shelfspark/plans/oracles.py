@@ -107,4 +107,5 @@ ORACLE_SQL: dict[str, str] = {
     "anonymize_inactive": governance.ANONYMIZE_INACTIVE_SQL,
     "store_health_index": kpis.STORE_HEALTH_INDEX_SQL,
     "kpi_scorecard": kpis.KPI_SCORECARD_SQL,
+    "health_index_reliability": monitors.HEALTH_INDEX_RELIABILITY_SQL,
 }

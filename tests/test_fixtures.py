@@ -280,3 +280,20 @@ def test_inactive_customers_lose_their_id_unless_their_country_is_unknown(spark)
     assert rows == {"T1": (None, True), "T2": ("C2", False), "T3": ("C3", False)}
     limited = {r.transaction_id: r.anonymized for r in anonymize_inactive(t, policy={"PA": 1}).collect()}
     assert limited == {"T1": False, "T2": False, "T3": False}
+
+
+def test_health_scores_withheld_on_alerts_and_jumps_between_shown_months(spark):
+    health = spark.createDataFrame(
+        [("S1", D("2024-01-01"), "EXPRESS", 30.0), ("S1", D("2024-02-01"), "EXPRESS", 60.0),
+         ("S1", D("2024-03-01"), "EXPRESS", 65.0), ("S2", D("2024-01-01"), "EXPRESS", 50.0),
+         ("S2", D("2024-02-01"), "EXPRESS", 90.0), ("S3", D("2024-01-01"), "EXPRESS", 10.0)],
+        "store_id string, month_start date, format string, health double")
+    alerts = [spark.createDataFrame([("S2", D("2024-01-15"))], "store_id string, day date")]
+    store_alerts = spark.createDataFrame([("S3", "EXPRESS", 0, "ZERO_AREA")],
+                                         "store_id string, format string, size_sqm int, reason string")
+    rows = {(r.store_id, r.month_start): (r.reliable, r.shown_health, r.jump)
+            for r in monitors.health_index_reliability(health, alerts, store_alerts).collect()}
+    assert rows == {
+        ("S1", D("2024-01-01")): (True, 30.0, False), ("S1", D("2024-02-01")): (True, 60.0, True),
+        ("S1", D("2024-03-01")): (True, 65.0, False), ("S2", D("2024-01-01")): (False, None, False),
+        ("S2", D("2024-02-01")): (True, 90.0, False), ("S3", D("2024-01-01")): (False, None, False)}
