@@ -108,4 +108,5 @@ ORACLE_SQL: dict[str, str] = {
     "store_health_index": kpis.STORE_HEALTH_INDEX_SQL,
     "kpi_scorecard": kpis.KPI_SCORECARD_SQL,
     "health_index_reliability": monitors.HEALTH_INDEX_RELIABILITY_SQL,
+    "audit_summary": quality.AUDIT_SUMMARY_SQL,
 }
