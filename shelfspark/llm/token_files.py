@@ -13,11 +13,13 @@ attempts that failed are never referred to.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, read_table, saved, tokenizer_file
+from shelfspark.llm.common import documents_of, map_arrow, read_table, saved, tokenizer_file
 from shelfspark.session import work_dir
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 1_000_000
 INDEX_SCHEMA = "doc_id long, shard int, file string, first long, n_tokens long"
 
 
@@ -51,7 +53,8 @@ class WordEncoder:
 
     Exact for tokenizers that drop white space and never merge across it:
     the ids of a text are then those of its words in order. Words are cut at
-    ASCII white space only; the tokenizer handles all other kinds.
+    ASCII white space only; the tokenizer handles all other kinds. If it lowers
+    case, A-Z are lowered first, so that fewer different words are left.
     """
 
     def __init__(self, definition: str) -> None:
@@ -61,19 +64,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        normalizer = json.loads(definition).get("normalizer") or {}
+        steps = normalizer.get("normalizers", [normalizer])
+        self.lowers = any(step.get("type") == "Lowercase" for step in steps)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed integers; none for a null text."""
-        split = [(t or "").encode().split() for t in texts]
+        raw = [(t or "").encode() for t in texts]
+        split = [(t.lower() if self.lowers else t).split() for t in raw]
         known = self.known
         if len(known) > WORDS_REMEMBERED:
-            known.clear()
+            for word in list(islice(known, WORDS_REMEMBERED // 2)):
+                del known[word]
         new = [w for w in set().union(*split) if w not in known]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch([w.decode() for w in part],
-                                                                   add_special_tokens=False)):
+            for word, got in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part],
+                                                                        add_special_tokens=False)):
                 known[word] = np.array(got.ids, self.dtype).tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -203,7 +211,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     ordered = (documents_of(docs, "doc_id", "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
-    return saved(ordered.mapInArrow(encode, INDEX_SCHEMA), "token-index")
+    return saved(map_arrow(ordered, encode, INDEX_SCHEMA), "token-index")
 
 
 def read_token_files(index: DataFrame) -> DataFrame:
@@ -231,9 +239,9 @@ def read_token_files(index: DataFrame) -> DataFrame:
         if file:
             file.close()
 
-    return (index.join(before, "shard")
-            .select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "file", "first")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string"))
+    placed = index.join(before, "shard").select(
+        "doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "file", "first")
+    return map_arrow(placed, read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
