@@ -55,8 +55,8 @@ def crc32_of_id(column) -> F.Column:
 _SHIPPED: set[str] = set()
 
 
-def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow``, with this library sent to the workers, which need not have it installed."""
+def _ship(df: DataFrame) -> None:
+    """Sends this library to the workers, once, so that they need not have it installed."""
     context = df.sparkSession.sparkContext
     if context.applicationId not in _SHIPPED:
         package = Path(__file__).resolve().parents[1]
@@ -66,4 +66,15 @@ def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
                 z.write(source, source.relative_to(package.parent))
         context.addPyFile(str(archive))
         _SHIPPED.add(context.applicationId)
+
+
+def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with this library at hand in the workers."""
+    _ship(df)
     return df.mapInArrow(function, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], function, schema: str) -> DataFrame:
+    """``df.groupBy(*keys).applyInArrow`` with this library at hand in the workers."""
+    _ship(df)
+    return df.groupBy(*keys).applyInArrow(function, schema)
