@@ -7,13 +7,15 @@ least the threshold (intersection over union). The steps:
    id. Copies, however many, go no further.
 2. A representative's signature holds the minima of many universal hashes.
    Runs of them (bands) are bucket keys; documents at the threshold miss each
-   other in all buckets with a chance of about four in a million.
-3. In every bucket, each member is compared with the bucket's smallest id. Their
+   other in all buckets with a chance of about two in a million.
+3. In every bucket, each member is compared with one leader: the member that shares
+   its buckets with the most others, as the common source of many copies does. Their
    signatures are compared first, then the full shingle sets. Connected
    components of those links come from alternating large-star and small-star steps.
-4. Members of one bucket that are still in different components are compared
-   with each other in the same way, and the components are joined again. A large
-   group of near copies is one component by then, so its pairs never arise.
+4. Buckets whose members are still in different components need a closer look. In
+   small ones, those members are paired and compared in the same way. Members of
+   large ones are dealt to blocks by leader, and a task counts all overlaps between two
+   blocks at once, so that only true links leave it. The components are joined again.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, free_name, map_arrow, read_table, saved
+from shelfspark.llm.common import documents_of, free_name, map_arrow, map_groups, read_table, saved
 
 SHINGLE_WORDS = 5
 THRESHOLD = 75
-BANDS, ROWS = 64, 6
+BANDS, ROWS = 48, 5
 #: Share of equal minima under which two documents can't reach the threshold: six deviations below it.
-SIGNATURE_SHARE = 0.62
+SIGNATURE_SHARE = 0.58
+#: Buckets with more members are compared in blocks, of so many documents and shingles.
+SMALL_BUCKET, BLOCK_DOCS, BLOCK_SHINGLES = 16, 256, 400_000
 SIGNED_SCHEMA = "doc_id long, text_hash long, n_shingles long, class string, signature binary, bands array<long>"
 
 
@@ -143,6 +147,54 @@ def _linked(threshold: int):
     return check
 
 
+def _block_links(threshold: int):
+    def compare(table: pa.Table) -> pa.Table:
+        """Links between documents of different components in one group of sets."""
+        ids, component = (table.column(c).to_numpy() for c in ("doc_id", "component"))
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        doc = np.repeat(np.arange(len(sets)), sizes)
+        _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        doc, shingle = doc[uses[shingle] > 1], shingle[uses[shingle] > 1]
+        _, shingle = np.unique(shingle, return_inverse=True)
+        order = np.argsort(shingle, kind="stable")
+        doc, shingle = doc[order], shingle[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
+            a, b = np.searchsorted(shingle, (low, low + 4096))
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[doc[a:b], shingle[a:b] - low] = 1
+            both += part @ part.T
+        near = 100 * both >= threshold * (sizes[:, None] + sizes - both)
+        a, b = np.nonzero(near & (component[:, None] != component) & (ids[:, None] > ids))
+        return pa.table({"a": ids[a], "b": ids[b]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    return compare
+
+
+def links_between_blocks(members: DataFrame, signed: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
+    """Links of ``members`` (leader b, doc_id, component) with the same leader but different components."""
+    sized = members.join(signed.select("doc_id", "n_shingles"), "doc_id")
+    blocks = sized.groupBy("b").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
+                                               F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    dealt = sized.join(blocks, "b").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("b", "doc_id", "component", F.least("own", "other").alias("low"),
+                         F.greatest("own", "other").alias("high"))
+    sets = shingle_sets(members.select("doc_id").distinct(), signed, docs)
+    return map_groups(dealt.join(sets.withColumnRenamed("id", "doc_id"), "doc_id"), ["b", "low", "high"],
+                      _block_links(threshold), "a long, b long").distinct()
+
+
+def shingle_sets(ids: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents in ``ids`` (doc_id), from their whole texts."""
+    wanted = signed.join(ids, "doc_id", "left_semi").select("doc_id", "text_hash")
+    texts = documents_of(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
+    sets = map_arrow(texts.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text"), _shingle_rows,
+                     "id long, shingles binary")
+    return saved(sets, "shingle-sets").dropDuplicates(["id"])
+
+
 def verified_links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The pairs (a, b) whose documents reach the threshold on their full shingle sets."""
     s = signed.select("doc_id", "signature")
@@ -150,11 +202,7 @@ def verified_links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, thresho
             .join(s.select(F.col("doc_id").alias("b"), F.col("signature").alias("sig_b")), "b"))
     near = saved(map_arrow(near, _similar_signatures, "a long, b long"), "similar-signatures")
     ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = signed.join(ids, "doc_id", "left_semi").select("doc_id", "text_hash")
-    texts = documents_of(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
-    sets = map_arrow(texts.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text"), _shingle_rows,
-                     "id long, shingles binary")
-    sets = saved(sets, "shingle-sets").dropDuplicates(["id"])
+    sets = shingle_sets(ids, signed, docs)
     full = (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     return saved(map_arrow(full, _linked(threshold), "a long, b long"), "near-links")
@@ -202,22 +250,29 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     first = signed.join(classes, ["class", "doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
 
     buckets = first.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most"))
-              .where("b < most").select("bucket", "b"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(buckets.join(shared, "bucket"), "bucket-members")
+    company = members.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    leaders = members.join(company, "doc_id").groupBy("bucket").agg(
+        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("b"))
+    members = saved(members.join(leaders, "bucket").select("bucket", "doc_id", "b"), "bucket-leaders")
     pairs = members.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
     links = verified_links(pairs, first, docs, threshold)
     found = connected_components(links)
 
     named = members.join(found, members.doc_id == found.node, "left").select(
         "bucket", "b", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = saved(named.join(split.where("low < high").select("bucket"), "bucket"), "open-members")
-    x, y = open_members.where("doc_id != b").alias("x"), open_members.where("doc_id != b").alias("y")
+    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count("*").alias("members"))
+    left = saved(named.join(split.where("low < high").select("bucket", "members"), "bucket"), "open-members")
+    small = left.where((F.col("members") <= SMALL_BUCKET) & (F.col("doc_id") != F.col("b")))
+    x, y = small.alias("x"), small.alias("y")
     across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") > F.col("y.doc_id"))
                     & (F.col("x.component") != F.col("y.component")))
     across = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    large = saved(left.where(F.col("members") > SMALL_BUCKET).select("b", "doc_id", "component").distinct(), "led")
     more = verified_links(across, first, docs, threshold)
+    more = more.union(links_between_blocks(large, first, docs, threshold))
     found = connected_components(links.union(more))
 
     c = classes.select("class", F.col("doc_id").alias("node")).join(found, "node", "left").select(
