@@ -6,7 +6,7 @@ convolutional network reads each with the characters around it. Its training
 examples are labelled by the patterns: what they find is secret, other long
 strings are not. Half of the secret examples get the surroundings of a harmless one,
 so that the network learns the look of the secret itself. Scores are calibrated
-on held-out examples, and the threshold keeps the required share of those that are secret.
+on held-out examples; the threshold is one half, or lower where the required share of secrets needs it.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ class CharacterNetwork:
                     getattr(self, n).__isub__(step)
 
     def calibrate(self, texts: list[str], labels: np.ndarray, recall: float) -> None:
-        """Fits a logistic scale on held-out windows and sets the threshold that keeps ``recall``."""
+        """Fits a logistic scale on held-out windows and lowers the threshold as far as ``recall`` needs."""
         z, a, b = self.logits(texts), 1.0, 0.0
         soft = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
         for _ in range(500):
@@ -147,7 +147,7 @@ class CharacterNetwork:
             a, b = a - 0.05 * np.mean((p - soft) * z), b - 0.05 * np.mean(p - soft)
         self.scale = (float(a), float(b))
         secret = self.scores([t for t, y in zip(texts, labels) if y])
-        self.threshold = max(0.5, float(np.quantile(secret, 1 - recall, method="lower")))
+        self.threshold = min(0.5, float(np.quantile(secret, 1 - recall, method="lower")))
 
 
 def _examples(limit: int):
@@ -159,7 +159,7 @@ def _examples(limit: int):
                 if not text:
                     continue
                 known = pattern_spans(text)
-                spans = [(1, a, b) for a, _, b in known]
+                spans = [(1, ASSIGN.match(text, a).start(2) if k == 0 else a, b) for a, k, b in known]
                 spans += [(0, a, b) for a, b in candidate_spans(text, known)]
                 if not known:
                     spans += [(0, *m.span()) for m in islice(LONG_WORD.finditer(text), WORDS_EACH)]
