@@ -42,8 +42,11 @@ def stable_key(*parts: str | Column) -> Column:
 
 
 def headers(t: Tables) -> DataFrame:
-    """One row per transaction_id (repeated header rows are identical copies)."""
-    return t.transactions.dropDuplicates(["transaction_id"])
+    """One row per transaction_id (repeated header rows are identical copies).
+
+    Grouping on whole rows lets later filters on date or status reach the scan.
+    """
+    return t.transactions.select(*HEADER_COLUMNS).distinct()
 
 
 def distinct_lines(t: Tables) -> DataFrame:
@@ -109,6 +112,8 @@ def cost_intervals(t: Tables) -> DataFrame:
 def with_cost_at_sale(lines: DataFrame, t: Tables, date_col: str = "transaction_date") -> DataFrame:
     """Add ``cost_at_sale``: the cost in force on the sale date, else ``products.cost``.
 
+    An item unknown to the products has no cost, even if the log names it.
+
     The interval table is one row per cost change, so it broadcasts and the
     lines are never shuffled for this step.
     """
@@ -119,7 +124,7 @@ def with_cost_at_sale(lines: DataFrame, t: Tables, date_col: str = "transaction_
     current = products_dim(t).select(F.col("item_id").alias("_p_item"), F.col("cost").alias("_p_cost"))
     return (lines.join(iv, cond, "left")
             .join(current, F.col("item_id") == F.col("_p_item"), "left")
-            .withColumn("cost_at_sale", F.coalesce(F.col("cost"), F.col("_p_cost")).cast(MONEY))
+            .withColumn("cost_at_sale", F.when(F.col("_p_item").isNotNull(), F.coalesce("cost", "_p_cost")).cast(MONEY))
             .drop("_iv_item", "valid_from", "valid_to", "cost", "_p_item", "_p_cost"))
 
 
@@ -176,7 +181,8 @@ c1 AS (SELECT item_id, effective_date, new_cost, old_cost FROM (
 fst AS (SELECT item_id, old_cost FROM (
           SELECT item_id, old_cost, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY effective_date) AS rn FROM c1)
         WHERE rn = 1),
-hc AS (SELECT hl.*, CAST(CASE WHEN a.item_id IS NOT NULL THEN a.new_cost
+hc AS (SELECT hl.*, CAST(CASE WHEN p.item_id IS NULL THEN NULL
+                              WHEN a.item_id IS NOT NULL THEN a.new_cost
                               WHEN fst.item_id IS NOT NULL THEN fst.old_cost
                               ELSE p.cost END AS DECIMAL(18,2)) AS cost_at_sale
        FROM hl ASOF LEFT JOIN c1 a ON hl.item_id = a.item_id AND hl.transaction_date >= a.effective_date

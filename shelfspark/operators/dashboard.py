@@ -88,7 +88,7 @@ def comp_sales_trend(t: Tables, current=CURRENT, cutoff=COMP_CUTOFF) -> DataFram
 
     Each prior-year day is moved forward one calendar year (29 February
     lands on 28 February), so both years bucket into the current weeks
-    in one aggregation.
+    in one aggregation. Weeks without sales have a row of zeros.
     """
     comp = stores_dim(t).where(F.col("opening_date") <= as_date(cutoff)).select("store_id", "format")
     fact = (sales_fact(t, with_cost=False).where(F.col("status") == COMPLETED)
@@ -103,7 +103,12 @@ def comp_sales_trend(t: Tables, current=CURRENT, cutoff=COMP_CUTOFF) -> DataFram
            .groupBy("format", week_start(day).alias("week_start"))
            .agg(F.coalesce(F.sum(F.when(in_cur, F.col("line_gmv"))), F.lit(0)).cast(MONEY).alias("gmv_comp"),
                 F.coalesce(F.sum(F.when(in_ly, F.col("line_gmv"))), F.lit(0)).cast(MONEY).alias("gmv_comp_ly")))
-    return agg.withColumn("growth_pct", change_pct("gmv_comp", "gmv_comp_ly"))
+    weeks = comp.select("format").distinct().withColumn(
+        "week_start", F.explode(F.sequence(week_start(lo), hi, F.expr("INTERVAL 7 DAYS"))))
+    money = lambda c: F.coalesce(c, F.lit(0)).cast(MONEY).alias(c)
+    return (weeks.join(agg, ["format", "week_start"], "left")
+            .select("format", "week_start", money("gmv_comp"), money("gmv_comp_ly"))
+            .withColumn("growth_pct", change_pct("gmv_comp", "gmv_comp_ly")))
 
 
 def peer_performance(t: Tables, quarter=QUARTER) -> DataFrame:
@@ -242,7 +247,8 @@ cur AS (SELECT format, CAST(date_trunc('week', d) AS DATE) AS week_start, SUM(li
         WHERE d BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' GROUP BY 1, 2),
 prv AS (SELECT format, CAST(date_trunc('week', moved) AS DATE) AS week_start, SUM(line_gmv) AS g FROM cf
         WHERE moved BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' GROUP BY 1, 2),
-k AS (SELECT format, week_start FROM cur UNION SELECT format, week_start FROM prv)
+k AS (SELECT DISTINCT cs.format, CAST(w AS DATE) AS week_start
+      FROM cs, generate_series(DATE '2024-12-30', DATE '2025-06-30', INTERVAL 7 DAY) g(w))
 SELECT k.format, k.week_start, CAST(COALESCE(c.g, 0) AS DECIMAL(18,2)) AS gmv_comp,
        CAST(COALESCE(p.g, 0) AS DECIMAL(18,2)) AS gmv_comp_ly,
        100.0 * (CAST(COALESCE(c.g, 0) AS DOUBLE) - CAST(COALESCE(p.g, 0) AS DOUBLE))

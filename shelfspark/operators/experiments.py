@@ -44,27 +44,16 @@ def numeric_balance(arm_stores: DataFrame, col: str = "size_sqm") -> DataFrame:
                  F.when(F.count(v) >= 2, F.stddev_samp(v)).alias(f"sd_{col}")))
 
 
-def categorical_balance(arm_stores: DataFrame, cols=("format", "country"),
-                        variants: tuple[str, ...] | None = None) -> DataFrame:
-    """Store counts per arm and attribute value, zeros included.
-
-    Counts are taken per value for every arm in one conditional aggregate,
-    so the zero cells need no grid join. The arms are those present in
-    ``arm_stores`` unless given; like a pivot, that reads the distinct
-    variant names of one experiment, a handful of values.
-    """
-    if variants is None:
-        variants = tuple(sorted(r[0] for r in arm_stores.select("variant").distinct().collect()))
+def categorical_balance(arm_stores: DataFrame, cols=("format", "country")) -> DataFrame:
+    """Store counts per arm and attribute value, zeros included; no rows for an experiment without stores."""
     long = arm_stores.select("variant", F.explode(F.array(*[
         F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("_a")).select("variant", "_a.attribute", "_a.value").where(F.col("value").isNotNull())
-    counts = long.groupBy("attribute", "value").agg(*[
-        F.count(F.when(F.col("variant") == v, True)).alias(f"_n{i}") for i, v in enumerate(variants)])
-    cells = counts.select("attribute", "value", F.explode(F.array(*[
-        F.struct(F.lit(v).alias("variant"), F.col(f"_n{i}").alias("stores")) for i, v in enumerate(variants)
-    ])).alias("_c")).select("_c.variant", "attribute", "value", "_c.stores")
-    present = arm_stores.select("variant").distinct()
-    return cells.join(present, "variant", "left_semi")
+    arms = arm_stores.agg(F.collect_set("variant")).scalar()
+    cells = long.select("attribute", "value").distinct().withColumn("variant", F.explode(arms))
+    counts = long.groupBy("variant", "attribute", "value").agg(F.count("*").alias("_n"))
+    return cells.join(counts, ["variant", "attribute", "value"], "left").select(
+        "variant", "attribute", "value", F.coalesce("_n", F.lit(0)).alias("stores"))
 
 
 def pre_period_gmv(t: Tables, period=PRE_PERIOD, experiment: str = EXPERIMENT) -> DataFrame:

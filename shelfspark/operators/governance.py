@@ -64,7 +64,9 @@ def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: s
         "customer_id",
         F.coalesce(F.col("_last") < F.add_months(as_date(as_of), -limit), F.lit(False)).alias("_expired"))
     anon = F.coalesce(F.col("_expired"), F.lit(False))
-    return (h.join(expired, "customer_id", "left")
+    known, anonymous = h.where(F.col("customer_id").isNotNull()), h.where(F.col("customer_id").isNull())
+    return (known.join(expired, "customer_id", "left")
+            .unionByName(anonymous.withColumn("_expired", F.lit(False)))
             .select("transaction_id",
                     F.when(anon, F.lit(None).cast("string")).otherwise(F.col("customer_id")).alias("customer_id"),
                     anon.alias("anonymized"), "transaction_date", "store_id"))

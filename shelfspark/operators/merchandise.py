@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.columns import MONEY, exact_ratio, money, round_half_away
+from shelfspark.functions.columns import (MONEY, exact_ratio, money, month_start, quarter_start, round_half_away,
+                                          week_start)
 from shelfspark.functions.stats import arm_moments, welch
-from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, products_dim, vendors_dim
+from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, header_lines, known_lines,
+                                        products_dim, sales_fact, vendors_dim, with_cost_at_sale)
 from shelfspark.operators.ranking import global_running_sum
 from shelfspark.sources.tables import Tables
 
@@ -79,12 +81,70 @@ def promo_uplift_class(baskets: DataFrame, alpha: float = 0.05) -> DataFrame:
                    (F.col("gmv_p") - F.col("gmv_u")).alias("gmv_diff"),
                    test["p_value"].alias("units_p"))
     significant = (F.col("units_diff") > 0) & (F.col("units_p") < alpha)
-    cls = (F.when(significant & (F.col("gmv_diff") > 0), F.lit("uplift"))
+    cls = (F.when(F.col("units_p").isNull(), F.lit("inconclusive"))
+           .when(significant & (F.col("gmv_diff") > 0), F.lit("uplift"))
            .when((F.col("gmv_diff") < 0) & ~F.coalesce(significant, F.lit(False)), F.lit("discount_only"))
            .otherwise(F.lit("inconclusive")))
     return out.withColumn("class", cls)
 
 
+def category_mix_by_format(t: Tables) -> DataFrame:
+    """Each category's share of completed GMV within a store format and quarter."""
+    sales = known_lines(t, COMPLETED, store_cols=("format",), product_cols=("category",))
+    mix = (sales.groupBy("format", quarter_start("transaction_date").alias("quarter_start"), "category")
+           .agg(F.coalesce(F.sum("line_gmv"), F.lit(0)).cast(MONEY).alias("gmv")))
+    total = F.sum("gmv").over(Window.partitionBy("format", "quarter_start"))
+    return mix.withColumn("share_pct", F.try_divide(F.col("gmv").cast("double") * 100, total.cast("double")))
+
+
+def returns_by_category(t: Tables) -> DataFrame:
+    """Returned lines, value and transactions per category and month, next to all of them."""
+    fact = sales_fact(t, with_cost=False, extra=("category",))
+    back = F.col("status") == RETURNED
+    out = fact.groupBy("category", month_start("transaction_date").alias("month_start")).agg(
+        F.count("*").alias("line_count"), F.count_if(back).alias("returned_lines"),
+        F.coalesce(F.sum(F.when(back, F.col("line_gmv"))), F.lit(0)).cast(MONEY).alias("returned_value"),
+        F.count_distinct("transaction_id").alias("transactions"),
+        F.count_distinct(F.when(back, F.col("transaction_id"))).alias("returned_transactions"))
+    return out.withColumn("return_rate_pct", F.col("returned_transactions") * 100.0 / F.col("transactions"))
+
+
+def promo_line_share(t: Tables, experiment: str = "PROMO_OTONO_2024") -> DataFrame:
+    """Promoted share of completed lines and GMV per store and week, with the store's arm in one experiment.
+
+    A store without an arm there, or in several, has none.
+    """
+    sales = known_lines(t, COMPLETED)
+    gmv = lambda v: F.coalesce(F.sum(v), F.lit(0)).cast(MONEY)
+    weeks = sales.groupBy("store_id", week_start("transaction_date").alias("week_start")).agg(
+        F.count("*").alias("line_count"), F.count_if("was_on_promo").alias("promo_lines"), gmv("line_gmv").alias("gmv"),
+        gmv(F.when(F.col("was_on_promo"), F.col("line_gmv"))).alias("promo_gmv"))
+    arms = (t.store_promotions.where(F.col("experiment") == experiment).groupBy("store_id")
+            .agg(F.min("variant").alias("variant"), F.max("variant").alias("_last"))
+            .where(F.col("variant") == F.col("_last")).drop("_last"))
+    return weeks.join(arms, "store_id", "left").select(
+        "store_id", "week_start", "variant", "line_count", "promo_lines",
+        (F.col("promo_lines") * 100.0 / F.col("line_count")).alias("promo_line_pct"), "gmv", "promo_gmv",
+        F.try_divide(F.col("promo_gmv").cast("double") * 100, F.col("gmv").cast("double")).alias("promo_gmv_pct"))
+
+
+def vendor_tier_margin(t: Tables) -> DataFrame:
+    """GMV, cost of goods, margin and GMROI per vendor tier and country, at the cost in force on each sale's date.
+
+    Lines without quantity or cost, and unpromoted ones at price 0, are left out.
+    """
+    vendors = vendors_dim(t).select("vendor_id", "tier", "country")
+    items = products_dim(t).select("item_id", "vendor_id").join(vendors, "vendor_id")
+    sold = with_cost_at_sale(header_lines(t, COMPLETED).join(items, "item_id"), t).where(
+        F.col("quantity").isNotNull() & F.col("cost_at_sale").isNotNull()
+        & ~((F.col("unit_price") == 0) & ~F.coalesce("was_on_promo", F.lit(False))))
+    out = sold.groupBy("tier", "country").agg(
+        F.coalesce(F.sum("line_gmv"), F.lit(0)).cast(MONEY).alias("gmv"),
+        F.sum(F.col("quantity") * F.col("cost_at_sale")).cast(MONEY).alias("cogs"))
+    out = out.withColumn("margin", (F.col("gmv") - F.col("cogs")).cast(MONEY))
+    return out.withColumn("gmroi", F.try_divide(F.col("margin").cast("double"), F.col("cogs").cast("double")))
+
+
 def category_pareto(t: Tables) -> DataFrame:
     """Category GMV per format (and chain, format NULL), descending, with cumulative share."""
     sales = known_lines(t, COMPLETED, store_cols=("format",), product_cols=("category",))
@@ -195,3 +255,46 @@ SELECT r.item_id, p.item_name, p.category, r.gmv, CAST(r.position AS INTEGER) AS
        100.0 * CAST(r.cum AS DOUBLE) / CAST(r.tot AS DOUBLE) AS cum_share_pct
 FROM r JOIN p ON p.item_id = r.item_id WHERE r.position <= CEIL(r.n * 0.2)
 """
+
+CATEGORY_MIX_BY_FORMAT_SQL = BASIS_SQL + """,
+m AS (SELECT format, CAST(date_trunc('quarter', transaction_date) AS DATE) AS quarter_start, category,
+             CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv
+      FROM kl WHERE status = 'COMPLETED' GROUP BY 1, 2, 3)
+SELECT *, 100.0 * CAST(gmv AS DOUBLE)
+          / NULLIF(CAST(SUM(gmv) OVER (PARTITION BY format, quarter_start) AS DOUBLE), 0) AS share_pct FROM m
+"""
+
+RETURNS_BY_CATEGORY_SQL = BASIS_SQL + """
+SELECT category, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, COUNT(*) AS line_count,
+       COUNT(*) FILTER (status = 'RETURNED') AS returned_lines,
+       CAST(COALESCE(SUM(line_gmv) FILTER (status = 'RETURNED'), 0) AS DECIMAL(18,2)) AS returned_value,
+       COUNT(DISTINCT transaction_id) AS transactions,
+       COUNT(DISTINCT transaction_id) FILTER (status = 'RETURNED') AS returned_transactions,
+       100.0 * COUNT(DISTINCT transaction_id) FILTER (status = 'RETURNED') / COUNT(DISTINCT transaction_id)
+         AS return_rate_pct
+FROM fact GROUP BY 1, 2
+"""
+
+PROMO_LINE_SHARE_SQL = BASIS_SQL + """,
+a AS (SELECT store_id, MIN(variant) AS variant FROM store_promotions WHERE experiment = 'PROMO_OTONO_2024'
+      GROUP BY 1 HAVING COUNT(DISTINCT variant) = 1),
+w AS (SELECT store_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, COUNT(*) AS line_count,
+             COUNT(*) FILTER (was_on_promo) AS promo_lines,
+             CAST(COALESCE(SUM(line_gmv), 0) AS DECIMAL(18,2)) AS gmv,
+             CAST(COALESCE(SUM(line_gmv) FILTER (was_on_promo), 0) AS DECIMAL(18,2)) AS promo_gmv
+      FROM kl WHERE status = 'COMPLETED' GROUP BY 1, 2)
+SELECT w.store_id, w.week_start, a.variant, line_count, promo_lines, 100.0 * promo_lines / line_count AS promo_line_pct,
+       gmv, promo_gmv, 100.0 * CAST(promo_gmv AS DOUBLE) / NULLIF(CAST(gmv AS DOUBLE), 0) AS promo_gmv_pct
+FROM w LEFT JOIN a ON a.store_id = w.store_id
+"""
+
+VENDOR_TIER_MARGIN_SQL = BASIS_SQL + COST_AT_SALE_CTE + """,
+x AS (SELECT v.tier, v.country, SUM(hc.line_gmv) AS gmv, SUM(hc.quantity * hc.cost_at_sale) AS cogs
+      FROM hc JOIN p ON p.item_id = hc.item_id JOIN v ON v.vendor_id = p.vendor_id
+      WHERE hc.status = 'COMPLETED' AND hc.quantity IS NOT NULL AND hc.cost_at_sale IS NOT NULL
+        AND NOT (hc.unit_price = 0 AND NOT COALESCE(hc.was_on_promo, FALSE))
+      GROUP BY 1, 2)
+SELECT tier, country, CAST(gmv AS DECIMAL(18,2)) AS gmv, CAST(cogs AS DECIMAL(18,2)) AS cogs,
+       CAST(gmv - cogs AS DECIMAL(18,2)) AS margin, CAST(gmv - cogs AS DOUBLE) / NULLIF(CAST(cogs AS DOUBLE), 0) AS gmroi
+FROM x
+"""

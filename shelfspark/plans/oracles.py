@@ -9,6 +9,10 @@ from shelfspark.operators import (customers, dashboard, experiments, governance,
 from shelfspark.streaming import close, feed, merge
 
 ORACLE_SQL: dict[str, str] = {
+    "category_mix_by_format": merchandise.CATEGORY_MIX_BY_FORMAT_SQL,
+    "returns_by_category": merchandise.RETURNS_BY_CATEGORY_SQL,
+    "promo_line_share": merchandise.PROMO_LINE_SHARE_SQL,
+    "vendor_tier_margin": merchandise.VENDOR_TIER_MARGIN_SQL,
     "comp_sales_by_store": stores.COMP_SALES_BY_STORE_SQL,
     "comp_sales_summary": stores.COMP_SALES_SUMMARY_SQL,
     "store_productivity": stores.STORE_PRODUCTIVITY_SQL,

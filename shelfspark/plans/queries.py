@@ -162,6 +162,22 @@ def promo_uplift_class(spark: SparkSession, path: str) -> DataFrame:
     return merchandise.promo_uplift_class(merchandise.promo_baskets(load_tables(spark, path)))
 
 
+def category_mix_by_format(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.category_mix_by_format(load_tables(spark, path))
+
+
+def returns_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.returns_by_category(load_tables(spark, path))
+
+
+def promo_line_share(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.promo_line_share(load_tables(spark, path))
+
+
+def vendor_tier_margin(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.vendor_tier_margin(load_tables(spark, path))
+
+
 def category_pareto(spark: SparkSession, path: str) -> DataFrame:
     return merchandise.category_pareto(load_tables(spark, path))
 

@@ -34,10 +34,15 @@ def current_lines(records: DataFrame) -> DataFrame:
 
 
 def close_day(records: DataFrame, as_of: F.Column) -> DataFrame:
-    """Certified store-day aggregates of every closed day with a landed record."""
+    """Certified store-day aggregates of every closed day with a landed record.
+
+    The version that counts is the highest landed of any day, so a sale moved to
+    another day leaves its old one, which stays in the result even if nothing else is there.
+    """
     landed = landed_as_of(records, as_of)
-    closed = landed.where(merge.is_closed(F.col("transaction_date"), as_of, CLOSE_GRACE_MINUTES))
-    cur = current_lines(closed)
+    closed = merge.is_closed(F.col("transaction_date"), as_of, CLOSE_GRACE_MINUTES)
+    days = landed.where(closed).select("store_id", "transaction_date").distinct()
+    cur = days.join(current_lines(landed).where(closed), ["store_id", "transaction_date"], "left")
     done = F.col("status") == "COMPLETED"
     return (cur.groupBy("store_id", "transaction_date")
             .agg(F.coalesce(F.sum(F.when(done, line_gmv())), F.lit(0)).cast(MONEY).alias("gmv"),

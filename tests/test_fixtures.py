@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions.stats import t_two_sided_p
-from shelfspark.operators import (customers, dashboard, experiments, kpis, merchandise, model, monitors, quality,
+from shelfspark.operators import (basis, customers, dashboard, experiments, kpis, merchandise, model, monitors, quality,
                                   stock, stores)
 from shelfspark.operators.governance import anonymize_inactive, pseudonymize_customers
 
@@ -297,3 +297,48 @@ def test_health_scores_withheld_on_alerts_and_jumps_between_shown_months(spark):
         ("S1", D("2024-01-01")): (True, 30.0, False), ("S1", D("2024-02-01")): (True, 60.0, True),
         ("S1", D("2024-03-01")): (True, 65.0, False), ("S2", D("2024-01-01")): (False, None, False),
         ("S2", D("2024-02-01")): (True, 90.0, False), ("S3", D("2024-01-01")): (False, None, False)}
+
+
+def test_unknown_item_has_no_cost_even_if_the_log_names_it(spark):
+    s = Sales()
+    s.sale("S1", "2024-02-01", [("GONE", 1, 10, False)])
+    t = tables(spark, [store("S1")], [product("I1")], s)
+    log = spark.createDataFrame([("GONE", M(1), M(2), D("2024-01-01"), None)], t.cost_changes.schema)
+    t = t.replace(cost_changes=log)
+    assert one(basis.with_cost_at_sale(basis.header_lines(t), t)).cost_at_sale is None
+
+
+def test_store_opening_after_the_history_misses_no_day(spark):
+    s = Sales()
+    s.sale("S1", "2024-01-01", [("I1", 1, 10, False)])
+    t = tables(spark, [store("S1"), store("S2", opening="2024-03-01")], [product("I1")], s)
+    assert monitors.missing_business_days(t).count() == 0
+
+
+def test_experiment_without_stores_has_no_balance_rows(spark):
+    arms = spark.createDataFrame([], "variant string, format string, country string")
+    assert experiments.categorical_balance(arms).count() == 0
+
+
+def test_single_basket_side_is_inconclusive(spark):
+    baskets = spark.createDataFrame([("C", True, 1.0, 5.0), ("C", False, 2.0, 9.0), ("C", False, 3.0, 9.0)],
+                                    "category string, has_promo boolean, units double, gmv double")
+    r = one(merchandise.promo_uplift_class(baskets))
+    assert r.units_p is None and r["class"] == "inconclusive"
+
+
+def test_large_t_keeps_a_positive_p_value(spark):
+    p = one(spark.range(1).select(t_two_sided_p(F.lit(15.0), F.lit(1000.0)).alias("p")))["p"]
+    assert p == pytest.approx(1.3e-45, rel=0.9) and p > 0
+
+
+def test_date_and_status_filters_reach_the_header_scan(spark, tmp_path):
+    s = Sales()
+    s.sale("S1", "2025-05-01", [("I1", 1, 10, False)])
+    t = tables(spark, [store("S1")], [product("I1")], s)
+    t.transactions.write.parquet(str(tmp_path / "h"))
+    t = t.replace(transactions=spark.read.parquet(str(tmp_path / "h")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    plan = stores.store_productivity(t)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(transaction_date" in plan and "EqualTo(status,COMPLETED)" in plan
