@@ -17,9 +17,11 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from shelfspark.session import work_dir
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 1_300_000
 INDEX_SCHEMA = "doc_id long, shard int, file string, first long, n_tokens long"
 
 
@@ -54,7 +56,8 @@ class WordEncoder:
     Exact for tokenizers that drop white space and never merge across it:
     the ids of a text are then those of its words in order. Words are cut at
     ASCII white space only; the tokenizer handles all other kinds. If it lowers
-    case, A-Z are lowered first, so that fewer different words are left.
+    case, A-Z are lowered first, and if it always cuts a full stop or comma from the
+    letters before it, so does this class: fewer different words are left.
     """
 
     def __init__(self, definition: str) -> None:
@@ -67,6 +70,13 @@ class WordEncoder:
         normalizer = json.loads(definition).get("normalizer") or {}
         steps = normalizer.get("normalizers", [normalizer])
         self.lowers = any(step.get("type") == "Lowercase" for step in steps)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.word_ends = None
+        if suffix:
+            self.word_ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.word_ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
+        ids = lambda t: self.tokenizer.encode(t, add_special_tokens=False).ids
+        self.ends = tuple(c.encode() for c in ".," if ids("ab" + c) == ids("ab") + ids(c))
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -78,14 +88,36 @@ class WordEncoder:
             for word in list(islice(known, WORDS_REMEMBERED // 2)):
                 del known[word]
         new = [w for w in set().union(*split) if w not in known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                                        add_special_tokens=False)):
-                known[word] = np.array(got.ids, self.dtype).tobytes()
+        ended = [w for w in new if w.endswith(self.ends) and w[-2:-1].isalpha()]
+        new = list({*new, *self.ends, *(w[:-1] for w in ended)}.difference(ended, known))
+        for at in range(0, len(new), 2_000):
+            known.update(self._encode_words(new[at:at + 2_000]))
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1:]]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Plain words go through the tokenizer as one text, cut where its tokens end a word; others singly."""
+        texts = [w.decode() for w in words]
+        plain = [self.word_ends is not None and t.isalpha() and t.lower().isalpha() and is_normalized("NFC", t)
+                 for t in texts]
+        together = [w for w, p in zip(words, plain) if p]
+        ids = np.array(self._ids([b" ".join(together).decode()])[0], self.dtype)
+        ends = np.flatnonzero(self.word_ends[ids]) + 1 if together else []
+        if len(ends) != len(together):
+            plain, together = [False] * len(words), []
+        packed, size = ids.tobytes(), self.dtype.itemsize
+        starts = [0, *(np.asarray(ends) * size).tolist()]
+        yield from ((w, packed[a:b]) for w, a, b in zip(together, starts, starts[1:]))
+        single = [i for i, p in enumerate(plain) if not p]
+        for i, found in zip(single, self._ids([texts[i] for i in single])):
+            yield words[i], array("H" if size == 2 else "I", found).tobytes()
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class TokenFileWriter:
     """Writes a stream of packed ids as batches of equal-length sequences."""
 
