@@ -21,10 +21,37 @@ from pyspark.sql import functions as F
 from shelfspark.llm.common import documents_of, map_arrow, read_table, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 400_000
 NO_RANK = 1 << 40
 
 
+class LongSpace(Exception):
+    """White space of more than one character, next to a space."""
+
+
+class Words(dict):
+    """Packed ids of words that follow a space, merged when first asked for."""
+
+    def __init__(self, coder: BytePairs) -> None:
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise LongSpace
+        head, *tail = self.coder.pattern.findall(" " + word)
+        if tail:
+            ids = self[head[1:]] + self.coder._packed(tail)
+        else:
+            ids = self.coder._packed([head])
+        if len(word) < 64:
+            if len(self) > WORDS_REMEMBERED:
+                for old in list(islice(self, WORDS_REMEMBERED // 2)):
+                    del self[old]
+            self[word] = ids
+        return ids
+
+
 class BytePairs:
     """Encodes and decodes by the ranks of a file with lines of base64 bytes and rank."""
 
@@ -34,8 +61,7 @@ class BytePairs:
         self.ranks = {base64.b64decode(b): int(r) for b, r in map(str.split, ranks.splitlines())}
         self.pieces = {r: b for b, r in self.ranks.items()}
         self.pattern = regex.compile(pattern)
-        self.long_space = regex.compile(r"\s \s")
-        self.known: dict[str, bytes] = {}
+        self.after_space = Words(self)
 
     def merged(self, piece: bytes) -> list[int]:
         """Ids of one piece: of all neighbouring parts, the pair with the lowest rank is merged, until none has one."""
@@ -54,30 +80,23 @@ class BytePairs:
                 pairs[i - 1] = rank(i - 1)
         return [self.ranks[p] for p in parts]
 
-    def _remember(self, word: str) -> bytes:
-        ids = array("i", [i for p in self.pattern.findall(word) for i in self.merged(p.encode())]).tobytes()
-        if len(word) < 64:
-            if len(self.known) > WORDS_REMEMBERED:
-                for old in list(islice(self.known, WORDS_REMEMBERED // 2)):
-                    del self.known[old]
-            self.known[word] = ids
-        return ids
-
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as packed 32-bit integers.
 
-        A piece starts at every single space, so the text can be cut there and its words
-        looked up; only next to longer white space does the pattern need to see it whole.
+        A piece starts at every single space, so the text is cut there and its words are looked
+        up. Only in longer white space does a piece's end depend on what follows; the
+        pattern then splits the whole text.
         """
         if not text:
             return b""
-        if self.long_space.search(text):
-            words = self.pattern.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
-        get = self.known.get
-        return b"".join([get(w) or self._remember(w) for w in words])
+        first, *rest = text.split(" ")
+        try:
+            return b"".join([self._packed(self.pattern.findall(first)), *map(self.after_space.__getitem__, rest)])
+        except LongSpace:
+            return self._packed(self.pattern.findall(text))
+
+    def _packed(self, pieces: list[str]) -> bytes:
+        return array("i", [i for p in pieces for i in self.merged(p.encode())]).tobytes()
 
     def decode(self, ids) -> bytes:
         """The bytes that the ids stand for, joined."""
