@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.common import documents_of, free_name, read_table, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHARD_WORDS = 25_000_000
+SHARD_WORDS = 2_500_000
 BLOCKS_PER_SHARD = 16
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)

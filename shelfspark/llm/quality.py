@@ -90,7 +90,7 @@ class _Buckets(dict):
     def __missing__(self, word: str) -> int:
         shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d+", "0", word))
         bucket = zlib.crc32(shape.encode()) % BUCKETS
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = bucket
         return bucket
