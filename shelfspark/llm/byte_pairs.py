@@ -11,6 +11,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
@@ -113,19 +114,25 @@ def _ranks(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(i) // 4 for i in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
     """(doc_id, ids) of every row of ``docs`` (doc_id, text); a null or empty text has no ids."""
     ranks = _ranks(docs.sparkSession, rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [coder.encode(t) for t in part.column(1).to_pylist()]
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))})
+        for part in _slices(batches):
+            ids = _lists(list(map(coder.encode, part.column(1).to_pylist())))
+            yield pa.record_batch({"doc_id": part.column(0), "ids": ids})
     return map_arrow(documents_of(docs, "doc_id", "text"), encode, "doc_id long, ids array<int>")
 
 
@@ -135,20 +142,30 @@ def decoded(tokens: DataFrame, rank_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                raw = [coder.decode(i or ()) for i in part.column(1).to_pylist()]
-                yield pa.record_batch([*part.columns, pa.array(raw, pa.binary())], names=["doc_id", "ids", "bytes"])
+        for part in _slices(batches):
+            raw = [coder.decode(i or ()) for i in part.column(1).to_pylist()]
+            yield pa.record_batch([*part.columns, pa.array(raw, pa.binary())], names=["doc_id", "ids", "bytes"])
     return map_arrow(documents_of(tokens, "doc_id", "ids"), decode, "doc_id long, ids array<int>, bytes binary")
 
 
 def coded(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Each row of ``docs`` encoded and decoded again: doc_id, n_tokens, ids, and digests of ids and decoded bytes."""
-    return decoded(encoded(docs, rank_file), rank_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"))
+    """Each row of ``docs`` encoded and decoded again: doc_id, n_tokens, ids, and digests of ids and decoded bytes.
+
+    One Python worker for each task does both, so words are remembered once.
+    """
+    ranks = _ranks(docs.sparkSession, rank_file)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(ranks.value)
+        for part in _slices(batches):
+            packed = list(map(coder.encode, part.column(1).to_pylist()))
+            digests = [sha256(coder.decode(memoryview(i).cast("i"))).hexdigest() for i in packed]
+            yield pa.record_batch({"doc_id": part.column(0), "ids": _lists(packed),
+                                   "decoded_sha256": pa.array(digests, pa.string())})
+    both = map_arrow(documents_of(docs, "doc_id", "text"), code, "doc_id long, ids array<int>, decoded_sha256 string")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       "decoded_sha256")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -167,6 +168,11 @@ def test_byte_pairs_agree_with_the_library_and_round_trip(docs, empty):
     both = byte_pairs.decoded(byte_pairs.encoded(docs, path), path).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     assert all(bytes(r.bytes).decode() == texts[r.doc_id] and r.ids == library.encode_ordinary(texts[r.doc_id]) for r in both)
+    for r in byte_pairs.coded(docs, path).collect():
+        ids = library.encode_ordinary(texts[r.doc_id])
+        assert (r.n_tokens, r.ids) == (len(ids), ids)
+        assert r.ids_sha256 == sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == sha256(texts[r.doc_id].encode()).hexdigest()
     assert byte_pairs.coded(empty, path).count() == 0
 
 
