@@ -27,21 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _number_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pos = 0
-    run = 0
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(_pos_local=pd.Series(dtype="int64"), _cum_local=pd.Series(dtype="int64"))
-            continue
-        cents = pdf["_cents"].astype("int64")
-        local_pos = pos + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-        local_cum = run + cents.cumsum().to_numpy()
-        pos += len(pdf)
-        run = int(local_cum[-1])
-        yield pdf.assign(_pos_local=local_pos, _cum_local=local_cum)
-
-
 def global_running_sum(df: DataFrame, value: str, order: list[Column]) -> DataFrame:
     """Add ``position`` (1-based, in ``order``), ``running_cents`` (sum of ``value`` through it),
     ``total_rows`` and ``total_cents`` (count and sum over all rows).
@@ -49,12 +34,27 @@ def global_running_sum(df: DataFrame, value: str, order: list[Column]) -> DataFr
     ``value`` is a decimal money column; ``order`` must be a total order
     (end it with a unique key) so positions are deterministic.
     """
+    def number_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined here so that it travels to workers whole: they need not have this package installed.
+        pos = 0
+        run = 0
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_pos_local=pd.Series(dtype="int64"), _cum_local=pd.Series(dtype="int64"))
+                continue
+            cents = pdf["_cents"].astype("int64")
+            local_pos = pos + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
+            local_cum = run + cents.cumsum().to_numpy()
+            pos += len(pdf)
+            run = int(local_cum[-1])
+            yield pdf.assign(_pos_local=local_pos, _cum_local=local_cum)
+
     ordered = (df.withColumn("_cents", (F.coalesce(F.col(value), F.lit(0)) * 100).cast("long"))
                .orderBy(*order)
                .withColumn("_part", F.spark_partition_id()))
     schema = T.StructType(ordered.schema.fields + [
         T.StructField("_pos_local", T.LongType()), T.StructField("_cum_local", T.LongType())])
-    numbered = ordered.mapInPandas(_number_partition, schema)
+    numbered = ordered.mapInPandas(number_partition, schema)
     per_part = numbered.groupBy("_part").agg(F.count("*").alias("_n"), F.sum("_cents").alias("_s"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
