@@ -145,6 +145,37 @@ def vendor_tier_margin(t: Tables) -> DataFrame:
     return out.withColumn("gmroi", F.try_divide(F.col("margin").cast("double"), F.col("cogs").cast("double")))
 
 
+def cost_change_margin_impact(t: Tables, days: int = 28) -> DataFrame:
+    """Unit margin and GMROI of each item in the ``days`` before and from each cost change on.
+
+    A row for each change date of a known item, sold or not. Sales are summed per item and day before
+    they meet the windows, so a day that serves several changes is added up once.
+    """
+    log = t.cost_changes.where(F.col("effective_date").isNotNull()).select("item_id", "effective_date").distinct()
+    changes = log.join(products_dim(t), "item_id", "left_semi")
+    lines = header_lines(t, COMPLETED).join(changes, "item_id", "left_semi")
+    sold = with_cost_at_sale(lines, t).where(
+        F.col("quantity").isNotNull() & ~((F.col("unit_price") == 0) & ~F.coalesce("was_on_promo", F.lit(False))))
+    cost = F.col("quantity") * F.col("cost_at_sale")
+    daily = sold.groupBy(F.col("item_id").alias("sold_item"), "transaction_date").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("line_gmv") - cost).alias("margin"), F.sum(cost).alias("cogs"))
+    near = ((F.col("item_id") == F.col("sold_item"))
+            & F.col("transaction_date").between(F.date_sub("effective_date", days), F.date_add("effective_date", days - 1)))
+    after = F.col("transaction_date") >= F.col("effective_date")
+    sides = {"before": ~after, "after": after}
+    sums = changes.join(daily, near, "left").groupBy("item_id", "effective_date").agg(
+        *(F.sum(F.when(side, F.col(c))).alias(f"{c}_{name}") for name, side in sides.items()
+          for c in ("units", "margin", "cogs")))
+    ratio = lambda a, b: F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
+    sums = sums.withColumns({f"unit_margin_{name}": ratio(f"margin_{name}", f"units_{name}") for name in sides})
+    return sums.select(
+        "item_id", "effective_date",
+        *(F.coalesce(f"units_{name}", F.lit(0)).cast("long").alias(f"units_{name}") for name in sides),
+        "unit_margin_before", "unit_margin_after",
+        (F.col("unit_margin_after") - F.col("unit_margin_before")).alias("margin_change"),
+        *(ratio(f"margin_{name}", f"cogs_{name}").alias(f"gmroi_{name}") for name in sides))
+
+
 def category_pareto(t: Tables) -> DataFrame:
     """Category GMV per format (and chain, format NULL), descending, with cumulative share."""
     sales = known_lines(t, COMPLETED, store_cols=("format",), product_cols=("category",))
@@ -298,3 +329,21 @@ SELECT tier, country, CAST(gmv AS DECIMAL(18,2)) AS gmv, CAST(cogs AS DECIMAL(18
        CAST(gmv - cogs AS DECIMAL(18,2)) AS margin, CAST(gmv - cogs AS DOUBLE) / NULLIF(CAST(cogs AS DOUBLE), 0) AS gmroi
 FROM x
 """
+
+COST_CHANGE_MARGIN_IMPACT_SQL = BASIS_SQL + COST_AT_SALE_CTE + """,
+x AS (SELECT item_id, transaction_date AS d, quantity AS q, quantity * (unit_price - cost_at_sale) AS m,
+             quantity * cost_at_sale AS c
+      FROM hc WHERE status = 'COMPLETED' AND quantity IS NOT NULL
+        AND NOT (unit_price = 0 AND NOT COALESCE(was_on_promo, FALSE))),
+e AS (SELECT DISTINCT item_id, effective_date AS f FROM cost_changes
+      WHERE effective_date IS NOT NULL AND item_id IN (SELECT item_id FROM products)),
+b AS (SELECT e.item_id, f, SUM(q) AS q, CAST(SUM(m) AS DOUBLE) AS m, CAST(SUM(c) AS DOUBLE) AS c
+      FROM e LEFT JOIN x ON x.item_id = e.item_id AND d >= f - 28 AND d < f GROUP BY 1, 2),
+a AS (SELECT e.item_id, f, SUM(q) AS q, CAST(SUM(m) AS DOUBLE) AS m, CAST(SUM(c) AS DOUBLE) AS c
+      FROM e LEFT JOIN x ON x.item_id = e.item_id AND d >= f AND d < f + 28 GROUP BY 1, 2)
+SELECT b.item_id, b.f AS effective_date, CAST(COALESCE(b.q, 0) AS BIGINT) AS units_before,
+       CAST(COALESCE(a.q, 0) AS BIGINT) AS units_after, b.m / NULLIF(b.q, 0) AS unit_margin_before,
+       a.m / NULLIF(a.q, 0) AS unit_margin_after, a.m / NULLIF(a.q, 0) - b.m / NULLIF(b.q, 0) AS margin_change,
+       b.m / NULLIF(b.c, 0) AS gmroi_before, a.m / NULLIF(a.c, 0) AS gmroi_after
+FROM b JOIN a ON a.item_id = b.item_id AND a.f = b.f
+"""

@@ -10,6 +10,7 @@ from shelfspark.streaming import close, feed, merge
 
 ORACLE_SQL: dict[str, str] = {
     "category_mix_by_format": merchandise.CATEGORY_MIX_BY_FORMAT_SQL,
+    "cost_change_margin_impact": merchandise.COST_CHANGE_MARGIN_IMPACT_SQL,
     "returns_by_category": merchandise.RETURNS_BY_CATEGORY_SQL,
     "promo_line_share": merchandise.PROMO_LINE_SHARE_SQL,
     "vendor_tier_margin": merchandise.VENDOR_TIER_MARGIN_SQL,

@@ -174,6 +174,10 @@ def promo_line_share(spark: SparkSession, path: str) -> DataFrame:
     return merchandise.promo_line_share(load_tables(spark, path))
 
 
+def cost_change_margin_impact(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.cost_change_margin_impact(load_tables(spark, path))
+
+
 def vendor_tier_margin(spark: SparkSession, path: str) -> DataFrame:
     return merchandise.vendor_tier_margin(load_tables(spark, path))
 
