@@ -91,8 +91,8 @@ def cost_intervals(t: Tables) -> DataFrame:
 
     Each log entry opens ``[effective_date, next effective_date)`` at its
     new cost; before the first entry the old cost of that entry applies.
-    Identical repeated entries count once; entries sharing an effective
-    date resolve to the one keyed last.
+    Identical repeated entries count once. Of entries sharing an effective
+    date, the one keyed last sets the new cost and the one keyed first the old cost.
     """
     log = t.cost_changes.where(F.col("item_id").isNotNull() & F.col("effective_date").isNotNull())
     w_day = Window.partitionBy("item_id", "effective_date").orderBy(
@@ -103,7 +103,8 @@ def cost_intervals(t: Tables) -> DataFrame:
         "item_id", F.col("effective_date").alias("valid_from"),
         F.lead("effective_date").over(w_item).alias("valid_to"),
         F.col("new_cost").alias("cost"))
-    first = (per_day.withColumn("_r", F.row_number().over(w_item)).where("_r = 1")
+    w_first = Window.partitionBy("item_id").orderBy("effective_date", F.col("changed_at").asc_nulls_last(), "old_cost")
+    first = (log.withColumn("_r", F.row_number().over(w_first)).where("_r = 1")
              .select("item_id", F.lit(None).cast("date").alias("valid_from"),
                      F.col("effective_date").alias("valid_to"), F.col("old_cost").alias("cost")))
     return later.unionByName(first)
@@ -179,7 +180,8 @@ c1 AS (SELECT item_id, effective_date, new_cost, old_cost FROM (
                                       ORDER BY changed_at DESC NULLS LAST, new_cost DESC NULLS LAST) AS rn FROM ce)
        WHERE rn = 1),
 fst AS (SELECT item_id, old_cost FROM (
-          SELECT item_id, old_cost, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY effective_date) AS rn FROM c1)
+          SELECT item_id, old_cost, ROW_NUMBER() OVER (PARTITION BY item_id
+                                                       ORDER BY effective_date, changed_at, old_cost) AS rn FROM ce)
         WHERE rn = 1),
 hc AS (SELECT hl.*, CAST(CASE WHEN p.item_id IS NULL THEN NULL
                               WHEN a.item_id IS NOT NULL THEN a.new_cost

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -342,3 +344,17 @@ def test_date_and_status_filters_reach_the_header_scan(spark, tmp_path):
     plan = stores.store_productivity(t)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(transaction_date" in plan and "EqualTo(status,COMPLETED)" in plan
+
+
+def test_cost_change_compares_margins_around_its_date(spark):
+    s = Sales()
+    s.sale("S1", "2024-02-01", [("I1", 9, 10, False)])  # 29 days before
+    s.sale("S1", "2024-02-29", [("I1", 2, 10, False), ("I1", 5, 0, False)])
+    s.sale("S1", "2024-03-01", [("I1", 1, 10, False)])
+    s.sale("S1", "2024-03-02", [("I1", 7, 10, False)], status="RETURNED")
+    keyed = lambda hour: dt.datetime(2024, 2, 28, hour)
+    log = [("I1", M(4), M(5), D("2024-03-01"), keyed(9)), ("I1", M(5), M(6), D("2024-03-01"), keyed(12)),
+           ("I2", M(1), M(2), D("2024-03-01"), keyed(9)), ("GONE", M(1), M(2), D("2024-03-01"), keyed(9))]
+    t = tables(spark, stores=[store("S1")], products=[product("I1", cost=9), product("I2")], sales=s, cost_changes=log)
+    got = {r.item_id: tuple(r)[2:] for r in merchandise.cost_change_margin_impact(t).collect()}
+    assert got == {"I1": (2, 1, 6.0, 4.0, -2.0, 1.5, pytest.approx(4 / 6)), "I2": (0, 0, None, None, None, None, None)}
