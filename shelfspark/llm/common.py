@@ -53,10 +53,17 @@ def crc32_of_id(column) -> F.Column:
 
 
 _SHIPPED: set[str] = set()
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _ship(df: DataFrame) -> None:
-    """Sends this library to the workers, once, so that they need not have it installed."""
+    """Sends this library to the workers, once, so that they need not have it installed.
+
+    Arrow batches on the way to them hold 8 MB, unless the session sets another size:
+    an executor keeps a few for each task, outside its heap.
+    """
+    if BATCH_BYTES not in df.sparkSession.conf.getAll:
+        df.sparkSession.conf.set(BATCH_BYTES, "8m")
     context = df.sparkSession.sparkContext
     if context.applicationId not in _SHIPPED:
         package = Path(__file__).resolve().parents[1]
