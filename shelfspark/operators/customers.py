@@ -6,10 +6,10 @@ one line. Month offsets are whole calendar months between month starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.columns import MONEY, exact_ratio, month_diff, month_start, round_half_away
+from shelfspark.functions.columns import MONEY, exact_ratio, month_diff, month_start, pct, round_half_away
 from shelfspark.operators.basis import BASIS_SQL, COMPLETED, distinct_lines, header_lines, headers, known_lines
 from shelfspark.operators.ranking import global_running_sum
 from shelfspark.sources.tables import Tables
@@ -190,3 +190,39 @@ SELECT r.cohort_month, MAX(r.cohort_customers) AS cohort_customers,
 FROM r LEFT JOIN k ON k.cohort_month = r.cohort_month AND k.month_offset = r.month_offset
 GROUP BY r.cohort_month
 """
+
+
+def retained_customer_gmv(t: Tables) -> DataFrame:
+    """Monthly GMV of retained, new and unidentified customers.
+
+    A sale is identified when it has a card and a customer id. Lines are summed per customer
+    and month before customers are followed over time, so unidentified sales are one row a month.
+    """
+    customer = F.when(F.col("loyalty_card"), F.col("customer_id"))
+    months = (header_lines(t, COMPLETED)
+              .groupBy(month_start("transaction_date").alias("month_start"), customer.alias("customer"))
+              .agg(F.coalesce(F.sum("line_gmv"), F.lit(0)).alias("gmv")))
+    first = F.min("month_start").over(Window.partitionBy("customer"))
+    kind = (F.when(F.col("customer").isNull(), "unidentified").when(F.col("month_start") == first, "new")
+            .otherwise("retained"))
+    part = lambda k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("gmv"))), F.lit(0)).cast(MONEY)
+    return (months.withColumn("kind", kind).groupBy("month_start")
+            .agg(part("new").alias("gmv_new"), part("retained").alias("gmv_retained"),
+                 part("unidentified").alias("gmv_unidentified"),
+                 F.count_if(F.col("kind") == "new").alias("new_customers"),
+                 F.count_if(F.col("kind") == "retained").alias("retained_customers"),
+                 pct(part("retained"), F.sum("gmv")).alias("retained_share_pct")))
+
+
+RETAINED_CUSTOMER_GMV_SQL = BASIS_SQL + """,
+x AS (SELECT date_trunc('month', transaction_date)::DATE AS m, COALESCE(line_gmv, 0) AS v,
+             CASE WHEN loyalty_card THEN customer_id END AS c FROM hl WHERE status = 'COMPLETED'),
+f AS (SELECT c, MIN(m) AS fm FROM x WHERE c IS NOT NULL GROUP BY c)
+SELECT m AS month_start, SUM(CASE WHEN m = fm THEN v ELSE 0 END) AS gmv_new,
+       SUM(CASE WHEN m > fm THEN v ELSE 0 END) AS gmv_retained,
+       SUM(CASE WHEN fm IS NULL THEN v ELSE 0 END) AS gmv_unidentified,
+       COUNT(DISTINCT CASE WHEN m = fm THEN x.c END) AS new_customers,
+       COUNT(DISTINCT CASE WHEN m > fm THEN x.c END) AS retained_customers,
+       100.0 * SUM(CASE WHEN m > fm THEN v ELSE 0 END)::DOUBLE / NULLIF(SUM(v), 0)::DOUBLE AS retained_share_pct
+FROM x LEFT JOIN f ON f.c = x.c GROUP BY m
+"""

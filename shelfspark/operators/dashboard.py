@@ -275,3 +275,60 @@ SELECT metric, value, prev AS prev_value, change_pct,
          AS direction
 FROM c
 """
+
+
+SLICERS = ("country", "format", "region")
+
+
+def dashboard_slicer_cube(t: Tables) -> DataFrame:
+    """Daily measures for every choice of country, format and region; NULL leaves a slicer open.
+
+    Sales are summed per store and day first. Every selection that has a store gets each
+    calendar day of the history, so the values of a week before are seven rows back.
+    """
+    def selections(df: DataFrame, *columns) -> DataFrame:
+        """Each row once for every set of slicers that it has values for."""
+        masks = df.withColumn("mask", F.explode(F.array(*map(F.lit, range(8)))))
+        chosen = {c: F.when(F.col("mask").bitwiseAND(1 << i) > 0, F.col(c)) for i, c in enumerate(SLICERS)}
+        held = [(F.col("mask").bitwiseAND(1 << i) == 0) | F.col(c).isNotNull() for i, c in enumerate(SLICERS)]
+        return masks.where(held[0] & held[1] & held[2]).select(*[v.alias(c) for c, v in chosen.items()], *columns)
+
+    tx = transaction_facts(t).where(F.col("status") == COMPLETED)
+    daily = (tx.groupBy("store_id", "transaction_date")
+             .agg(F.coalesce(F.sum("tx_gmv"), F.lit(0)).cast(MONEY).alias("gmv"), F.count("*").alias("transactions")))
+    stores = stores_dim(t).select("store_id", *SLICERS, "size_sqm")
+    sales = selections(daily.join(stores, "store_id"), "transaction_date", "gmv", "transactions",
+                       F.lit(None).cast("long").alias("area"))
+    span = daily.agg(F.sequence(F.min("transaction_date"), F.max("transaction_date"))).scalar()
+    areas = selections(stores, "size_sqm").groupBy(*SLICERS).agg(F.sum("size_sqm").cast("long").alias("area"))
+    calendar = areas.select(*SLICERS, F.explode(span).alias("transaction_date"), F.lit(0).cast(MONEY).alias("gmv"),
+                            F.lit(0).cast("long").alias("transactions"), "area")
+    days = sales.union(calendar).groupBy(*SLICERS, "transaction_date").agg(
+        F.sum("gmv").cast(MONEY).alias("gmv"), F.sum("transactions").alias("transactions"), F.max("area").alias("area"))
+    w = Window.partitionBy(*SLICERS).orderBy("transaction_date")
+    return days.select(*SLICERS, "transaction_date", "gmv", "transactions", safe_div("gmv", "transactions").alias("ticket"),
+                       "area", safe_div("gmv", "area").alias("gmv_per_sqm"),
+                       safe_div("transactions", "area").alias("tx_per_sqm"),
+                       F.coalesce(F.lag("gmv", 7).over(w), F.lit(0)).cast(MONEY).alias("gmv_prev"),
+                       F.coalesce(F.lag("transactions", 7).over(w), F.lit(0)).alias("transactions_prev"))
+
+
+DASHBOARD_SLICER_CUBE_SQL = BASIS_SQL + """,
+f AS (SELECT * FROM fact WHERE status = 'COMPLETED'),
+cal AS (SELECT unnest(generate_series(MIN(transaction_date), MAX(transaction_date), INTERVAL 1 DAY))::DATE AS d FROM f),
+c AS (SELECT DISTINCT country AS x FROM s UNION SELECT NULL), m AS (SELECT DISTINCT format AS x FROM s UNION SELECT NULL),
+r AS (SELECT DISTINCT region AS x FROM s UNION SELECT NULL),
+sel AS (SELECT c.x AS country, m.x AS format, r.x AS region, SUM(s.size_sqm) AS area, LIST(s.store_id) AS ids
+        FROM c, m, r, s WHERE (c.x IS NULL OR c.x = s.country) AND (m.x IS NULL OR m.x = s.format)
+                          AND (r.x IS NULL OR r.x = s.region) GROUP BY ALL),
+sd AS (SELECT store_id, transaction_date AS d, SUM(line_gmv) AS g, COUNT(DISTINCT transaction_id) AS n FROM f GROUP BY ALL),
+ss AS (SELECT country, format, region, unnest(ids) AS store_id FROM sel),
+y AS (SELECT country, format, region, d, SUM(g) AS g, SUM(n) AS n FROM ss JOIN sd USING (store_id) GROUP BY ALL),
+z AS (SELECT sel.country, sel.format, sel.region, cal.d, COALESCE(y.g, 0) AS gmv, COALESCE(y.n, 0) AS tx, area
+      FROM sel CROSS JOIN cal LEFT JOIN y ON y.country IS NOT DISTINCT FROM sel.country AND y.d = cal.d
+       AND y.format IS NOT DISTINCT FROM sel.format AND y.region IS NOT DISTINCT FROM sel.region)
+SELECT country, format, region, d AS transaction_date, gmv, tx AS transactions, gmv::DOUBLE / NULLIF(tx, 0) AS ticket,
+       area, gmv::DOUBLE / NULLIF(area, 0) AS gmv_per_sqm, tx::DOUBLE / NULLIF(area, 0) AS tx_per_sqm,
+       LAG(gmv, 7, 0) OVER w AS gmv_prev, LAG(tx, 7, 0) OVER w AS transactions_prev
+FROM z WINDOW w AS (PARTITION BY country, format, region ORDER BY d)
+"""

@@ -429,3 +429,47 @@ UNION ALL SELECT store_id, 'tx_per_sqm', tps, p50, tps >= p50 FROM tg
 UNION ALL SELECT store_id, 'return_rate', CAST(return_rate AS DOUBLE), 2.5, return_rate < 2.5 FROM tg
 UNION ALL SELECT store_id, 'loyalty', CAST(loyalty AS DOUBLE), 50.0, loyalty >= 50 FROM tg
 """
+
+
+def store_kpis_by_period(t: Tables) -> DataFrame:
+    """The five store KPIs per calendar month and quarter, with the ticket's change on a year earlier.
+
+    Quarters are summed from the months: a transaction has one date, so its counts add up.
+    """
+    done = F.col("status") == COMPLETED
+    months = transaction_facts(t).groupBy("store_id", month_start("transaction_date").alias("month")).agg(
+        F.coalesce(F.sum(F.when(done, F.col("tx_gmv"))), F.lit(0)).alias("gmv"),
+        F.count_if(done).alias("transactions"), F.count("*").alias("every"),
+        F.count_if(F.col("status") == RETURNED).alias("returned"), F.count_if("loyalty_card").alias("card"))
+    grain = F.explode(F.create_map(F.lit("MONTH"), F.col("month"), F.lit("QUARTER"), quarter_start("month")))
+    periods = months.select("*", grain.alias("grain", "period_start")).groupBy("store_id", "grain", "period_start").agg(
+        F.sum("gmv").cast(MONEY).alias("gmv"),
+        *[F.sum(c).alias(c) for c in ("transactions", "every", "returned", "card")])
+    periods = periods.withColumn("ticket", safe_div("gmv", "transactions"))
+    prior = periods.select("store_id", "grain", F.add_months("period_start", 12).alias("period_start"),
+                           F.col("ticket").alias("prior"))
+    sizes = stores_dim(t).select("store_id", "size_sqm")
+    return (periods.join(prior, ["store_id", "grain", "period_start"], "left").join(sizes, "store_id")
+            .select("store_id", "grain", "period_start", "gmv", "transactions", "ticket",
+                    change_pct("ticket", "prior").alias("ticket_yoy_pct"), safe_div("gmv", "size_sqm").alias("gmv_per_sqm"),
+                    safe_div("transactions", "size_sqm").alias("tx_per_sqm"),
+                    pct("returned", "every").alias("return_rate_pct"), pct("card", "every").alias("loyalty_pct")))
+
+
+STORE_KPIS_BY_PERIOD_SQL = BASIS_SQL + """,
+g AS (SELECT *, 'MONTH' AS grain, date_trunc('month', transaction_date)::DATE AS ps FROM fact
+      UNION ALL SELECT *, 'QUARTER', date_trunc('quarter', transaction_date)::DATE FROM fact),
+a AS (SELECT store_id, grain, ps, MAX(size_sqm) AS sqm,
+             COALESCE(SUM(CASE WHEN status = 'COMPLETED' THEN line_gmv END), 0) AS gmv,
+             COUNT(DISTINCT CASE WHEN status = 'COMPLETED' THEN transaction_id END) AS tx,
+             COUNT(DISTINCT transaction_id) AS n,
+             COUNT(DISTINCT CASE WHEN status = 'RETURNED' THEN transaction_id END) AS r,
+             COUNT(DISTINCT CASE WHEN loyalty_card THEN transaction_id END) AS c
+      FROM g GROUP BY store_id, grain, ps),
+b AS (SELECT *, gmv::DOUBLE / NULLIF(tx, 0) AS ticket FROM a)
+SELECT b.store_id, b.grain, b.ps AS period_start, b.gmv, b.tx AS transactions, b.ticket,
+       100.0 * (b.ticket - y.ticket) / NULLIF(y.ticket, 0) AS ticket_yoy_pct,
+       b.gmv::DOUBLE / NULLIF(b.sqm, 0) AS gmv_per_sqm, b.tx::DOUBLE / NULLIF(b.sqm, 0) AS tx_per_sqm,
+       100.0 * b.r / b.n AS return_rate_pct, 100.0 * b.c / b.n AS loyalty_pct
+FROM b LEFT JOIN b y ON y.store_id = b.store_id AND y.grain = b.grain AND y.ps + INTERVAL 1 YEAR = b.ps
+"""

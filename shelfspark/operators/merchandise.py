@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.columns import (MONEY, exact_ratio, money, month_start, quarter_start, round_half_away,
+from shelfspark.functions.columns import (MONEY, exact_ratio, money, month_start, pct, quarter_start, round_half_away,
                                           week_start)
 from shelfspark.functions.stats import arm_moments, welch
 from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, header_lines, known_lines,
@@ -347,3 +347,37 @@ SELECT b.item_id, b.f AS effective_date, CAST(COALESCE(b.q, 0) AS BIGINT) AS uni
        b.m / NULLIF(b.c, 0) AS gmroi_before, a.m / NULLIF(a.c, 0) AS gmroi_after
 FROM b JOIN a ON a.item_id = b.item_id AND a.f = b.f
 """
+
+
+def item_affinity(t: Tables) -> DataFrame:
+    """How often two items share a basket, measured against chance.
+
+    A basket is the set of known items on a completed transaction. Pairs form within one basket,
+    whose size a single sale bounds, and are counted before they are shuffled.
+    """
+    baskets = (header_lines(t, COMPLETED, with_gmv=False).join(products_dim(t).select("item_id"), "item_id")
+               .groupBy("transaction_id").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    each = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = (each.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("baskets")))
+    held = each.groupBy("item_a").agg(F.count("*").alias("held"))
+    every = baskets.agg(F.count("*")).scalar()
+    return (pairs.join(held.withColumnRenamed("held", "held_a"), "item_a")
+            .join(held.toDF("item_b", "held_b"), "item_b").withColumn("every", every)
+            .select("item_a", "item_b", "baskets", pct("baskets", "every").alias("support_pct"),
+                    pct("baskets", "held_a").alias("confidence_ab_pct"), pct("baskets", "held_b").alias("confidence_ba_pct"),
+                    (F.col("baskets").cast("double") * F.col("every") / (F.col("held_a").cast("double") * F.col("held_b")))
+                    .alias("lift")))
+
+
+ITEM_AFFINITY_SQL = BASIS_SQL + """,
+b AS (SELECT DISTINCT hl.transaction_id, hl.item_id FROM hl JOIN p ON p.item_id = hl.item_id
+      WHERE hl.status = 'COMPLETED'),
+n AS (SELECT COUNT(DISTINCT transaction_id)::DOUBLE AS n FROM b),
+i AS (SELECT item_id, COUNT(*)::DOUBLE AS k FROM b GROUP BY item_id),
+q AS (SELECT x.item_id AS item_a, y.item_id AS item_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.item_id < y.item_id GROUP BY ALL)
+SELECT item_a, item_b, baskets, 100 * baskets / n AS support_pct, 100 * baskets / ia.k AS confidence_ab_pct,
+       100 * baskets / ib.k AS confidence_ba_pct, baskets * n / (ia.k * ib.k) AS lift
+FROM q JOIN i ia ON ia.item_id = item_a JOIN i ib ON ib.item_id = item_b CROSS JOIN n
+"""

@@ -6,9 +6,14 @@ names and states what the query must return; tests compare the two.
 
 from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
                                   quality, seasonality, stock, stores)
-from shelfspark.streaming import close, feed, merge
+from shelfspark.streaming import close, feed, merge, restate
 
 ORACLE_SQL: dict[str, str] = {
+    "retained_customer_gmv": customers.RETAINED_CUSTOMER_GMV_SQL,
+    "store_kpis_by_period": kpis.STORE_KPIS_BY_PERIOD_SQL,
+    "item_affinity": merchandise.ITEM_AFFINITY_SQL,
+    "dashboard_slicer_cube": dashboard.DASHBOARD_SLICER_CUBE_SQL,
+    "gmv_day_boundary": restate.GMV_DAY_BOUNDARY_SQL,
     "category_mix_by_format": merchandise.CATEGORY_MIX_BY_FORMAT_SQL,
     "cost_change_margin_impact": merchandise.COST_CHANGE_MARGIN_IMPACT_SQL,
     "returns_by_category": merchandise.RETURNS_BY_CATEGORY_SQL,

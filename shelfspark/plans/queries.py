@@ -18,7 +18,7 @@ from shelfspark.operators.basis import headers
 from shelfspark.session import work_dir
 from shelfspark.sources import ingest
 from shelfspark.sources.tables import load_tables, table_path
-from shelfspark.streaming import close, feed, merge
+from shelfspark.streaming import close, feed, merge, restate
 
 
 def comparable_stores(spark: SparkSession, path: str) -> DataFrame:
@@ -611,3 +611,29 @@ def silent_stores(spark: SparkSession, path: str, as_of: str = SILENT_AS_OF) ->
 def nightly_feed_refresh(spark: SparkSession, path: str, as_of: str = FEED_AS_OF) -> DataFrame:
     t = load_tables(spark, path)
     return close.nightly_feed_refresh(spark, t, _feed_source(path), work_dir(spark, "nightly"), as_of)
+
+
+# Growth, periods and restatements
+
+def retained_customer_gmv(spark: SparkSession, path: str) -> DataFrame:
+    return customers.retained_customer_gmv(load_tables(spark, path))
+
+
+def store_kpis_by_period(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.store_kpis_by_period(load_tables(spark, path))
+
+
+def item_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.item_affinity(load_tables(spark, path))
+
+
+def dashboard_slicer_cube(spark: SparkSession, path: str) -> DataFrame:
+    return dashboard.dashboard_slicer_cube(load_tables(spark, path))
+
+
+def restate_closed_months(spark: SparkSession, path: str) -> DataFrame:
+    return restate.restate_closed_months(load_tables(spark, path))
+
+
+def gmv_day_boundary(spark: SparkSession, path: str) -> DataFrame:
+    return restate.gmv_day_boundary(load_tables(spark, path).sale_events)

@@ -12,9 +12,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfspark.sources.schemas import RAW_SCHEMAS
-from shelfspark.sources.tables import conform, table_path
+from shelfspark.sources.tables import conform, read_retail_csv, table_path
 
 
 def ingest_raw_tables(spark: SparkSession, source: str, target: str,
@@ -41,6 +42,36 @@ def ingest_raw_tables(spark: SparkSession, source: str, target: str,
     return reduce(DataFrame.unionByName, rows)
 
 
+CSV_EXTRACTS = ("transactions", "transaction_items", "stores", "products", "vendor_master", "store_promotions")
+
+
+def load_csv_extracts(spark: SparkSession, source: str, target: str,
+                      tables: tuple[str, ...] = CSV_EXTRACTS) -> DataFrame:
+    """Publish the CSV extracts under ``source`` as typed tables under ``target``, and profile what was loaded.
+
+    Loading again replaces the tables. The profile has a row per table: rows, distinct rows, NULL
+    fields, characters of text, the sum of its money column, and its earliest and latest date.
+    """
+    rows = []
+    for name in tables:
+        out = os.path.join(target, name)
+        read_retail_csv(spark, source, name).write.mode("overwrite").parquet(out)
+        df = spark.read.schema(RAW_SCHEMAS[name]).parquet(out)
+        of = lambda kind: [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, kind)]
+        total = lambda cols: reduce(lambda a, b: a + b, cols, F.lit(0).cast("long"))
+        money, dates = of(T.DecimalType), of(T.DateType)
+        edge = lambda pick, most: pick(most(*dates) if len(dates) > 1 else dates[0]) if dates else F.lit(None)
+        rows.append(df.agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
+            F.lit(df.distinct().agg(F.count("*")).scalar()).alias("distinct_rows"),
+            F.coalesce(F.sum(total(c.isNull().cast("long") for c in of(T.DataType))), F.lit(0)).alias("null_values"),
+            F.coalesce(F.sum(total(F.coalesce(F.char_length(c), F.lit(0)) for c in of(T.StringType))), F.lit(0))
+            .alias("text_chars"),
+            (F.sum(money[0]) if money else F.lit(None)).cast("decimal(18,2)").alias("money_total"),
+            edge(F.min, F.least).cast("date").alias("first_date"), edge(F.max, F.greatest).cast("date").alias("last_date")))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def write_fact(fact: DataFrame, path: str, date_col: str = "transaction_date",
                cluster: tuple[str, ...] = ("store_id", "item_id")) -> None:
     """Write the fact partitioned by date, rows clustered by store and item in each file.

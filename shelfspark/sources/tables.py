@@ -47,9 +47,15 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_retail_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one headed CSV extract with its declared schema (all columns nullable)."""
+    """Read one headed CSV extract with its declared schema (all columns nullable).
+
+    An empty field is NULL and a quoted empty one is empty text. Quotes are doubled inside quoted
+    text, which may hold line breaks; blanks and line breaks are kept as they are. One task
+    reads a file, so large extracts come as folders of files.
+    """
     return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True).option("mode", "PERMISSIVE")
+            .options(header=True, mode="FAILFAST", multiLine=True, lineSep="\n", escape='"', nullValue="\0",
+                     dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .csv(os.path.join(path, f"{name}.csv")))
 
 

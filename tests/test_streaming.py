@@ -9,7 +9,10 @@ from decimal import Decimal
 
 from shelfspark.functions.columns import utc_timestamp
 from shelfspark.sources.schemas import SALE_EVENTS
-from shelfspark.streaming import close, feed, merge
+from shelfspark.sources.tables import read_retail_csv
+from shelfspark.streaming import close, feed, merge, restate
+
+from builders import M, Sales, product, store, tables
 
 UTC = dt.timezone.utc
 
@@ -114,3 +117,24 @@ def test_silent_stores_use_the_last_closed_day(spark):
     got = {r.store_id: (r.closed_day, r.lag_days) for r in
            merge.silent_stores(stores, lines, utc_timestamp("2025-08-01 03:00:00")).collect()}
     assert got == {"S2": (dt.date(2025, 7, 31), 2), "S3": (dt.date(2025, 7, 31), None)}
+
+
+def test_restated_month_keeps_the_cost_of_the_first_load(spark):
+    # Made-up sales: T1 is corrected by the feed into March, after its item became dearer.
+    s = Sales()
+    s.sale("S1", "2025-02-10", [("I1", 2, 10, False)], tid="T1")
+    s.sale("S1", "2025-02-11", [("I1", 1, 10, False)], tid="T2")
+    log = [("I1", M(3), M(5), dt.date(2025, 3, 1), dt.datetime(2025, 2, 28))]
+    changes = spark.createDataFrame(log, "item_id string, old_cost decimal(18,2), new_cost decimal(18,2), "
+                                         "effective_date date, changed_at timestamp")
+    feed_rows = [_event("T1-0", "T1", 1, "COMPLETED", "2025-03-02", "2025-03-02 10:05:00", qty=4)] * 2
+    t = tables(spark, [store("S1")], [product("I1", cost=9)], s, sale_events=feed_rows).replace(cost_changes=changes)
+    got = {r.month_start.month: tuple(map(int, r[2:])) for r in restate.restate_closed_months(t).collect()}
+    assert got == {2: (30, 10, 9, 3, 21, 7), 3: (0, 40, 0, 12, 0, 28)}
+
+
+def test_csv_extract_keeps_null_empty_text_quotes_and_line_breaks(spark, tmp_path):
+    (tmp_path / "vendor_master.csv").write_bytes(
+        'vendor_id,vendor_name,tier,country\nV1,"",A,\nV2," a ""b"", c\r\nd ",B,CR\n'.encode())
+    got = [tuple(r) for r in read_retail_csv(spark, str(tmp_path), "vendor_master").collect()]
+    assert got == [("V1", "", "A", None), ("V2", ' a "b", c\r\nd ', "B", "CR")]
