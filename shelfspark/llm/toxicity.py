@@ -47,7 +47,9 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     if hits:
         you = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON])
         if len(you):
-            near = float((1 / np.abs(np.array(hits)[:, None] - you[:2000]).min(axis=1)).max()) if len(hits) < 2000 else 1.0
+            at = np.searchsorted(you, hits)
+            before, after = you[np.maximum(at - 1, 0)], you[np.minimum(at, len(you) - 1)]
+            near = float((1 / np.minimum(np.abs(hits - before), np.abs(hits - after))).max())
     n, chars = max(len(words), 1), max(len(text), 1)
     raw = text.encode()
     kept = len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))

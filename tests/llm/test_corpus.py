@@ -193,6 +193,14 @@ def test_toxicity_on_held_out_rows(spark, empty):
     assert toxicity.without_toxic(empty, table).columns == empty.columns
 
 
+def test_an_insult_near_you_counts_anywhere_in_a_long_text():
+    # An insult made up for this test.
+    near = lambda *words: toxicity.text_features(" ".join(words), {"grobnik": 2.0})[toxicity.FEATURES.index("near you")]
+    assert near(*["you"] * 2500, *["so"] * 50, "you", "grobnik") == 1
+    assert near(*["grobnik"] * 2500, *["so"] * 9, "you") == 0.1
+    assert near("grobnik", "so", "you", *["so"] * 5, "grobnik") == 0.5 and near("grobnik") == near("you") == 0
+
+
 def test_chats_rotate_the_assistant(spark):
     # Chat turns made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ana", "Hi"), (1, 2, "bo", "Hello"), (1, 2, "bo", "Hello"),
