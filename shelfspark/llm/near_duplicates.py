@@ -150,7 +150,7 @@ def _linked(threshold: int):
 def _block_links(threshold: int):
     def compare(table: pa.Table) -> pa.Table:
         """Links between documents of different components in one group of sets."""
-        ids, component = (table.column(c).to_numpy() for c in ("doc_id", "component"))
+        ids, component = (table.column(c).to_numpy() for c in ("node", "component"))
         sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")]
         sizes = np.array([len(x) for x in sets], np.int64)
         doc = np.repeat(np.arange(len(sets)), sizes)
@@ -172,36 +172,36 @@ def _block_links(threshold: int):
 
 
 def links_between_blocks(members: DataFrame, signed: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
-    """Links of ``members`` (leader b, doc_id, component) with the same leader but different components."""
-    sized = members.join(signed.select("doc_id", "n_shingles"), "doc_id")
+    """Links of ``members`` (leader b, node, component) with the same leader but different components."""
+    sized = members.join(signed.select("node", "n_shingles"), "node")
     blocks = sized.groupBy("b").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
                                                F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    own = F.pmod(F.xxhash64("node"), "blocks")
     dealt = sized.join(blocks, "b").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("b", "doc_id", "component", F.least("own", "other").alias("low"),
+    dealt = dealt.select("b", "node", "component", F.least("own", "other").alias("low"),
                          F.greatest("own", "other").alias("high"))
-    sets = shingle_sets(members.select("doc_id").distinct(), signed, docs)
-    return map_groups(dealt.join(sets.withColumnRenamed("id", "doc_id"), "doc_id"), ["b", "low", "high"],
+    sets = shingle_sets(members.select("node").distinct(), signed, docs)
+    return map_groups(dealt.join(sets.withColumnRenamed("id", "node"), "node"), ["b", "low", "high"],
                       _block_links(threshold), "a long, b long").distinct()
 
 
 def shingle_sets(ids: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
-    """(id, shingles) of the documents in ``ids`` (doc_id), from their whole texts."""
-    wanted = signed.join(ids, "doc_id", "left_semi").select("doc_id", "text_hash")
+    """(id, shingles) of the documents in ``ids`` (node), from their whole texts."""
+    wanted = signed.join(ids, "node", "left_semi").select("node", "doc_id", "text_hash")
     texts = documents_of(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
-    sets = map_arrow(texts.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text"), _shingle_rows,
+    sets = map_arrow(texts.join(wanted, ["doc_id", "text_hash"]).select("node", "text"), _shingle_rows,
                      "id long, shingles binary")
     return saved(sets, "shingle-sets").dropDuplicates(["id"])
 
 
 def verified_links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The pairs (a, b) whose documents reach the threshold on their full shingle sets."""
-    s = signed.select("doc_id", "signature")
-    near = (pairs.join(s.select(F.col("doc_id").alias("a"), F.col("signature").alias("sig_a")), "a")
-            .join(s.select(F.col("doc_id").alias("b"), F.col("signature").alias("sig_b")), "b"))
+    s = signed.select("node", "signature")
+    near = (pairs.join(s.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
+            .join(s.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b"))
     near = saved(map_arrow(near, _similar_signatures, "a long, b long"), "similar-signatures")
-    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = shingle_sets(ids, signed, docs)
     full = (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
@@ -239,48 +239,53 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     Columns: doc_id, n_shingles, component_id (smallest id reachable over links, its
     own included), kept (true for that smallest id), text_hash. A null, empty or blank
     text has no shingles and is linked with nothing. A row without an id keeps a null
-    component and is kept. Rows that repeat an id are judged each by its own text.
+    component and is kept. Rows that repeat an id are judged each by its own text: links
+    are between nodes, one for each class, numbered in the order of id and text hash. If a
+    group has its smallest id on several texts, the one with the smallest hash is kept.
     """
     rows = documents_of(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     signed = saved(map_arrow(rows, _sign, SIGNED_SCHEMA), "signatures")
     classes = (signed.where("class is not null and doc_id is not null").groupBy("class")
-               .agg(F.min_by(F.struct("doc_id", "text_hash"), F.struct("doc_id", "text_hash")).alias("first")))
-    classes = saved(classes.select("class", F.col("first.doc_id").alias("doc_id"),
-                                   F.col("first.text_hash").alias("text_hash")), "classes")
-    first = signed.join(classes, ["class", "doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
+               .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")))
+    classes = saved(classes.select("class", "first.*").orderBy("doc_id", "text_hash")
+                    .withColumn("node", F.monotonically_increasing_id()), "classes")
+    first = signed.join(classes, ["class", "doc_id", "text_hash"]).dropDuplicates(["node"])
 
-    buckets = first.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = first.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(buckets.join(shared, "bucket"), "bucket-members")
-    company = members.groupBy("doc_id").agg(F.sum("members").alias("company"))
-    leaders = members.join(company, "doc_id").groupBy("bucket").agg(
-        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("b"))
-    members = saved(members.join(leaders, "bucket").select("bucket", "doc_id", "b"), "bucket-leaders")
-    pairs = members.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    company = members.groupBy("node").agg(F.sum("members").alias("company"))
+    leaders = members.join(company, "node").groupBy("bucket").agg(
+        F.max_by("node", F.struct("company", -F.col("node"))).alias("b"))
+    members = saved(members.join(leaders, "bucket").select("bucket", "node", "b"), "bucket-leaders")
+    pairs = members.where("node != b").select(F.col("node").alias("a"), "b").distinct()
     links = verified_links(pairs, first, docs, threshold)
     found = connected_components(links)
 
-    named = members.join(found, members.doc_id == found.node, "left").select(
-        "bucket", "b", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    named = members.join(found, "node", "left").select(
+        "bucket", "b", "node", F.coalesce("component", "node").alias("component"))
     split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.count("*").alias("members"))
     left = saved(named.join(split.where("low < high").select("bucket", "members"), "bucket"), "open-members")
-    small = left.where((F.col("members") <= SMALL_BUCKET) & (F.col("doc_id") != F.col("b")))
+    small = left.where((F.col("members") <= SMALL_BUCKET) & (F.col("node") != F.col("b")))
     x, y = small.alias("x"), small.alias("y")
-    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") > F.col("y.doc_id"))
+    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") > F.col("y.node"))
                     & (F.col("x.component") != F.col("y.component")))
-    across = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    large = saved(left.where(F.col("members") > SMALL_BUCKET).select("b", "doc_id", "component").distinct(), "led")
+    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    large = saved(left.where(F.col("members") > SMALL_BUCKET).select("b", "node", "component").distinct(), "led")
     more = verified_links(across, first, docs, threshold)
     more = more.union(links_between_blocks(large, first, docs, threshold))
     found = connected_components(links.union(more))
 
-    c = classes.select("class", F.col("doc_id").alias("node")).join(found, "node", "left").select(
-        "class", F.coalesce("component", "node").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    roots = classes.select(F.col("node").alias("component"), F.col("doc_id").alias("root_id"),
+                           F.col("text_hash").alias("root_hash"))
+    c = classes.join(found.join(roots, "component"), "node", "left").select(
+        "class", F.coalesce("root_id", "doc_id").alias("root_id"), F.coalesce("root_hash", "text_hash").alias("root_hash"))
+    is_root = (F.col("doc_id") == F.col("root_id")) & (F.col("text_hash") == F.col("root_hash"))
     return signed.select("doc_id", "n_shingles", "class", "text_hash").join(c, "class", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "text_hash")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root_id", "doc_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull() & F.col("root_id").isNotNull(), is_root).otherwise(True).alias("kept"),
+        "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:

@@ -108,6 +108,18 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_texts_under_one_id_are_compared_each_by_itself(spark):
+    near = lambda text: text + " changed"
+    a, b, c, d = (prose(i, 80) for i in range(50, 54))
+    rows = [(7, a), (7, b), (8, near(a)), (9, near(b)), (5, c), (5, d), (4, near(d)), (3, prose(54, 80)), (3, near(prose(54, 80)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicates(table).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, got)) == [(3, 3, False), (3, 3, True), (4, 4, True), (5, 4, False), (5, 5, True),
+                                       (7, 7, True), (7, 7, True), (8, 7, False), (9, 7, False)]
+    left = {tuple(r) for r in near_duplicates.without_near_duplicates(table).where("doc_id != 3").collect()}
+    assert left == {(7, a), (7, b), (5, c), (4, near(d))}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = near_duplicates.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
