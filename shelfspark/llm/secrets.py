@@ -53,12 +53,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidate_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Long strings of letters and digits that no pattern has found."""
+    """Long strings of letters and digits that no pattern has found, or only a part of them."""
     found = []
     for m in CANDIDATE.finditer(text):
         s = m[0]
         if not s.isalpha() and any(c.isdigit() for c in s) and any(c.isalpha() for c in s) \
-                and not any(a < m.end() and m.start() < b for a, _, b in known):
+                and not any(a <= m.start() and m.end() <= b for a, _, b in known):
             found.append(m.span())
     return found
 
@@ -160,7 +160,8 @@ def _examples(limit: int):
                     continue
                 known = pattern_spans(text)
                 spans = [(1, ASSIGN.match(text, a).start(2) if k == 0 else a, b) for a, k, b in known]
-                spans += [(0, a, b) for a, b in candidate_spans(text, known)]
+                spans += [(0, a, b) for a, b in candidate_spans(text, known)
+                          if not any(x < b and a < y for x, _, y in known)]
                 if not known:
                     spans += [(0, *m.span()) for m in islice(LONG_WORD.finditer(text), WORDS_EACH)]
                 for label, a, b in spans:

@@ -156,13 +156,16 @@ def test_secrets_by_pattern_and_by_network(spark, docs):
     rows = [(i, f"{prose(i, 8)} token = {key(32)} {prose(i + 900, 8)}") for i in range(120)]
     rows += [(i, prose(i, 10) + " a-very-long-harmless-name-of-2-parts " + prose(i, 4)) for i in range(120, 240)]
     rows += [(900, f"{prose(7, 9)} {key(32)} end"), (901, None), (902, "")]
+    rows += [(903, f"{prose(8, 9)} 0a4f81c97be2d3560a4f81c97be2d356-7c1e90ab-5d20f3b8 end")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     network = secrets.train_network(table)
     got = {r.doc_id: [s.kind for s in r.spans] for r in secrets.secret_spans(table, network).collect()}
     assert got[900] == ["learned"] and got[901] == got[902] == [] and got[5] == ["assign"]
+    assert got[903] == ["hex", "learned"]
     assert sum(bool(got[i]) for i in range(120, 240)) <= 6
     clean = secrets.without_secrets(table)
     assert clean.where("text like '%<secret>%'").count() >= 121 and clean.count() == len(rows)
+    assert clean.where("doc_id = 903").first().text == f"{prose(8, 9)} <secret> end"
     assert secrets.train_network(docs) is None
 
 
