@@ -4,7 +4,8 @@ Patterns find assigned passwords and tokens, access keys and long hex strings.
 Other long strings that mix letters and digits are candidates; a small
 convolutional network reads each with the characters around it. Its training
 examples are labelled by the patterns: what they find is secret, other long
-strings are not. Half of the secret examples get the surroundings of a harmless one,
+strings are not. Generated examples of both join them, so that small tables and tables
+with few findings have a network too. Half of the secret examples get the surroundings of a harmless one,
 so that the network learns the look of the secret itself. Scores are calibrated
 on held-out examples; the threshold is one half, or lower where the required share of secrets needs it.
 """
@@ -12,7 +13,9 @@ on held-out examples; the threshold is one half, or lower where the required sha
 from __future__ import annotations
 
 import heapq
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -36,6 +39,14 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LONG_WORD = re.compile(r"\S{12,}")
 #: Training takes so many windows of each label, and so many plain long words of one document.
 EXAMPLES, WORDS_EACH = 3000, 3
+#: So many generated windows of each label are added.
+GENERATED = 1000
+PLAIN_WORDS = """about account after archive article before button chapter color company content country daily default
+document example family figure final free general guide header history house image index item language large letter
+library light list market message model month music name network number open order page part people picture place point
+press product profile public question release report result school section service short simple site small start state
+story street summer system table test time title travel update user version video water week window work world year
+""".split()
 CONTEXT, WINDOW = 24, 96
 SPANS_SCHEMA = "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
 
@@ -177,14 +188,33 @@ def _examples(limit: int):
     return choose
 
 
-def train_network(docs: DataFrame, examples: int = EXAMPLES, recall: float = 0.95) -> CharacterNetwork | None:
-    """The network, from at most ``examples`` windows of each label; none if either label is rare."""
-    found = map_arrow(documents_of(docs, "text"), _examples(examples), "label int, h long, text string").distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy("h"))
-    rows = found.withColumn("place", place).where(F.col("place") <= examples).orderBy("label", "h").collect()
-    harmless, secret = ([r["text"] for r in rows if r["label"] == label] for label in (0, 1))
-    if min(len(harmless), len(secret)) < 20:
-        return None
+def generated_windows(n: int = GENERATED) -> tuple[list[str], list[str]]:
+    """``n`` harmless and ``n`` secret windows, always the same: names made of words and numbers, and random keys."""
+    rng = random.Random(7)
+    words = lambda k, by=" ": by.join(rng.choices(PLAIN_WORDS, k=k))
+    alphabets = (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits,
+                 string.ascii_uppercase + string.digits, "0123456789abcdef", string.ascii_letters + string.digits + "+/_-")
+
+    def name() -> str:
+        by = rng.choice("-_/")
+        number = rng.choice((str(rng.randrange(100)), str(rng.randrange(1990, 2040)), f"{rng.randrange(10_000):04}",
+                             by.join(("2024", f"{rng.randrange(1, 13):02}", f"{rng.randrange(1, 29):02}"))))
+        parts = [*rng.choices(PLAIN_WORDS, k=rng.randrange(2, 7)), number]
+        rng.shuffle(parts)
+        return by.join(p.title() if by == "_" else p for p in parts)
+
+    def key() -> str:
+        return "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(16, 65)))
+
+    def window(span: str) -> str:
+        before = words(5) + rng.choice((" ", ": ", ' "', "="))
+        return windows(f"{before}{span} {words(5)}", len(before), len(before) + len(span))[0]
+
+    return [window(name()) for _ in range(n)], [window(key()) for _ in range(n)]
+
+
+def trained(harmless: list[str], secret: list[str], recall: float) -> CharacterNetwork:
+    """A network fitted on three quarters of the windows and calibrated on the others."""
     moved = [harmless[i % len(harmless)][:CONTEXT] + w[CONTEXT:] for i, w in enumerate(secret)]
     texts = harmless + [moved[i] if i % 2 else w for i, w in enumerate(secret)]
     labels = np.array([0.0] * len(harmless) + [1.0] * len(secret))
@@ -195,6 +225,22 @@ def train_network(docs: DataFrame, examples: int = EXAMPLES, recall: float = 0.9
     return network
 
 
+def train_network(docs: DataFrame, examples: int = EXAMPLES, recall: float = 0.95) -> CharacterNetwork:
+    """The network, from generated windows and at most ``examples`` windows of each label from ``docs``.
+
+    Strings that no pattern finds may be secrets all the same: those that look like one to a
+    network of generated windows alone are no harmless examples.
+    """
+    found = map_arrow(documents_of(docs, "text"), _examples(examples), "label int, h long, text string").distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy("h"))
+    rows = found.withColumn("place", place).where(F.col("place") <= examples).orderBy("label", "h").collect()
+    harmless, secret = ([r["text"] for r in rows if r["label"] == label] for label in (0, 1))
+    plain, keys = generated_windows()
+    first = trained(plain, keys, recall)
+    harmless = [w for w, p in zip(harmless, first.scores(harmless)) if p < first.threshold]
+    return trained(harmless + plain, secret + keys, recall)
+
+
 def find_secrets(texts: list[str | None], network: CharacterNetwork | None) -> list[list[tuple[int, int, int]]]:
     """(start, kind's place in KINDS, end) of all secrets of each text, in order; none for a null text."""
     found, asked, where = [], [], []

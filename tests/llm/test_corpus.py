@@ -166,7 +166,20 @@ def test_secrets_by_pattern_and_by_network(spark, docs):
     clean = secrets.without_secrets(table)
     assert clean.where("text like '%<secret>%'").count() >= 121 and clean.count() == len(rows)
     assert clean.where("doc_id = 903").first().text == f"{prose(8, 9)} <secret> end"
-    assert secrets.train_network(docs) is None
+
+
+def test_small_tables_have_a_network_and_keys_are_masked_whole(spark, docs, empty):
+    # Keys made up for this test.
+    rng = random.Random(8)
+    part = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    long = f"{part(31)}7-{part(7)}1-{part(7)}2"
+    rows = [(1, f"{prose(1, 9)} Qx7Rt2LmZ9vKp4WsB8nYc3Hd6Jf {prose(2, 9)}"), (2, f"{prose(3, 9)} {long} {prose(4, 9)}"),
+            (3, f"{prose(5, 9)} the-second-part-of-2 {prose(6, 9)}")]
+    clean = secrets.without_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in clean.collect()} == {
+        1: f"{prose(1, 9)} <secret> {prose(2, 9)}", 2: f"{prose(3, 9)} <secret> {prose(4, 9)}", 3: rows[2][1]}
+    for table in (docs, empty):
+        assert secrets.train_network(table).scores(secrets.windows(rows[0][1], 40, 60)).shape == (1,)
 
 
 def test_byte_pairs_agree_with_the_library_and_round_trip(docs, empty):
