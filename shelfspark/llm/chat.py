@@ -5,17 +5,18 @@ as the assistant and all others as named users; masks mark the assistant's turns
 which a model would be trained on. System turns stay system turns.
 
 Long conversations are rendered in segments of a fixed number of turns, so that no
-task holds more than one segment.
+task holds more than one segment. Each later segment starts with the system turns so far and the
+last turns of the segment before, as context that no model is trained on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.common import documents_of, read_table
 
-SEGMENT_TURNS = 256
+SEGMENT_TURNS, CONTEXT_TURNS = 256, 8
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -39,14 +40,22 @@ def rotated_chats(turns: DataFrame, speaker: str = "role", segment_turns: int =
     segments = t.groupBy("conv_id", "segment").agg(
         F.array_sort(F.collect_set(F.struct("turn", "name", "content"))).alias("said"))
 
-    s, p = segments.alias("s"), people.alias("p")
-    both = s.join(p, F.expr("s.conv_id <=> p.conv_id")).select("s.*", "p.perspective")
+    ends = segments.select("conv_id", "segment", F.filter("said", lambda m: m["name"] == "system").alias("system"),
+                           F.filter("said", lambda m: m["name"] != "system").alias("talk"))
+    ends = ends.withColumn("talk", F.slice("talk", F.greatest(F.size("talk") - CONTEXT_TURNS + 1, F.lit(1)), CONTEXT_TURNS))
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    system = F.flatten(F.collect_list("system").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    ends = ends.select("conv_id", "segment", F.concat(system, F.lag("talk").over(in_order)).alias("context"))
 
-    def message(m: Column) -> Column:
+    s, p, e = segments.alias("s"), people.alias("p"), ends.where("context is not null").alias("e")
+    both = (s.join(e, F.expr("s.conv_id <=> e.conv_id and s.segment = e.segment"), "left")
+            .join(p, F.expr("s.conv_id <=> p.conv_id")).select("s.*", "e.context", "p.perspective"))
+
+    def message(m: Column, new: bool = True) -> Column:
         own = m["name"] == F.col("perspective")
         role = F.when(m["name"] == "system", "system").when(own, "assistant").otherwise("user")
         return F.struct(role.alias("role"), F.when(role == "user", m["name"]).alias("name"),
-                        m["content"].alias("content"), own.alias("train"))
+                        m["content"].alias("content"), (own & F.lit(new)).alias("train"))
 
     def head(m: Column) -> Column:
         return F.concat(F.lit(START), m["role"], F.coalesce(F.concat(F.lit(" name="), m["name"]), F.lit("")), F.lit("\n"))
@@ -57,7 +66,9 @@ def rotated_chats(turns: DataFrame, speaker: str = "role", segment_turns: int =
         span = F.struct(start.alias("start"), end.alias("end"), m["train"].alias("train"))
         return F.struct(end.alias("at"), span.alias("span"))
 
-    both = both.select("conv_id", "perspective", "segment", F.transform("said", message).alias("messages"))
+    both = both.select("conv_id", "perspective", "segment", F.concat(
+        F.transform(F.coalesce("context", F.slice("said", 1, 0)), lambda m: message(m, new=False)),
+        F.transform("said", lambda m: message(m))).alias("messages"))
     lengths = F.transform("messages", lambda m: place(F.struct(F.lit(0).alias("at")), m))
     both = both.withColumn("lengths", lengths)
     spans = F.aggregate(

@@ -241,6 +241,19 @@ def test_chats_rotate_the_assistant(spark):
     assert [r.text[a:b] for a, b in r.trained] == ["Hello" + chat.END]
 
 
+def test_later_segments_start_with_context(spark):
+    # Chat turns made up for this test.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, ("ana", "bo")[i % 2], f"turn {i}") for i in range(1, 50)]
+    got = {(r.perspective, r.segment): r for r in chat.rotated_chats(
+        spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), segment_turns=20).collect()}
+    assert len(got) == 6
+    for (who, segment), r in got.items():
+        own = [t for t in turns if t[1] // 20 == segment]
+        context = [turns[0], *turns[20 * segment - chat.CONTEXT_TURNS:20 * segment]] if segment else []
+        assert [m.content for m in r.messages] == [t[3] for t in context + own]
+        assert [r.text[a:b] for a, b in r.trained] == [t[3] + chat.END for t in own if t[2] == who]
+
+
 def test_fingerprints_tell_equality_and_locate_edits(docs):
     text = "\n".join(prose(i, 30) for i in range(20))
     a, b = fingerprints.fingerprint(text), fingerprints.fingerprint(text.replace("\n", "\nnew ", 1))
