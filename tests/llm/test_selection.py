@@ -119,9 +119,10 @@ def brute_groups(rows: list[tuple], words: int, threshold: int) -> list[tuple]:
     return sorted((str(r[0]), len(s), str(least.get(at) if s else r[0])) for r, at, s in zip(rows, root, sets))
 
 
-@pytest.mark.parametrize("tree_sets", [4096, 8])
-def test_shingle_join_finds_every_link(spark, tree_sets):
+@pytest.mark.parametrize("tree_sets, whole", [(4096, 8), (12, 0), (12, 8)])
+def test_shingle_join_finds_every_link(spark, monkeypatch, tree_sets, whole):
     """Families of texts with more and more changed words, around one shared passage; also dealt to small trees."""
+    monkeypatch.setattr(shingle_join, "WHOLE_GROUP", whole)
     rows, passage = odd_rows(), prose(77, 60, 500)
     for family in range(6):
         base = prose(family, 30 + 40 * family, 500).split()
