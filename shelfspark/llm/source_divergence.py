@@ -30,7 +30,7 @@ SMOOTHING = 5
 SCALE_STEPS = 3  # shares are in units of 1000 ** -3
 #: Counts (sources times terms) in a block, and leaves of two trees compared at once.
 BLOCK_COUNTS, PAIR_LEAVES = 100_000, 2_000_000
-HELD_TERMS = 200_000
+HELD_TERMS = 500_000
 #: Lower-cases A-Z; all other ASCII characters but letters separate terms.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -67,10 +67,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows(counts)
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents) over whole texts; null lang, source and text count as ''."""
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """(lang, source, term, n) over whole texts, for terms in enough documents of their language.
+
+    Null lang, source and text count as ''. All counts of a term meet in one shuffle; tasks have
+    summed them before, so a frequent term brings few rows.
+    """
     parts = map_arrow(documents_of(docs, "lang", "source", "text"), _count_terms, COUNT_SCHEMA)
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = (parts.repartition("lang", "term").groupBy("lang", "source", "term")
+              .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
+    documents = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    return counts.withColumn("documents", documents).where(
+        F.col("term").isNull() | (F.col("documents") >= min_documents)).drop("documents")
 
 
 def shares(counts: np.ndarray, total: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -167,12 +175,8 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: i
     item. Null lang, source and text count as ''. A source without terms still takes part;
     repeated rows count each time; other columns are not read.
     """
-    counts = saved(term_counts(docs), "term-counts")
-    kept = (counts.where("term is not null").groupBy("lang", "term")
-            .agg(F.sum("documents").alias("documents"), F.sum("n").alias("all"))
-            .where(F.col("documents") >= min_documents).select("lang", "term", "all"))
-    rows = saved(counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "n"), "kept-terms")
-
+    counts = saved(term_counts(docs, min_documents), "term-counts")
+    rows = counts.where("term is not null")
     sources = counts.where("term is null").select("lang", "source")
     totals = sources.join(rows.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
     langs = rows.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
