@@ -68,11 +68,20 @@ def vendors_dim(t: Tables) -> DataFrame:
 
 
 def header_lines(t: Tables, status: str | None = None, with_gmv: bool = True) -> DataFrame:
-    """Distinct lines inner-joined to their header; unknown stores and items are kept."""
-    h = headers(t)
-    if status is not None:
-        h = h.where(F.col("status") == status)
-    out = distinct_lines(t).join(h, "transaction_id")
+    """Distinct lines inner-joined to their header; unknown stores and items are kept.
+
+    Stored lines are joined already and partitioned by sale date: nothing is shuffled, and a
+    filter on the date decides which folders are read. They bring their stored ``unit_cost``.
+    """
+    if t.stored_lines is not None:
+        out = t.stored_lines.select(*LINE_COLUMNS, *HEADER_COLUMNS[1:], "unit_cost")
+        if status is not None:
+            out = out.where(F.col("status") == status)
+    else:
+        h = headers(t)
+        if status is not None:
+            h = h.where(F.col("status") == status)
+        out = distinct_lines(t).join(h, "transaction_id")
     if with_gmv:
         out = out.withColumn("line_gmv", line_gmv())
     return out
@@ -103,7 +112,8 @@ def cost_intervals(t: Tables) -> DataFrame:
         "item_id", F.col("effective_date").alias("valid_from"),
         F.lead("effective_date").over(w_item).alias("valid_to"),
         F.col("new_cost").alias("cost"))
-    w_first = Window.partitionBy("item_id").orderBy("effective_date", F.col("changed_at").asc_nulls_last(), "old_cost")
+    w_first = Window.partitionBy("item_id").orderBy("effective_date", F.col("changed_at").asc_nulls_last(),
+                                                       "new_cost", "old_cost")
     first = (log.withColumn("_r", F.row_number().over(w_first)).where("_r = 1")
              .select("item_id", F.lit(None).cast("date").alias("valid_from"),
                      F.col("effective_date").alias("valid_to"), F.col("old_cost").alias("cost")))
@@ -113,11 +123,14 @@ def cost_intervals(t: Tables) -> DataFrame:
 def with_cost_at_sale(lines: DataFrame, t: Tables, date_col: str = "transaction_date") -> DataFrame:
     """Add ``cost_at_sale``: the cost in force on the sale date, else ``products.cost``.
 
-    An item unknown to the products has no cost, even if the log names it.
+    An item unknown to the products has no cost, even if the log names it. Lines that
+    carry a stored ``unit_cost`` keep it, whatever the log says by now.
 
     The interval table is one row per cost change, so it broadcasts and the
     lines are never shuffled for this step.
     """
+    if "unit_cost" in lines.columns:
+        return lines.withColumnRenamed("unit_cost", "cost_at_sale")
     iv = cost_intervals(t).withColumnRenamed("item_id", "_iv_item")
     cond = ((F.col("item_id") == F.col("_iv_item"))
             & (F.col("valid_from").isNull() | (F.col(date_col) >= F.col("valid_from")))
@@ -181,7 +194,7 @@ c1 AS (SELECT item_id, effective_date, new_cost, old_cost FROM (
        WHERE rn = 1),
 fst AS (SELECT item_id, old_cost FROM (
           SELECT item_id, old_cost, ROW_NUMBER() OVER (PARTITION BY item_id
-                                                       ORDER BY effective_date, changed_at, old_cost) AS rn FROM ce)
+                                                       ORDER BY effective_date, changed_at, new_cost, old_cost) AS rn FROM ce)
         WHERE rn = 1),
 hc AS (SELECT hl.*, CAST(CASE WHEN p.item_id IS NULL THEN NULL
                               WHEN a.item_id IS NOT NULL THEN a.new_cost

@@ -6,7 +6,7 @@ names and states what the query must return; tests compare the two.
 
 from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
                                   quality, seasonality, stock, stores)
-from shelfspark.streaming import close, feed, merge, restate
+from shelfspark.streaming import close, feed, line_table, merge, restate
 
 ORACLE_SQL: dict[str, str] = {
     "retained_customer_gmv": customers.RETAINED_CUSTOMER_GMV_SQL,
@@ -105,6 +105,7 @@ ORACLE_SQL: dict[str, str] = {
     "validate_sale_feed": feed.VALIDATE_SALE_FEED_SQL,
     "preliminary_sales": feed.PRELIMINARY_SALES_SQL,
     "overwrite_cost_dimension": model.OVERWRITE_COST_DIMENSION_SQL,
+    "sale_line_merge": line_table.SALE_LINE_MERGE_SQL,
     "upsert_transactions": merge.UPSERT_TRANSACTIONS_SQL,
     "high_water_marks": merge.HIGH_WATER_MARKS_SQL,
     "incremental_extract": merge.INCREMENTAL_EXTRACT_SQL,

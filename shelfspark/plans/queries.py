@@ -2,7 +2,9 @@
 
 These are the entry points a scheduler or notebook calls. Each loads the
 tables lazily, runs one report and returns its DataFrame without
-collecting it.
+collecting it. If the session setting ``spark.shelfspark.saleLines`` names a
+stored sale-line table, reports read their lines from it, and only the
+days that they cover.
 """
 
 from __future__ import annotations
@@ -17,8 +19,17 @@ from shelfspark.operators import basis
 from shelfspark.operators.basis import headers
 from shelfspark.session import work_dir
 from shelfspark.sources import ingest
-from shelfspark.sources.tables import load_tables, table_path
-from shelfspark.streaming import close, feed, merge, restate
+from shelfspark.sources.tables import Tables, table_path
+from shelfspark.sources.tables import load_tables as raw_tables
+from shelfspark.streaming import close, feed, line_table, merge, restate
+
+SALE_LINES_SETTING = "spark.shelfspark.saleLines"
+
+
+def load_tables(spark: SparkSession, path: str) -> Tables:
+    """The raw tables under ``path``, with sale lines from the stored table that the session names, if it does."""
+    t, stored = raw_tables(spark, path), spark.conf.get(SALE_LINES_SETTING, None)
+    return t.replace(stored_lines=line_table.SaleLineTable(spark, stored).lines()) if stored else t
 
 
 def comparable_stores(spark: SparkSession, path: str) -> DataFrame:
@@ -571,28 +582,41 @@ def close_day(spark: SparkSession, path: str, as_of: str = FEED_AS_OF) -> DataFr
 
 
 def validate_sale_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Check the feed; valid records go into the stored sale lines, the others into quarantine."""
     t = load_tables(spark, path)
     checked = feed.validate_records(t.sale_events, t.stores, t.products)
-    feed.split_valid(checked, work_dir(spark, "quarantine"))
+    root = work_dir(spark, "validated")
+    valid = feed.split_valid(checked, f"{root}/quarantine")
+    line_table.SaleLineTable.open(spark, f"{root}/sale_lines", t).merge("valid records", valid, t)
     return checked.select("transaction_item_id", "version", "ingest_ts", "valid", "reason")
 
 
 def upsert_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Merge the feed, micro-batch by micro-batch, into the sale-line table."""
-    t = load_tables(spark, path)
-    root = work_dir(spark, "sale_lines")
-    merge.merge_feed_stream(feed.read_feed_stream(spark, _feed_source(path)), root, f"{root}/_checkpoint",
-                            drain=True).awaitTermination()
-    return merge.upsert_transactions(merge.history_lines(t), merge.read_feed_records(spark, root))
+    """Merge the feed, micro-batch by micro-batch, into the stored sale-line table."""
+    return line_table.with_gmv(_merged_stream(spark, path)[0].lines()).select(*merge.LINE_COLUMNS, "line_gmv")
 
 
 def high_water_marks(spark: SparkSession, path: str) -> DataFrame:
     """Marks saved by the merge job after each successful write, read back."""
-    t = load_tables(spark, path)
-    root = work_dir(spark, "sale_lines")
-    merge.merge_feed_stream(feed.read_feed_stream(spark, _feed_source(path)), root, f"{root}/_checkpoint",
-                            drain=True, marks_from=merge.history_lines(t)).awaitTermination()
-    return spark.read.parquet(f"{root}/marks")
+    return spark.read.parquet(_merged_stream(spark, path, marks=True)[1])
+
+
+def _merged_stream(spark: SparkSession, path: str, marks: bool = False) -> tuple[line_table.SaleLineTable, str]:
+    t, root = raw_tables(spark, path), work_dir(spark, "sale_lines")
+    table = line_table.SaleLineTable.open(spark, f"{root}/table", t)
+    line_table.merge_stream(feed.read_feed_stream(spark, _feed_source(path)), table, t, f"{root}/_checkpoint", drain=True,
+                            marks=f"{root}/marks" if marks else None).awaitTermination()
+    return table, f"{root}/marks"
+
+
+def sale_line_merge(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the feed into the stored sale-line table in one batch for each day of arrival."""
+    t = raw_tables(spark, path)
+    table = line_table.SaleLineTable.open(spark, work_dir(spark, "sale_lines"), t)
+    line_table.merge_by_arrival(table, t.sale_events, t)
+    return line_table.with_gmv(table.lines()).select(
+        "transaction_item_id", "transaction_id", "version", "transaction_date", "store_id", "customer_id", "status",
+        "item_id", "quantity", "unit_price", "was_on_promo", "line_gmv", "unit_cost", "rewritten_on")
 
 
 def incremental_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -609,7 +633,7 @@ def silent_stores(spark: SparkSession, path: str, as_of: str = SILENT_AS_OF) ->
 
 
 def nightly_feed_refresh(spark: SparkSession, path: str, as_of: str = FEED_AS_OF) -> DataFrame:
-    t = load_tables(spark, path)
+    t = raw_tables(spark, path)
     return close.nightly_feed_refresh(spark, t, _feed_source(path), work_dir(spark, "nightly"), as_of)
 
 

@@ -91,6 +91,11 @@ class Tables:
             frames[name] = read_table(self._spark, self._path, name)
         return frames[name]
 
+    @property
+    def stored_lines(self) -> DataFrame | None:
+        """Sale lines with their headers from a stored table, if reports are to read that one."""
+        return self._frames.get("stored_lines")
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy of the bundle with some tables swapped."""
         out = Tables(self._spark, self._path, **self._frames)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.columns import MONEY, line_gmv, utc_timestamp
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming import feed, merge
+from shelfspark.streaming.line_table import SaleLineTable
 
 CLOSE_GRACE_MINUTES = 150
 
@@ -57,7 +58,7 @@ def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
 
     1. land new feed records (append-only, checkpointed);
     2. validate landed records and quarantine the invalid ones;
-    3. merge valid records into the sale-line table (per batch, idempotent);
+    3. merge valid records into the stored sale-line table, which skips what it holds;
     4. certify closed days from valid landed records;
     5. save high-water marks after the merge write;
     6. write the silent-store report.
@@ -72,10 +73,9 @@ def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
     landed = landed_as_of(feed.read_landing(spark, landing), ts)
     checked = feed.validate_records(landed, t.stores, t.products)
     valid = feed.split_valid(checked, os.path.join(root, "quarantine"))
-    history = merge.history_lines(t)
-    lines = merge.upsert_transactions(history, valid)
-    lines.write.mode("overwrite").parquet(os.path.join(root, "sale_lines"))
-    merged = spark.read.parquet(os.path.join(root, "sale_lines"))
+    table = SaleLineTable.open(spark, os.path.join(root, "sale_lines"), t)
+    table.merge(f"as of {as_of}", valid, t)
+    merged = table.lines()
     merge.high_water_marks(merged).write.mode("overwrite").parquet(os.path.join(root, "marks"))
     merge.silent_stores(t.stores, merged, ts).write.mode("overwrite").parquet(os.path.join(root, "silent_stores"))
     certified = close_day(valid, ts)

@@ -1,25 +1,16 @@
-"""Merging feed versions into the sale-line table, high-water marks and incremental extracts.
-
-The sale-line table is kept merge-on-read: the batch history (version 0)
-stays where it is, feed micro-batches are appended under their batch id
-(a replayed batch overwrites its own folder), and the current table is
-the history with every transaction present in the feed replaced by the
-line set of its highest version. Only transactions named by the feed are
-touched: the history is filtered with an anti join on their ids, never
-reshuffled as a whole.
+"""Feed versions merged into sale lines as one plan, high-water marks and incremental extracts.
+
+``upsert_transactions`` gives the merged lines without storing them, for reports as of a moment.
+The stored table that the feed is merged into is in ``line_table``.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.columns import line_gmv, utc_instant
 from shelfspark.operators.basis import distinct_lines, headers
-from shelfspark.sources.schemas import SALE_EVENTS
 from shelfspark.sources.tables import Tables
 
 LINE_COLUMNS = ["transaction_item_id", "transaction_id", "version", "store_id", "transaction_date", "status",
@@ -51,32 +42,6 @@ def upsert_transactions(target: DataFrame, records: DataFrame) -> DataFrame:
     return kept.unionByName(latest).select(*LINE_COLUMNS, line_gmv().alias("line_gmv"))
 
 
-def merge_feed_stream(stream: DataFrame, root: str, checkpoint: str, drain: bool = False,
-                      marks_from: DataFrame | None = None) -> StreamingQuery:
-    """Append each micro-batch of valid feed records under ``root/feed/batch_id=N``.
-
-    After the write succeeds, the high-water marks of the merged table are
-    saved under ``root/marks`` (``marks_from`` is the history to merge with).
-    """
-    feed_path = os.path.join(root, "feed")
-    marks_path = os.path.join(root, "marks")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[f.name for f in SALE_EVENTS.fields]).write.mode("overwrite").parquet(
-            os.path.join(feed_path, f"batch_id={batch_id}"))
-        if marks_from is not None:
-            merged = upsert_transactions(marks_from, read_feed_records(batch.sparkSession, root))
-            high_water_marks(merged).write.mode("overwrite").parquet(marks_path)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="30 minutes")
-    return writer.start()
-
-
-def read_feed_records(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SALE_EVENTS).parquet(os.path.join(root, "feed"))
-
-
 def high_water_marks(lines: DataFrame) -> DataFrame:
     """Latest line date per store, any status."""
     return lines.groupBy("store_id").agg(F.max("transaction_date").alias("last_date"))
