@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ from shelfspark.streaming import feed, merge
 from shelfspark.streaming.line_table import SaleLineTable
 
 CLOSE_GRACE_MINUTES = 150
+#: A record may land so long after the feed emitted it.
+LANDING_LAG = "2 hours"
+CERTIFIED_SCHEMA = ("store_id string, transaction_date date, gmv decimal(18,2), completed_tx long, returned_tx long, "
+                    "label string")
 
 
 def landed_as_of(records: DataFrame, as_of: F.Column) -> DataFrame:
@@ -52,6 +57,44 @@ def close_day(records: DataFrame, as_of: F.Column) -> DataFrame:
             .withColumn("label", F.lit("CERTIFIED")))
 
 
+def certify_days(records: DataFrame, root: str, as_of: str | dt.datetime) -> list[dt.date]:
+    """Bring the certified table under ``root`` up to ``as_of`` and return the days that were rebuilt.
+
+    Rebuilt are days that closed since the last run, and closed days that have, or had, a sale of
+    which a record came in since. The files of all other days stay as they are. The table equals
+    ``close_day`` over all records.
+    """
+    spark, done = records.sparkSession, os.path.join(root, "runs")
+    try:
+        since = spark.read.schema("as_of timestamp").parquet(done).agg(F.unix_micros(F.max("as_of"))).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        since = None
+    now = utc_timestamp(as_of)
+    landed, day = landed_as_of(records, now), F.col("transaction_date")
+    changed = landed.where(merge.is_closed(day, now, CLOSE_GRACE_MINUTES))
+    if since is not None:
+        last = F.timestamp_micros(F.lit(since))
+        late = landed.where(F.col("ingest_ts") > last - F.expr(f"INTERVAL {LANDING_LAG}")).select("transaction_id").distinct()
+        changed = (changed.join(late, "transaction_id", "left_semi").select(day)
+                   .union(changed.where(~merge.is_closed(day, last, CLOSE_GRACE_MINUTES)).select(day)))
+    days = sorted(r[0] for r in changed.select(day).distinct().collect())
+    if days:
+        sales = landed.where(day.isin(days)).select("transaction_id").distinct()
+        (close_day(landed.join(sales, "transaction_id", "left_semi"), now).where(day.isin(days))
+         .repartition("transaction_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("transaction_date").parquet(os.path.join(root, "days")))
+    spark.range(1).select(now.alias("as_of")).write.mode("append").parquet(done)
+    return days
+
+
+def read_certified(spark: SparkSession, root: str) -> DataFrame:
+    """The certified store-day aggregates under ``root``."""
+    return spark.read.schema(CERTIFIED_SCHEMA).parquet(os.path.join(root, "days")).select(
+        *(c.split()[0] for c in CERTIFIED_SCHEMA.split(", ")))
+
+
 def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
                          as_of: str | dt.datetime = "2025-08-05 00:00:00") -> DataFrame:
     """The nightly job over the feed folder ``source``; side tables live under ``root``.
@@ -59,7 +102,7 @@ def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
     1. land new feed records (append-only, checkpointed);
     2. validate landed records and quarantine the invalid ones;
     3. merge valid records into the stored sale-line table, which skips what it holds;
-    4. certify closed days from valid landed records;
+    4. certify the days that closed or changed since the last night;
     5. save high-water marks after the merge write;
     6. write the silent-store report.
     Every step replaces its own output, so a rerun or a restart after a stop
@@ -78,9 +121,8 @@ def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
     merged = table.lines()
     merge.high_water_marks(merged).write.mode("overwrite").parquet(os.path.join(root, "marks"))
     merge.silent_stores(t.stores, merged, ts).write.mode("overwrite").parquet(os.path.join(root, "silent_stores"))
-    certified = close_day(valid, ts)
-    certified.write.mode("overwrite").parquet(os.path.join(root, "certified"))
-    return spark.read.parquet(os.path.join(root, "certified"))
+    certify_days(valid, os.path.join(root, "certified"), as_of)
+    return read_certified(spark, os.path.join(root, "certified"))
 
 
 # Reference SQL (DuckDB) for tests: days closed by 2025-08-05 00:00 UTC.

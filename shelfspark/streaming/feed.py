@@ -20,6 +20,8 @@ from shelfspark.sources.schemas import SALE_EVENTS
 FEED_COLUMNS = [f.name for f in SALE_EVENTS.fields]
 LANDING_TRIGGER = "30 minutes"
 MAX_ON_TIME = "2 hours"
+#: How long the state of preliminary sales remembers a line; counted records are at most two hours late.
+STATE_KEPT = "1 day"
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,46 +105,38 @@ def on_time_first_versions(records: DataFrame) -> DataFrame:
             .select(*FEED_COLUMNS))
 
 
-def preliminary_aggregate(records: DataFrame) -> DataFrame:
-    """Store-day GMV, transactions and lines of counted records, labelled PRELIMINARY."""
-    d = on_time_first_versions(records).distinct()
-    return (d.groupBy("store_id", "transaction_date")
-            .agg(F.coalesce(F.sum(line_gmv()), F.lit(0)).cast(MONEY).alias("gmv"),
-                 F.count_distinct("transaction_id").alias("transactions"),
-                 F.count_distinct("transaction_item_id").alias("lines"))
-            .withColumn("label", F.lit("PRELIMINARY")))
-
-
 def preliminary_sales_stream(stream: DataFrame, root: str, checkpoint: str, drain: bool = False) -> StreamingQuery:
-    """Maintain the preliminary store-day table as feed records arrive.
+    """Maintain the preliminary store-day figures as feed records arrive, without reading earlier ones again.
 
-    Each micro-batch appends its counted records to ``root/records`` under
-    its batch id (a replayed batch overwrites itself), then rebuilds only
-    the store-days it touched and replaces those date partitions of
-    ``root/sales``. The preliminary table never shares a path with
-    certified figures.
+    The stream's state store remembers the ids of lines and sales until the watermark has passed
+    them, so each counts once however often it is sent. A micro-batch writes what it adds to each
+    store and day under its batch id (a replayed batch overwrites itself). The preliminary table
+    never shares a path with certified figures.
     """
-    records_path = os.path.join(root, "records")
-    sales_path = os.path.join(root, "sales")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        counted = on_time_first_versions(batch)
-        counted.write.mode("overwrite").parquet(os.path.join(records_path, f"batch_id={batch_id}"))
-        spark = batch.sparkSession
-        days = counted.select("transaction_date").distinct()
-        everything = spark.read.parquet(records_path).select(*FEED_COLUMNS)
-        touched = everything.join(days, "transaction_date", "left_semi")
-        (preliminary_aggregate(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("transaction_date").parquet(sales_path))
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    what = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"))
+                               for kind, key in (("line", "transaction_item_id"), ("sale", "transaction_id"))))).alias("what")
+    first = (on_time_first_versions(stream).withWatermark("event_ts", STATE_KEPT)
+             .select("store_id", "transaction_date", "event_ts", line_gmv().alias("value"), what)
+             .select("store_id", "transaction_date", "event_ts", "value", "what.*")
+             .dropDuplicatesWithinWatermark(["store_id", "transaction_date", "kind", "id"]))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        line = F.col("kind") == "line"
+        (batch.groupBy("store_id", "transaction_date")
+         .agg(F.coalesce(F.sum(F.when(line, F.col("value"))), F.lit(0)).cast(MONEY).alias("gmv"),
+              F.count_if(~line).alias("transactions"), F.count_if(line).alias("lines"))
+         .write.mode("overwrite").parquet(os.path.join(root, "additions", f"batch_id={batch_id}")))
+
+    writer = first.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(writer, drain).start()
 
 
 def read_preliminary(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(os.path.join(root, "sales"))
-            .select("store_id", F.col("transaction_date").cast("date").alias("transaction_date"), "gmv",
-                    "transactions", "lines", "label"))
+    """Store-day GMV, transactions and lines so far, labelled PRELIMINARY."""
+    return (spark.read.parquet(os.path.join(root, "additions")).groupBy("store_id", "transaction_date")
+            .agg(F.sum("gmv").cast(MONEY).alias("gmv"), F.sum("transactions").alias("transactions"),
+                 F.sum("lines").alias("lines"))
+            .withColumn("label", F.lit("PRELIMINARY")))
 
 
 # Reference SQL (DuckDB) for tests.

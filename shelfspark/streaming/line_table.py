@@ -92,14 +92,21 @@ class SaleLineTable:
         folders = [f"written={self.days[d]}/transaction_date={d}" for d in sorted(days) if self.days.get(d)]
         return self._read(*folders) if folders else self.spark.createDataFrame([], STORED_SCHEMA)
 
-    def changes(self, records: DataFrame, t: Tables) -> DataFrame:
+    def days_of(self, records: DataFrame) -> set[dt.date]:
+        """Days that hold lines of the sales in ``records``."""
+        found = self.lines().join(records.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        return {r[0] for r in found.select("transaction_date").distinct().collect()}
+
+    def changes(self, records: DataFrame, t: Tables, among: set[dt.date] | None = None) -> DataFrame:
         """What merging feed ``records`` adds to the table and removes from it (column ``added``).
 
         The highest version of a sale counts, stored or new. Its lines replace those of lower versions.
         Only the ids of the stored lines are compared; no stored line is shuffled but those of sales in ``records``.
+        ``among`` names the days to look in, if it is known which ones held these sales at first.
         """
         new = records.select(*FEED_COLUMNS).distinct()
-        stored = self.lines().join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        rewritten = {d for d, w in self.days.items() if w != self.first}
+        stored = (self.lines() if among is None else self.lines_of(among | rewritten)).join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
         none = F.lit(None)
         both = stored.select(*STORED_COLUMNS, F.lit(True).alias("old")).unionByName(
             new.withColumns({"unit_cost": none.cast("decimal(18,2)"), "cost_date": none.cast("date"),
@@ -118,7 +125,8 @@ class SaleLineTable:
                 .withColumnRenamed("kept_cost", "unit_cost").withColumn("unit_cost", cost)
                 .select(*STORED_COLUMNS, (~F.col("old")).alias("added")))
 
-    def merge(self, batch: str, records: DataFrame, t: Tables, on: dt.date | None = None) -> list[dt.date]:
+    def merge(self, batch: str, records: DataFrame, t: Tables, on: dt.date | None = None,
+              among: set[dt.date] | None = None) -> list[dt.date]:
         """Merges one batch of valid feed records, and returns the days that it changed.
 
         ``batch`` names the batch; one that is merged already is skipped. ``on`` is kept as the
@@ -128,7 +136,7 @@ class SaleLineTable:
             return []
         token = uuid.uuid4().hex[:12]
         folder = f"{self.root}/changes/written={token}"
-        self.changes(records, t).write.parquet(folder)
+        self.changes(records, t, among).write.parquet(folder)
         changes = self.spark.read.schema(STORED_SCHEMA + ", added boolean").parquet(folder)
         days = sorted(r[0] for r in changes.select("transaction_date").distinct().collect())
         written: dict[dt.date, str | None] = {}
@@ -159,12 +167,16 @@ def _log(spark: SparkSession, root: str, batch: str, step: int, days: dict, toke
 
 
 def merge_by_arrival(table: SaleLineTable, records: DataFrame, t: Tables) -> None:
-    """Merges feed records in one batch for each UTC day on which they arrived, oldest first."""
+    """Merges feed records in one batch for each UTC day on which they arrived, oldest first.
+
+    One pass finds the stored days that the records concern; the batches read no others.
+    """
+    among = table.days_of(records)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("ingest_ts") / 86400).cast("int"))
     for (arrived,) in records.select(day.alias("day")).distinct().orderBy("day").collect():
         start = dt.datetime.combine(arrived, dt.time(), dt.timezone.utc)
         today = (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(start + dt.timedelta(days=1)))
-        table.merge(str(arrived), records.where(today), t, arrived)
+        table.merge(str(arrived), records.where(today), t, arrived, among)
 
 
 def merge_stream(stream: DataFrame, table: SaleLineTable, t: Tables, checkpoint: str, drain: bool = False,

@@ -82,6 +82,32 @@ def test_certified_day_is_rebuilt_when_a_late_version_lands(spark):
     assert (after.completed_tx, after.returned_tx, after.gmv) == (0, 1, Decimal("0.00"))
 
 
+def test_certifying_rebuilds_only_changed_days(spark, tmp_path):
+    rows = [_event("L1", "T1", 1, "COMPLETED", "2025-03-01", "2025-03-01 10:05:00"),
+            _event("L2", "T2", 1, "COMPLETED", "2025-03-02", "2025-03-02 10:05:00"),
+            _event("L1", "T1", 2, "RETURNED", "2025-03-01", "2025-03-04 08:00:00"),
+            _event("L3", "T3", 1, "COMPLETED", "2025-03-05", "2025-03-05 10:05:00")]
+    recs, root, day = spark.createDataFrame(rows, SALE_EVENTS), str(tmp_path), dt.date
+    files = lambda: {str(f): f.stat().st_mtime for f in (tmp_path / "days").rglob("*.parquet")}
+    assert close.certify_days(recs, root, "2025-03-03 03:00:00") == [day(2025, 3, 1), day(2025, 3, 2)]
+    before = files()
+    assert close.certify_days(recs, root, "2025-03-05 03:00:00") == [day(2025, 3, 1)]
+    assert [f for f, at in before.items() if files().get(f) == at] == [f for f in before if "2025-03-02" in f]
+    assert close.certify_days(recs, root, "2025-03-06 03:00:00") == [day(2025, 3, 5)]
+    whole = close.close_day(recs, utc_timestamp("2025-03-06 03:00:00"))
+    assert sorted(map(tuple, close.read_certified(spark, root).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_preliminary_sales_remember_lines_over_a_restart(spark, tmp_path):
+    first = _event("L1", "T1", 1, "COMPLETED", "2025-03-01", "2025-03-01 11:00:00")
+    source, out, state = (str(tmp_path / x) for x in ("feed", "out", "state"))
+    for name, rows in {"a": [first], "b": [first, _event("L2", "T1", 1, "COMPLETED", "2025-03-01", "2025-03-01 11:00:00")]}.items():
+        _write(spark, rows, source, name)
+        feed.preliminary_sales_stream(feed.read_feed_stream(spark, source + "/*"), out, state, drain=True).awaitTermination()
+    r = feed.read_preliminary(spark, out).collect()
+    assert [(x.gmv, x.transactions, x.lines) for x in r] == [(Decimal("20.00"), 1, 2)]
+
+
 def test_preliminary_sales_ignore_late_and_later_versions(spark):
     work = tempfile.mkdtemp(prefix="prelim-")
     rows = [_event("L1", "T1", 1, "COMPLETED", "2025-03-01", "2025-03-01 11:00:00"),
