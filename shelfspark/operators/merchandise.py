@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfspark.functions.columns import (MONEY, exact_ratio, money, month_start, pct, quarter_start, round_half_away,
                                           week_start)
 from shelfspark.functions.stats import arm_moments, welch
-from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, header_lines, known_lines,
-                                        products_dim, sales_fact, vendors_dim, with_cost_at_sale)
+from shelfspark.operators.basis import (BASIS_SQL, COMPLETED, COST_AT_SALE_CTE, RETURNED, cost_intervals, header_lines, known_lines,
+                                        products_dim, sales_fact, stores_dim, vendors_dim, with_cost_at_sale)
 from shelfspark.operators.ranking import global_running_sum
 from shelfspark.sources.tables import Tables
 
@@ -381,3 +381,91 @@ SELECT item_a, item_b, baskets, 100 * baskets / n AS support_pct, 100 * baskets
        100 * baskets / ib.k AS confidence_ba_pct, baskets * n / (ia.k * ib.k) AS lift
 FROM q JOIN i ia ON ia.item_id = item_a JOIN i ib ON ib.item_id = item_b CROSS JOIN n
 """
+
+
+def basket_affinity(t: Tables, min_baskets: int = 5, min_lift: float = 2, deviations: float = 3) -> DataFrame:
+    """Item pairs bought together far more often than their popularity explains, per store format.
+
+    A pair stays if it shares at least ``min_baskets`` baskets, ``min_lift`` times as many as chance
+    gives, and ``deviations`` standard deviations more. Items in fewer baskets than that can't be in
+    such a pair, so they are left out before pairs form within each basket.
+    """
+    items = (header_lines(t, COMPLETED, with_gmv=False).join(products_dim(t).select("item_id"), "item_id")
+             .join(stores_dim(t).select("store_id", "format"), "store_id")
+             .select("format", "transaction_id", "item_id").distinct())
+    every = items.groupBy("format").agg(F.count_distinct("transaction_id").alias("every"))
+    held = items.groupBy("format", "item_id").agg(F.count("*").alias("held")).where(F.col("held") >= min_baskets)
+    baskets = (items.join(held, ["format", "item_id"]).groupBy("format", "transaction_id")
+               .agg(F.array_sort(F.collect_list("item_id")).alias("items")))
+    each = baskets.select("format", "items", F.posexplode("items").alias("at", "item_a"))
+    pairs = (each.select("format", "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+             .groupBy("format", "item_a", "item_b").agg(F.count("*").alias("baskets"))
+             .where(F.col("baskets") >= min_baskets))
+    out = (pairs.join(held.toDF("format", "item_a", "held_a"), ["format", "item_a"])
+           .join(held.toDF("format", "item_b", "held_b"), ["format", "item_b"]).join(every, "format")
+           .withColumn("expected", F.col("held_a").cast("double") * F.col("held_b") / F.col("every")))
+    return (out.where((F.col("baskets") >= min_lift * F.col("expected"))
+                      & (F.col("baskets") >= F.col("expected") + deviations * F.sqrt("expected")))
+            .select("format", "item_a", "item_b", "baskets", "expected", (F.col("baskets") / F.col("expected")).alias("lift")))
+
+
+BASKET_AFFINITY_SQL = BASIS_SQL + """,
+b AS (SELECT DISTINCT format, transaction_id, item_id FROM kl WHERE status = 'COMPLETED'),
+n AS (SELECT format, COUNT(DISTINCT transaction_id)::DOUBLE AS n FROM b GROUP BY format),
+i AS (SELECT format, item_id, COUNT(*)::DOUBLE AS k FROM b GROUP BY ALL),
+q AS (SELECT x.format, x.item_id AS item_a, y.item_id AS item_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.item_id < y.item_id GROUP BY ALL),
+e AS (SELECT q.*, ia.k * ib.k / n.n AS expected FROM q JOIN n ON n.format = q.format
+      JOIN i ia ON ia.format = q.format AND ia.item_id = item_a JOIN i ib ON ib.format = q.format AND ib.item_id = item_b)
+SELECT *, baskets / expected AS lift FROM e
+WHERE baskets >= 5 AND baskets >= 2 * expected AND baskets >= expected + 3 * sqrt(expected)
+"""
+
+
+def cost_change_margin_by_vendor(t: Tables) -> DataFrame:
+    """Margin gained or lost through logged cost changes, summed per vendor.
+
+    Units sold since an item's first change are priced at the cost of their day and at the cost before
+    that change. A row for each vendor with an item in the log, sold or not. Lines without quantity,
+    and unpromoted ones at price 0, are left out.
+    """
+    vendors = vendors_dim(t).select("vendor_id", "vendor_name")
+    steps = cost_intervals(t)
+    first = steps.where(F.col("valid_from").isNull()).select("item_id", F.col("cost").alias("first_cost"))
+    items = first.join(products_dim(t).select("item_id", "vendor_id"), "item_id").join(vendors, "vendor_id")
+    later = steps.where(F.col("valid_from").isNotNull()).withColumnRenamed("item_id", "changed_item")
+    sold = header_lines(t, COMPLETED).where(
+        F.col("quantity").isNotNull() & ~((F.col("unit_price") == 0) & ~F.coalesce("was_on_promo", F.lit(False))))
+    day = F.col("transaction_date")
+    in_force = (F.col("item_id") == F.col("changed_item")) & (day >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    daily = sold.groupBy("item_id", day).agg(F.sum("quantity").alias("units"), F.sum("line_gmv").alias("value"))
+    priced = daily.join(later, in_force).select("item_id", "units", "value", "cost")
+    effect = F.col("units") * (F.col("first_cost") - F.col("cost"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    out = items.join(priced, "item_id", "left").groupBy("vendor_id", "vendor_name").agg(
+        F.count_distinct("item_id").alias("changed_items"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        total("value").alias("gmv"), total(F.when(F.col("cost") > F.col("first_cost"), -effect)).alias("margin_lost"),
+        total(F.when(F.col("cost") < F.col("first_cost"), effect)).alias("margin_gained"))
+    out = out.withColumn("margin_effect", (F.col("margin_gained") - F.col("margin_lost")).cast(MONEY))
+    return out.withColumn("effect_pct", F.try_divide(F.col("margin_effect").cast("double") * 100, F.col("gmv").cast("double")))
+
+
+COST_CHANGE_MARGIN_BY_VENDOR_SQL = BASIS_SQL + """,
+c AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY effective_date, changed_at, new_cost, old_cost) AS n
+      FROM cost_changes),
+i AS (SELECT c.item_id, ANY_VALUE(v.vendor_id) AS vendor_id, ANY_VALUE(v.vendor_name) AS vendor_name,
+             ARG_MIN(c.old_cost, n) AS first_cost, MIN(c.effective_date) AS since
+      FROM c JOIN p ON p.item_id = c.item_id JOIN v ON v.vendor_id = p.vendor_id GROUP BY c.item_id),
+sold AS (SELECT i.item_id, hl.quantity AS q, hl.line_gmv AS g,
+             hl.quantity * ((SELECT ARG_MAX(new_cost, n) FROM c WHERE c.item_id = hl.item_id
+                             AND c.effective_date <= hl.transaction_date) - i.first_cost) AS more
+      FROM hl JOIN i ON i.item_id = hl.item_id AND hl.transaction_date >= i.since
+      WHERE status = 'COMPLETED' AND quantity IS NOT NULL AND NOT (unit_price = 0 AND NOT was_on_promo)),
+r AS (SELECT vendor_id, vendor_name, COUNT(DISTINCT i.item_id) AS changed_items, CAST(COALESCE(SUM(q), 0) AS BIGINT) AS units,
+             COALESCE(SUM(g), 0) AS gmv, COALESCE(SUM(GREATEST(more, 0)), 0) AS margin_lost,
+             COALESCE(SUM(GREATEST(-more, 0)), 0) AS margin_gained
+      FROM i LEFT JOIN sold s ON s.item_id = i.item_id GROUP BY ALL)
+SELECT *, margin_gained - margin_lost AS margin_effect,
+       100 * CAST(margin_gained - margin_lost AS DOUBLE) / NULLIF(CAST(gmv AS DOUBLE), 0) AS effect_pct FROM r
+"""

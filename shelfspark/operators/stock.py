@@ -332,3 +332,44 @@ SELECT g.store_id, g.item_id, g.last_sale_before, g.gap_days,
 FROM g JOIN cov c ON c.store_id = g.store_id AND c.item_id = g.item_id AND c.last_sale_before = g.last_sale_before
 WHERE c.header_days = 0 OR g.selling_days < 5
 """
+
+
+def unusual_stock_gaps(t: Tables, min_gap: int = 3, min_days: int = 5, max_chance: float = 0.0005) -> DataFrame:
+    """Stock gaps too long for the pair's own selling rhythm, with the GMV lost at its usual pace.
+
+    Days count only when the store was open, that is, recorded any sale. A gap is unusual if a pair
+    that sells as often as this one does outside the gap would hardly ever pause so long.
+    """
+    of_store = Window.partitionBy("store_id").orderBy("transaction_date")  # a row for each day of the history
+    opened = headers(t).select("store_id", "transaction_date").distinct().withColumn("at", F.row_number().over(of_store))
+    days = header_lines(t, COMPLETED).groupBy(*PAIR, "transaction_date").agg(F.sum("line_gmv").alias("gmv"))
+    pair = Window.partitionBy(*PAIR)
+    following = pair.orderBy("transaction_date")
+    gaps = days.join(opened, ["store_id", "transaction_date"]).select(
+        *PAIR, F.col("transaction_date").alias("last_sale_before"),
+        F.lead("transaction_date").over(following).alias("first_sale_after"),
+        (F.lead("at").over(following) - F.col("at") - 1).cast("int").alias("gap_days"),
+        F.count("*").over(pair).alias("sold_days"), (F.max("at").over(pair) - F.min("at").over(pair) + 1).alias("open_days"),
+        F.coalesce(F.sum("gmv").over(pair), F.lit(0)).cast("double").alias("gmv"))
+    other = F.col("open_days") - F.col("gap_days")
+    return (gaps.where((F.col("sold_days") >= min_days) & (F.col("gap_days") >= min_gap))
+            .withColumn("rate", F.col("sold_days") / other).withColumn("chance", F.pow(1 - F.col("rate"), F.col("gap_days")))
+            .where(F.col("chance") < max_chance)
+            .select(*PAIR, "last_sale_before", "first_sale_after", "gap_days", "rate", "chance",
+                    (F.col("gap_days") * F.col("gmv") / other).alias("lost_gmv")))
+
+
+UNUSUAL_STOCK_GAPS_SQL = BASIS_SQL + """,
+o AS (SELECT DISTINCT store_id, transaction_date AS d FROM h),
+days AS (SELECT store_id, item_id, transaction_date AS d, SUM(line_gmv) AS g FROM hl WHERE status = 'COMPLETED' GROUP BY ALL),
+a AS (SELECT store_id, item_id, COUNT(*) AS n, MIN(d) AS lo, MAX(d) AS hi, COALESCE(SUM(g), 0)::DOUBLE AS g FROM days GROUP BY ALL),
+x AS (SELECT store_id, item_id, d, LEAD(d) OVER (PARTITION BY store_id, item_id ORDER BY d) AS e FROM days),
+c AS (SELECT *, SUM(1) OVER (PARTITION BY store_id ORDER BY d) AS k FROM o),
+y AS (SELECT x.*, a.n, a.g, c2.k - c1.k - 1 AS gap, c4.k - c3.k + 1 - (c2.k - c1.k - 1) AS other
+      FROM x JOIN a ON a.store_id = x.store_id AND a.item_id = x.item_id
+      JOIN c c1 ON c1.store_id = x.store_id AND c1.d = x.d JOIN c c2 ON c2.store_id = x.store_id AND c2.d = x.e
+      JOIN c c3 ON c3.store_id = x.store_id AND c3.d = a.lo JOIN c c4 ON c4.store_id = x.store_id AND c4.d = a.hi)
+SELECT store_id, item_id, d AS last_sale_before, e AS first_sale_after, CAST(gap AS INTEGER) AS gap_days, n / other AS rate,
+       POW(1 - n / other, gap) AS chance, gap * g / other AS lost_gmv
+FROM y WHERE n >= 5 AND gap >= 3 AND POW(1 - n / other, gap) < 0.0005
+"""

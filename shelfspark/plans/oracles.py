@@ -11,6 +11,9 @@ from shelfspark.streaming import close, feed, line_table, merge, restate
 ORACLE_SQL: dict[str, str] = {
     "retained_customer_gmv": customers.RETAINED_CUSTOMER_GMV_SQL,
     "store_kpis_by_period": kpis.STORE_KPIS_BY_PERIOD_SQL,
+    "basket_affinity": merchandise.BASKET_AFFINITY_SQL,
+    "cost_change_margin_by_vendor": merchandise.COST_CHANGE_MARGIN_BY_VENDOR_SQL,
+    "unusual_stock_gaps": stock.UNUSUAL_STOCK_GAPS_SQL,
     "item_affinity": merchandise.ITEM_AFFINITY_SQL,
     "dashboard_slicer_cube": dashboard.DASHBOARD_SLICER_CUBE_SQL,
     "gmv_day_boundary": restate.GMV_DAY_BOUNDARY_SQL,

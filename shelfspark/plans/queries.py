@@ -651,6 +651,18 @@ def item_affinity(spark: SparkSession, path: str) -> DataFrame:
     return merchandise.item_affinity(load_tables(spark, path))
 
 
+def basket_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.basket_affinity(load_tables(spark, path))
+
+
+def cost_change_margin_by_vendor(spark: SparkSession, path: str) -> DataFrame:
+    return merchandise.cost_change_margin_by_vendor(load_tables(spark, path))
+
+
+def unusual_stock_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return stock.unusual_stock_gaps(load_tables(spark, path))
+
+
 def dashboard_slicer_cube(spark: SparkSession, path: str) -> DataFrame:
     return dashboard.dashboard_slicer_cube(load_tables(spark, path))
 
