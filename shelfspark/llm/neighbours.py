@@ -26,10 +26,12 @@ from shelfspark.llm.common import documents_of, map_arrow, read_table, saved
 #: Centroids are fitted on at most so many vectors, and there are at most so many centroids.
 SAMPLE, CENTROIDS = 20_000, 2_000
 LIST_LENGTH = 200
-#: A vector is copied to lists up to this much farther than its nearest, and a query reads lists up to that much farther.
-COPY_RATIO, READ_RATIO = 1.03, 1.35
+#: A vector is copied to lists up to this much farther than its nearest. How much farther a query reads is fitted:
+#: far enough to meet this share of the neighbours of some sampled queries.
+COPY_RATIO, READ_SHARE, FITTED_QUERIES = 1.03, 0.96, 400
 COPIES, LEAST_READ = 4, 1_000
-TASK_ROWS = 2_000
+#: Lists are searched in groups of about so many vectors, by so many queries at once.
+GROUP_ROWS, TASK_QUERIES, SCORED = 20_000, 10_000, 4_000_000
 
 
 def matrix_of(column: pa.ListArray) -> np.ndarray:
@@ -106,6 +108,20 @@ class CentroidGraph:
         return order, np.sqrt(np.maximum(0, np.take_along_axis(found, order, 1) + own))
 
 
+def read_ratio(graph: CentroidGraph, vectors: np.ndarray, k: int) -> float:
+    """How much farther than its nearest list a query must read, to meet most of its neighbours in a sample."""
+    queries = vectors[:FITTED_QUERIES]
+    c, x = graph.centroids, graph.stored(vectors)
+    size = np.square(c).sum(axis=1)
+    home = np.concatenate([(size - 2 * part @ c.T).argmin(axis=1) for part in np.array_split(x, len(x) // 2000 + 1)])
+    far = np.sqrt(np.maximum(0, 1 + size - 2 * graph.asked(queries) @ c.T))
+    scores = queries @ vectors.T
+    scores[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
+    top = np.argpartition(-scores, min(k, len(vectors) - 1), axis=1)[:, :k]
+    ratios = np.take_along_axis(far, home[top], 1) / np.maximum(far.min(axis=1), 1e-9)[:, None]
+    return float(np.quantile(ratios, READ_SHARE))
+
+
 def usable_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(id, v) of rows with an id and a vector that is neither null nor zero and has only finite components.
 
@@ -133,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["v"]
     fitted = np.array(sample.to_list(), np.float64)
     graph = CentroidGraph.fit(fitted, int(np.clip(rows // LIST_LENGTH, 1, min(CENTROIDS, len(fitted)))), longest)
-    shared = vectors.sparkSession.sparkContext.broadcast(graph)
+    shared, ratio = vectors.sparkSession.sparkContext.broadcast(graph), read_ratio(graph, fitted, k)
 
     def lists_of(points: np.ndarray, n: int, ratio: float, enough: np.ndarray | None) -> list[np.ndarray]:
         order, far = shared.value.nearest(points, n)
@@ -145,53 +161,72 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
             near[:, n:] = False
         return [o[m] for o, m in zip(order, near)]
 
-    def place(reads: np.ndarray | None):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
-                    v = matrix_of(part.column("v"))
-                    found = lists_of(shared.value.stored(v), COPIES, COPY_RATIO, None) if reads is None else \
-                        lists_of(shared.value.asked(v), 24, READ_RATIO, reads)
-                    row = np.repeat(np.arange(len(v)), list(map(len, found)))
-                    yield pa.record_batch({"list": pa.array(np.concatenate(found), pa.int64()),
-                                           "id": part.column("id").take(pa.array(row)),
-                                           "v": part.column("v").take(pa.array(row))})
-        return run
-
-    kind = f"list long, id long, v {vectors.schema['v'].dataType.simpleString()}"
-    postings = saved(map_arrow(vectors, place(None), kind), "posting-lists")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = lists_of(shared.value.stored(matrix_of(part.column("v"))), COPIES, COPY_RATIO, None)
+                row = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
+                yield pa.record_batch({"list": pa.array(np.concatenate(found), pa.int64()),
+                                       "id": part.column("id").take(row), "v": part.column("v").take(row)})
+
+    v_type = vectors.schema["v"].dataType.simpleString()
+    postings = saved(map_arrow(vectors, place, f"list long, id long, v {v_type}"), "posting-lists")
     sizes = {r["list"]: r["count"] for r in postings.groupBy("list").count().collect()}  # CENTROIDS rows at most
     reads = np.array([sizes.get(i, 0) for i in range(len(graph.centroids))])
-    asked = saved(map_arrow(queries.select("id", "v"), place(reads), kind), "asked-lists")
-
-    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / TASK_ROWS).alias("parts"))
-    asks = asked.groupBy("list").agg(F.ceil(F.count("*") / TASK_ROWS).alias("asks"))
-    both = F.broadcast(parts.join(asks, "list"))
+    groups = int(np.ceil(reads.sum() / GROUP_ROWS))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each query and group of lists, with the lists it reads there."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = lists_of(shared.value.asked(matrix_of(part.column("v"))), 24, ratio, reads)
+                rows = [(i, g, x[x % groups == g]) for i, x in enumerate(found) for g in np.unique(x % groups)]
+                row = pa.array([i for i, _, _ in rows], pa.int64())
+                yield pa.record_batch({"group": pa.array([g for _, g, _ in rows], pa.int64()),
+                                       "id": part.column("id").take(row), "v": part.column("v").take(row),
+                                       "lists": pa.array([x for _, _, x in rows], pa.list_(pa.int64()))})
+
+    asked = saved(map_arrow(queries.select("id", "v"), ask, f"group long, id long, v {v_type}, lists array<long>"), "asked-lists")
+    postings = postings.withColumn("group", F.pmod("list", F.lit(groups)))
+    parts = postings.groupBy("group").agg(F.ceil(F.count("*") / (2 * GROUP_ROWS)).alias("parts"))
+    asks = asked.groupBy("group").agg(F.ceil(F.count("*") / TASK_QUERIES).alias("asks"))
+    both = F.broadcast(parts.join(asks, "group"))  # a row for each group, fewer than there are lists
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    stored = postings.join(both, "list").select("list", F.pmod(F.xxhash64("id"), "parts").alias("part"),
-                                                every("asks").alias("ask"), "id", "v")
-    asked = asked.join(both, "list").select("list", every("parts").alias("part"),
-                                            F.pmod(F.xxhash64("id"), "asks").alias("ask"), "id", "v")
+    stored = postings.join(both, "group").select("group", F.pmod(F.xxhash64("id"), "parts").alias("part"),
+                                                 every("asks").alias("ask"), "list", "id", "v")
+    asked = asked.join(both, "group").select("group", every("parts").alias("part"),
+                                             F.pmod(F.xxhash64("id"), "asks").alias("ask"), "id", "v", "lists")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        """The best of one group for each query. Fast products choose candidates; those are scored exactly."""
         found = {"query_id": [], "vec_id": [], "score": []}
         if left.num_rows and right.num_rows:
-            ids = right.column("id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            ids, v = ids[order], matrix_of(right.column("v").combine_chunks())[order]
-            q = matrix_of(left.column("v").combine_chunks())
-            for query, row in zip(left.column("id").to_pylist(), q):
-                scores = np.where(ids == query, -np.inf, (v * row).sum(axis=1))
-                top = np.argsort(-scores, kind="stable")[:k]
-                top = top[np.isfinite(scores[top])]
-                found["query_id"].append(np.full(len(top), query)), found["vec_id"].append(ids[top])
-                found["score"].append(scores[top])
+            ids, v = right.column("id").to_numpy(), matrix_of(right.column("v").combine_chunks())
+            names, home = np.unique(right.column("list").to_numpy(), return_inverse=True)
+            asking, q = left.column("id").to_numpy(), matrix_of(left.column("v").combine_chunks())
+            lists = left.column("lists").to_pylist()
+            step = max(SCORED // len(ids), 1)
+            for at in range(0, len(q), step):
+                part = q[at:at + step]
+                read = np.array([np.isin(names, x) for x in lists[at:at + step]])
+                rough = np.where(read[:, home] & (ids != asking[at:at + step, None]), part @ v.T, -np.inf)
+                n = min(k * COPIES, len(ids))  # a vector may be in several lists
+                least = np.partition(rough, len(ids) - n, axis=1)[:, len(ids) - n]
+                slack = 1e-9 * np.abs(rough, where=np.isfinite(rough), out=np.zeros_like(rough)).max(axis=1)
+                for query, row, line, low in zip(asking[at:at + step], part, rough, least - slack):
+                    near = np.flatnonzero((line >= low) & np.isfinite(line))
+                    name, first = np.unique(ids[near], return_index=True)
+                    scores = (v[near[first]] * row).sum(axis=1)
+                    top = np.argsort(-scores, kind="stable")[:k]
+                    found["query_id"].append(np.full(len(top), query)), found["vec_id"].append(name[top])
+                    found["score"].append(scores[top])
         columns = {c: np.concatenate(x) if x else [] for c, x in found.items()}
         return pa.table({c: pa.array(columns[c], t) for c, t in (("query_id", pa.int64()), ("vec_id", pa.int64()),
                                                                  ("score", pa.float64()))})
 
-    keys = ["list", "part", "ask"]
+    keys = ["group", "part", "ask"]
     found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(
         search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
