@@ -1,4 +1,4 @@
-"""Mixes sources to target weights, in exact numbers of words.
+"""Mixes sources to target weights, counted in words.
 
 1. Each source has a weight. All sources together give as many words as they
    hold; a source's target is its share by weight, but at most ``max_repeats``
@@ -6,7 +6,7 @@
 2. A source's documents are dealt by hash into blocks, in a random but
    repeatable order. A target of, say, 1.4 times the source takes every block
    once and then the first blocks again until 0.4 of the words are reached. The
-   document at that cut gives only as many of its words as are still needed.
+   document at that cut is taken whole if that comes nearer to the target.
 3. A splitting tree deals the blocks to output shards. At each node, the
    blocks of all sources are split between the two halves by drawing without
    replacement, so that each half gets its exact number of blocks and a
@@ -110,8 +110,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     """What the mix takes of each row of ``docs`` (doc_id, text, source).
 
     Columns: doc_id, row_hash (of source and text), size (words), source_size, target,
-    draws: for each copy taken, its epoch, its output shard and its words. All
-    words are taken but for the one document at each source's cut. A null text
+    draws: for each copy taken, its epoch, its output shard and its words. Documents
+    are taken whole: the one at a source's cut goes in if at least half of it fits, so a
+    source misses its target by half a document at most. A null text
     has no words, and rows without words are never drawn; a null source is a
     source like any other, the last in order. Repeated rows count each for itself.
     """
@@ -155,7 +156,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     placed = placed.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     still = F.col("rest") - F.col("before") - F.col("inside")
     words = lambda c: F.when(c["epoch"] < F.col("epochs"), F.col("size")).otherwise(
-        F.greatest(F.lit(0), F.least(F.col("size"), still)))
+        F.when(2 * still >= F.col("size"), F.col("size")).otherwise(0))
     draws = F.filter(F.transform("copies", lambda c: F.struct(
         c["epoch"].alias("epoch"), c["shard"].alias("shard"), words(c).alias("words"))), lambda d: d["words"] > 0)
     return placed.join(dealt, ["key", "block"], "left").select(
@@ -166,8 +167,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row of ``docs`` for each copy taken, by shard and shuffled within it.
 
-    All columns are kept. The text of a source's last document ends where
-    its target is reached.
+    All columns are kept as they are.
     """
     taken = saved(mix_sources(docs, **options).where(F.size("draws") > 0), "mix-draws")
     once = taken.groupBy("doc_id", "row_hash").agg(F.flatten(F.collect_list("draws")).alias("draws"),
@@ -181,11 +181,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     copies = d.join(o, (F.col(f"d.{row}.doc_id").eqNullSafe(F.col("o.doc_id")))
                     & (F.col(f"d.{hashed}") == F.col("o.row_hash"))).select(
         F.col(f"d.{row}").alias(row), F.explode("o.draws").alias(held))
-    text = F.col(f"{row}.text")
-    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1,
-                               F.col(f"{held}.words").cast("int")), "")
-    text = F.when(F.regexp_count(text, F.lit(WORD)) > F.col(f"{held}.words"), cut).otherwise(text)
-    columns = [text.alias(c) if c == "text" else F.col(row)[c].alias(c) for c in docs.columns]
+    columns = [F.col(row)[c].alias(c) for c in docs.columns]
     return (copies.repartition(F.col(f"{held}.shard"))
             .sortWithinPartitions(f"{held}.shard", F.xxhash64(f"{row}.doc_id", f"{held}.epoch", F.lit(1)))
             .select(*columns))

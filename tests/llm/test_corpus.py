@@ -61,15 +61,17 @@ def test_token_files_hold_the_tokenizers_ids_in_order(docs, empty, tmp_path):
     assert token_files.read_token_files(none).count() == 0
 
 
-def test_mix_reaches_targets_exactly_and_repeats(docs, empty):
+def test_mix_comes_near_its_targets_with_whole_documents(docs, empty):
     mix = mixing.mix_sources(docs, shard_words=500).cache()
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda s, d: s + d["words"])
-    by_source = mix.groupBy("source_size", "target").agg(F.sum(taken).alias("taken"))
-    assert all(abs(r.taken - r.target) <= 1 for r in by_source.collect())
+    by_source = mix.groupBy("source_size", "target").agg(F.sum(taken).alias("taken"), F.max("size").alias("longest"))
+    assert all(abs(r.taken - r.target) <= r.longest / 2 + 1 for r in by_source.collect())
+    assert mix.where(taken % F.nullif("size", F.lit(0)) != 0).count() == 0
     assert mix.where(taken > 3 * F.col("size")).count() == 0
     total = mix.agg(F.sum(taken)).first()[0]
     out = mixing.mixed_documents(docs, shard_words=500)
     assert out.columns == docs.columns
+    assert {r.text for r in out.collect()} <= {r.text for r in docs.collect()}
     assert out.agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == total
     assert mixing.mix_sources(empty).count() == 0
 
