@@ -13,6 +13,7 @@ from shelfspark.sources import ingest
 from shelfspark.sources.schemas import SALE_EVENTS
 from shelfspark.sources.tables import MissingColumnsError
 from shelfspark.streaming import close
+from shelfspark.streaming.line_table import SaleLineTable
 
 from builders import D, M, Sales, product, store, tables
 
@@ -104,5 +105,5 @@ def test_nightly_job_gives_the_same_tables_when_run_again(spark, tmp_path):
     for _ in range(2):
         [r] = close.nightly_feed_refresh(spark, t, source, root, "2025-03-09 00:00:00").collect()
         assert (r.store_id, r.gmv, r.completed_tx, r.returned_tx) == ("S1", M(20), 1, 1)
-        lines = spark.read.parquet(f"{root}/sale_lines").collect()
+        lines = SaleLineTable(spark, f"{root}/sale_lines").lines().collect()
         assert {(x.transaction_id, x.version, x.status) for x in lines} == {("T1", 2, "RETURNED"), ("T2", 1, "COMPLETED")}
