@@ -12,6 +12,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -23,6 +24,8 @@ from shelfspark.llm.common import documents_of, map_arrow, read_table, tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_REMEMBERED = 400_000
+#: Pieces of more bytes keep their pairs in a heap, which is slower for short ones.
+LONG_PIECE = 256
 NO_RANK = 1 << 40
 
 
@@ -68,6 +71,8 @@ class BytePairs:
         """Ids of one piece: of all neighbouring parts, the pair with the lowest rank is merged, until none has one."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) > LONG_PIECE:
+            return self._merged_by_heap(piece)
         rank = lambda i: self.ranks.get(parts[i] + parts[i + 1], NO_RANK)
         parts = [piece[i:i + 1] for i in range(len(piece))]
         pairs = [rank(i) for i in range(len(parts) - 1)]
@@ -81,6 +86,31 @@ class BytePairs:
                 pairs[i - 1] = rank(i - 1)
         return [self.ranks[p] for p in parts]
 
+    def _merged_by_heap(self, piece: bytes) -> list[int]:
+        """The same ids as ``merged`` finds, in time that hardly grows faster than the piece.
+
+        A part is known by its start. A pair in the heap counts only while its second part still ends where it did.
+        """
+        n = len(piece)
+        ends, before = [*range(1, n + 1), 0], list(range(-1, n))
+        pairs = [(r, i, i + 2) for i in range(n - 1) if (r := self.ranks.get(piece[i:i + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, start, end = heappop(pairs)
+            if ends[ends[start]] != end:
+                continue
+            ends[ends[start]], ends[start], before[end] = n, end, start
+            for i in (before[start], start):
+                if i >= 0 and ends[i] < n:
+                    after = ends[ends[i]]
+                    if (r := self.ranks.get(piece[i:after])) is not None:
+                        heappush(pairs, (r, i, after))
+        ids, at = [], 0
+        while at < n:
+            ids.append(self.ranks[piece[at:ends[at]]])
+            at = ends[at]
+        return ids
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as packed 32-bit integers.
 
