@@ -25,7 +25,8 @@ FOLDS = 5
 TRAINING_ROWS = 20_000
 LEXICON_WORDS = 400
 WORDS = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*.|]+(?:[^\W\d_]+[0-9@$!*.|]*)+")
+#: Starts at a word's first letter and never gives letters back, so that one very long word is read once.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$!*.|]++(?:[^\W\d_]++[0-9@$!*.|]*+)+")
 PLAIN_LETTERS = str.maketrans("013457@$!|", "oieastasil", "*.")
 #: "You" and "your" in English, French, German, Spanish and Italian.
 SECOND_PERSON = frozenset("""you your yours yourself u ur tu te toi ton ta tes vous votre vos du dich dir dein deine
