@@ -16,9 +16,10 @@ import heapq
 import random
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +64,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def reach(known: list[tuple[int, int, int]]) -> Callable[[int], int]:
+    """Tells how far those spans of ``known``, sorted by start, extend that start before a given place."""
+    starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, _, b in known), max)]
+    return lambda place: ends[bisect_left(starts, place)]
+
+
 def candidate_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Long strings of letters and digits that no pattern has found, or only a part of them."""
-    found = []
+    found, known_end = [], reach(known)
     for m in CANDIDATE.finditer(text):
         s = m[0]
         if not s.isalpha() and any(c.isdigit() for c in s) and any(c.isalpha() for c in s) \
-                and not any(a <= m.start() and m.end() <= b for a, _, b in known):
+                and known_end(m.start() + 1) < m.end():
             found.append(m.span())
     return found
 
@@ -170,9 +177,9 @@ def _examples(limit: int):
                 if not text:
                     continue
                 known = pattern_spans(text)
+                known_end = reach(known)
                 spans = [(1, ASSIGN.match(text, a).start(2) if k == 0 else a, b) for a, k, b in known]
-                spans += [(0, a, b) for a, b in candidate_spans(text, known)
-                          if not any(x < b and a < y for x, _, y in known)]
+                spans += [(0, a, b) for a, b in candidate_spans(text, known) if known_end(b) <= a]
                 if not known:
                     spans += [(0, *m.span()) for m in islice(LONG_WORD.finditer(text), WORDS_EACH)]
                 for label, a, b in spans:
