@@ -280,27 +280,28 @@ FROM c
 SLICERS = ("country", "format", "region")
 
 
+def each_selection(df: DataFrame, *columns) -> DataFrame:
+    """Each row once for every set of slicers that it has values for; NULL leaves a slicer open."""
+    masks = df.withColumn("mask", F.explode(F.array(*map(F.lit, range(8)))))
+    chosen = {c: F.when(F.col("mask").bitwiseAND(1 << i) > 0, F.col(c)) for i, c in enumerate(SLICERS)}
+    held = [(F.col("mask").bitwiseAND(1 << i) == 0) | F.col(c).isNotNull() for i, c in enumerate(SLICERS)]
+    return masks.where(held[0] & held[1] & held[2]).select(*[v.alias(c) for c, v in chosen.items()], *columns)
+
+
 def dashboard_slicer_cube(t: Tables) -> DataFrame:
     """Daily measures for every choice of country, format and region; NULL leaves a slicer open.
 
     Sales are summed per store and day first. Every selection that has a store gets each
     calendar day of the history, so the values of a week before are seven rows back.
     """
-    def selections(df: DataFrame, *columns) -> DataFrame:
-        """Each row once for every set of slicers that it has values for."""
-        masks = df.withColumn("mask", F.explode(F.array(*map(F.lit, range(8)))))
-        chosen = {c: F.when(F.col("mask").bitwiseAND(1 << i) > 0, F.col(c)) for i, c in enumerate(SLICERS)}
-        held = [(F.col("mask").bitwiseAND(1 << i) == 0) | F.col(c).isNotNull() for i, c in enumerate(SLICERS)]
-        return masks.where(held[0] & held[1] & held[2]).select(*[v.alias(c) for c, v in chosen.items()], *columns)
-
     tx = transaction_facts(t).where(F.col("status") == COMPLETED)
     daily = (tx.groupBy("store_id", "transaction_date")
              .agg(F.coalesce(F.sum("tx_gmv"), F.lit(0)).cast(MONEY).alias("gmv"), F.count("*").alias("transactions")))
     stores = stores_dim(t).select("store_id", *SLICERS, "size_sqm")
-    sales = selections(daily.join(stores, "store_id"), "transaction_date", "gmv", "transactions",
-                       F.lit(None).cast("long").alias("area"))
+    sales = each_selection(daily.join(stores, "store_id"), "transaction_date", "gmv", "transactions",
+                           F.lit(None).cast("long").alias("area"))
     span = daily.agg(F.sequence(F.min("transaction_date"), F.max("transaction_date"))).scalar()
-    areas = selections(stores, "size_sqm").groupBy(*SLICERS).agg(F.sum("size_sqm").cast("long").alias("area"))
+    areas = each_selection(stores, "size_sqm").groupBy(*SLICERS).agg(F.sum("size_sqm").cast("long").alias("area"))
     calendar = areas.select(*SLICERS, F.explode(span).alias("transaction_date"), F.lit(0).cast(MONEY).alias("gmv"),
                             F.lit(0).cast("long").alias("transactions"), "area")
     days = sales.union(calendar).groupBy(*SLICERS, "transaction_date").agg(

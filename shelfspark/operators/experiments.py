@@ -6,10 +6,12 @@ followed by column expressions; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.columns import MONEY, as_date, safe_div, week_start
+from shelfspark.functions.columns import MONEY, as_date, change_pct, safe_div, week_start
 from shelfspark.functions.stats import arm_moments, pooled, welch
 from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, known_lines, stores_dim
 from shelfspark.sources.tables import Tables
@@ -65,6 +67,65 @@ def pre_period_gmv(t: Tables, period=PRE_PERIOD, experiment: str = EXPERIMENT) -
             .select("store_id", "variant", F.coalesce(F.col("_g"), F.lit(0)).cast(MONEY).alias("pre_gmv")))
 
 
+def placebo_test_effects(t: Tables, period=TEST_PERIOD, history=("2024-01-01", "2025-06-30"),
+                         experiment: str = EXPERIMENT) -> DataFrame:
+    """The before-after effect at the test's start, and at every date whole weeks away from it when no test ran.
+
+    How often a date without a test shows as large an effect tells how much chance alone can do.
+    Sales are summed per store and week, counted from the test's start. Each week then counts as
+    "after" for the dates up to it, and as "before" for later ones.
+    """
+    start, end = map(as_date, period)
+    weeks = (dt.date.fromisoformat(period[1]) - dt.date.fromisoformat(period[0])).days // 7 + 1
+    away = lambda d: F.floor(F.datediff(d, start) / 7).cast("int")
+    first, last = map(as_date, history)
+    starts = (t.stores.sparkSession.range(1)
+              .select(F.explode(F.sequence(away(first), away(last))).alias("week"))
+              .withColumn("start_date", F.date_add(start, F.col("week") * 7)).withColumn("is_real", F.col("week") == 0))
+    before, after = F.date_sub("start_date", weeks * 7), F.date_add("start_date", weeks * 7 - 1)
+    starts = starts.where(F.col("is_real") | ((before >= first) & (after <= last) & ((after < start) | (before > end))))
+
+    stores = clean_assignments(t.store_promotions, experiment).select("store_id", "variant")
+    sales = known_lines(t, COMPLETED).groupBy("store_id", away("transaction_date").alias("sold")).agg(
+        F.sum("line_gmv").alias("gmv"))
+    sales = sales.withColumn("week", F.explode(F.sequence(F.col("sold") - weeks + 1, F.col("sold") + weeks)))
+    in_week = lambda after: F.coalesce(F.sum(F.when((F.col("week") <= F.col("sold")) == after, F.col("gmv"))), F.lit(0))
+    change = (sales.groupBy("store_id", "week").agg(in_week(True).alias("after"), in_week(False).alias("before"))
+              .where("after > 0 and before > 0").join(stores, "store_id")
+              .select("week", "variant", change_pct("after", "before").alias("change")))
+    arm = lambda name: F.when(F.col("variant") == name, F.col("change"))
+    effects = starts.join(change, "week", "left").groupBy("start_date", "is_real").agg(
+        F.count(arm(CONTROL)).alias("control_stores"), F.count(arm(TREATMENT)).alias("treatment_stores"),
+        F.avg(arm(CONTROL)).alias("control_change_pct"), F.avg(arm(TREATMENT)).alias("treatment_change_pct"))
+    effects = effects.withColumn("effect_pp", F.col("treatment_change_pct") - F.col("control_change_pct"))
+    every = Window.partitionBy()  # one row for each start date
+    real = F.max(F.when(F.col("is_real"), F.abs("effect_pp"))).over(every)
+    effects = effects.withColumn("large", F.when(~F.col("is_real"), (F.abs("effect_pp") >= real).cast("double")))
+    return effects.withColumn("as_large_pct", F.when(F.col("is_real"), 100 * F.avg("large").over(every))).drop("large")
+
+
+PLACEBO_TEST_EFFECTS_SQL = BASIS_SQL + """,
+a AS (SELECT store_id, MIN(variant) AS variant FROM store_promotions WHERE experiment = 'PROMO_OTONO_2024'
+      GROUP BY store_id HAVING COUNT(DISTINCT variant) = 1),
+d AS (SELECT unnest(generate_series(DATE '2024-09-01' - 7 * 60, DATE '2024-09-01' + 7 * 60, INTERVAL 7 DAY))::DATE AS start_date),
+st AS (SELECT start_date, start_date = DATE '2024-09-01' AS is_real FROM d
+       WHERE start_date = DATE '2024-09-01' OR (start_date - 42 >= DATE '2024-01-01' AND start_date + 41 <= DATE '2025-06-30'
+         AND (start_date + 41 < DATE '2024-09-01' OR start_date - 42 > DATE '2024-10-12'))),
+g AS (SELECT store_id, transaction_date AS day, SUM(line_gmv)::DOUBLE AS g FROM kl WHERE status = 'COMPLETED' GROUP BY ALL),
+c AS (SELECT start_date, variant, SUM(g) FILTER (day >= start_date) AS post, SUM(g) FILTER (day < start_date) AS pre
+      FROM st JOIN g ON day BETWEEN start_date - 42 AND start_date + 41 JOIN a USING (store_id)
+      GROUP BY start_date, variant, store_id HAVING post > 0 AND pre > 0),
+e AS (SELECT start_date, is_real, COUNT(*) FILTER (variant = 'CONTROL') AS control_stores,
+             COUNT(*) FILTER (variant = 'TREATMENT') AS treatment_stores,
+             AVG(100 * (post - pre) / pre) FILTER (variant = 'CONTROL') AS control_change_pct,
+             AVG(100 * (post - pre) / pre) FILTER (variant = 'TREATMENT') AS treatment_change_pct,
+             treatment_change_pct - control_change_pct AS effect_pp
+      FROM st LEFT JOIN c USING (start_date) GROUP BY ALL)
+SELECT *, CASE WHEN is_real THEN (SELECT 100 * AVG((ABS(o.effect_pp) >= ABS(e.effect_pp))::INT) FROM e o WHERE NOT o.is_real)
+          END AS as_large_pct FROM e
+"""
+
+
 def pre_period_balance_test(pre: DataFrame) -> DataFrame:
     """Pooled two-sample t-test of pre-period GMV, control minus treatment."""
     m = arm_moments(pre, "variant", "pre_gmv", {"c": CONTROL, "t": TREATMENT})

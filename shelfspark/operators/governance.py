@@ -37,9 +37,9 @@ def masked_view(t: Tables, mode: str = "hashed", salt: str = "") -> DataFrame:
                              "total_amount", "loyalty_card", "status")
 
 
-def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: str = "2025-06-30",
-                       default_months: int = 12) -> DataFrame:
-    """Clear the customer id of customers inactive longer than their country's limit.
+def expired_customers(t: Tables, policy: dict[str, int] | None = None, as_of: str = "2025-06-30",
+                      default_months: int = 12) -> DataFrame:
+    """Ids of customers inactive longer than their country's limit.
 
     A customer's last activity is their latest header date; their country is
     that of the store of their latest header (ties: smallest store id).
@@ -47,9 +47,8 @@ def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: s
     country gets ``default_months``. A country without a limit, and a
     customer whose latest store has no known country, never expires.
     """
-    h = headers(t)
     country = stores_dim(t).select("store_id", "country")
-    per_customer = (h.where(F.col("customer_id").isNotNull()).join(country, "store_id", "left")
+    per_customer = (headers(t).where(F.col("customer_id").isNotNull()).join(country, "store_id", "left")
                     .groupBy("customer_id")
                     .agg(F.max("transaction_date").alias("_last"),
                          F.min_by("country", F.struct(F.lit(0) - F.unix_date("transaction_date"),
@@ -60,9 +59,14 @@ def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: s
         limit = F.lit(None).cast("int")
         for c, months in policy.items():
             limit = F.when(F.col("_country") == c, F.lit(int(months))).otherwise(limit)
-    expired = per_customer.select(
-        "customer_id",
-        F.coalesce(F.col("_last") < F.add_months(as_date(as_of), -limit), F.lit(False)).alias("_expired"))
+    return per_customer.where(F.col("_last") < F.add_months(as_date(as_of), -limit)).select("customer_id")
+
+
+def anonymize_inactive(t: Tables, policy: dict[str, int] | None = None, as_of: str = "2025-06-30",
+                       default_months: int = 12) -> DataFrame:
+    """Headers without the customer id of customers who are inactive for too long (see ``expired_customers``)."""
+    h = headers(t)
+    expired = expired_customers(t, policy, as_of, default_months).withColumn("_expired", F.lit(True))
     anon = F.coalesce(F.col("_expired"), F.lit(False))
     known, anonymous = h.where(F.col("customer_id").isNotNull()), h.where(F.col("customer_id").isNull())
     return (known.join(expired, "customer_id", "left")

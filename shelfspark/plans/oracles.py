@@ -5,7 +5,8 @@ names and states what the query must return; tests compare the two.
 """
 
 from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
-                                  quality, seasonality, stock, stores)
+                                  quality, seasonality, selections, stock, stores)
+from shelfspark.sources import keys
 from shelfspark.streaming import close, feed, line_table, merge, restate
 
 ORACLE_SQL: dict[str, str] = {
@@ -14,6 +15,11 @@ ORACLE_SQL: dict[str, str] = {
     "basket_affinity": merchandise.BASKET_AFFINITY_SQL,
     "cost_change_margin_by_vendor": merchandise.COST_CHANGE_MARGIN_BY_VENDOR_SQL,
     "unusual_stock_gaps": stock.UNUSUAL_STOCK_GAPS_SQL,
+    "active_customers_by_selection": selections.ACTIVE_CUSTOMERS_BY_SELECTION_SQL,
+    "selection_dashboard": selections.SELECTION_DASHBOARD_SQL,
+    "placebo_test_effects": experiments.PLACEBO_TEST_EFFECTS_SQL,
+    "erase_inactive_customers": line_table.ERASED_CUSTOMERS_SQL,
+    "customer_key_table": keys.CUSTOMER_KEYS_SQL,
     "item_affinity": merchandise.ITEM_AFFINITY_SQL,
     "dashboard_slicer_cube": dashboard.DASHBOARD_SLICER_CUBE_SQL,
     "gmv_day_boundary": restate.GMV_DAY_BOUNDARY_SQL,

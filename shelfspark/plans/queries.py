@@ -9,16 +9,18 @@ days that they cover.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import (customers, dashboard, experiments, governance, kpis, merchandise, model, monitors,
-                                  quality, seasonality, stock, stores)
+                                  quality, seasonality, selections, stock, stores, units)
 from shelfspark.functions.columns import utc_timestamp
 from shelfspark.operators import basis
 from shelfspark.operators.basis import headers
 from shelfspark.session import work_dir
-from shelfspark.sources import ingest
+from shelfspark.sources import ingest, keys
 from shelfspark.sources.tables import Tables, table_path
 from shelfspark.sources.tables import load_tables as raw_tables
 from shelfspark.streaming import close, feed, line_table, merge, restate
@@ -510,6 +512,23 @@ def anonymize_inactive(spark: SparkSession, path: str) -> DataFrame:
     return governance.anonymize_inactive(load_tables(spark, path))
 
 
+def erase_inactive_customers(spark: SparkSession, path: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Erase customers beyond the retention limit from the stored sale lines, rewriting only days that name them."""
+    t = raw_tables(spark, path)
+    table = line_table.SaleLineTable.open(spark, work_dir(spark, "sale_lines"), t)
+    table.erase(f"inactive by {as_of}", governance.expired_customers(t, as_of=as_of), dt.date.fromisoformat(as_of))
+    return line_table.lines_by_day(table)
+
+
+def customer_key_table(spark: SparkSession, path: str) -> DataFrame:
+    """Number the customers of the sale history, then those that only the feed brings; earlier keys stay."""
+    t = raw_tables(spark, path)
+    table = keys.KeyTable(spark, work_dir(spark, "customer_keys"))
+    table.add("history", t.transactions, "customer_id")
+    table.add("feed", t.sale_events, "customer_id")
+    return table.keys().select(F.col("natural_key").alias("customer_id"), F.col("surrogate_key").alias("customer_key"), "batch")
+
+
 def reconcile_gmv(spark: SparkSession, path: str) -> DataFrame:
     """Reconcile a header-based daily GMV report with the line-based one."""
     t = load_tables(spark, path)
@@ -667,6 +686,23 @@ def dashboard_slicer_cube(spark: SparkSession, path: str) -> DataFrame:
     return dashboard.dashboard_slicer_cube(load_tables(spark, path))
 
 
+def active_customers_by_selection(spark: SparkSession, path: str) -> DataFrame:
+    return selections.active_customers_by_selection(load_tables(spark, path))
+
+
+def selection_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return selections.selection_dashboard(t, merchandise.top_skus(t))
+
+
+def placebo_test_effects(spark: SparkSession, path: str) -> DataFrame:
+    return experiments.placebo_test_effects(load_tables(spark, path))
+
+
+def units_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return units.units_forecast(load_tables(spark, path))
+
+
 def restate_closed_months(spark: SparkSession, path: str) -> DataFrame:
     return restate.restate_closed_months(load_tables(spark, path))
 

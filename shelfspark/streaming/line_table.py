@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.columns import line_gmv
 from shelfspark.operators.basis import header_lines, with_cost_at_sale
+from shelfspark.operators.governance import ANONYMIZE_INACTIVE_SQL
 from shelfspark.sources.ingest import write_fact
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming.merge import high_water_marks
@@ -153,6 +154,36 @@ class SaleLineTable:
         self.days.update(written)
         return days
 
+    def erase(self, batch: str, customers: DataFrame, on: dt.date | None = None) -> list[dt.date]:
+        """Clears the ids of ``customers`` (customer_id) from all lines, and returns the days that held any.
+
+        Only those days are written anew. Their old files still hold the ids until someone deletes them: see
+        ``unused_files``. A batch that ran already is skipped.
+        """
+        if batch in self.batches:
+            return []
+        gone = customers.select("customer_id").distinct()
+        held = self.lines().join(gone, "customer_id", "left_semi")
+        days = sorted(r[0] for r in held.select("transaction_date").distinct().collect())
+        token = uuid.uuid4().hex[:12]
+        if days:
+            known = self.lines_of(days).where("customer_id is not null").join(gone.withColumn("gone", F.lit(True)), "customer_id", "left")
+            nameless = self.lines_of(days).where("customer_id is null").withColumn("gone", F.lit(None).cast("boolean"))
+            out = known.unionByName(nameless).withColumns({
+                "customer_id": F.when(F.col("gone").isNull(), F.col("customer_id")), "rewritten_on": F.lit(on).cast("date")})
+            out.select(*STORED_COLUMNS).write.partitionBy("transaction_date").parquet(f"{self.root}/lines/written={token}")
+        written = {d: token for d in days}
+        _log(self.spark, self.root, batch, len(self.batches), written, token)
+        self.batches.add(batch)
+        self.days.update(written)
+        return days
+
+    def unused_files(self) -> list[str]:
+        """Files that the table no longer reads, to be deleted by whoever looks after the folder, while no merge is running."""
+        files = self.spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", True).parquet(self.root).inputFiles()
+        used = {("lines", f"written={w}", f"transaction_date={d}") for d, w in self.days.items() if w}
+        return sorted(f for f in files if f.split("/")[-2] != "log" and tuple(f.split("/")[-4:-1]) not in used)
+
 
 def _days_written(spark: SparkSession, folder: str) -> set[dt.date]:
     """The days that have files in ``folder``, from the names of its folders."""
@@ -199,6 +230,20 @@ def with_gmv(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_gmv", line_gmv()).drop("cost_date")
 
 
+def lines_by_day(table: SaleLineTable) -> DataFrame:
+    """Lines of each stored day, those that still name a customer, and when the day was last rewritten."""
+    return table.lines().groupBy("transaction_date").agg(
+        F.count("*").alias("lines"), F.count("customer_id").alias("lines_with_customer"), F.max("rewritten_on").alias("rewritten_on"))
+
+
+# Reference SQL (DuckDB): days of the sale history after customers without a sale for a year were erased.
+ERASED_CUSTOMERS_SQL = f"""
+WITH a AS ({ANONYMIZE_INACTIVE_SQL}), l AS (SELECT DISTINCT * FROM transaction_items)
+SELECT a.transaction_date, COUNT(*) AS lines, COUNT(a.customer_id) AS lines_with_customer,
+       CASE WHEN BOOL_OR(a.anonymized) THEN DATE '2025-06-30' END AS rewritten_on
+FROM l JOIN a USING (transaction_id) GROUP BY ALL
+"""
+
 # Reference SQL (DuckDB): the table after merging the feed in one batch for each UTC day of arrival. A day was
 # last rewritten by the last batch that raised the version of a sale with a line, old or new, on that day.
 SALE_LINE_MERGE_SQL = """

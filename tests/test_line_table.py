@@ -117,3 +117,28 @@ def test_feed_merges_by_day_of_arrival(spark, chain, tmp_path):
         merge_by_arrival(table, spark.createDataFrame(feed, SALE_EVENTS), chain)
     got = {r.transaction_item_id: (r.version, str(r.rewritten_on)) for r in table.lines().where("version > 0").collect()}
     assert got == {"A": (2, "2025-07-04"), "B": (1, "2025-07-02")}
+
+
+def test_erased_customers_leave_only_files_that_may_be_deleted(spark, chain, tmp_path):
+    import pyarrow.parquet as pq
+
+    s = Sales()
+    for n, (day, customer) in enumerate((("2025-06-28", "old"), ("2025-06-28", "new"), ("2025-06-29", "new"), ("2025-06-30", None)), 1):
+        s.sale("S1", day, [("I1", n, 10, False)], customer=customer, tid=f"T{n}")
+    t = tables(spark, [store("S1")], [product("I1")], s)
+    table, day = SaleLineTable.create(spark, str(tmp_path), t), dt.date(2025, 7, 1)
+    table.merge("a", spark.createDataFrame([_record("T4-0", "T4", 1, "2025-06-30", "2025-07-01")], SALE_EVENTS), t)
+    before = _files(tmp_path)
+    gone = spark.createDataFrame([("old",), ("old",), (None,), ("unknown",)], "customer_id string")
+    assert table.erase("year", gone, day) == [dt.date(2025, 6, 28)]
+    assert table.erase("year", gone, day) == [] and table.erase("again", gone, day) == []
+    table = SaleLineTable(spark, str(tmp_path))
+    got = {r.transaction_id: (r.customer_id, r.quantity, r.rewritten_on) for r in table.lines().collect()}
+    assert got == {"T1": (None, 1, day), "T2": ("new", 2, day), "T3": ("new", 3, None), "T4": (None, 1, None)}
+    assert before.items() <= _files(tmp_path).items()
+
+    unused = {f.removeprefix("file://") for f in table.unused_files()}
+    kept = [f for f in map(str, tmp_path.rglob("*.parquet")) if f not in unused]
+    named = lambda files: {c for f in files for c in (pq.ParquetFile(f).read().to_pydict().get("customer_id") or [])}
+    assert "old" not in named(kept) and "old" in named(unused)
+    assert all("/log/" in f or "/lines/" in f for f in kept) and any("/changes/" in f for f in unused)
