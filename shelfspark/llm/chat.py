@@ -4,85 +4,65 @@ For each speaker of a conversation, the whole dialogue is rendered with that spe
 as the assistant and all others as named users; masks mark the assistant's turns,
 which a model would be trained on. System turns stay system turns.
 
-Long conversations are rendered in segments of a fixed number of turns, so that no
-task holds more than one segment. Each later segment starts with the system turns so far and the
-last turns of the segment before, as context that no model is trained on.
+Every turn is a row of its own, so a conversation may be of any length. ``chat_texts`` joins
+turns to texts of a size that the caller chooses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.common import documents_of, read_table
 
-SEGMENT_TURNS, CONTEXT_TURNS = 256, 8
 START, END = "<|im_start|>", "<|im_end|>\n"
+ORDER = ("turn", "speaker", "content")
 
 
-def rotated_chats(turns: DataFrame, speaker: str = "role", segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """A row for each conversation, participant (perspective) and segment of ``turns``.
+def rotated_turns(turns: DataFrame, speaker: str = "role") -> DataFrame:
+    """Each turn of ``turns`` (conv_id, turn, text and the ``speaker`` column), once for each participant (perspective).
 
-    ``turns`` has conv_id, turn, text and the ``speaker`` column. Columns of the result:
-    messages (role, name, content, train), text (all messages rendered), and trained: the spans of
-    ``text``, in code points with the end exclusive, that hold what the assistant says, its
-    end mark included.
+    Columns: conv_id, perspective, turn, speaker, content; role and name, as the chat shows them; text, the rendered turn; and
+    train_from: where in ``text`` the part starts that a model is trained on, to its end. It is null unless the perspective speaks.
 
-    Turns are ordered by number, then speaker and text; a null number counts as turn 0.
-    Repeated rows count once. A null speaker is called "unknown", a null text is empty. A
-    conversation of system turns alone has no participant and gives no row.
+    Turns are ordered by number, then speaker and content; a null number counts as turn 0. Repeated rows count once. A
+    null speaker is called "unknown", a null text is empty, and null conversation ids are one conversation. A conversation of
+    system turns alone has no participant and gives no row. Turn marks within a message are spelled with a space, so
+    that no message can pass for another turn.
     """
-    t = documents_of(turns, "conv_id", "turn", speaker, "text").toDF("conv_id", "turn", "name", "content")
+    t = documents_of(turns, "conv_id", "turn", speaker, "text").toDF("conv_id", "turn", "speaker", "content")
     t = t.select("conv_id", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"),
-                 F.coalesce("name", F.lit("unknown")).alias("name"), F.coalesce("content", F.lit("")).alias("content"))
-    t = t.withColumn("segment", F.floor(F.col("turn") / segment_turns))
-    people = t.where("name != 'system'").select("conv_id", F.col("name").alias("perspective")).distinct()
-    segments = t.groupBy("conv_id", "segment").agg(
-        F.array_sort(F.collect_set(F.struct("turn", "name", "content"))).alias("said"))
-
-    ends = segments.select("conv_id", "segment", F.filter("said", lambda m: m["name"] == "system").alias("system"),
-                           F.filter("said", lambda m: m["name"] != "system").alias("talk"))
-    ends = ends.withColumn("talk", F.slice("talk", F.greatest(F.size("talk") - CONTEXT_TURNS + 1, F.lit(1)), CONTEXT_TURNS))
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
-    system = F.flatten(F.collect_list("system").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    ends = ends.select("conv_id", "segment", F.concat(system, F.lag("talk").over(in_order)).alias("context"))
-
-    s, p, e = segments.alias("s"), people.alias("p"), ends.where("context is not null").alias("e")
-    both = (s.join(e, F.expr("s.conv_id <=> e.conv_id and s.segment = e.segment"), "left")
-            .join(p, F.expr("s.conv_id <=> p.conv_id")).select("s.*", "e.context", "p.perspective"))
-
-    def message(m: Column, new: bool = True) -> Column:
-        own = m["name"] == F.col("perspective")
-        role = F.when(m["name"] == "system", "system").when(own, "assistant").otherwise("user")
-        return F.struct(role.alias("role"), F.when(role == "user", m["name"]).alias("name"),
-                        m["content"].alias("content"), (own & F.lit(new)).alias("train"))
-
-    def head(m: Column) -> Column:
-        return F.concat(F.lit(START), m["role"], F.coalesce(F.concat(F.lit(" name="), m["name"]), F.lit("")), F.lit("\n"))
-
-    def place(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(head(m))
-        end = start + F.length(m["content"]) + len(END)
-        span = F.struct(start.alias("start"), end.alias("end"), m["train"].alias("train"))
-        return F.struct(end.alias("at"), span.alias("span"))
-
-    both = both.select("conv_id", "perspective", "segment", F.concat(
-        F.transform(F.coalesce("context", F.slice("said", 1, 0)), lambda m: message(m, new=False)),
-        F.transform("said", lambda m: message(m))).alias("messages"))
-    lengths = F.transform("messages", lambda m: place(F.struct(F.lit(0).alias("at")), m))
-    both = both.withColumn("lengths", lengths)
-    spans = F.aggregate(
-        "lengths", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")),
-        lambda state, m: F.struct(
-            (state["at"] + m["at"]).alias("at"),
-            F.when(m["span"]["train"], F.concat(state["spans"], F.array(F.struct(
-                (state["at"] + m["span"]["start"]).alias("start"), (state["at"] + m["span"]["end"]).alias("end")))))
-            .otherwise(state["spans"]).alias("spans")), lambda state: state["spans"])
-    return both.select("conv_id", "perspective", "segment", "messages",
-                       F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(END))), "")
-                       .alias("text"), spans.alias("trained"))
+                 F.coalesce("speaker", F.lit("unknown")).alias("speaker"), F.coalesce("content", F.lit("")).alias("content")).distinct()
+    people = documents_of(turns, "conv_id", speaker).toDF("conv", "perspective").fillna("unknown", ["perspective"])
+    people = people.where("perspective != 'system'").distinct()
+    role = (F.when(F.col("speaker") == "system", "system").when(F.col("speaker") == F.col("perspective"), "assistant")
+            .otherwise("user"))
+    label = F.concat(F.lit(" name="), F.regexp_replace("name", r"[\s<>|]+", "_"))
+    head = F.concat(F.lit(START), "role", F.coalesce(label, F.lit("")), F.lit("\n"))
+    said = F.regexp_replace("content", r"<\|(?=im_(start|end)\|>)", "< |")
+    return (t.join(people, t["conv_id"].eqNullSafe(people["conv"])).withColumn("role", role)
+            .withColumn("name", F.when(F.col("role") == "user", F.col("speaker")))
+            .select("conv_id", "perspective", *ORDER, "role", "name", F.concat(head, said, F.lit(END)).alias("text"),
+                    F.when(F.col("role") == "assistant", F.length(head)).alias("train_from")))
+
+
+def chat_texts(rotated: DataFrame, turns: int) -> DataFrame:
+    """The rows of ``rotated_turns`` joined to texts; each holds the turns of one perspective whose numbers share a span of ``turns``.
+
+    Columns: conv_id, perspective, part (0 for the first span), text, and trained: the spans of ``text``, in code
+    points with the end exclusive, that a model is trained on.
+    """
+    text = ("conv_id", "perspective", "part")
+    before = Window.partitionBy(*text).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    placed = (rotated.withColumn("part", F.floor(F.col("turn") / turns))
+              .withColumn("at", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))))
+    span = F.struct((F.col("at") + F.col("train_from")).alias("start"), (F.col("at") + F.length("text")).alias("end"))
+    said = F.array_sort(F.collect_list(F.struct("at", "text")))
+    return placed.groupBy(*text).agg(
+        F.array_join(F.transform(said, lambda m: m["text"]), "").alias("text"),
+        F.array_sort(F.collect_list(F.when(F.col("train_from").isNotNull(), span))).alias("trained"))
 
 
 def conversation_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation, rendered once for each participant."""
-    return rotated_chats(read_table(spark, folder, "conversations"))
+    """Every turn of every conversation, rendered once for each participant."""
+    return rotated_turns(read_table(spark, folder, "conversations"))
