@@ -146,7 +146,10 @@ class LinearScorer:
 
 
 def train_scorer(docs: DataFrame, examples: int = EXAMPLES) -> LinearScorer:
-    """A scorer from the votes over all ``docs``; an empty table gives one that scores everything 0.5."""
+    """A scorer from the votes over all ``docs``; an empty table gives one that scores everything 0.5.
+
+    At most ``examples`` rows train the weights, the first by a hash of their ids; repeated rows count each time.
+    """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter(map(votes, batch.column(0).to_pylist()))
@@ -163,14 +166,16 @@ def train_scorer(docs: DataFrame, examples: int = EXAMPLES) -> LinearScorer:
             buckets, values, labels = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch({"buckets": pa.array(buckets, pa.list_(pa.int64())),
                                    "amounts": pa.array(values, pa.list_(pa.float64())),
-                                   "good": pa.array(labels, pa.float64())})
+                                   "good": pa.array(labels, pa.float64()), "row": batch.column(1)})
 
     first = documents_of(docs, "doc_id").select(F.xxhash64("doc_id").alias("h")).orderBy("h").limit(examples)
     last = first.agg(F.max("h")).first()[0]
     if last is None:
         return LinearScorer(np.zeros(BUCKETS))
-    chosen = documents_of(docs, "doc_id", "text").where(F.xxhash64("doc_id") <= last).select("text")
-    rows = map_arrow(chosen, prepare, "buckets array<long>, amounts array<double>, good double").toPandas()
+    chosen = documents_of(docs, "doc_id", "text").where(F.xxhash64("doc_id") <= last)
+    prepared = map_arrow(chosen.select("text", F.xxhash64("doc_id", "text").alias("row")), prepare,
+                         "buckets array<long>, amounts array<double>, good double, row long")
+    rows = prepared.orderBy("row").limit(examples).toPandas()  # ids may be null or repeat
     rows = rows.sort_values("good", kind="stable")
     return LinearScorer.fit(list(zip(rows["buckets"], rows["amounts"])), rows["good"].to_numpy())
 

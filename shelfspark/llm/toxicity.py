@@ -163,7 +163,8 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_WORDS) -> dict[str, f
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """A model from ``labels`` (doc_id, toxic) of ids outside the held-out fold (crc32 of the id, modulo 5, is 0).
 
-    Ids with a null label, or with both labels, are left out. At most ``rows`` labelled rows are used.
+    Ids with a null label, or with both labels, are left out. At most ``rows`` labelled rows are used; a
+    repeated document counts each time.
     """
     known = (documents_of(labels, "doc_id", "toxic").where("doc_id is not null and toxic is not null")
              .groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
@@ -179,7 +180,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
                                    "x": pa.array(x, pa.list_(pa.float64()))})
 
     found = map_arrow(labelled.select("doc_id", "text", F.col("toxic").cast("int"), F.col("fold").cast("int")), measure,
-                      "doc_id long, toxic int, fold int, x array<double>").toPandas()
+                      "doc_id long, toxic int, fold int, x array<double>")
+    found = found.orderBy(F.xxhash64("doc_id"), "doc_id", "x").limit(rows).toPandas()  # ids may repeat
     found = found.sort_values("doc_id", kind="stable")
     y, last = found["toxic"].to_numpy(float), (found["fold"] == 1).to_numpy()
     if len(set(y[~last])) < 2 or not last.any():
