@@ -111,7 +111,7 @@ def experiment_assignments(promotions: DataFrame) -> DataFrame:
     """
     rows = promotions.select("experiment", "store_id", "variant", "start_date", "end_date").distinct()
     conflict_days = _conflict_days(rows)
-    days = rows.select("*", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    days = rows.where("start_date <= end_date").select("*", F.explode(F.sequence("start_date", "end_date")).alias("day"))
     flagged = (days.join(conflict_days.select("experiment", "store_id", "day"),
                          ["experiment", "store_id", "day"], "left_semi")
                .select("experiment", "store_id", "variant", "start_date", "end_date").distinct()
