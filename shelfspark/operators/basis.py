@@ -126,20 +126,35 @@ def with_cost_at_sale(lines: DataFrame, t: Tables, date_col: str = "transaction_
     An item unknown to the products has no cost, even if the log names it. Lines that
     carry a stored ``unit_cost`` keep it, whatever the log says by now.
 
-    The interval table is one row per cost change, so it broadcasts and the
-    lines are never shuffled for this step.
+    Costs before an item's first change and from its last one on come with the item. Costs in
+    between are cut at month ends, so that lines meet them by item and month: a line is compared
+    with the changes of its own month only, however long the log of its item is. If the log is
+    too large to broadcast, the lines of a much-sold item are spread over its months.
     """
     if "unit_cost" in lines.columns:
         return lines.withColumnRenamed("unit_cost", "cost_at_sale")
-    iv = cost_intervals(t).withColumnRenamed("item_id", "_iv_item")
-    cond = ((F.col("item_id") == F.col("_iv_item"))
-            & (F.col("valid_from").isNull() | (F.col(date_col) >= F.col("valid_from")))
-            & (F.col("valid_to").isNull() | (F.col(date_col) < F.col("valid_to"))))
-    current = products_dim(t).select(F.col("item_id").alias("_p_item"), F.col("cost").alias("_p_cost"))
-    return (lines.join(iv, cond, "left")
-            .join(current, F.col("item_id") == F.col("_p_item"), "left")
-            .withColumn("cost_at_sale", F.when(F.col("_p_item").isNotNull(), F.coalesce("cost", "_p_cost")).cast(MONEY))
-            .drop("_iv_item", "valid_from", "valid_to", "cost", "_p_item", "_p_cost"))
+    log = t.cost_changes.where(F.col("item_id").isNotNull() & F.col("effective_date").isNotNull())
+    ends = log.groupBy(F.col("item_id").alias("_p_item")).agg(
+        F.min("effective_date").alias("_first"), F.max("effective_date").alias("_last"),
+        F.min_by("old_cost", F.struct("effective_date", F.col("changed_at").isNull(), "changed_at", "new_cost", "old_cost"))
+        .alias("_before"),
+        F.max_by("new_cost", F.struct("effective_date", "changed_at", "new_cost")).alias("_after"))
+    items = products_dim(t).select(F.col("item_id").alias("_p_item"), F.col("cost").alias("_p_cost")).join(
+        ends, "_p_item", "left")
+    months = F.sequence(F.trunc("valid_from", "month"), F.date_sub("valid_to", 1), F.expr("INTERVAL 1 MONTH"))
+    between = (cost_intervals(t).where("valid_from is not null and valid_to is not null")
+               .select(F.col("item_id").alias("_iv_item"), F.explode(months).alias("_iv_month"),
+                       F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), F.col("cost").alias("_between")))
+    day = F.col(date_col)
+    in_force = ((F.col("item_id") == F.col("_iv_item")) & (F.trunc(day, "month") == F.col("_iv_month"))
+                & (day >= F.col("_from")) & (day < F.col("_to")))
+    cost = (F.when(F.col("_first").isNull(), F.col("_p_cost"))
+            .when(F.coalesce(day < F.col("_first"), F.lit(True)), F.col("_before"))
+            .when(day >= F.col("_last"), F.col("_after")).otherwise(F.col("_between")))
+    return (lines.join(between, in_force, "left").join(items, F.col("item_id") == F.col("_p_item"), "left")
+            .withColumn("cost_at_sale", cost.cast(MONEY))
+            .drop("_iv_item", "_iv_month", "_from", "_to", "_between", "_p_item", "_p_cost", "_first", "_last",
+                  "_before", "_after"))
 
 
 FACT_COLUMNS = ["transaction_item_id", "transaction_id", "transaction_date", "store_id", "item_id",

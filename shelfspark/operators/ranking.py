@@ -2,69 +2,53 @@
 
 A window with no ``partitionBy`` moves every row into one task. Instead:
 
-1. ``orderBy`` range-partitions and sorts the rows (a sampled range
-   shuffle, as in any distributed sort);
-2. each partition numbers its rows and sums its values in order
-   (``mapInPandas`` over Arrow batches, no further shuffle);
-3. the per-partition counts and sums - one row per partition, a size
-   bound set by the partition count, not by the data - are turned into
-   offsets and broadcast back.
-
-Position and running sum are therefore exact, and no task holds more
-than one range of the ordering. Values are summed as integer cents, so
-the running sum is exact for money. The same offsets give the row count
-and the grand total, so callers that need shares get them without another
-pass over the data.
+1. Rows are dealt to value ranges in the wanted order. The bounds are sampled,
+   as in any distributed sort, and cover all order columns, so rows that tie on
+   the first one are split too. The result is checkpointed: ranges stay as they
+   are if an executor is lost or a later step reads them twice.
+2. An ordinary window numbers the rows of each range and sums their values.
+3. The count and sum of each range (one row per range, whatever the size of the
+   data) turn into offsets, which are broadcast back.
+
+Values are summed as integer cents, so the running sum is exact for money. The
+same offsets give the row count and the grand total, so callers that need shares
+get them without another pass over the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from shelfspark.session import checkpoint_root
 
-def global_running_sum(df: DataFrame, value: str, order: list[Column]) -> DataFrame:
+
+def global_running_sum(df: DataFrame, value: str, order: list[Column], ranges: int | None = None) -> DataFrame:
     """Add ``position`` (1-based, in ``order``), ``running_cents`` (sum of ``value`` through it),
     ``total_rows`` and ``total_cents`` (count and sum over all rows).
 
-    ``value`` is a decimal money column; ``order`` must be a total order
-    (end it with a unique key) so positions are deterministic.
+    ``value`` is a decimal money column, null counts as 0; ``order`` must be a total order
+    (end it with a unique key) so positions are deterministic. ``ranges`` is the number of
+    value ranges, by default that of shuffle partitions.
     """
-    def number_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined here so that it travels to workers whole: they need not have this package installed.
-        pos = 0
-        run = 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_pos_local=pd.Series(dtype="int64"), _cum_local=pd.Series(dtype="int64"))
-                continue
-            cents = pdf["_cents"].astype("int64")
-            local_pos = pos + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-            local_cum = run + cents.cumsum().to_numpy()
-            pos += len(pdf)
-            run = int(local_cum[-1])
-            yield pdf.assign(_pos_local=local_pos, _cum_local=local_cum)
-
-    ordered = (df.withColumn("_cents", (F.coalesce(F.col(value), F.lit(0)) * 100).cast("long"))
-               .orderBy(*order)
-               .withColumn("_part", F.spark_partition_id()))
-    schema = T.StructType(ordered.schema.fields + [
-        T.StructField("_pos_local", T.LongType()), T.StructField("_cum_local", T.LongType())])
-    numbered = ordered.mapInPandas(number_partition, schema)
-    per_part = numbered.groupBy("_part").agg(F.count("*").alias("_n"), F.sum("_cents").alias("_s"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = per_part.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_cum_off"),
-        F.sum("_n").over(every).cast("long").alias("total_rows"),
-        F.sum("_s").over(every).cast("long").alias("total_cents"))
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn("position", (F.col("_pos_off") + F.col("_pos_local")).cast("long"))
-            .withColumn("running_cents", F.col("_cum_off") + F.col("_cum_local"))
-            .drop("_part", "_pos_local", "_cum_local", "_pos_off", "_cum_off", "_cents", "_n", "_s"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (df.withColumn("_cents", (F.coalesce(F.col(value), F.lit(0)) * 100).cast("long"))
+             .repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = dealt.groupBy("_range").agg(F.count("*").alias("_n"), F.sum("_cents").alias("_s"))
+    offsets = sums.select(
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_cents_before"),
+        F.sum("_n").over(every).alias("total_rows"), F.sum("_s").over(every).alias("total_cents"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    through = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (dealt.withColumns({"position": F.row_number().over(within).cast("long"),
+                               "running_cents": F.sum("_cents").over(through)})
+            .join(F.broadcast(offsets), "_range")
+            .withColumns({"position": F.col("position") + F.col("_rows_before"),
+                          "running_cents": F.col("running_cents") + F.col("_cents_before")})
+            .drop("_range", "_cents", "_rows_before", "_cents_before"))
