@@ -15,7 +15,9 @@ least the threshold (intersection over union). The steps:
 4. Buckets whose members are still in different components need a closer look. In
    small ones, those members are paired and compared in the same way. Members of
    large ones are dealt to blocks by leader, and a task counts all overlaps between two
-   blocks at once, so that only true links leave it. The components are joined again.
+   blocks at once, so that only true links leave it. Where a leader has more members than
+   a block, only those that share a rare shingle meet, so a passage that very many unlike
+   documents hold costs no comparisons. The components are joined again.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.common import documents_of, free_name, map_arrow, map_groups, read_table, saved
@@ -171,18 +173,65 @@ def _block_links(threshold: int):
     return compare
 
 
-def links_between_blocks(members: DataFrame, signed: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
-    """Links of ``members`` (leader b, node, component) with the same leader but different components."""
-    sized = members.join(signed.select("node", "n_shingles"), "node")
-    blocks = sized.groupBy("b").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
-                                               F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    dealt = sized.join(blocks, "b").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("b", "node", "component", F.least("own", "other").alias("low"),
-                         F.greatest("own", "other").alias("high"))
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            sets = [np.frombuffer(v.as_buffer(), np.int64) for v in part.column("shingles")]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            yield pa.record_batch({"node": np.repeat(part.column("id").to_numpy(), sizes), "n": np.repeat(sizes, sizes),
+                                   "shingle": np.concatenate(sets)})
+
+
+def groups_by_rare_shingles(sets: DataFrame, threshold: int) -> DataFrame:
+    """(node, unit): sets (id, shingles) that reach the threshold are in one unit.
+
+    Two such sets share one of their rarest shingles, so a passage that many unlike documents
+    hold does not bring them together. Sets that share none of theirs are left out.
+    """
+    rows = map_arrow(sets, _each_shingle, "node long, n long, shingle long")
+    uses = rows.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    of = Window.partitionBy("node")
+    shared = rows.join(uses, "shingle").select(
+        "node", "shingle", "n", F.count("*").over(of).alias("known"), F.row_number().over(of.orderBy("uses", "shingle")).alias("at"))
+    places = F.col("n") - F.ceil(F.col("n") * threshold / 100) + 1
+    rare = saved(shared.where(F.col("at") + F.col("n") - F.col("known") <= places).select("node", "shingle"), "rare-shingles")
+    hubs = rare.groupBy("shingle").agg(F.min("node").alias("b"))
+    found = connected_components(rare.join(hubs, "shingle").select(F.col("node").alias("a"), "b").distinct())
+    return found.union(found.select("component", "component").distinct()).toDF("node", "unit")
+
+
+def links_between_blocks(members: DataFrame, signed: DataFrame, docs: DataFrame, threshold: int,
+                         block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """Links of ``members`` (leader b, node, component) with the same leader but different components.
+
+    Leaders with more members than a block first have them grouped by rare shingles. In each group,
+    the members outside its main component are compared with all others, block by block.
+    """
     sets = shingle_sets(members.select("node").distinct(), signed, docs)
-    return map_groups(dealt.join(sets.withColumnRenamed("id", "node"), "node"), ["b", "low", "high"],
+    crowded = members.groupBy("b").agg(F.count("*").alias("n")).where(F.col("n") > block_docs).select("b")
+    units = members.withColumnRenamed("b", "unit")
+    if crowded.limit(1).count():
+        # Units by rare shingles get negative numbers, which no leader has.
+        many = members.join(crowded, "b", "left_semi").select("node", "component").distinct()
+        grouped = groups_by_rare_shingles(sets.join(many.select(F.col("node").alias("id")), "id", "left_semi"), threshold)
+        units = (members.join(crowded, "b", "left_anti").select(F.col("b").alias("unit"), "node", "component")
+                 .union(many.join(grouped, "node").select(-1 - F.col("unit"), "node", "component")))
+    sized = saved(units.join(signed.select("node", "n_shingles"), "node"), "compared-units")
+
+    parts = sized.groupBy("unit", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    blocks = lambda n, size: F.greatest(F.lit(1), F.ceil(n / block_docs), F.ceil(size / BLOCK_SHINGLES))
+    largest = F.max(F.struct("n", "component", "size"))
+    parts = parts.groupBy("unit").agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                      largest.alias("main")).where("components > 1")
+    parts = parts.select("unit", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("size")).alias("all_blocks"),
+                         blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("apart_blocks"))
+    dealt, spread = sized.join(parts, "unit"), F.xxhash64("node")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    tasks = dealt.select("unit", "node", "component", every("apart_blocks").alias("apart"), F.pmod(spread, "all_blocks").alias("other"))
+    tasks = tasks.union(dealt.where("component != main").select(
+        "unit", "node", "component", F.pmod(spread, "apart_blocks"), every("all_blocks"))).distinct()
+    return map_groups(tasks.join(sets.withColumnRenamed("id", "node"), "node"), ["unit", "apart", "other"],
                       _block_links(threshold), "a long, b long").distinct()
 
 

@@ -122,6 +122,23 @@ def test_texts_under_one_id_are_compared_each_by_itself(spark):
     assert left == {(7, a), (7, b), (5, c), (4, near(d))}
 
 
+def test_a_passage_in_many_unlike_texts_brings_none_together(spark):
+    # Made-up words: 60 texts share most of their words, three pairs among them are near copies.
+    passage = " ".join(f"common{k}" for k in range(120))
+    own = lambda i, n=80: " ".join(f"own{i}x{k}" for k in range(n))
+    rows = [(i, f"{passage} {own(i)}") for i in range(60)] + [(100 + i, f"{passage} {own(i)} end") for i in (3, 30, 59)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = docs.select("doc_id", F.col("doc_id").alias("node"), F.xxhash64("text").alias("text_hash"),
+                         F.lit(197).alias("n_shingles"))
+    members = signed.select(F.lit(0).cast("long").alias("b"), "node", F.col("node").alias("component"))
+    for block in (8, 1000):
+        links = near_duplicates.links_between_blocks(members, signed, docs, 75, block_docs=block).collect()
+        assert {tuple(r) for r in links} == {(103, 3), (130, 30), (159, 59)}
+    sets = near_duplicates.shingle_sets(members.select("node"), signed, docs)
+    units = near_duplicates.groups_by_rare_shingles(sets, 75).collect()
+    assert {r.node for r in units} == {3, 30, 59, 103, 130, 159}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = near_duplicates.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
