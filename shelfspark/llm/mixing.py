@@ -20,6 +20,7 @@ Everything is DataFrame expressions; only sizes and ids are shuffled.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,19 +59,52 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return s.select("key", "source", "source_size", target.alias("target"))
 
 
-def _left_share(blocks: Column, all_blocks: Column, left: Column, seed: Column) -> Column:
-    """Of each source's blocks in a node, how many go left: one draw for each block, without replacement."""
-    def draw(state: Column, i: Column, source: Column) -> Column:
-        u = F.pmod(F.xxhash64(seed, source, i), F.lit(1 << 40)) / F.lit(float(1 << 40))
-        goes = (u * state["rest"] < state["open"]).cast("long")
-        return F.struct((state["rest"] - 1).alias("rest"), (state["open"] - goes).alias("open"),
-                        (state["n"] + goes).alias("n"))
+def _log_factorial(n: Column) -> Column:
+    """Logarithm of n!, from Stirling's series at n + 7."""
+    z = n + F.lit(8.0)
+    product = reduce(lambda p, k: p * (n + F.lit(float(k))), range(2, 8), n + F.lit(1.0))
+    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(product)
+
 
+def hypergeometric(rest: Column, left: Column, n: Column, u: Column) -> Column:
+    """How many of ``n`` blocks are among the ``left`` ones drawn from ``rest``, for a uniform ``u`` in [0, 1).
+
+    Outcomes are tried from the likeliest one outwards, up to ten deviations away, so the
+    work grows with the root of the number of blocks.
+    """
+    outside = rest - n - left
+    low, high = F.greatest(F.lit(0), -outside), F.least(n, left)
+    mode = F.floor((n + 1).cast("double") * (left + 1) / (rest + 2)).cast("long")
+    first = F.struct(F.greatest(low, F.least(high, mode)).cast("long").alias("mode"))
+
+    def start(m: Column) -> Column:
+        logs = [_log_factorial(x) for x in (n, rest - n, left, rest - left)]
+        less = [_log_factorial(x) for x in (rest, m, n - m, left - m, outside + m)]
+        p = F.exp(sum(logs[1:], logs[0]) - sum(less[1:], less[0]))
+        return F.struct(m.alias("mode"), m.alias("got"), (u - p).alias("open"), p.alias("up"), p.alias("down"))
+
+    def step(state: Column, i: Column) -> Column:
+        m = state["mode"]
+        x, y = (m + i - 1).cast("double"), (m - i + 1).cast("double")
+        up = state["up"] * (n - x) * (left - x) / ((x + 1) * (outside + x + 1))
+        down = state["down"] * y * (outside + y) / ((n - y + 1) * (left - y + 1))
+        return F.when(state["open"] < 0, state).otherwise(F.struct(
+            m.alias("mode"), F.when(state["open"] < up, m + i).when(state["open"] < up + down, m - i).otherwise(m).alias("got"),
+            (state["open"] - up - down).alias("open"), up.alias("up"), down.alias("down")))
+
+    reach = F.greatest(F.lit(1), F.least(high - low, F.ceil(5 * F.sqrt(high)) + 10)).cast("long")
+    started = F.transform(F.array(first), lambda f: start(f["mode"]))
+    return F.transform(started, lambda s: F.aggregate(F.sequence(F.lit(1).cast("long"), reach), s, step)["got"])[0]
+
+
+def _left_share(blocks: Column, all_blocks: Column, left: Column, seed: Column) -> Column:
+    """Of each source's blocks in a node, how many go left: one draw for each source, without replacement."""
     def one(state: Column, b: Column) -> Column:
-        start = F.struct(state["rest"].alias("rest"), state["open"].alias("open"), F.lit(0).cast("long").alias("n"))
-        end = F.aggregate(F.sequence(F.lit(1).cast("long"), b["n"]), start, lambda s, i: draw(s, i, b["key"]))
-        return F.struct(end["rest"].alias("rest"), end["open"].alias("open"),
-                        F.concat(state["got"], F.array(end["n"])).alias("got"))
+        u = F.pmod(F.xxhash64(seed, b["key"]), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        goes = hypergeometric(state["rest"], state["open"], b["n"], u)
+        return F.transform(F.array(goes), lambda g: F.struct(
+            (state["rest"] - b["n"]).alias("rest"), (state["open"] - g).alias("open"),
+            F.concat(state["got"], F.array(g)).alias("got")))[0]
 
     first = F.struct(all_blocks.alias("rest"), left.alias("open"), F.array().cast("array<long>").alias("got"))
     return F.aggregate(blocks, first, one)["got"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -92,6 +93,26 @@ def test_shards_split_blocks_exactly(spark):
     assert sum(sizes) == 64 and max(sizes) - min(sizes) <= 1
 
 
+def test_draws_follow_the_hypergeometric_law(spark):
+    cases = [(1, 1, 1), (5, 0, 3), (5, 5, 3), (7, 3, 7), (12, 5, 7), (40, 20, 11), (300, 150, 100)]
+    for rest, left, n in cases:
+        long = lambda v: F.lit(v).cast("long")
+        u = (F.col("id") + 0.5) / 20_000
+        got = spark.range(20_000).select(mixing.hypergeometric(long(rest), long(left), long(n), u).alias("x"))
+        found = {r.x: r["count"] / 20_000 for r in got.groupBy("x").count().collect()}
+        ways = {x: math.comb(n, x) * math.comb(rest - n, left - x) / math.comb(rest, left)
+                for x in range(max(0, n + left - rest), min(n, left) + 1)}
+        assert set(found) <= set(ways) and all(abs(found.get(x, 0) - p) < 2e-4 for x, p in ways.items())
+
+
+def test_a_hundred_million_blocks_are_split_by_few_steps(spark):
+    long = lambda v: F.lit(v).cast("long")
+    got = spark.range(9).select(mixing.hypergeometric(long(10 ** 8), long(5 * 10 ** 7), long(3 * 10 ** 7),
+                                                      (F.col("id") + 1) / 10).alias("x")).collect()
+    off = sorted((r.x - 15_000_000) / 2291.3 for r in got)  # in standard deviations
+    assert len(set(off)) == 9 and 0.5 < max(map(abs, off)) < 2
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     rows = [r for r in docs.select("doc_id", "text").distinct().collect() if r[0] is not None]
     sets = {i: set(near_duplicates.shingle_hashes(t).tolist()) for i, t in rows}
