@@ -82,3 +82,16 @@ def test_an_item_with_ten_thousand_changes(spark):
     t = log_of(spark, tables(spark, [store("S1")], [product("I1")], s), entries)
     got = {r.transaction_date: r.cost_at_sale for r in model.freeze_cost(t).collect()}
     assert got == {day: M(min(max((day - first).days + 1, 0), 10_000)) for day in days}
+
+
+def test_dimensions_have_one_stable_key_for_each_member(spark):
+    t = tables(spark, [store("S1"), store("S2"), store("S1")], [product("I1"), product("S1")])
+    first = model.build_dimensions(t)
+    rows = first.collect()
+    assert sorted((r.dimension, r.natural_key, r["name"]) for r in rows) == [
+        ("product", "I1", "Item I1"), ("product", "S1", "Item S1"), ("store", "S1", "Store S1"),
+        ("store", "S2", "Store S2"), ("vendor", "V1", "Vendor 1")]
+    assert len({r.surrogate_key for r in rows}) == 5 and model.key_collisions(first).count() == 0
+    more = tables(spark, [store("S0"), store("S1"), store("S2")], [product("I1"), product("S1")])
+    again = {(r.dimension, r.natural_key): r.surrogate_key for r in model.build_dimensions(more).collect()}
+    assert all(again[r.dimension, r.natural_key] == r.surrogate_key for r in rows)
