@@ -134,3 +134,19 @@ def test_shingle_join_finds_every_link(spark, monkeypatch, tree_sets, whole):
     rows += [(5000 + i, " ".join(prose(i % 4, 4 + i % 5).split()), "", "", 0, "") for i in range(40)]
     got = shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA), tree_sets=tree_sets).collect()
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == brute_groups(rows, 4, 85)
+
+
+@pytest.mark.parametrize("bound, moved", [(100, False), (3, True)])
+def test_texts_are_not_shuffled_to_find_those_of_few_ids(spark, monkeypatch, bound, moved):
+    monkeypatch.setattr(shingle_join, "BROADCAST_IDS", bound)
+    rows = spark.range(1000).selectExpr("id as node", "repeat('x', 50) as text")
+    ids = spark.createDataFrame([(n,) for n in (3, 5, 5, 7, 900)], "node long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were many megabytes
+    try:
+        found, others = (shingle_join.chosen(rows, ids, how) for how in ("left_semi", "left_anti"))
+        assert ("SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()) == moved
+        assert sorted(r.node for r in found.collect()) == [3, 5, 7, 900]
+        assert others.count() == 996
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
