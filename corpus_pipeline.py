@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm import byte_pairs, mixing, near_duplicates, secrets, toxicity
-from shelfspark.llm.common import read_table, saved, tokenizer_file
+from shelfspark.llm.common import read_table, tokenizer_file
+from shelfspark.session import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, free_name, read_table, saved
+from shelfspark.llm.common import documents_of, free_name, read_table
+from shelfspark.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_WORDS = 2_500_000

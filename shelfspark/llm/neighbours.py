@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, map_arrow, read_table, saved
+from shelfspark.llm.common import documents_of, map_arrow, read_table
+from shelfspark.session import saved
 
 #: Centroids are fitted on at most so many vectors, and there are at most so many centroids.
 SAMPLE, CENTROIDS = 20_000, 2_000

@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, map_arrow, map_groups, read_table, saved
+from shelfspark.llm.common import documents_of, map_arrow, map_groups, read_table
 from shelfspark.llm.target_sampling import word_pieces
+from shelfspark.session import saved
 
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50

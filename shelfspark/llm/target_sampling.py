@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, map_arrow, read_table, saved
+from shelfspark.llm.common import documents_of, map_arrow, read_table
+from shelfspark.session import saved
 
 BUCKETS = 10_000
 RUN_WORDS = 1

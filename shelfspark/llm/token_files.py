@@ -30,8 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.common import documents_of, map_arrow, read_table, saved, tokenizer_file
-from shelfspark.session import work_dir
+from shelfspark.llm.common import documents_of, map_arrow, read_table, tokenizer_file
+from shelfspark.session import saved, work_dir
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
