@@ -32,3 +32,9 @@ def test_shared_store_days_spare_the_lines(shop):
     for report in (kpis.gmv_per_sqm, kpis.return_rate, kpis.loyalty_penetration, kpis.store_health_index):
         assert line_scans(report(days)) == 0
         assert sorted(map(tuple, report(days).collect())) == sorted(map(tuple, report(shop).collect()))
+
+
+def test_ticket_jumps_read_the_lines_twice(shop):
+    jumps = monitors.ticket_jumps(shop, kpis.average_ticket(shop))
+    assert line_scans(jumps) == 2  # once for tickets, once for the category mix
+    assert [(str(r.week_start), r.ticket, r.prev_ticket, r.mix_shift) for r in jumps.collect()] == [("2024-01-08", 60.0, 20.0, 0.0)]
