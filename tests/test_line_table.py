@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.plans import queries as q
 from shelfspark.sources.schemas import SALE_EVENTS
@@ -142,3 +144,30 @@ def test_erased_customers_leave_only_files_that_may_be_deleted(spark, chain, tmp
     named = lambda files: {c for f in files for c in (pq.ParquetFile(f).read().to_pydict().get("customer_id") or [])}
     assert "old" not in named(kept) and "old" in named(unused)
     assert all("/log/" in f or "/lines/" in f for f in kept) and any("/changes/" in f for f in unused)
+
+
+def test_changes_of_all_arrivals_are_found_at_once(spark, chain, tmp_path, monkeypatch):
+    """Also after a stop, the table equals one that was merged batch after batch."""
+    rng = random.Random(3)
+    feed = [_record(f"T{sale}-{line}", f"T{sale}", version, f"2025-07-0{rng.randrange(1, 4)}", f"2025-07-0{rng.randrange(3, 8)}",
+                    item=rng.choice(["I1", "I2"]), qty=version)
+            for sale in range(1, 7) for version in (1, 2, 3) for line in range(rng.randrange(1, 3))]
+    records = spark.createDataFrame(feed, SALE_EVENTS).cache()
+    one_by_one = SaleLineTable.create(spark, str(tmp_path / "a"), chain)
+    for day in sorted({r[14].date() for r in feed}):
+        one_by_one.merge(str(day), records.where(F.to_date("ingest_ts") == F.lit(day)), chain, day)
+
+    table, passes, changes, apply = SaleLineTable.create(spark, str(tmp_path / "b"), chain), [], SaleLineTable.changes, SaleLineTable.apply
+
+    def stop_at_third(self, batch, *args):
+        if len(self.batches) == 3:
+            raise RuntimeError("stopped")
+        apply(self, batch, *args)
+
+    monkeypatch.setattr(SaleLineTable, "changes", lambda *args: passes.append(1) or changes(*args))
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(SaleLineTable, "apply", stop_at_third)
+        merge_by_arrival(table, records, chain)
+    merge_by_arrival(SaleLineTable(spark, str(tmp_path / "b")), records, chain)
+    assert len(passes) == 2  # one for each run
+    assert_same(SaleLineTable(spark, str(tmp_path / "b")).lines(), one_by_one.lines(), one_by_one.lines().columns)
