@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import basis, customers, kpis, monitors, quality, stock, stores
+from shelfspark.operators import basis, kpis, monitors, stores
 
 from builders import Sales, product, store, tables
 
@@ -38,3 +38,18 @@ def test_ticket_jumps_read_the_lines_twice(shop):
     jumps = monitors.ticket_jumps(shop, kpis.average_ticket(shop))
     assert line_scans(jumps) == 2  # once for tickets, once for the category mix
     assert [(str(r.week_start), r.ticket, r.prev_ticket, r.mix_shift) for r in jumps.collect()] == [("2024-01-08", 60.0, 20.0, 0.0)]
+
+
+REPORTS = {
+    "store_productivity": stores.store_productivity,
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_copies_of_lines_are_found_without_a_hash_table(shop, name):
+    keys = [row.split("functions=")[0] for row in plan_of(REPORTS[name](shop)).splitlines() if "HashAggregate(keys=[" in row]
+    assert keys and not [k for k in keys if "transaction_item_id" in k]
+
+
+def test_copies_count_once(shop):
+    assert basis.distinct_lines(shop).count() == 6 and basis.headers(shop).count() == 3
