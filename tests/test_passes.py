@@ -43,6 +43,7 @@ def test_ticket_jumps_read_the_lines_twice(shop):
 REPORTS = {
     "store_productivity": stores.store_productivity,
     "peer_benchmarks": lambda t: kpis.peer_benchmarks(stores.store_productivity(t)),
+    "productivity_flags": lambda t: stores.productivity_flags(stores.store_productivity(t)),
 }
 
 
