@@ -44,6 +44,7 @@ REPORTS = {
     "store_productivity": stores.store_productivity,
     "peer_benchmarks": lambda t: kpis.peer_benchmarks(stores.store_productivity(t)),
     "productivity_flags": lambda t: stores.productivity_flags(stores.store_productivity(t)),
+    "store_age_correlation": lambda t: kpis.store_age_correlation(stores.store_productivity(t), t),
 }
 
 
