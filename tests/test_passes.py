@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import basis, kpis, monitors, selections, stores
+from shelfspark.operators import basis, kpis, monitors, selections, stock, stores
 
 from builders import Sales, product, store, tables
 
@@ -46,6 +46,7 @@ REPORTS = {
     "productivity_flags": lambda t: stores.productivity_flags(stores.store_productivity(t)),
     "store_age_correlation": lambda t: kpis.store_age_correlation(stores.store_productivity(t), t),
     "active_customers_by_selection": selections.active_customers_by_selection,
+    "days_without_sale": stock.days_without_sale,
 }
 
 
