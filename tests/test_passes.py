@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import basis, kpis, monitors, selections, stock, stores
+from shelfspark.operators import basis, kpis, monitors, quality, selections, stock, stores
 
 from builders import Sales, product, store, tables
 
@@ -47,6 +47,7 @@ REPORTS = {
     "store_age_correlation": lambda t: kpis.store_age_correlation(stores.store_productivity(t), t),
     "active_customers_by_selection": selections.active_customers_by_selection,
     "days_without_sale": stock.days_without_sale,
+    "zero_price_lines": quality.zero_price_lines,
 }
 
 
