@@ -48,6 +48,7 @@ REPORTS = {
     "active_customers_by_selection": selections.active_customers_by_selection,
     "days_without_sale": stock.days_without_sale,
     "zero_price_lines": quality.zero_price_lines,
+    "dataset_profile": quality.dataset_profile,
 }
 
 
