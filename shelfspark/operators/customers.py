@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, exact_ratio, month_diff, month_start, pct, round_half_away
-from shelfspark.operators.basis import BASIS_SQL, COMPLETED, distinct_lines, header_lines, headers, known_lines
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, headers, known_lines
 from shelfspark.operators.ranking import global_running_sum
 from shelfspark.sources.tables import Tables
 
@@ -25,7 +25,7 @@ def cohort_sales(t: Tables) -> DataFrame:
 
 def customer_cohorts(t: Tables) -> DataFrame:
     """First purchase date and month per identified loyalty customer."""
-    with_lines = distinct_lines(t).select("transaction_id").distinct()
+    with_lines = t.transaction_items.select("transaction_id")
     basis = (headers(t).where((F.col("status") == COMPLETED) & F.col("loyalty_card")
                               & F.col("customer_id").isNotNull())
              .join(with_lines, "transaction_id", "left_semi"))

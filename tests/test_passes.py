@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import basis, kpis, monitors, quality, selections, stock, stores
+from shelfspark.operators import basis, customers, kpis, monitors, quality, selections, stock, stores
 
 from builders import Sales, product, store, tables
 
@@ -49,6 +49,7 @@ REPORTS = {
     "days_without_sale": stock.days_without_sale,
     "zero_price_lines": quality.zero_price_lines,
     "dataset_profile": quality.dataset_profile,
+    "cohort_retention": customers.cohort_retention,
 }
 
 
