@@ -50,6 +50,7 @@ REPORTS = {
     "zero_price_lines": quality.zero_price_lines,
     "dataset_profile": quality.dataset_profile,
     "cohort_retention": customers.cohort_retention,
+    "cohort_matrix": lambda t: customers.cohort_matrix(customers.cohort_retention(t), customers.cohort_ticket(t)),
 }
 
 
