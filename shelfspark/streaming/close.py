@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, line_gmv, utc_timestamp
+from shelfspark.session import saved
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming import feed, merge
 from shelfspark.streaming.line_table import SaleLineTable
@@ -114,7 +115,7 @@ def nightly_feed_refresh(spark: SparkSession, t: Tables, source: str, root: str,
                          os.path.join(root, "_checkpoints", "landing"), drain=True)
     land.awaitTermination()
     landed = landed_as_of(feed.read_landing(spark, landing), ts)
-    checked = feed.validate_records(landed, t.stores, t.products)
+    checked = saved(feed.validate_records(landed, t.stores, t.products), "checked-records")
     valid = feed.split_valid(checked, os.path.join(root, "quarantine"))
     table = SaleLineTable.open(spark, os.path.join(root, "sale_lines"), t)
     table.merge(f"as of {as_of}", valid, t)
