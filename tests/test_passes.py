@@ -62,3 +62,21 @@ def test_copies_of_lines_are_found_without_a_hash_table(shop, name):
 
 def test_copies_count_once(shop):
     assert basis.distinct_lines(shop).count() == 6 and basis.headers(shop).count() == 3
+
+
+#: Reports whose tasks keep their size however long the history is.
+STEADY = ["peer_benchmarks"]
+
+
+@pytest.mark.parametrize("name", STEADY)
+def test_reports_deal_lines_by_their_number(shop, monkeypatch, name):
+    monkeypatch.setattr(basis, "LINES_PER_TASK", 1)
+    plan = plan_of(REPORTS[name](shop))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_long_histories_are_dealt_to_more_tasks(shop, monkeypatch):
+    monkeypatch.setattr(basis, "LINES_PER_TASK", 1)
+    for rows in (basis.distinct_lines(shop), basis.headers(shop)):
+        assert rows.rdd.getNumPartitions() == shop.line_count + 1 == 10
+    assert basis.distinct_lines(shop).count() == 6 and basis.header_lines(shop).count() == 6
