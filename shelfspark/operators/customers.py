@@ -18,9 +18,10 @@ OFFSETS = (0, 1, 2, 3, 6)
 
 
 def cohort_sales(t: Tables) -> DataFrame:
-    """Distinct lines of completed card sales with a customer id."""
+    """Completed card sales with a customer id, and the value of their distinct lines."""
     return (header_lines(t, COMPLETED)
-            .where(F.col("loyalty_card") & F.col("customer_id").isNotNull()))
+            .where(F.col("loyalty_card") & F.col("customer_id").isNotNull())
+            .groupBy("transaction_id", "customer_id", "transaction_date").agg(F.sum("line_gmv").alias("value")))
 
 
 def customer_cohorts(t: Tables) -> DataFrame:
@@ -61,7 +62,7 @@ def cohort_ticket(t: Tables, offsets=OFFSETS) -> DataFrame:
     act = _cohort_activity(t, customer_cohorts(t), offsets)
     agg = act.groupBy("cohort_month", "month_offset").agg(
         F.count_distinct("transaction_id").alias("transactions"),
-        F.coalesce(F.sum("line_gmv"), F.lit(0)).cast(MONEY).alias("gmv"))
+        F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("gmv"))
     return agg.withColumn("ticket", round_half_away(exact_ratio("gmv", "transactions"), 2))
 
 

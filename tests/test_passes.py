@@ -65,7 +65,7 @@ def test_copies_count_once(shop):
 
 
 #: Reports whose tasks keep their size however long the history is.
-STEADY = ["peer_benchmarks", "productivity_flags", "store_age_correlation", "dataset_profile", "days_without_sale"]
+STEADY = ["peer_benchmarks", "productivity_flags", "store_age_correlation", "dataset_profile", "days_without_sale", "cohort_matrix"]
 
 
 @pytest.mark.parametrize("name", STEADY)
