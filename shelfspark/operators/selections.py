@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.columns import MONEY, as_date, change_pct, safe_div
-from shelfspark.operators.basis import BASIS_SQL, COMPLETED, header_lines, sales_fact, stores_dim
+from shelfspark.operators.basis import BASIS_SQL, COMPLETED, dealt, header_lines, sales_fact, stores_dim
 from shelfspark.operators.dashboard import SLICERS, each_selection
 from shelfspark.operators.stores import COMP_CUTOFF
 from shelfspark.sources.tables import Tables
@@ -23,6 +23,7 @@ def active_customers_by_selection(t: Tables, spans: tuple[int, ...] = ACTIVE_DAY
     A customer is active for a span of days from one purchase on, until a whole span passes
     without another. So it is enough to count, for each day, who becomes active and whose last purchase
     before such a pause was made; the running difference is the number of active customers.
+    All visits of a customer are dealt to one task before they are repeated for each selection.
     """
     bought = header_lines(t, COMPLETED, with_gmv=False).where(F.col("loyalty_card") & F.col("customer_id").isNotNull())
     stores = stores_dim(t).select("store_id", *SLICERS)
@@ -30,7 +31,7 @@ def active_customers_by_selection(t: Tables, spans: tuple[int, ...] = ACTIVE_DAY
               .join(stores, "store_id"))
     customer = Window.partitionBy(*SLICERS, "customer_id").orderBy("activity_date")
     pause = lambda since, until: F.coalesce(F.datediff(until, since), F.lit(max(spans) + 1))
-    days = (each_selection(visits, "customer_id", "activity_date").distinct()
+    days = (each_selection(dealt(t, visits, "customer_id"), "customer_id", "activity_date").distinct()
             .withColumn("before", pause(F.lag("activity_date").over(customer), F.col("activity_date")))
             .withColumn("after", pause(F.col("activity_date"), F.lead("activity_date").over(customer))))
     daily = days.groupBy(*SLICERS, "activity_date").agg(

@@ -65,7 +65,7 @@ def test_copies_count_once(shop):
 
 
 #: Reports whose tasks keep their size however long the history is.
-STEADY = ["peer_benchmarks", "productivity_flags", "store_age_correlation", "dataset_profile", "days_without_sale", "cohort_matrix"]
+STEADY = ["peer_benchmarks", "productivity_flags", "store_age_correlation", "dataset_profile", "days_without_sale", "cohort_matrix", "active_customers_by_selection"]
 
 
 @pytest.mark.parametrize("name", STEADY)
@@ -80,3 +80,8 @@ def test_long_histories_are_dealt_to_more_tasks(shop, monkeypatch):
     for rows in (basis.distinct_lines(shop), basis.headers(shop)):
         assert rows.rdd.getNumPartitions() == shop.line_count + 1 == 10
     assert basis.distinct_lines(shop).count() == 6 and basis.header_lines(shop).count() == 6
+
+
+def test_visits_of_a_customer_are_dealt_once_for_all_selections(shop):
+    plan = plan_of(selections.active_customers_by_selection(shop))
+    assert not [row for row in plan.splitlines() if "Exchange hashpartitioning(country" in row and "customer_id" in row.split("), ")[0]]
