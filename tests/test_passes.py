@@ -85,3 +85,7 @@ def test_long_histories_are_dealt_to_more_tasks(shop, monkeypatch):
 def test_visits_of_a_customer_are_dealt_once_for_all_selections(shop):
     plan = plan_of(selections.active_customers_by_selection(shop))
     assert not [row for row in plan.splitlines() if "Exchange hashpartitioning(country" in row and "customer_id" in row.split("), ")[0]]
+
+
+def test_gmroi_jumps_read_the_lines_twice(shop):
+    assert line_scans(monitors.gmroi_jumps(shop, kpis.relative_gmroi(shop))) == 2  # once for GMROI, once for prices and costs
