@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.basis import COMPLETED, known_lines
+from shelfspark.session import saved
 from shelfspark.sources.tables import Tables
 
 FIRST_WEEK, WEEKS = dt.date(2025, 6, 2), 4
@@ -59,9 +60,11 @@ def signal_weights(known: DataFrame) -> np.ndarray:
 def units_forecast(t: Tables, start: dt.date = FIRST_WEEK, weeks: int = WEEKS, lessons: int = LESSONS) -> DataFrame:
     """Expected units of every pair that sold before ``start``, for each of the ``weeks`` from then on, beside the real ones."""
     earlier = [start - dt.timedelta(weeks=weeks * k) for k in range(1, lessons + 1)]
-    weights = signal_weights(unit_signals(t, earlier, weeks))
+    signals = saved(unit_signals(t, [start, *earlier], weeks), "unit-signals")
+    now = F.col("start") == F.lit(start)
+    weights = signal_weights(signals.where(~now))
     forecast = F.greatest(sum(F.col(c) * float(w) for c, w in zip(SIGNALS, weights)), F.lit(0.0))
-    return unit_signals(t, [start], weeks).select(
+    return signals.where(now).select(
         "store_id", "item_id", F.posexplode("sold").alias("week", "actual_units"), F.col("usual").alias("usual_units"),
         forecast.alias("forecast_units")).select(
         "store_id", "item_id", F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import basis, customers, kpis, merchandise, monitors, quality, selections, stock, stores
+from shelfspark.operators import basis, customers, kpis, merchandise, monitors, quality, selections, stock, stores, units
 
 from builders import Sales, product, store, tables
 
@@ -95,3 +95,7 @@ def test_baskets_are_stored_once(shop):
     assert line_scans(merchandise.basket_affinity(shop)) == 0
     pairs = merchandise.basket_affinity(shop, min_baskets=3, min_lift=1, deviations=0).collect()
     assert [(r.item_a, r.item_b, r.baskets, r.expected) for r in pairs] == [("I1", "I2", 3, 3.0)]
+
+
+def test_unit_signals_are_stored_once(shop):
+    assert line_scans(units.units_forecast(shop)) == 0
