@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfspark.operators import basis, customers, kpis, merchandise, monitors, quality, selections, stock, stores, units
+from shelfspark.plans import queries
 
 from builders import Sales, product, store, tables
 
@@ -99,3 +100,12 @@ def test_baskets_are_stored_once(shop):
 
 def test_unit_signals_are_stored_once(shop):
     assert line_scans(units.units_forecast(shop)) == 0
+
+
+def test_figures_share_one_join_of_lines_and_headers(spark, shop, monkeypatch, tmp_path):
+    for name in ("stores", "products", "vendor_master", "store_promotions", "cost_changes", "transactions", "transaction_items"):
+        getattr(shop, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    joins, distinct_lines = [], basis.distinct_lines
+    monkeypatch.setattr(basis, "distinct_lines", lambda t: joins.append(t) or distinct_lines(t))
+    rows = {r.figure: r.rows for r in queries.export_figure_tables(spark, str(tmp_path)).collect()}
+    assert len(joins) == 1 and len(rows) == 7 and rows["customer_concentration"] == 1
