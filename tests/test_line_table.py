@@ -171,3 +171,13 @@ def test_changes_of_all_arrivals_are_found_at_once(spark, chain, tmp_path, monke
     merge_by_arrival(SaleLineTable(spark, str(tmp_path / "b")), records, chain)
     assert len(passes) == 2  # one for each run
     assert_same(SaleLineTable(spark, str(tmp_path / "b")).lines(), one_by_one.lines(), one_by_one.lines().columns)
+
+
+def test_merges_look_only_at_days_that_hold_their_sales(spark, chain, tmp_path, monkeypatch):
+    table, seen, changes = SaleLineTable.create(spark, str(tmp_path), chain), [], SaleLineTable.changes
+    monkeypatch.setattr(SaleLineTable, "changes",
+                        lambda self, records, t, among=None: seen.append(among) or changes(self, records, t, among))
+    late = [_record("T2-0", "T2", 1, "2025-06-29", "2025-07-03"), _record("T9-0", "T9", 1, "2025-07-02", "2025-07-03")]
+    days = table.merge("a", spark.createDataFrame(late, SALE_EVENTS), chain)
+    assert seen == [{dt.date(2025, 6, 29)}] and days == [dt.date(2025, 6, 29), dt.date(2025, 7, 2)]
+    assert sorted(r.transaction_item_id for r in table.lines().collect()) == ["T1-0", "T1-1", "T2-0", "T3-0", "T3-1", "T9-0"]
