@@ -46,9 +46,10 @@ def expired_customers(t: Tables, policy: dict[str, int] | None = None, as_of: st
     ``policy`` maps country to a limit in months; when it is None every
     country gets ``default_months``. A country without a limit, and a
     customer whose latest store has no known country, never expires.
+    Copies of a header change none of this, so they are not removed first.
     """
     country = stores_dim(t).select("store_id", "country")
-    per_customer = (headers(t).where(F.col("customer_id").isNotNull()).join(country, "store_id", "left")
+    per_customer = (t.transactions.where(F.col("customer_id").isNotNull()).join(country, "store_id", "left")
                     .groupBy("customer_id")
                     .agg(F.max("transaction_date").alias("_last"),
                          F.min_by("country", F.struct(F.lit(0) - F.unix_date("transaction_date"),

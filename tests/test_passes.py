@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfspark.operators import basis, customers, kpis, merchandise, monitors, quality, selections, stock, stores, units
+from shelfspark.operators import basis, customers, governance, kpis, merchandise, monitors, quality, selections, stock, stores, units
 from shelfspark.plans import queries
 
 from builders import Sales, product, store, tables
@@ -83,6 +83,11 @@ def test_long_histories_are_dealt_to_more_tasks(shop, monkeypatch):
     assert basis.distinct_lines(shop).count() == 6 and basis.header_lines(shop).count() == 6
 
 
+def test_expired_customers_are_found_without_dealing_headers_by_sale(shop):
+    assert "hashpartitioning(transaction_id" not in plan_of(governance.expired_customers(shop))
+    assert [r.customer_id for r in governance.expired_customers(shop, as_of="2025-06-30").collect()] == ["A"]
+
+
 def test_visits_of_a_customer_are_dealt_once_for_all_selections(shop):
     plan = plan_of(selections.active_customers_by_selection(shop))
     assert not [row for row in plan.splitlines() if "Exchange hashpartitioning(country" in row and "customer_id" in row.split("), ")[0]]

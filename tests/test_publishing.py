@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.operators import experiments, governance
 from shelfspark.sources import ingest
@@ -28,6 +29,15 @@ def test_writing_a_day_again_replaces_that_day_only(spark, tmp_path):
     assert got == {("S1", "I1", 1, 1), ("S2", "I9", 7, 2)}
 
 
+def test_rows_are_computed_once_when_they_are_stored(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda item: seen.add(1) or item, "string").asNondeterministic()
+    rows = spark.createDataFrame([("S1", f"I{n}", D(f"2025-01-0{n % 3 + 1}")) for n in range(30)],
+                                 "store_id string, item_id string, transaction_date date")
+    ingest.write_fact(rows.withColumn("item_id", count("item_id")), str(tmp_path / "fact"))
+    assert seen.value == 30 and ingest.read_fact(spark, str(tmp_path / "fact")).count() == 30
+
+
 def test_raw_load_counts_rows_and_publishes_nothing_if_a_column_is_missing(spark, tmp_path):
     source, out = str(tmp_path / "raw"), str(tmp_path / "out")
     t = tables(spark, [store("S1"), store("S1"), store("S2")], [product("I1")])
