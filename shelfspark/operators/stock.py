@@ -156,10 +156,10 @@ def lost_gmv_plausibility(t: Tables, lost: DataFrame) -> DataFrame:
 
 def days_without_sale(t: Tables) -> DataFrame:
     """Days since each pair last sold, against the latest completed sale date of the chain."""
-    days = selling_days(t)
-    as_of = days.agg(F.max("sale_date")).scalar()
-    return (days.groupBy(*PAIR).agg(F.max("sale_date").alias("last_sale_date"))
-            .withColumn("days_without_sale", F.datediff(as_of, F.col("last_sale_date")).cast("int"))
+    last = (header_lines(t, COMPLETED, with_gmv=False)
+            .groupBy(*PAIR).agg(F.max("transaction_date").alias("last_sale_date")))
+    as_of = last.agg(F.max("last_sale_date")).scalar()
+    return (last.withColumn("days_without_sale", F.datediff(as_of, F.col("last_sale_date")).cast("int"))
             .withColumn("active_stockout", F.col("days_without_sale") >= 3))
 
 

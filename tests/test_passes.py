@@ -83,6 +83,11 @@ def test_long_histories_are_dealt_to_more_tasks(shop, monkeypatch):
     assert basis.distinct_lines(shop).count() == 6 and basis.header_lines(shop).count() == 6
 
 
+def test_last_sales_are_found_without_a_table_of_selling_days(shop):
+    keys = [row.split("keys=[")[1].split("]")[0] for row in plan_of(stock.days_without_sale(shop)).splitlines() if "Aggregate(keys=[" in row]
+    assert keys and not [k for k in keys if "item_id" in k and "transaction_date" in k]
+
+
 def test_expired_customers_are_found_without_dealing_headers_by_sale(shop):
     assert "hashpartitioning(transaction_id" not in plan_of(governance.expired_customers(shop))
     assert [r.customer_id for r in governance.expired_customers(shop, as_of="2025-06-30").collect()] == ["A"]
