@@ -73,7 +73,7 @@ def certify_days(records: DataFrame, root: str, as_of: str | dt.datetime) -> lis
             raise
         since = None
     now = utc_timestamp(as_of)
-    landed, day = landed_as_of(records, now), F.col("transaction_date")
+    landed, day = records.where(F.col("ingest_ts") <= now), F.col("transaction_date")  # close_day removes repeats
     changed = landed.where(merge.is_closed(day, now, CLOSE_GRACE_MINUTES))
     if since is not None:
         last = F.timestamp_micros(F.lit(since))

@@ -38,6 +38,16 @@ def test_rows_are_computed_once_when_they_are_stored(spark, tmp_path):
     assert seen.value == 30 and ingest.read_fact(spark, str(tmp_path / "fact")).count() == 30
 
 
+def test_certifying_removes_repeated_records_once(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2025, 7, 1, 12, tzinfo=dt.timezone.utc)
+    record = ("L", "T", 1, "S1", None, False, "COMPLETED", D("2025-07-01"), "I1", 2, M(10), False, M(20), at, at)  # made up
+    passes, landed_as_of = [], close.landed_as_of
+    monkeypatch.setattr(close, "landed_as_of", lambda *args: passes.append(1) or landed_as_of(*args))
+    close.certify_days(spark.createDataFrame([record] * 3, SALE_EVENTS), str(tmp_path), "2025-07-05 00:00:00")
+    assert [(r.gmv, r.completed_tx) for r in close.read_certified(spark, str(tmp_path)).collect()] == [(M(20), 1)]
+    assert len(passes) == 1
+
+
 def test_raw_load_counts_rows_and_publishes_nothing_if_a_column_is_missing(spark, tmp_path):
     source, out = str(tmp_path / "raw"), str(tmp_path / "out")
     t = tables(spark, [store("S1"), store("S1"), store("S2")], [product("I1")])
