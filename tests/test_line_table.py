@@ -181,3 +181,25 @@ def test_merges_look_only_at_days_that_hold_their_sales(spark, chain, tmp_path,
     days = table.merge("a", spark.createDataFrame(late, SALE_EVENTS), chain)
     assert seen == [{dt.date(2025, 6, 29)}] and days == [dt.date(2025, 6, 29), dt.date(2025, 7, 2)]
     assert sorted(r.transaction_item_id for r in table.lines().collect()) == ["T1-0", "T1-1", "T2-0", "T3-0", "T3-1", "T9-0"]
+
+
+def test_merges_do_not_shuffle_the_lines_of_sales_that_stay(spark, chain, tmp_path):
+    table = SaleLineTable.create(spark, str(tmp_path), chain)
+    late = spark.createDataFrame([_record("T2-0", "T2", 1, "2025-06-29", "2025-07-03")], SALE_EVENTS).withColumn("step", F.lit(0))
+    plan = table.changes(late, chain, table.days_of(late))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_busy_days_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from shelfspark.operators import basis
+
+    s = Sales()
+    for n in range(400):
+        s.sale("S1", "2025-06-28" if n % 10 else "2025-06-29", [("I1", 1, 10, False)])
+    monkeypatch.setattr(basis, "LINES_PER_TASK", 40)
+    table = SaleLineTable.create(spark, str(tmp_path), tables(spark, [store("S1")], [product("I1")], s))
+    rows = [pq.ParquetFile(f).metadata.num_rows for f in _files(tmp_path)]
+    assert sum(rows) == table.lines().count() == 400 and max(rows) < 80
